@@ -1,0 +1,70 @@
+"""Small file operations on any file system that Spark can read: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on a Hadoop file system, with the part of ``pathlib`` that the library needs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = str(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self._spark, f"{self._text.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._files.exists(self._path)
+
+    def size(self) -> int | None:
+        """The bytes of the file, folder or glob pattern; None if nothing is there."""
+        matches = self._files.globStatus(self._path)
+        if not matches:
+            return None
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def mkdir(self) -> None:
+        """Make this folder and its parents."""
+        self._files.mkdirs(self._path)
+
+    def mkdir_until_exit(self) -> None:
+        """Make a new folder that goes away, with its content, when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._text)
+        self.mkdir()
+        self._files.deleteOnExit(self._path)
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new UTF-8 file. An existing file is an error."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def rename(self, target: "SharedPath") -> None:
+        """Move to a path that is not taken."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")

@@ -1,0 +1,40 @@
+"""Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.errors import TripmartError
+from tripmart.sources.filesystem import SharedPath
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty folder that every executor can reach. It lasts as long as the application."""
+    folder = SharedPath(spark, f"{_shared_root(spark)}/tripmart-{purpose}-{uuid4().hex}")
+    folder.mkdir_until_exit()
+    return str(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table.
+
+    This cuts the lineage in a way that survives lost executors. It also tells Spark the true
+    size: a small summary of a huge table is then broadcast, where its estimate would have had
+    both sides of a join shuffled.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise TripmartError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
+    return context.getCheckpointDir()

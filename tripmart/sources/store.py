@@ -1,0 +1,181 @@
+"""Publish several Parquet tables at once, or not at all.
+
+Parquet has no transactions, so a store follows a folder convention::
+
+    <root>/<table>/<write id>/[part=<name>/]   ordinary Parquet, written once and never changed
+    <root>/_versions/0000000007.json           the folders that make up each table in version 7
+
+A job stages new folders, checks them and then publishes one small version file. Readers open the
+highest version, so they never see staged data or half of a change, and a failed job needs no
+cleanup. A store has one writer at a time. Nothing in it is ever deleted by the library.
+"""
+
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripmart.errors import PublishConflict, SourceError
+from tripmart.functions import ColumnOrName, as_column
+from tripmart.operators.frames import local_frame
+from tripmart.sources.filesystem import SharedPath
+from tripmart.sources.scratch import scratch_folder
+
+PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,99}\z"
+
+
+def part_name(value: ColumnOrName) -> Column:
+    """The part that a value belongs to: its text, or a digest if that is no safe folder name."""
+    text = as_column(value).cast("string")
+    digest = F.concat(F.lit("~"), F.coalesce(F.sha2(text, 256), F.lit("null")))
+    return F.when(text.rlike(PLAIN_NAME), text).otherwise(digest)
+
+
+@dataclass(frozen=True)
+class Table:
+    """Written rows, as named parts that can be replaced one by one. Each part is a folder."""
+
+    store: "Store"
+    schema: StructType
+    parts: Mapping[str, str]
+
+    def read(self) -> DataFrame:
+        """The rows of all parts."""
+        spark = self.store.spark
+        if not self.parts:
+            return local_frame(spark, [], self.schema)
+        folders = [f"{self.store.root}/{folder}" for folder in self.parts.values()]
+        return spark.read.schema(self.schema).parquet(*folders)
+
+    def only(self, names: Iterable[str]) -> "Table":
+        """Those of the named parts that exist."""
+        return replace(self, parts={name: self.parts[name] for name in names if name in self.parts})
+
+    def without(self, names: Iterable[str]) -> "Table":
+        """All but the named parts."""
+        return self.only(sorted(self.parts.keys() - set(names)))
+
+    def updated(self, newer: "Table") -> "Table":
+        """This table with the parts of ``newer`` added, replacing those of the same name."""
+        if newer.schema.simpleString() != self.schema.simpleString():
+            raise PublishConflict(
+                f"cannot add {newer.schema.simpleString()} to {self.schema.simpleString()}"
+            )
+        return replace(self, parts={**self.parts, **newer.parts})
+
+
+@dataclass(frozen=True)
+class Version:
+    """What readers see at one moment. ``notes`` hold what a job needs to resume or to explain."""
+
+    store: "Store"
+    number: int = 0
+    tables: Mapping[str, Table] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a published table."""
+        if name not in self.tables:
+            raise SourceError(f"no table {name} is published in {self.store.root}")
+        return self.tables[name].read()
+
+    def table_or_empty(self, name: str, schema: StructType) -> Table:
+        """A published table, or an empty one for the first load to add to."""
+        return self.tables.get(name) or Table(self.store, schema, {})
+
+    def publish(
+        self,
+        tables: Mapping[str, Table],
+        notes: Mapping[str, Any] | None = None,
+        *,
+        replace_all: bool = False,
+    ) -> "Version":
+        """Make staged tables visible as the next version.
+
+        Tables and notes that are not given carry over, unless ``replace_all`` is set.
+        """
+        kept = Version(self.store) if replace_all else self
+        successor = Version(
+            self.store, self.number + 1, {**kept.tables, **tables}, {**kept.notes, **(notes or {})}
+        )
+        self.store.record(successor)
+        return successor
+
+
+class Store:
+    """A folder of published tables."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._versions = SharedPath(spark, f"{self.root}/_versions")
+
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> "Store":
+        """A new, empty store that lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, "store"))
+
+    def stage(self, name: str, rows: DataFrame, part_by: ColumnOrName | None = None) -> Table:
+        """Write rows where no reader looks: as one part, or one per value of ``part_by``."""
+        folder = f"{name}/{uuid4().hex}"
+        path = f"{self.root}/{folder}"
+        if part_by is None:
+            rows.write.parquet(path)
+            return Table(self, rows.schema, {"all": folder})
+        rows.withColumn("part", part_name(part_by)).write.partitionBy("part").parquet(path)
+        parts = {
+            entry.removeprefix("part="): f"{folder}/{entry}"
+            for entry in SharedPath(self.spark, path).names()
+            if entry.startswith("part=")
+        }
+        return Table(self, rows.schema, parts)
+
+    def latest(self) -> Version:
+        """The newest published version; version 0, without tables, if there is none."""
+        names = [name for name in self._versions.names() if name.endswith(".json")]
+        return self.version(int(names[-1].removesuffix(".json"))) if names else Version(self)
+
+    def version(self, number: int) -> Version:
+        """A published version by its number."""
+        content = json.loads(self._version_file(number).read_text())
+        tables = {
+            name: Table(self, StructType.fromJson(table["schema"]), table["parts"])
+            for name, table in content["tables"].items()
+        }
+        return Version(self, number, tables, content["notes"])
+
+    def record(self, version: Version) -> None:
+        """Write a version file. It appears whole, by a rename, and never replaces another."""
+        tables = {
+            name: {"schema": table.schema.jsonValue(), "parts": table.parts}
+            for name, table in version.tables.items()
+        }
+        draft = self._versions / f"{uuid4().hex}.draft"
+        draft.create_text(json.dumps({"tables": tables, "notes": version.notes}, indent=1))
+        try:
+            draft.rename(self._version_file(version.number))
+        except FileExistsError as error:
+            raise PublishConflict(f"another job has published to {self.root} meanwhile") from error
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest version does not read, for a retention policy to expire."""
+        tables = self.latest().tables
+        used = {folder for table in tables.values() for folder in table.parts.values()}
+        partly_used = {folder.partition("/part=")[0] for folder in used} - used
+        root = SharedPath(self.spark, self.root)
+        writes = {f"{name}/{entry}" for name in tables for entry in (root / name).names()}
+        parts = {
+            f"{write}/{entry}"
+            for write in partly_used
+            for entry in (root / write).names()
+            if entry.startswith("part=")
+        }
+        return [f"{self.root}/{folder}" for folder in sorted((writes - partly_used | parts) - used)]
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self._versions / f"{number:010d}.json"

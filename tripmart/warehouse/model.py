@@ -1,0 +1,171 @@
+"""The star schema: two dimensions, the trip fact and the day-by-zone aggregate.
+
+Nothing is cleaned on the way in. Repeated trips, nulls and unknown zones all stay, so that every
+layer reconciles with the raw files and the checks can say what is wrong with them.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.functions import ColumnOrName
+from tripmart.functions.clock import date_key, day_of, weekday_name
+from tripmart.functions.measures import exact_sum, total
+from tripmart.operators.frames import prefixed
+from tripmart.operators.keys import with_dense_key
+from tripmart.sources.schemas import MEASURES, POSITION, ZONE_LABELS
+from tripmart.sources.scratch import materialize
+from tripmart.sources.store import Version
+
+DIM_ZONE = "dim_zone"
+DIM_DATE = "dim_date"
+FACT = "fact_trip"
+AGGREGATE = "aggregate_trip_day_zone"
+TABLES = (DIM_ZONE, DIM_DATE, FACT, AGGREGATE)
+
+ROLES = ("pickup", "dropoff")
+TIMES = ("pickup_ts", "dropoff_ts")
+GRAIN = ("pickup_date_key", "pickup_zone_key")
+TOTALS = ("trip_count", "distance_count", "distance_sum")
+UNKNOWN = "Unknown"
+
+
+def dim_zone(zones: DataFrame) -> DataFrame:
+    """Every lookup row. Repeated and null ids stay, for the checks to find."""
+    return zones.select("zone_key", *ZONE_LABELS)
+
+
+def dim_date(rows: DataFrame, times: Sequence[ColumnOrName] = TIMES) -> DataFrame:
+    """Every day from the earliest to the latest of ``times``, days without trips included."""
+    day = F.col("date_day")
+    return (
+        rows.agg(*_date_span(times))
+        .select(F.explode(F.sequence("first_day", "last_day")).alias("date_day"))
+        .select(
+            date_key(day).alias("date_key"),
+            day,
+            F.year(day).alias("year"),
+            F.month(day).alias("month"),
+            F.dayofmonth(day).alias("day"),
+            weekday_name(day).alias("weekday"),
+        )
+    )
+
+
+def fact_rows(trips: DataFrame, key: Sequence[str] = POSITION) -> DataFrame:
+    """One fact row per trip, led by the columns in ``key``.
+
+    Zone and date keys are computed, not looked up, so this needs neither a join nor a shuffle.
+    """
+    return trips.select(
+        *key,
+        *(F.col(f"{role}_location_id").alias(f"{role}_zone_key") for role in ROLES),
+        *(date_key(f"{role}_ts").alias(f"{role}_date_key") for role in ROLES),
+        *MEASURES,
+        *TIMES,
+    )
+
+
+def fact_trip(trips: DataFrame) -> DataFrame:
+    """The fact of a full rebuild, whose technical ``trip_key`` counts from 1."""
+    return fact_rows(with_dense_key(trips, "trip_key", *POSITION), ["trip_key"])
+
+
+def trip_totals() -> list[Column]:
+    """Aggregates over trips. A sum and a count can be rolled up further; a mean could not."""
+    return [
+        F.count("*").alias("trip_count"),
+        exact_sum("trip_distance").alias("distance_sum"),
+        F.count("trip_distance").alias("distance_count"),
+    ]
+
+
+def rolled_up_totals() -> list[Column]:
+    """The same aggregates over rows that already hold ``trip_totals``."""
+    return [
+        total("trip_count").alias("trip_count"),
+        F.when(F.sum("distance_count") != 0, exact_sum("distance_sum")).alias("distance_sum"),
+        total("distance_count").alias("distance_count"),
+    ]
+
+
+def day_zone_aggregate(fact: DataFrame, *also_by: str) -> DataFrame:
+    """Trip totals per pickup date and pickup zone. Null keys form groups."""
+    return fact.groupBy(*also_by, *GRAIN).agg(*trip_totals())
+
+
+def after_deliveries(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The raw layer once each incoming file has replaced the loaded file of the same name."""
+    delivered = materialize(incoming.select("source_file").distinct())
+    kept = loaded.join(delivered, "source_file", "left_anti")
+    return kept.unionByName(incoming, allowMissingColumns=True)
+
+
+def with_zone(rows: DataFrame, zones: DataFrame, role: str, how: str = "left") -> DataFrame:
+    """Look ``<role>_zone_key`` up, adding ``<role>_borough`` and the other labels.
+
+    An id that the lookup repeats gives a row for each of its lookup rows.
+    """
+    return rows.join(prefixed(dim_zone(zones), role), f"{role}_zone_key", how)
+
+
+def with_zone_or_unknown(rows: DataFrame, zones: DataFrame, role: str) -> DataFrame:
+    """``with_zone``, with ``Unknown`` for null labels and for ids that the lookup lacks."""
+    labels = [f"{role}_{label}" for label in ZONE_LABELS]
+    return with_zone(rows, zones, role).fillna(UNKNOWN, labels)
+
+
+@dataclass(frozen=True)
+class Star:
+    """The four tables of one warehouse, in the order of ``TABLES``."""
+
+    zones: DataFrame
+    calendar: DataFrame
+    fact: DataFrame
+    aggregate: DataFrame
+
+    @classmethod
+    def published(cls, version: Version) -> "Star":
+        """The stored tables of one published build."""
+        return cls(*map(version.read, TABLES))
+
+    @classmethod
+    def view(cls, trips: DataFrame, zones: DataFrame) -> "Star":
+        """The star over raw data, with nothing computed until a report asks for it."""
+        fact = fact_rows(trips)
+        return cls(dim_zone(zones), dim_date(trips), fact, day_zone_aggregate(fact))
+
+    @classmethod
+    def summarized(cls, trips: DataFrame, zones: DataFrame) -> "Star":
+        """Like ``view``, for reports on the aggregate: see ``summarize``."""
+        aggregate, calendar = summarize(trips)
+        return cls(dim_zone(zones), calendar, fact_rows(trips), aggregate)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables by their published names."""
+        return dict(zip(TABLES, (self.zones, self.calendar, self.fact, self.aggregate), strict=True))
+
+    def create_views(self) -> None:
+        """Register the tables as temporary views, for use in ``spark.sql``."""
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+
+    def resolve(self, rows: DataFrame, role: str, how: str = "left") -> DataFrame:
+        """Join both dimensions in one role. Their columns come out prefixed with the role."""
+        calendar = prefixed(self.calendar.withColumnRenamed("date_day", "date"), role)
+        return with_zone(rows, self.zones, role, how).join(calendar, f"{role}_date_key", how)
+
+
+def summarize(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The day-by-zone aggregate and the calendar of raw trips, both from a single scan."""
+    summary = materialize(fact_rows(trips).groupBy(*GRAIN).agg(*trip_totals(), *_date_span(TIMES)))
+    return summary.drop("first_day", "last_day"), dim_date(summary, ["first_day", "last_day"])
+
+
+def _date_span(times: Sequence[ColumnOrName]) -> list[Column]:
+    return [
+        day_of(F.array_min(F.array(*map(F.min, times)))).alias("first_day"),
+        day_of(F.array_max(F.array(*map(F.max, times)))).alias("last_day"),
+    ]
