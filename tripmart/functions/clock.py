@@ -52,20 +52,22 @@ def hours(count: int) -> Column:
     return F.make_dt_interval(hours=F.lit(count))
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole wall-clock microseconds from ``start`` to ``end``."""
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.call_function("div", as_column(end) - as_column(start), microsecond)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Wall-clock seconds from ``start`` to ``end``, fractions kept."""
-    return _exact_seconds(start, end).cast("double")
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
 def clock_micros(time: ColumnOrName) -> Column:
-    """A time as whole microseconds since the start of the year 1."""
-    return (_exact_seconds(wall_time("0001-01-01"), time) * MICROS_PER_SECOND).cast("long")
+    """A time as whole microseconds since 1970 began on the same clock."""
+    return micros_between(wall_time("1970-01-01"), time)
 
 
 def wall_time(text: str | None) -> Column:
     """A constant wall-clock time, from its ISO form."""
     return F.lit(text).cast("timestamp_ntz")
-
-
-def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")

@@ -25,6 +25,20 @@ def content_key(columns: Sequence[str]) -> Column:
     return F.sha2(F.concat(*fields), 256)
 
 
+def key_word(key: str) -> Column:
+    """Which run of 64 integers a key belongs to. See ``distinct_in_word``."""
+    return F.shiftright(key, 6)
+
+
+def distinct_in_word(key: str) -> Column:
+    """Aggregate: the exact number of distinct keys among rows that share their ``key_word``.
+
+    Each key sets one bit, so counting dense keys shuffles one row for 64 of them.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    return F.bit_count(F.bit_or(bit))
+
+
 def bag_fingerprint(columns: Sequence[str]) -> Column:
     """Aggregate: a checksum of a group's rows that ignores their order but counts every copy.
 

@@ -14,7 +14,9 @@ from tripmart.sources.schemas import POSITION
 EXPECTATIONS = {
     "distance": ("trip_distance", [(["pickup_location_id"], 3), (ZONE_PAIR, 1)]),
     "duration": ("minutes", [(["distance_band"], 0.1), (["on_weekend", "pickup_hour"], 5)]),
-    "fare": ("fare_amount", [(["rate_code", "distance_band"], 0.1), (["rate_code", "duration_band"], 5)]),
+    "fare": (
+        "fare_amount", [(["rate_code", "distance_band"], 0.1), (["rate_code", "duration_band"], 5)]
+    ),
 }
 ASPECTS = (*EXPECTATIONS, "total")
 CHARGES = ("fare_amount", "extra", "tip_amount", "tolls_amount")
@@ -50,7 +52,8 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         }
     )
 
-    medians = priced_rides(scored).agg(*(F.percentile_approx(F.abs(name), 0.5) for name in ASPECTS)).first()
+    typical_sizes = (F.percentile_approx(F.abs(name), 0.5, 1_000) for name in ASPECTS)
+    medians = priced_rides(scored).agg(*typical_sizes).first()
     deviations = {
         aspect: F.col(aspect) / max((median or 0.0) / MEDIAN_DEVIATION, LEAST_SPREAD)
         for aspect, median in zip(ASPECTS, medians, strict=True)

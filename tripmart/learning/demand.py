@@ -36,7 +36,9 @@ def forecast_demand(aggregate: DataFrame, start: date, days: int = 28) -> DataFr
         .agg(F.median("trips"))
         .scalar()
     )
-    actual = counts.select("pickup_zone_key", "pickup_date", F.col("trip_count").alias("actual_trips"))
+    actual = counts.select(
+        "pickup_zone_key", "pickup_date", F.col("trip_count").alias("actual_trips")
+    )
     first_offset = F.pmod(F.col("weekday") - start.weekday(), 7)
     return (
         _week_shares(history)

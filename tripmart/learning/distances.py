@@ -43,16 +43,17 @@ def estimate_distances(trips: DataFrame, learn_before: date) -> DataFrame:
 
     routes = fit_group_effects(history, F.log("trip_distance"), ROUTE_GROUPINGS)
     miles = F.coalesce(_miles_from_fare(), F.exp("log_route_miles"))
+    miles = F.least(F.greatest(miles, F.lit(FEWEST_MILES)), F.lit(MOST_MILES))
     return _with_tariff(routes.predict(wanted, "log_route_miles"), _tariffs(history)).select(
         *POSITION,
         "row_kind",
         "trip_distance",
-        F.least(F.greatest(miles, F.lit(FEWEST_MILES)), F.lit(MOST_MILES)).alias("estimated_distance"),
+        miles.alias("estimated_distance"),
     )
 
 
 def _tariffs(history: DataFrame) -> DataFrame:
-    """A ``tariff`` per rate code and month, fitted a second time without the first fit's outliers."""
+    """A ``tariff`` per rate code and month, fitted again without the first fit's outliers."""
     rough = materialize(fit_tariffs(history, TARIFF_KEYS))
     fitted = F.expr("base_fare + per_mile * trip_distance + per_minute * minutes")
     allowed = OUTLIER_ERRORS * F.col("rmse") + 0.01

@@ -14,15 +14,15 @@ ZONE_PAIR = ("lower_zone", "higher_zone")
 
 def with_features(trips: DataFrame) -> DataFrame:
     """Add duration, time of pickup, the pair of zones, and bands of distance and duration."""
-    zones = F.sort_array(F.array(*ROUTE))
+    has_both_zones = F.isnotnull("pickup_location_id") & F.isnotnull("dropoff_location_id")
     return trips.withColumn("seconds", seconds_between("pickup_ts", "dropoff_ts")).withColumns(
         {
             "minutes": F.col("seconds") / 60,
             "month_start": month_start("pickup_ts"),
             "pickup_hour": F.hour("pickup_ts"),
             "on_weekend": F.weekday("pickup_ts") >= SATURDAY,
-            "lower_zone": zones[0],
-            "higher_zone": zones[1],
+            "lower_zone": F.when(has_both_zones, F.least(*ROUTE)),
+            "higher_zone": F.greatest(*ROUTE),
             "distance_band": _band("trip_distance"),
             "duration_band": _band("seconds"),
         }

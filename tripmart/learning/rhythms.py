@@ -11,7 +11,9 @@ from tripmart.sources.scratch import materialize
 def hourly_profiles(trips: DataFrame, fewest_trips: int = 20) -> DataFrame:
     """Each pickup zone with enough trips, and their 24 shares by pickup hour as ``profile``."""
     trip_count = F.sum("count")
-    shares = (total(F.when(F.col("hour") == hour, F.col("count"))) / trip_count for hour in range(24))
+    shares = (
+        total(F.when(F.col("hour") == hour, F.col("count"))) / trip_count for hour in range(24)
+    )
     return (
         trips.filter(F.isnotnull("pickup_ts") & F.isnotnull("pickup_location_id"))
         .groupBy(F.col("pickup_location_id").alias("zone_key"), F.hour("pickup_ts").alias("hour"))

@@ -1,5 +1,6 @@
 """k-means that ends in a stable split without empty clusters."""
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -28,7 +29,9 @@ def k_means(points: DataFrame, vector: str, k: int, seed: int = 0) -> DataFrame:
 
     search = KMeans(k=k, seed=seed, tol=0.0, maxIter=MOST_ITERATIONS)
     found = search.fit(points.select(array_to_vector(vector).alias("features")))
-    return settle_clusters(points, vector, k, [centre.tolist() for centre in found.clusterCenters()])
+    return settle_clusters(
+        points, vector, k, [centre.tolist() for centre in found.clusterCenters()]
+    )
 
 
 def settle_clusters(
@@ -62,5 +65,6 @@ def _assign(points: DataFrame, vector: str, centres: Sequence[Sequence[float]])
 
 
 def _distance(vector: str, centre: Sequence[float]) -> Column:
-    squares = F.zip_with(vector, F.lit(list(centre)), lambda own, other: (own - other) ** 2)
+    constant = F.from_json(F.lit(json.dumps(list(centre))), "array<double>")
+    squares = F.zip_with(vector, constant, lambda own, other: (own - other) ** 2)
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

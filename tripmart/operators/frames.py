@@ -51,7 +51,9 @@ def count_copies(frames: Mapping[str, DataFrame], columns: Sequence[str]) -> Dat
     This lines bags of rows up without a join: nulls match each other, and copies are counted
     before the shuffle.
     """
-    sides = stack("_side", {side: rows.select(*columns) for side, rows in enumerate(frames.values())})
+    sides = stack(
+        "_side", {side: rows.select(*columns) for side, rows in enumerate(frames.values())}
+    )
     return sides.groupBy(*columns).agg(
         *(F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(frames))
     )

@@ -6,14 +6,15 @@ stays short and a lost executor repeats at most one pass.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import NotConverged
+from tripmart.functions import ColumnOrName
 from tripmart.functions.measures import floor_divide
 from tripmart.sources.scratch import materialize
 
-RANK_STEPS_PER_PASS = 8
+RANK_STEPS_PER_PASS = 10
 MOST_RANK_PASSES = 200
 PATH_STEPS_PER_PASS = 4
 
@@ -50,12 +51,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     their errors to less than ``tolerance``.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = edges.join(out_weights, "source").select(
-        "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
+    # Every node gets a loop that carries nothing. It keeps the node in the result even if no edge
+    # leads to it, and shows each step what the node's score was before.
+    loops = _nodes(edges).select("node", "node", F.lit(0)).toDF("source", "target", "weight")
+    shares = materialize(
+        edges.unionByName(loops)
+        .join(out_weights, "source", "left")
+        .select(
+            "source",
+            "target",
+            F.coalesce(F.col("weight") / F.col("out_weight"), F.lit(0.0)).alias("share"),
+            F.isnotnull("out_weight").alias("has_exit"),
+        )
     )
-    # A loop that carries nothing keeps a node in the result even if no edge leads to it.
-    nodes = materialize(_nodes(edges))
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    nodes = shares.filter(F.col("share") == 0).select(F.col("source").alias("node"))
     node_count = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     if node_count == 0:
@@ -64,28 +73,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # What dead ends pass on reaches all nodes alike, as the restart does. It only scales the
     # solution, so it is left out of the steps and made up for by scaling between passes.
     restart = (1 - damping) / node_count
-    shrink = damping**RANK_STEPS_PER_PASS
     for _ in range(MOST_RANK_PASSES):
-        stepped = scores
-        for _ in range(RANK_STEPS_PER_PASS):
-            stepped = (
-                shares.join(stepped.toDF("source", "score"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg((restart + damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
-            )
-        stepped = materialize(stepped)
-        mass, passed_on, change = (
-            stepped.join(scores.toDF("node", "before"), "node")
-            .join(out_weights.toDF("node", "out_weight"), "node", "left")
-            .agg(
-                F.sum("score"),
-                F.sum(F.when(F.isnotnull("out_weight"), F.col("score"))),
-                F.sum(F.abs(F.col("score") - F.col("before"))),
-            )
-            .first()
-        )
-        scores = stepped.withColumn("score", F.col("score") / mass)
-        if 2 * change / mass * shrink / (1 - shrink) < tolerance:
+        stepped = materialize(_rank_steps(shares, scores, restart, damping))
+        mass, passed_on, change = stepped.agg(
+            F.sum("score"),
+            F.sum(F.when(F.col("has_exit"), F.col("score"))),
+            F.sum(F.abs(F.col("score") - F.col("before"))),
+        ).first()
+        scores = stepped.select("node", (F.col("score") / mass).alias("score"))
+        if 2 * change / mass * damping / (1 - damping) < tolerance:
             return scores
         restart = (1 - damping * passed_on / mass) / node_count
     raise NotConverged(f"PageRank did not come within {tolerance}")
@@ -125,14 +121,14 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
-    lots = [
-        F.struct(F.xxhash64(F.lit(attempt), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
+    def lot(node: ColumnOrName) -> Column:
+        return F.xxhash64(F.lit(attempt), node)
+
+    lower = F.when(lot("source") < lot("target"), F.col("source")).otherwise(F.col("target"))
     return (
-        edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*lots).alias("low"))
+        edges.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("lower"))
         .groupBy("node")
-        .agg(F.min("low")["node"].alias("component"))
+        .agg(F.min_by("lower", lot("lower")).alias("component"))
     )
 
 
@@ -146,6 +142,20 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
+def _rank_steps(shares: DataFrame, scores: DataFrame, restart: float, damping: float) -> DataFrame:
+    is_loop = F.col("share") == 0
+    node = F.col("target").alias("node")
+    figures = (
+        (restart + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+        F.max(F.when(is_loop, F.col("score"))).alias("before"),
+        F.max(is_loop & F.col("has_exit")).alias("has_exit"),
+    )
+    for _ in range(RANK_STEPS_PER_PASS):
+        senders = scores.selectExpr("node AS source", "score")
+        scores = shares.join(senders, "source").groupBy(node).agg(*figures)
+    return scores
+
+
 def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
     """Extend the improved paths by one move. Staying put is a move of length 0."""
     moves = moves.toDF("target", "next", "added").withColumn("improved", F.lit(True))

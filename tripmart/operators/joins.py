@@ -7,10 +7,13 @@ back to a shuffle join, with adaptive skew handling, if it has outgrown that.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_GROUP_ROWS = 20_000
+from tripmart.sources.scratch import materialize
+
+HOT_GROUP_ROWS = 5_000
+SLICES_PER_PARTITION = 8
 # This bounds the one forced broadcast. A group outside the largest 1,000 holds less than a
 # thousandth of the rows, and is joined like any other.
 MOST_HOT_GROUPS = 1_000
@@ -41,20 +44,22 @@ def join_group_facts(
     rows have that value. It is read more than once, so it should be a stored table. A group of
     more than ``hot_rows`` is cut into slices by a hash of ``row_id``.
     """
-    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
-    hot = F.broadcast(
-        groups.filter(F.col(size) > hot_rows)
-        .orderBy(F.desc(size), *keys)
-        .limit(MOST_HOT_GROUPS)
-        .select(*keys, F.least(F.ceil(F.col(size) * 8 / hot_rows), F.lit(most_slices)).alias("_slices"))
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    salted_rows = join_null_safe(rows, hot, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*row_id), slices)
-    )
-    salted_groups = join_null_safe(groups, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
+    large = groups.filter(F.col(size) > hot_rows)
+    if large.isEmpty():
+        return join_null_safe(rows, groups, keys, how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.least(F.ceil(F.col(size) / hot_rows), F.lit(partitions * SLICES_PER_PARTITION))
+    hottest = large.orderBy(F.desc(size), *keys).limit(MOST_HOT_GROUPS)
+    hot = F.broadcast(hottest.select(*keys, wanted.alias("_slices")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = join_null_safe(side, hot, keys, "left").fillna(1, "_slices")
+        return sliced.withColumn("_salt", salt).drop("_slices")
+
     return join_null_safe(
-        salted_rows.drop("_slices"), salted_groups.drop("_slices"), [*keys, "_salt"], how
+        salted(rows, F.pmod(F.xxhash64(*row_id), "_slices")),
+        materialize(salted(groups, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))),
+        [*keys, "_salt"],
+        how,
     ).drop("_salt")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import floor_divide
+from tripmart.operators.frames import union_all
 from tripmart.sources.scratch import materialize
 
 BLOCK_POSITIONS = 16_384
@@ -35,27 +36,28 @@ def with_dense_key(
             (F.col("_first") + (F.col("_rows") - 1) < F.col("_last")).alias("_has_gaps"),
         )
     )
-    numbered = rows.join(files.filter(~F.col("_has_gaps")), file).select(
-        (F.col(position) - F.col("_first") + F.col("_before_file") + 1).alias(key), *rows.columns
-    )
-    files_with_gaps = files.filter("_has_gaps")
-    if files_with_gaps.isEmpty():
-        return numbered
+    kinds = [has_gaps for (has_gaps,) in files.select("_has_gaps").distinct().collect()]
+    numbered = []
+    for has_gaps in kinds or [False]:
+        part = rows.join(files.filter(F.col("_has_gaps") == has_gaps), file)
+        if has_gaps:
+            numbered.append(_number_in_blocks(part, file, position, block_positions))
+        else:
+            numbered.append(part.withColumn("_number", F.col(position) - F.col("_first") + 1))
+    number = F.col("_before_file") + F.col("_number")
+    return union_all(numbered).select(number.alias(key), *rows.columns)
 
-    blocked = rows.join(files_with_gaps, file).withColumn(
-        "_block", floor_divide(position, block_positions)
-    )
+
+def _number_in_blocks(rows: DataFrame, file: str, position: str, block_positions: int) -> DataFrame:
+    blocked = rows.withColumn("_block", floor_divide(position, block_positions))
     blocks = (
         blocked.groupBy(file, "_block")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_before_block", _rows_before(Window.partitionBy(file).orderBy("_block")))
     )
     in_block = F.row_number().over(Window.partitionBy(file, "_block").orderBy(position))
-    return numbered.unionByName(
-        blocked.join(blocks, [file, "_block"]).select(
-            (F.col("_before_file") + F.col("_before_block") + in_block).alias(key), *rows.columns
-        )
-    )
+    number = F.col("_before_block") + in_block
+    return blocked.join(blocks, [file, "_block"]).withColumn("_number", number)
 
 
 def _rows_before(order: WindowSpec) -> Column:

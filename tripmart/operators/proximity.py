@@ -29,45 +29,49 @@ def proximity_groups(
     integer columns ``x`` and ``y``. A row with a null in any of these has no links.
     ``group_first`` is a struct of the group's lowest ``row_id``.
     """
-    complete = rows.select(*row_id, *equal, x, y).dropna(subset=[*equal, x, y])
-    points = materialize(
-        _without_loners(complete, equal, floor_divide(x, reach), row_id).select(
-            *row_id,
-            _cell(F.struct(*equal), floor_divide(x, reach), floor_divide(y, reach)).alias("node"),
-            F.pmod(x, reach).alias("x"),
-            F.pmod(y, reach).alias("y"),
-        )
+    cell = [*equal, "_column", "_line"]
+    located = rows.dropna(subset=[*equal, x, y]).select(
+        *row_id,
+        *equal,
+        floor_divide(x, reach).alias("_column"),
+        floor_divide(y, reach).alias("_line"),
+        F.pmod(x, reach).alias("_x"),
+        F.pmod(y, reach).alias("_y"),
     )
+    points = materialize(_without_loners(located, equal, row_id))
+    # Cell numbers are arbitrary. They are fixed by being stored, and do not reach the result.
     cells = materialize(
-        points.groupBy("node")
-        .agg(F.count("*").alias("cell_size"), F.min(F.struct(*row_id)).alias("cell_first"))
-        .join(connected_components(_cell_links(points)), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+        points.groupBy(*cell)
+        .agg(
+            F.count("*").alias("cell_size"),
+            F.min(F.struct(*row_id)).alias("cell_first"),
+            F.array(F.min("_x"), F.max("_x")).alias("x_range"),
+            F.array(F.min("_y"), F.max("_y")).alias("y_range"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    labelled = materialize(
+        cells.join(connected_components(_links(cells, points, cell)), "node", "left").select(
+            *cell, "cell_size", "cell_first", F.coalesce("component", "node").alias("component")
+        )
     )
-    groups = (
-        cells.groupBy("component")
+    groups = materialize(
+        labelled.groupBy("component")
         .agg(F.min("cell_first").alias("group_first"), F.sum("cell_size").alias("group_size"))
         .filter(F.col("group_size") > 1)
     )
-    grouped_cells = materialize(cells.join(groups, "component").drop("component", "cell_first"))
-    return join_group_facts(points, grouped_cells, ["node"], size="cell_size", row_id=row_id).select(
-        *row_id, "group_first", "group_size"
-    )
-
+    members = join_group_facts(points, labelled, cell, size="cell_size", row_id=row_id)
+    members = join_group_facts(members, groups, ["component"], size="group_size", row_id=row_id)
+    return members.select(*row_id, "group_first", "group_size")
 
-def _cell(plane: Column, column: Column, line: Column) -> Column:
-    return F.struct(plane.alias("plane"), column.alias("column"), line.alias("line"))
 
-
-def _without_loners(
-    rows: DataFrame, equal: Sequence[str], column: Column, row_id: Sequence[str]
-) -> DataFrame:
+def _without_loners(points: DataFrame, equal: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """Drop the rows that are alone in their column of cells and the two columns beside it.
 
     Most rows are, and finding them shuffles only three numbers each. A hash collision or the edge
     of a stretch of columns merely keeps a row for the exact steps that follow.
     """
-    rows = rows.withColumns({"_plane": F.xxhash64(*equal), "_column": column})
+    rows = points.withColumn("_plane", F.xxhash64(*equal))
     here = F.col("_column")
     stretch = Window.partitionBy("_plane", floor_divide(here, COLUMNS_PER_STRETCH)).orderBy(here)
     may_link = (
@@ -79,41 +83,63 @@ def _without_loners(
     crowded = materialize(
         rows.groupBy("_plane", "_column").count().withColumn("_kept", may_link).filter("_kept")
     )
-    return join_group_facts(rows, crowded, ["_plane", "_column"], size="count", row_id=row_id)
+    kept = join_group_facts(rows, crowded, ["_plane", "_column"], size="count", row_id=row_id)
+    return kept.select(*points.columns)
 
 
-def _cell_links(points: DataFrame) -> DataFrame:
+def _links(cells: DataFrame, points: DataFrame, cell: Sequence[str]) -> DataFrame:
     """The pairs of neighbouring cells that some link connects.
 
-    Measure each point from its cell's corner, along the step between the two cells. A point of
-    the far cell is then within reach of a point of the near cell exactly if it is no further
-    along in either coordinate, which a running minimum decides for all points in one sweep.
+    Measure each point from its cell's corner, along the step from the near cell to the far one.
+    A far point is then within reach of a near point exactly if it is no further along in either
+    coordinate. For cells side by side only one coordinate matters, and their ranges decide. For
+    cells corner to corner, a running minimum decides for all their points in one sweep.
     """
-    outline = points.groupBy("node", "x").agg(F.min("y").alias("low"), F.max("y").alias("high"))
-    roles = F.array(
-        *(
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(far).alias("far"))
-            for dx, dy in DIRECTIONS
-            for far in (0, 1)
-        )
+    neighbours = materialize(_close_neighbours(cells, cell))
+    dx, dy, far = F.col("dx"), F.col("dy"), F.col("far")
+    both_cells = (
+        neighbours.filter(dx * dy != 0)
+        .withColumn("far", F.explode(F.lit([0, 1])))
+        .withColumns(_stepped(far - 1))
     )
-    node, dx, dy, far = F.col("node"), F.col("dx"), F.col("dy"), F.col("far")
-
-    def moved(steps: Column) -> Column:
-        return _cell(node["plane"], node["column"] + steps * dx, node["line"] + steps * dy)
-
-    heights = (dy * F.col("low"), dy * F.col("high"))
-    sides = outline.select("*", F.inline(roles)).select(
-        moved(-far).alias("source"),
-        moved(1 - far).alias("target"),
-        (dx * F.col("x")).alias("along"),
-        F.when(far == 0, F.greatest(*heights)).alias("near_height"),
-        F.when(far == 1, F.least(*heights)).alias("far_height"),
-    )
-    sweep = Window.partitionBy("source", "target").orderBy("along")
-    return (
-        sides.withColumn("linked", F.min("far_height").over(sweep) <= F.col("near_height"))
+    outline = points.groupBy(*cell, "_x").agg(F.array(F.min("_y"), F.max("_y")).alias("y_range"))
+    sweep = Window.partitionBy("source", "target").orderBy(dx * F.col("_x"))
+    lowest_far = F.min(F.when(far == 1, F.least(*_along(dy, "y_range")))).over(sweep)
+    across_corners = (
+        outline.join(both_cells, list(cell))
+        .withColumn("linked", (far == 0) & (lowest_far <= F.greatest(*_along(dy, "y_range"))))
         .filter("linked")
         .select("source", "target")
         .distinct()
     )
+    return neighbours.filter(dx * dy == 0).select("source", "target").union(across_corners)
+
+
+def _close_neighbours(cells: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Neighbouring cells whose ranges are within reach, with the step and the far cell's place."""
+    steps = (F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in DIRECTIONS)
+    boxes = cells.select(*cell, "node", "x_range", "y_range")
+    near = boxes.toDF(*cell, "source", "near_x", "near_y").select("*", F.inline(F.array(*steps)))
+    far = boxes.toDF(*cell, "target", "far_x", "far_y")
+
+    def within_reach(axis: str) -> Column:
+        step = F.col(f"d{axis}")
+        return F.least(*_along(step, f"far_{axis}")) <= F.greatest(*_along(step, f"near_{axis}"))
+
+    return (
+        near.withColumns(_stepped(F.lit(1)))
+        .join(far, list(cell))
+        .filter(within_reach("x") & within_reach("y"))
+        .select(*cell, "dx", "dy", "source", "target")
+    )
+
+
+def _stepped(steps: Column) -> dict[str, Column]:
+    return {
+        "_column": F.col("_column") + steps * F.col("dx"),
+        "_line": F.col("_line") + steps * F.col("dy"),
+    }
+
+
+def _along(step: Column, ends: str) -> tuple[Column, Column]:
+    return step * F.col(ends)[0], step * F.col(ends)[1]

@@ -13,12 +13,15 @@ from tripmart.sources.scratch import materialize
 COLLINEAR = 1e-12
 
 
-def fit_planes(rows: DataFrame, keys: Sequence[str], target: str, first: str, second: str) -> DataFrame:
+def fit_planes(
+    rows: DataFrame, keys: Sequence[str], target: str, first: str, second: str
+) -> DataFrame:
     """Least squares of ``target`` on two inputs, for every group in one pass.
 
     Gives ``row_count``, ``intercept``, ``first_slope``, ``second_slope`` and ``rmse``. A group
     with a constant input or with collinear inputs has no single solution, and no row.
     """
+    # a, b and y are the means of the inputs and the target; two letters name a covariance.
     moments = (
         rows.dropna(subset=[target, first, second])
         .groupBy(*keys)
@@ -36,7 +39,8 @@ def fit_planes(rows: DataFrame, keys: Sequence[str], target: str, first: str, se
             F.covar_pop(second, target).alias("by"),
         )
     )
-    a, b, y, aa, bb, yy, ab, ay, by = map(F.col, ("a", "b", "y", "aa", "bb", "yy", "ab", "ay", "by"))
+    a, b, y = F.col("a"), F.col("b"), F.col("y")
+    aa, bb, yy, ab, ay, by = map(F.col, ("aa", "bb", "yy", "ab", "ay", "by"))
     determinant = aa * bb - ab * ab
     first_slope = F.try_divide(ay * bb - by * ab, determinant)
     second_slope = F.try_divide(by * aa - ay * ab, determinant)

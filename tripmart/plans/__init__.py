@@ -6,11 +6,3 @@ a warehouse, call the job itself with a store of your own.
 ``sql/<name>.sql`` states what a query returns in plain SQL over the raw tables, for DuckDB. The
 tests hold each query to its statement.
 """
-
-from importlib.resources import files
-
-
-def result_statements() -> dict[str, str]:
-    """Every statement in ``sql/``, by the name of what it computes."""
-    statements = sorted((files(__name__) / "sql").iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in statements}

@@ -11,7 +11,7 @@ from tripmart.quality.lookups import latest_download
 from tripmart.reports import dashboard
 from tripmart.sources.folder import DataFolder
 from tripmart.sources.store import Store, Version
-from tripmart.warehouse import lookups, model, rebuild, recovery, tables
+from tripmart.warehouse import audit, lookups, model, rebuild, recovery, tables
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def rebuild_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = {1: _visible_rows(store)}
 
     def stop_before_aggregate(step: str) -> None:
-        if step == "aggregate":
+        if step == model.AGGREGATE:
             raise InterruptedError("stopped for the drill")
 
     newer = model.after_deliveries(data.trips, data.incoming_trips)
@@ -62,6 +62,12 @@ def recover_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.recover(target, data.trips, zones, evidence, allow_empty=True).report
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that a build is held to, with its figures, tried before anything is stored."""
+    data = DataFolder(spark, data_dir)
+    return audit.audit_star(model.Star.summarized(data.trips, data.zones), data.trips).report()
+
+
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension, parsed strictly from CSV text and stored."""
     lines = DataFolder(spark, data_dir).raw("zone_csv_lines")
@@ -115,5 +121,7 @@ def _first_build(data: DataFolder) -> Version:
 
 def _visible_rows(store: Store) -> DataFrame:
     version = store.latest()
-    counts = {name: version.read(name).agg(F.count("*").alias("row_count")) for name in model.TABLES}
+    counts = {
+        name: version.read(name).agg(F.count("*").alias("row_count")) for name in model.TABLES
+    }
     return stack("table_name", counts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import stack, union_all
+from tripmart.operators.frames import stack
 from tripmart.quality import checks, lookups, reconcile
 from tripmart.sources.folder import DataFolder
 from tripmart.sources.schemas import MEASURES
@@ -20,7 +20,9 @@ def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
         "latest_lookup": (lookups.latest_download(data.zone_downloads), "zone_key"),
         "trip_events": (data.trip_events, "event_id"),
     }
-    return stack("table_name", {name: checks.key_uniqueness(*table) for name, table in keyed.items()})
+    return stack(
+        "table_name", {name: checks.key_uniqueness(*table) for name, table in keyed.items()}
+    )
 
 
 def check_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +30,8 @@ def check_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     calendar = model.dim_date(data.trips)
     tables = {"trips": data.trips, "incoming_trips": data.incoming_trips}
-    return stack(
-        "checked_table", {name: checks.calendar_coverage(calendar, rows) for name, rows in tables.items()}
-    )
+    coverage = {name: checks.calendar_coverage(calendar, rows) for name, rows in tables.items()}
+    return stack("checked_table", coverage)
 
 
 def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +54,7 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether looking trips up adds rows, for the lookup in use and for each download."""
     data = DataFolder(spark, data_dir)
-    fit = lookups.lookup_fit(model.fact_rows(data.trips), union_all([data.zones, data.zone_downloads]))
-    counts = ("rows_before", "rows_after_pickup", "rows_after_all")
-    passed = F.least(*counts) == F.greatest(*counts)
-    return fit.select("downloaded_at", *counts, passed.alias("passed"))
+    return lookups.join_fanout(model.fact_rows(data.trips), data.zones, data.zone_downloads)
 
 
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +107,7 @@ def reconcile_stream_with_files(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _fact_states(data: DataFolder) -> dict[str, DataFrame]:
-    return {"as_built": data.trips, "after_load": model.after_deliveries(data.trips, data.incoming_trips)}
+    return {
+        "as_built": data.trips,
+        "after_load": model.after_deliveries(data.trips, data.incoming_trips),
+    }

@@ -4,11 +4,12 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.reports.rollups import borough_month_rollup
 from tripmart.sources.folder import DataFolder
 from tripmart.sources.store import Store
 from tripmart.warehouse import loading, partials
-from tripmart.warehouse.distinct_trips import merge_distinct_trips
-from tripmart.warehouse.model import AGGREGATE, FACT
+from tripmart.warehouse.distinct_trips import merge_distinct_trips, store_distinct_trips
+from tripmart.warehouse.model import AGGREGATE, FACT, Star
 
 
 def load_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,14 @@ def load_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_files(store, data.incoming_trips).read(FACT)
 
 
+def load_admitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly routine: vet the deliveries, load those that pass and give the main report."""
+    data, store = DataFolder(spark, data_dir), Store.in_scratch(spark)
+    loading.load_files(store, data.trips, data.zones)
+    loading.load_admitted(store, data.incoming_trips, data.raw("source_files"))
+    return borough_month_rollup(Star.published(store.latest()))
+
+
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill halfway, with one file written but not committed, and let it resume."""
     trips, store = DataFolder(spark, data_dir).trips, Store.in_scratch(spark)
@@ -51,5 +60,5 @@ def merge_partial_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming files into a store of distinct trips, and count what each brought."""
     data, store = DataFolder(spark, data_dir), Store.in_scratch(spark)
-    merge_distinct_trips(store, data.trips)
+    store_distinct_trips(store, data.trips)
     return merge_distinct_trips(store, data.incoming_trips)

@@ -10,7 +10,9 @@ from tripmart.sources.validation import validate_listed_files
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each expected raw file is there, is not zero bytes and has a row."""
     data = DataFolder(spark, data_dir)
-    return validate_listed_files(data.raw("source_files"), data.trips, data.incoming_trips, data.zones)
+    return validate_listed_files(
+        data.raw("source_files"), data.trips, data.incoming_trips, data.zones
+    )
 
 
 def explore_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +102,11 @@ def suspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.suspect_trips(data.trips, data.zones)
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far copies, reversals and implausible trips move each month's reported figures."""
+    return trips.cleaning_impact(DataFolder(spark, data_dir).trips)
+
+
 def _all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return deliveries.by_folder(data.trips, data.incoming_trips)

@@ -91,7 +91,9 @@ def top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_zone_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a zone's pickups surged or dropped against recent like weekdays."""
-    return trends.unusual_zone_days(day_zone_aggregate(fact_rows(DataFolder(spark, data_dir).trips)))
+    return trends.unusual_zone_days(
+        day_zone_aggregate(fact_rows(DataFolder(spark, data_dir).trips))
+    )
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of
+from tripmart.functions.identity import distinct_in_word, key_word
 from tripmart.functions.measures import total
 from tripmart.operators.frames import count_copies, side_by_side
 from tripmart.warehouse.model import ROLES, TIMES
@@ -30,19 +31,18 @@ def star_relations(zones: DataFrame, calendar: DataFrame) -> dict[str, Relation]
     }
 
 
-def key_uniqueness(table: DataFrame, key: str) -> DataFrame:
-    """One row: a table's rows against its exact distinct integer keys. A null key fails.
+def key_uniqueness(table: DataFrame, *key: str) -> DataFrame:
+    """One row: a table's rows against its exact distinct keys.
 
-    Keys are gathered as bits of 64-bit words before the shuffle, so checking a dense key moves
-    one row per 64 keys.
+    The last column of ``key`` must be an integer. A row where it is null has no key, and fails.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
-    words = table.groupBy(F.shiftright(key, 6).alias("word")).agg(
-        F.count("*").alias("rows"), F.bit_or(bit).alias("bits")
+    *scope, number = key
+    words = table.groupBy(*scope, key_word(number).alias("word")).agg(
+        F.count("*").alias("rows"), distinct_in_word(number).alias("keys")
     )
     return words.agg(
         total("rows").alias("row_count"),
-        total(F.bit_count("bits")).alias("distinct_keys"),
+        total("keys").alias("distinct_keys"),
         total(F.when(F.isnull("word"), F.col("rows"))).alias("null_keys"),
     ).withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
 

@@ -21,7 +21,7 @@ def by_folder(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def admit_files(incoming: DataFrame, loaded: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Judge every incoming file by its month, its core columns and its overlap with other files.
+    """Vet every incoming file by its month, its core columns and its overlap with other files.
 
     A redelivery is not held against the loaded file that it replaces.
     """

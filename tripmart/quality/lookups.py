@@ -6,8 +6,7 @@ A table of downloads has the lookup's columns and ``downloaded_at``, which tells
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.measures import total
-from tripmart.operators.frames import prefixed
+from tripmart.operators.frames import local_frame, prefixed, union_all
 from tripmart.operators.joins import join_null_safe
 from tripmart.sources.schemas import ROUTE, ZONE_LABELS
 from tripmart.warehouse.model import ROLES
@@ -93,6 +92,19 @@ def lookup_fit(fact: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
+def join_fanout(fact: DataFrame, zones: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Whether lookups add rows: per download and, with a null ``downloaded_at``, for ``zones``.
+
+    The calendar has each day once, so the two date lookups cannot add any.
+    """
+    # A row without an id matches nothing, and keeps an empty lookup in the result.
+    no_zone = local_frame(zones.sparkSession, [(None,)], "zone_key bigint")
+    counts = ("rows_before", "rows_after_pickup", "rows_after_all")
+    return lookup_fit(fact, union_all([zones, no_zone, downloads])).select(
+        "downloaded_at", *counts, (F.least(*counts) == F.greatest(*counts)).alias("passed")
+    )
+
+
 def lookup_changes(downloads: DataFrame, trips: DataFrame) -> DataFrame:
     """The zones that each download adds, removes or relabels, and the trips that touch them."""
     keys = ["downloaded_at", "zone_key"]
@@ -126,7 +138,7 @@ def lookup_changes(downloads: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def unmatched_zone_ids(trips: DataFrame, zones: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The ids that trips use in either role and ``zones`` lacks, and whether a download has them."""
+    """The ids that trips use and ``zones`` lacks, by role, and whether a download has them."""
     uses = (
         F.struct(
             F.lit(role).alias("zone_role"),

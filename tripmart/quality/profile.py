@@ -50,7 +50,9 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def source_overview(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row: the size and period of the trips, and whether their pickups fit the lookup."""
     pickups = trips.groupBy(F.col("pickup_location_id").alias("zone_key")).agg(
-        F.count("*").alias("trips"), F.min("pickup_ts").alias("first"), F.max("pickup_ts").alias("last")
+        F.count("*").alias("trips"),
+        F.min("pickup_ts").alias("first"),
+        F.max("pickup_ts").alias("last"),
     )
     copies = zones.groupBy("zone_key").agg(F.count("*").alias("copies"))
     fit = pickups.join(copies, "zone_key", "left").agg(

@@ -12,7 +12,13 @@ from tripmart.functions.measures import total
 from tripmart.operators.frames import count_copies, prefixed, side_by_side, union_all
 from tripmart.operators.joins import join_null_safe
 from tripmart.sources.schemas import TRIP_IDENTITY
-from tripmart.warehouse.model import TOTALS, day_zone_aggregate, rolled_up_totals, trip_totals, with_zone
+from tripmart.warehouse.model import (
+    TOTALS,
+    day_zone_aggregate,
+    rolled_up_totals,
+    trip_totals,
+    with_zone,
+)
 
 MONTH_AND_BOROUGH = ("year", "month", "pickup_borough")
 
@@ -25,11 +31,15 @@ def compare_figures(
     There is a row for every value of ``keys`` on either side; null equals null throughout.
     Without keys, both summaries must be single rows.
     """
-    left, right = (prefixed(rows.select(*keys, *figures), side, keys) for side, rows in sides.items())
+    left, right = (
+        prefixed(rows.select(*keys, *figures), side, keys) for side, rows in sides.items()
+    )
     both = join_null_safe(left, right, keys, "full") if keys else side_by_side(left, right)
     pairs = [[F.col(f"{side}_{figure}") for side in sides] for figure in figures]
     passed = reduce(and_, (one.eqNullSafe(other) for one, other in pairs))
-    return both.select(*keys, *(column for pair in pairs for column in pair), passed.alias("passed"))
+    return both.select(
+        *keys, *(column for pair in pairs for column in pair), passed.alias("passed")
+    )
 
 
 def row_parity(raw: DataFrame, fact: DataFrame) -> DataFrame:

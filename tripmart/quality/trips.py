@@ -1,10 +1,11 @@
-"""Find single trips that are repeated or implausible. The fact keeps them; people look into them."""
+"""Find trips that are repeated or implausible. The fact keeps them; people look into them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import MICROS_PER_SECOND, clock_micros, hours
+from tripmart.functions.clock import MICROS_PER_SECOND, clock_micros, hours, month_start
 from tripmart.functions.identity import content_key, position_key
+from tripmart.functions.measures import pooled_mean
 from tripmart.operators.joins import join_group_facts
 from tripmart.operators.proximity import proximity_groups
 from tripmart.sources.schemas import POSITION, ROUTE, TRIP_IDENTITY
@@ -36,14 +37,14 @@ def suspect_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     def fails(test: Column) -> Column:
         return ~F.coalesce(test, F.lit(False))
 
+    zones_known = F.col("pickup_location_id_known") & F.col("dropoff_location_id_known")
+    fare, charged = F.col("fare_amount"), F.col("total_amount")
     flags = {
         "missing_time": F.isnull("pickup_ts") | F.isnull("dropoff_ts"),
         "odd_duration": F.coalesce(~plausible_duration(), F.lit(False)),
-        "unknown_zone": fails(F.col("pickup_location_id_known") & F.col("dropoff_location_id_known")),
+        "unknown_zone": fails(zones_known),
         "odd_distance": fails(plausible_distance()),
-        "odd_amount": fails(
-            F.col("fare_amount").between(0, MOST_MONEY) & F.col("total_amount").between(0, MOST_MONEY)
-        ),
+        "odd_amount": fails(fare.between(0, MOST_MONEY) & charged.between(0, MOST_MONEY)),
     }
     return trips.withColumns(flags).select(*POSITION, *flags).filter(F.greatest(*flags))
 
@@ -79,7 +80,37 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
             F.count("*").alias("file_count"),
         )
         .filter(F.col("copies") > 1)
-        .select("first_file", "first_row", "pickup_ts", "pickup_location_id", "copies", "file_count")
+        .select(
+            "first_file", "first_row", "pickup_ts", "pickup_location_id", "copies", "file_count"
+        )
+    )
+
+
+def cleaning_impact(trips: DataFrame) -> DataFrame:
+    """Per pickup month, what the reports count and what would be left of it after cleaning.
+
+    Each row is the first of these that applies: a surplus copy of a trip, a reversal with a
+    negative total, implausible in duration or distance, or clean.
+    """
+    copies, distance = F.col("count"), F.col("trip_distance")
+    is_reversal = F.coalesce(F.col("total_amount") < 0, F.lit(False))
+    is_plausible = F.coalesce(plausible_duration() & plausible_distance(), F.lit(False))
+    is_clean = ~is_reversal & is_plausible
+    reported_mean = pooled_mean(distance * copies, F.when(distance.isNotNull(), copies))
+    clean_mean = pooled_mean(F.when(is_clean, distance), is_clean.cast("long"))
+    return (
+        trips.groupBy(*TRIP_IDENTITY)
+        .count()
+        .groupBy(month_start("pickup_ts").alias("month_start"))
+        .agg(
+            F.sum(copies).alias("trip_count"),
+            F.sum(copies - 1).alias("surplus_copies"),
+            F.count_if(is_reversal).alias("reversals"),
+            F.count_if(~is_reversal & ~is_plausible).alias("implausible"),
+            F.count_if(is_clean).alias("clean_trips"),
+            reported_mean.alias("avg_distance"),
+            clean_mean.alias("clean_avg_distance"),
+        )
     )
 
 
@@ -89,7 +120,9 @@ def near_duplicate_groups(trips: DataFrame, drift_seconds: int = CLOCK_DRIFT_SEC
     Rows are linked if route, distance and total agree and both their times are within
     ``drift_seconds``. A group is everything that links connect, and is named by its first row.
     """
-    timed = trips.withColumns({"start": clock_micros("pickup_ts"), "end": clock_micros("dropoff_ts")})
+    timed = trips.withColumns(
+        {"start": clock_micros("pickup_ts"), "end": clock_micros("dropoff_ts")}
+    )
     groups = proximity_groups(
         timed,
         equal=[*ROUTE, "trip_distance", "total_amount"],

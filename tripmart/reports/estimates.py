@@ -36,9 +36,11 @@ def source_profile(trips: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
     overall = files.agg(
-        total("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in counted)
+        total("row_count").alias("row_count"),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
     )
-    return union_all([files, overall]).withColumns({name: _estimate(F.col(name)) for name in counted})
+    estimates = {name: _estimate(F.col(name)) for name in counted}
+    return union_all([files, overall]).withColumns(estimates)
 
 
 def distance_quantiles(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def distance_quantiles(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return (
         with_zone_or_unknown(measured, zones, "pickup")
-        .groupBy(month_start("pickup_ts").alias("month_start"), F.col("pickup_borough").alias("borough"))
+        .groupBy(
+            month_start("pickup_ts").alias("month_start"), F.col("pickup_borough").alias("borough")
+        )
         .agg(
             F.count("*").alias("distance_count"),
             *(estimates[number].alias(name) for number, name in enumerate(DISTANCE_QUANTILES)),

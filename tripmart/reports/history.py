@@ -18,7 +18,9 @@ def with_current_download(trips: DataFrame, downloads: DataFrame) -> DataFrame:
     """
     first_day = F.unix_date(day_of("downloaded_at"))
     last_day = F.coalesce(F.unix_date(day_of("next_at")), first_day)
-    periods = download_sequence(downloads).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    periods = download_sequence(downloads).withColumn(
+        "_day", F.explode(F.sequence(first_day, last_day))
+    )
     earliest, latest = (downloads.agg(edge(first_day)).scalar() for edge in (F.min, F.max))
 
     pickup = F.col("pickup_ts")

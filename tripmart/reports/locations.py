@@ -18,7 +18,7 @@ def top_locations(trips: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_locations_labelled(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` busiest pickup ids with their labels. Ids that the lookup lacks stay, unlabelled."""
+    """The ``k`` busiest pickup ids with their labels. Ids that the lookup lacks stay."""
     return _busiest(trips, zones, "left", ["pickup_location_id", "borough", "zone"], k)
 
 

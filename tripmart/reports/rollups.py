@@ -28,7 +28,10 @@ def monthly_totals(star: Star, day_zones: DataFrame, label: str) -> DataFrame:
     return (
         star.resolve(day_zones, "pickup")
         .groupBy(*_year_and_month("pickup"), label)
-        .agg(*rolled_up_totals(), rounded_mean("distance_sum", "distance_count").alias("avg_distance"))
+        .agg(
+            *rolled_up_totals(),
+            rounded_mean("distance_sum", "distance_count").alias("avg_distance"),
+        )
     )
 
 
@@ -48,7 +51,9 @@ def borough_month_means(star: Star, role: str, measure: str, mean: str) -> DataF
     Unlike the rollups, this counts only trips whose zone and date the dimensions know.
     """
     day_zones = star.fact.groupBy(f"{role}_date_key", f"{role}_zone_key").agg(
-        F.count("*").alias("trips"), exact_sum(measure).alias("sum"), F.count(measure).alias("values")
+        F.count("*").alias("trips"),
+        exact_sum(measure).alias("sum"),
+        F.count(measure).alias("values"),
     )
     return (
         star.resolve(day_zones, role, "inner")
@@ -103,7 +108,8 @@ def _monthly_report(star: Star, label: str, no_label: str, first: int | None) ->
     report = monthly_totals(star, star.aggregate, label).orderBy(*_report_order(label))
     if first is not None:
         report = report.limit(first)
-    return report.select("year", "month", label, "trip_count", "avg_distance").fillna(no_label, label)
+    labelled = report.fillna(no_label, label)
+    return labelled.select("year", "month", label, "trip_count", "avg_distance")
 
 
 def _year_and_month(role: str) -> list[Column]:
@@ -116,4 +122,5 @@ def _report_order(label: str) -> list[Column]:
 
 
 def _level(fine: str, coarse: str) -> Column:
-    return F.when(F.grouping(fine) == 0, fine).when(F.grouping(coarse) == 0, coarse).otherwise("all")
+    level = F.when(F.grouping(fine) == 0, fine).when(F.grouping(coarse) == 0, coarse)
+    return level.otherwise("all")

@@ -18,13 +18,10 @@ UNUSUAL_MARGIN = 3
 
 
 def daily_trend(aggregate: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every calendar day with its own figures, those of its last seven days and the weekly change."""
-    days = union_all(
-        [
-            aggregate.groupBy(day_of_key("pickup_date_key").alias("date_day")).agg(*rolled_up_totals()),
-            calendar.select("date_day", F.lit(0).alias("trip_count")),
-        ]
-    )
+    """Every calendar day with its figures, those of its last seven days and the weekly change."""
+    pickup_day = day_of_key("pickup_date_key").alias("date_day")
+    days_with_trips = aggregate.groupBy(pickup_day).agg(*rolled_up_totals())
+    days = union_all([days_with_trips, calendar.select("date_day", F.lit(0).alias("trip_count"))])
     age = F.col("age")
 
     def trips(counted: Column) -> Column:

@@ -39,7 +39,9 @@ def weekday_hour_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def payment_mix(trips: DataFrame) -> DataFrame:
     """Trips, takings, reversals and the tip rate per month and payment type."""
     could_tip = (F.col("fare_amount") > 0) & (F.col("tip_amount") >= 0)
-    tips, fares = (F.sum(F.when(could_tip, hundredths(name))) for name in ("tip_amount", "fare_amount"))
+    tips, fares = (
+        F.sum(F.when(could_tip, hundredths(name))) for name in ("tip_amount", "fare_amount")
+    )
     month_trips = F.sum("trip_count").over(Window.partitionBy("month_start"))
     return (
         trips.groupBy(month_start("pickup_ts").alias("month_start"), "payment_type")

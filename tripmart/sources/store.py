@@ -84,6 +84,11 @@ class Version:
             raise SourceError(f"no table {name} is published in {self.store.root}")
         return self.tables[name].read()
 
+    def create_views(self) -> None:
+        """Register every table as a temporary view under its name, for use in ``spark.sql``."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def table_or_empty(self, name: str, schema: StructType) -> Table:
         """A published table, or an empty one for the first load to add to."""
         return self.tables.get(name) or Table(self.store, schema, {})

@@ -49,7 +49,9 @@ def validate_listed_files(
     zone lookup.
     """
     files_with_rows = (
-        stack("is_loaded", {True: loaded.select("source_file"), False: incoming.select("source_file")})
+        stack(
+            "is_loaded", {True: loaded.select("source_file"), False: incoming.select("source_file")}
+        )
         .distinct()
         .select("is_loaded", F.col("source_file").alias("file_name"), F.lit(True).alias("found"))
     )

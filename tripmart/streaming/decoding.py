@@ -1,64 +1,68 @@
-"""Decode and judge raw JSON trip messages, entirely in the JVM."""
+"""Decode and validate raw JSON trip messages, entirely in the JVM."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.sources.schemas import CORE_COLUMNS
 
-# Fields are read as variants, which keep their JSON type: "12" and 12.0 are not the integer 12.
-PAYLOAD_FIELDS = ", ".join(f"{name} variant" for name in ("event_id", *CORE_COLUMNS))
+# Besides the id, these fields decide whether a message is valid.
+VALIDATED_FIELDS = ("tpep_pickup_datetime", "pulocationid", "trip_distance")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``event_id``, the typed core columns and ``reason``, which is null for a valid message.
+def decode_messages(messages: DataFrame, wanted: Sequence[str] = tuple(CORE_COLUMNS)) -> DataFrame:
+    """Add ``event_id``, the ``wanted`` core columns and ``reason``, null for a valid message.
 
     A valid message is one JSON object with an id and a real pickup time, whose pickup zone and
     distance are of the right type or absent. Other fields are null where they cannot be read.
     """
+    raw_names = dict.fromkeys([*wanted, *VALIDATED_FIELDS])
     fields = F.col("fields")
-    typed = {"event_id": F.nullif(_typed(fields["event_id"], "string"), F.lit(""))}
-    typed |= {name: _typed(fields[raw], kind) for raw, (name, kind) in CORE_COLUMNS.items()}
+    typed = {"event_id": _typed(fields["event_id"], "string")}
+    typed |= {CORE_COLUMNS[raw][0]: _typed(fields[raw], CORE_COLUMNS[raw][1]) for raw in raw_names}
 
     def unreadable(raw: str) -> Column:
         return F.isnull(CORE_COLUMNS[raw][0]) & (F.schema_of_variant(fields[raw]) != "VOID")
 
     reason = (
         F.when(fields.isNull(), "malformed")
-        .when(F.isnull("event_id"), "bad_id")
+        .when(F.isnull("event_id") | (F.col("event_id") == ""), "bad_id")
         .when(F.isnull("pickup_ts"), "bad_pickup_time")
         .when(unreadable("pulocationid"), "bad_zone")
         .when(unreadable("trip_distance"), "bad_distance")
     )
-    return _with_fields(messages).withColumns(typed).withColumn("reason", reason).drop("fields")
+    decoded = _computed_once(_with_fields(messages, ["event_id", *raw_names]), **typed)
+    return decoded.withColumn("reason", reason).drop("fields")
 
 
-def _with_fields(messages: DataFrame) -> DataFrame:
+def _with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the payload's ``fields``; null unless it is exactly one well-formed JSON object.
 
+    Fields are read as variants, which keep their JSON type: "12" and 12.0 are not the integer 12.
     ``from_json`` ignores whatever follows the first value. The payload is therefore parsed inside
     an array that ends with a seal, its own hash: the seal comes second only if nothing else does.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"event_id":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{PAYLOAD_FIELDS}>>", STRICT_JSON)
-    values = F.col("fields")
-    is_whole = (F.array_size(values) == 2) & (F.get(values, 1)["event_id"].try_cast("string") == seal)
-    # Behind a generator the payload is parsed once, and not again in each filter on its fields.
-    return messages.select("*", F.explode(F.array(parsed)).alias("fields")).withColumn(
-        "fields", F.when(is_whole, F.get(values, 0))
-    )
+    schema = f"array<struct<{', '.join(f'{name} variant' for name in names)}, seal bigint>>"
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = _computed_once(messages, values=F.from_json(sealed, schema, STRICT_JSON))
+    is_whole = F.get("values", 1)["seal"] == seal
+    return _computed_once(parsed, fields=F.when(is_whole, F.get("values", 0))).drop("values")
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, so that filters on them do not each compute them again."""
+    record = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(record)))
 
 
 def _typed(value: Column, kind: str) -> Column:
     """A JSON value as the Spark type ``kind``; null if it is not written as one."""
-    json_type = F.schema_of_variant(value)
     if kind == "timestamp_ntz":
-        text = _typed(value, "string")
+        text = value.try_cast("string")
         return F.when(text.rlike(TIME_TEXT), text.try_cast(kind))
-    if kind == "double":
-        fits = json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-    else:
-        fits = json_type == kind.upper()
-    return F.when(fits, value.try_cast(kind))
+    json_types = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}[kind]
+    return F.when(F.schema_of_variant(value).rlike(f"^(?:{json_types})"), value.try_cast(kind))

@@ -33,7 +33,7 @@ def first_deliveries(stream: DataFrame, forget_after: str | None = None) -> Data
 
 
 def earliest_versions(stream: DataFrame, key: str, order: str) -> DataFrame:
-    """For each ``key``, the row with the lowest ``order`` so far, when it arrives. Needs update mode.
+    """Per ``key``, the row with the lowest ``order`` so far, when it arrives. Needs update mode.
 
     ``overtakes`` marks a row that takes the place of one emitted by an earlier batch, which only
     happens if batches arrive out of order.

@@ -17,7 +17,13 @@ from tripmart.sources.schemas import EVENT_SCHEMA
 from tripmart.sources.store import Table, Version
 from tripmart.streaming.dedup import first_deliveries
 from tripmart.streaming.job import StreamJob, stage_append
-from tripmart.warehouse.model import AGGREGATE, GRAIN, rolled_up_totals, trip_totals, with_zone_or_unknown
+from tripmart.warehouse.model import (
+    AGGREGATE,
+    GRAIN,
+    rolled_up_totals,
+    trip_totals,
+    with_zone_or_unknown,
+)
 from tripmart.warehouse.partials import DAY_ZONE
 from tripmart.warehouse.summaries import Summary
 
@@ -88,9 +94,8 @@ def day_zone_totals() -> StreamJob:
 
     def changes(events: DataFrame) -> DataFrame:
         late = F.col("sent_at") - F.col("pickup_ts") > hours(LATE_AFTER_HOURS)
-        return events.groupBy(date_key("pickup_ts").alias("pickup_date_key"), "pickup_zone_key").agg(
-            *trip_totals(), F.count_if(late).alias("late_trips")
-        )
+        keyed = events.withColumn("pickup_date_key", date_key("pickup_ts"))
+        return keyed.groupBy(*GRAIN).agg(*trip_totals(), F.count_if(late).alias("late_trips"))
 
     return _summary_job(LIVE_DAY_ZONE, _new_pickups("sent_at", "trip_distance"), changes)
 
@@ -117,10 +122,12 @@ def delivery_monitor() -> StreamJob:
 
 
 def borough_kpis(zones: DataFrame) -> StreamJob:
-    """Keep trips and mean distance per month and pickup borough current, labelled from ``zones``."""
+    """Keep trips and mean distance per month and pickup borough current, by the given lookup."""
 
     def changes(events: DataFrame) -> DataFrame:
-        month_zones = events.groupBy(month_start("pickup_ts").alias("month_start"), "pickup_zone_key")
+        month_zones = events.groupBy(
+            month_start("pickup_ts").alias("month_start"), "pickup_zone_key"
+        )
         labelled = with_zone_or_unknown(month_zones.agg(*trip_totals()), zones, "pickup")
         return labelled.withColumnRenamed("pickup_borough", "borough")
 
@@ -143,7 +150,9 @@ def top_zones(k: int = 20) -> StreamJob:
         busiest = Window.partitionBy("pickup_date").orderBy(F.desc("trip_count"), "pickup_zone_key")
         ranking = (
             counts.touched_rows()
-            .select(*ZONE_COUNTS.keys, F.row_number().over(busiest).alias("zone_rank"), "trip_count")
+            .select(
+                *ZONE_COUNTS.keys, F.row_number().over(busiest).alias("zone_rank"), "trip_count"
+            )
             .filter(F.col("zone_rank") <= k)
         )
         reranked = version.store.stage(RANKING, ranking, ZONE_COUNTS.period())
@@ -161,7 +170,10 @@ def sliding_demand(length: str = "60 minutes", slide: str = "15 minutes") -> Str
     def changes(events: DataFrame) -> DataFrame:
         return (
             events.dropna(subset="pickup_zone_key")
-            .groupBy(F.window("pickup_ts", length, slide)["start"].alias("window_start"), "pickup_zone_key")
+            .groupBy(
+                F.window("pickup_ts", length, slide)["start"].alias("window_start"),
+                "pickup_zone_key",
+            )
             .agg(F.count("*").alias("trip_count"), F.sum("passenger_count").alias("passengers"))
         )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions.identity import distinct_in_word, key_word
 from tripmart.functions.measures import exact_sum
 from tripmart.operators.frames import local_frame
 from tripmart.sources.raw import conform_trips, file_position
@@ -35,8 +36,13 @@ def ingested_fact(spark: SparkSession, target: str) -> DataFrame:
 
 def ingest_summary(fact: DataFrame) -> DataFrame:
     """Per file and pickup date, the rows and distinct positions, which differ if one came twice."""
-    return fact.groupBy("source_file", "pickup_date_key").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("source_row").alias("distinct_positions"),
-        exact_sum("trip_distance").alias("distance_sum"),
+    words = fact.groupBy("source_file", "pickup_date_key", key_word("source_row")).agg(
+        F.count("*").alias("rows"),
+        distinct_in_word("source_row").alias("positions"),
+        exact_sum("trip_distance").alias("distance"),
+    )
+    return words.groupBy("source_file", "pickup_date_key").agg(
+        F.sum("rows").alias("fact_rows"),
+        F.sum("positions").alias("distinct_positions"),
+        exact_sum("distance").alias("distance_sum"),
     )

@@ -43,7 +43,9 @@ class StreamOptions:
         """The Parquet files that arrive anywhere under ``landing``. They are left as they are."""
         SharedPath(spark, landing).mkdir()
         reader = spark.readStream.schema(schema).options(
-            recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=self.files_per_batch
+            recursiveFileLookup=True,
+            maxFileAge=ANY_FILE_AGE,
+            maxFilesPerTrigger=self.files_per_batch,
         )
         return reader.parquet(landing)
 
@@ -61,16 +63,21 @@ class StreamJob:
     transform: Callable[[DataFrame], DataFrame]
     stage_batch: Callable[[Version, DataFrame], Mapping[str, Table]]
 
-    def start(self, landing: str, store: Store, options: StreamOptions | None = None) -> StreamingQuery:
+    def start(
+        self, landing: str, store: Store, options: StreamOptions | None = None
+    ) -> StreamingQuery:
         """Start the job, or resume it from the progress saved in ``store``."""
         options = options or StreamOptions()
+        progress = f"{store.root}/_progress"
+        if store.latest().tables and not SharedPath(store.spark, progress).exists():
+            raise PublishConflict(f"{store.root} has tables, but no progress of a stream to resume")
         stream = self.transform(options.read(store.spark, landing, self.schema))
         writer = stream.writeStream.outputMode("update").foreachBatch(self.sink(store))
         settings = dict(STATE_SETTINGS)
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
         with overridden(store.spark, settings):
-            return options.schedule(writer, f"{store.root}/_progress").start()
+            return options.schedule(writer, progress).start()
 
     def sink(self, store: Store) -> Callable[[DataFrame, int], None]:
         """The ``foreachBatch`` function, for use with ``transform`` on any other kind of source."""
@@ -84,7 +91,9 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
                 return
             if batch_id != applied + 1:
-                raise PublishConflict(f"got batch {batch_id}, but {store.root} is at batch {applied}")
+                raise PublishConflict(
+                    f"got batch {batch_id}, but {store.root} is at batch {applied}"
+                )
             batch.persist()
             try:
                 version = version.publish(self.stage_batch(version, batch), {"batch_id": batch_id})
@@ -107,4 +116,6 @@ def stage_append(version: Version, name: str, rows: DataFrame) -> Table:
         rows = table.only(small).read().unionByName(rows)
         table, kind = table.without(small), "merged"
     staged = version.store.stage(name, rows)
-    return table.updated(replace(staged, parts={f"{kind}-{version.number + 1}": staged.parts["all"]}))
+    return table.updated(
+        replace(staged, parts={f"{kind}-{version.number + 1}": staged.parts["all"]})
+    )

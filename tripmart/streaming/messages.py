@@ -9,7 +9,7 @@ from tripmart.functions.clock import date_key
 from tripmart.operators.frames import union_all
 from tripmart.sources.schemas import MESSAGE_SCHEMA
 from tripmart.sources.store import Table, Version
-from tripmart.streaming.decoding import decode_messages
+from tripmart.streaming.decoding import VALIDATED_FIELDS, decode_messages
 from tripmart.streaming.dedup import earliest_versions
 from tripmart.streaming.job import StreamJob, stage_append
 from tripmart.warehouse.model import AGGREGATE, GRAIN, day_zone_aggregate
@@ -50,8 +50,11 @@ def _invalid(decoded: DataFrame) -> DataFrame:
 
 
 def _counted_and_invalid(messages: DataFrame) -> DataFrame:
-    decoded = decode_messages(messages)
-    keys = {"pickup_date_key": date_key("pickup_ts"), "pickup_zone_key": F.col("pickup_location_id")}
+    decoded = decode_messages(messages, VALIDATED_FIELDS)
+    keys = {
+        "pickup_date_key": date_key("pickup_ts"),
+        "pickup_zone_key": F.col("pickup_location_id"),
+    }
     valid = decoded.filter(F.isnull("reason")).withColumns(keys).select(*COUNTED_COLUMNS)
     return union_all([earliest_versions(valid, "event_id", "log_offset"), _invalid(decoded)])
 
@@ -61,7 +64,9 @@ def _stage_warehouse(version: Version, batch: DataFrame) -> Mapping[str, Table]:
     changes = day_zone_aggregate(counted)
     overtaking = counted.filter("overtakes")
     if COUNTED in version.tables and overtaking.count():
-        changes = changes.unionByName(withdrawn(day_zone_aggregate(_overtaken(version, overtaking))))
+        changes = changes.unionByName(
+            withdrawn(day_zone_aggregate(_overtaken(version, overtaking)))
+        )
     return {
         AGGREGATE: DAY_ZONE.upsert(version, changes).table,
         COUNTED: stage_append(version, COUNTED, counted.select(*COUNTED_COLUMNS)),

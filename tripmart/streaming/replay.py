@@ -34,8 +34,15 @@ def replay(rows: DataFrame, wave: Column, start: Callable[[str], StreamingQuery]
     spark = rows.sparkSession
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
     waiting, landing = folder / "waiting", folder / "landing"
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(str(waiting))
-    numbers = [int(name.removeprefix("wave=")) for name in waiting.names() if name.startswith("wave=")]
+    waves = rows.withColumn("wave", wave)
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        # A batch has as many tasks as its wave has files.
+        waves = waves.repartition(cores)
+    waves.write.partitionBy("wave").parquet(str(waiting))
+    numbers = [
+        int(name.removeprefix("wave=")) for name in waiting.names() if name.startswith("wave=")
+    ]
     if not numbers:
         # Even without rows the job runs once, so that its tables exist.
         rows.write.parquet(str(waiting / "wave=0"))

@@ -5,17 +5,19 @@ build go on. A fault of the build, such as a lost row or a total that differs, b
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import CheckFailed
-from tripmart.operators.frames import prefixed, side_by_side
+from tripmart.operators.frames import local_frame, prefixed, side_by_side
 from tripmart.quality import checks
+from tripmart.sources.schemas import POSITION
 from tripmart.warehouse.model import (
     AGGREGATE,
     DIM_DATE,
@@ -30,6 +32,8 @@ from tripmart.warehouse.model import (
 
 log = logging.getLogger(__name__)
 
+REPORT_SCHEMA = "rule string, actual double, expected double, blocking boolean, passed boolean"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,14 +45,14 @@ class Rule:
     blocking: bool = True
 
 
-@dataclass(frozen=True)
-class Finding:
-    """A rule that does not hold."""
+class Result(NamedTuple):
+    """What a rule found."""
 
     description: str
-    actual: Any
-    expected: Any
+    actual: float | None
+    expected: float | None
     blocking: bool
+    passed: bool
 
     def __str__(self) -> str:
         return f"{self.description}: {self.actual}, expected {self.expected}"
@@ -64,23 +68,42 @@ class Audit:
     def __add__(self, other: "Audit") -> "Audit":
         return Audit([*self.measurements, *other.measurements], [*self.rules, *other.rules])
 
-    def run(self) -> dict[str, Any]:
-        """Measure everything in one query and return the notes to publish with the tables.
-
-        Raises ``CheckFailed`` if a blocking rule does not hold.
-        """
+    @cached_property
+    def figures(self) -> dict[str, Any]:
+        """Every measured figure by name, all from one query."""
         row = side_by_side(*self.measurements).collect()[0]
-        figures = {
+        return {
             name: value.isoformat() if isinstance(value, date) else value
             for name, value in row.asDict().items()
         }
-        log.info("control figures: %s", figures)
-        findings = _findings(self.rules, figures)
+
+    def results(self) -> list[Result]:
+        """The result of every rule."""
+        results = []
+        for rule in self.rules:
+            actual = self.figures[rule.figure]
+            expected = self.figures[rule.equals] if rule.equals else 0
+            results.append(
+                Result(rule.description, actual, expected, rule.blocking, actual == expected)
+            )
+        return results
+
+    def report(self) -> DataFrame:
+        """``results`` as a table."""
+        return local_frame(self.measurements[0].sparkSession, self.results(), REPORT_SCHEMA)
+
+    def enforce(self) -> dict[str, Any]:
+        """Log the figures and findings, and return them as notes to publish with the tables.
+
+        Raises ``CheckFailed`` if a blocking rule does not hold.
+        """
+        log.info("control figures: %s", self.figures)
+        findings = [result for result in self.results() if not result.passed]
         for finding in findings:
-            log.warning("%s", finding)
+            log.warning("%s", str(finding))
         if blocking := [str(finding) for finding in findings if finding.blocking]:
             raise CheckFailed("; ".join(blocking))
-        return {"figures": figures, "findings": [asdict(finding) for finding in findings]}
+        return {"figures": self.figures, "findings": [str(finding) for finding in findings]}
 
 
 def audit_zones(zones: DataFrame) -> Audit:
@@ -100,9 +123,16 @@ def audit_calendar(calendar: DataFrame) -> Audit:
     )
 
 
-def audit_fact(raw: DataFrame, fact: DataFrame) -> Audit:
-    """The fact's rows against the raw rows and against its distinct keys."""
-    return _audit_key(FACT, fact, "trip_key", blocking=True) + Audit(
+def audit_fact(fact: DataFrame, raw: DataFrame | None = None) -> Audit:
+    """The fact's rows against its distinct keys and, if they are given, the raw rows.
+
+    A rebuilt fact is keyed by ``trip_key``, one that is loaded file by file by file and position.
+    """
+    key = ["trip_key"] if "trip_key" in fact.columns else POSITION
+    keys = _audit_key(FACT, fact, *key, blocking=True)
+    if raw is None:
+        return keys
+    return keys + Audit(
         [raw.agg(F.count("*").alias("raw_rows"))],
         [Rule("fact rows against raw rows", f"{FACT}_row_count", "raw_rows")],
     )
@@ -115,7 +145,10 @@ def audit_matches(fact: DataFrame, zones: DataFrame, calendar: DataFrame) -> Aud
         [checks.match_counts(fact, relations)],
         [
             Rule("rows after all lookups", "rows_after_lookup", "checked_rows", blocking=False),
-            *(Rule(f"trips without a {name}", f"{name}_orphans", blocking=False) for name in relations),
+            *(
+                Rule(f"trips without a {name}", f"{name}_orphans", blocking=False)
+                for name in relations
+            ),
         ],
     )
 
@@ -130,7 +163,10 @@ def audit_aggregate(fact: DataFrame, aggregate: DataFrame) -> Audit:
     )
     return audit_grain(aggregate) + Audit(
         [prefixed(fact_totals, FACT), prefixed(aggregate.agg(*rolled_up_totals()), AGGREGATE)],
-        [Rule(f"{name} of the aggregate", f"{AGGREGATE}_{name}", f"{FACT}_{name}") for name in TOTALS],
+        [
+            Rule(f"{name} of the aggregate", f"{AGGREGATE}_{name}", f"{FACT}_{name}")
+            for name in TOTALS
+        ],
     )
 
 
@@ -142,28 +178,19 @@ def audit_grain(aggregate: DataFrame) -> Audit:
     )
 
 
-def audit_star(raw: DataFrame, star: Star) -> Audit:
-    """Every check of a full rebuild."""
+def audit_star(star: Star, raw: DataFrame | None = None) -> Audit:
+    """Every check of a whole warehouse, also against the raw trips if they are given."""
     return (
         audit_zones(star.zones)
         + audit_calendar(star.calendar)
-        + audit_fact(raw, star.fact)
+        + audit_fact(star.fact, raw)
         + audit_matches(star.fact, star.zones, star.calendar)
         + audit_aggregate(star.fact, star.aggregate)
     )
 
 
-def _audit_key(name: str, table: DataFrame, key: str, *, blocking: bool) -> Audit:
+def _audit_key(name: str, table: DataFrame, *key: str, blocking: bool) -> Audit:
     return Audit(
-        [prefixed(checks.key_uniqueness(table, key), name)],
+        [prefixed(checks.key_uniqueness(table, *key), name)],
         [Rule(f"distinct keys of {name}", f"{name}_distinct_keys", f"{name}_row_count", blocking)],
     )
-
-
-def _findings(rules: Sequence[Rule], figures: Mapping[str, Any]) -> list[Finding]:
-    findings = []
-    for rule in rules:
-        expected = figures[rule.equals] if rule.equals else 0
-        if figures[rule.figure] != expected:
-            findings.append(Finding(rule.description, figures[rule.figure], expected, rule.blocking))
-    return findings

@@ -10,31 +10,34 @@ from tripmart.functions.measures import total
 from tripmart.operators.frames import stack
 from tripmart.sources.schemas import POSITION, TRIP_IDENTITY
 from tripmart.sources.scratch import materialize
-from tripmart.sources.store import Store, part_name
+from tripmart.sources.store import Store, Table, Version, part_name
 
 DISTINCT_TRIPS = "distinct_trips"
+COLUMNS = (*POSITION, *TRIP_IDENTITY)
+
+
+def store_distinct_trips(store: Store, trips: DataFrame) -> Version:
+    """Start the store anew with the first row, by file and position, of each distinct trip."""
+    previous = store.latest()
+    firsts = trips.groupBy(*TRIP_IDENTITY).agg(F.min(F.struct(*POSITION)).alias("first"))
+    return previous.publish({DISTINCT_TRIPS: _stage(previous, firsts.select("*", "first.*"))})
 
 
 def merge_distinct_trips(store: Store, trips: DataFrame) -> DataFrame:
     """Insert the trips that the store lacks, and report per file what became of its rows.
 
     Of several rows of a new trip, the first by file and position is kept. Copies of a trip share
-    its pickup month, so only the stored months that ``trips`` touches are read. Nothing stored is
-    rewritten: each merge adds parts named ``<month>@<version>``.
+    its pickup month, so only the stored months that ``trips`` touches are read, and none is
+    rewritten.
     """
     previous = store.latest()
-    offered = trips.select(*POSITION, *TRIP_IDENTITY)
-    table = previous.table_or_empty(DISTINCT_TRIPS, offered.schema)
-    month = month_start("pickup_ts")
-    months = offered.select(month.alias("month")).distinct().select(part_name("month"))
-    touched = {name for (name,) in months.collect()}
+    table = previous.table_or_empty(DISTINCT_TRIPS, trips.select(*COLUMNS).schema)
+    months = trips.select(month_start("pickup_ts").alias("month")).distinct()
+    touched = {name for (name,) in months.select(part_name("month")).collect()}
     stored = table.only(part for part in table.parts if part.partition("@")[0] in touched)
 
-    offers = materialize(_judge(offered, stored.read()))
-    new = store.stage(DISTINCT_TRIPS, offers.filter("inserted").select(*offered.columns), month)
-    parts = {f"{name}@{previous.number + 1}": folder for name, folder in new.parts.items()}
-    previous.publish({DISTINCT_TRIPS: table.updated(replace(new, parts=parts))})
-
+    offers = materialize(_classify(trips, stored.read()))
+    previous.publish({DISTINCT_TRIPS: table.updated(_stage(previous, offers.filter("inserted")))})
     return (
         offers.groupBy("source_file")
         .agg(
@@ -46,7 +49,14 @@ def merge_distinct_trips(store: Store, trips: DataFrame) -> DataFrame:
     )
 
 
-def _judge(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def _stage(version: Version, trips: DataFrame) -> Table:
+    """Write trips as parts named ``<month>@<version>``, which leave older parts in place."""
+    staged = version.store.stage(DISTINCT_TRIPS, trips.select(*COLUMNS), month_start("pickup_ts"))
+    parts = {f"{month}@{version.number + 1}": folder for month, folder in staged.parts.items()}
+    return replace(staged, parts=parts)
+
+
+def _classify(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per file and distinct trip offered: is it stored already, or the one to insert?
 
     Copies are counted first, so the window over a trip has at most one row per file.

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import CheckFailed, PublishConflict
-from tripmart.functions.clock import day_of
 from tripmart.operators.frames import count_copies, local_frame
+from tripmart.quality.deliveries import admit_files
+from tripmart.sources.scratch import materialize
 from tripmart.sources.store import Store, Table, Version, part_name
 from tripmart.warehouse import model
 from tripmart.warehouse.audit import audit_zones
-from tripmart.warehouse.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, TIMES, trip_totals
+from tripmart.warehouse.model import AGGREGATE, DATE_KEYS, DIM_DATE, DIM_ZONE, FACT, trip_totals
 from tripmart.warehouse.partials import stage_refresh
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ def load_files(store: Store, trips: DataFrame, zones: DataFrame | None = None) -
     tables = {FACT: fact, DIM_DATE: delivery.calendar}
     if zones is not None:
         tables[DIM_ZONE] = store.stage(DIM_ZONE, model.dim_zone(zones))
-        audit_zones(tables[DIM_ZONE].read()).run()
+        audit_zones(tables[DIM_ZONE].read()).enforce()
     if AGGREGATE in previous.tables:
         tables |= stage_refresh(previous, delivery.fact.read())
     elif zones is not None:
@@ -55,6 +56,17 @@ def load_files(store: Store, trips: DataFrame, zones: DataFrame | None = None) -
     return previous.publish(tables)
 
 
+def load_admitted(store: Store, incoming: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Vet incoming files against the stored fact, load those that pass and give the verdicts."""
+    ends = {f"{role}_zone_key": f"{role}_location_id" for role in model.ROLES}
+    loaded = store.latest().read(FACT).withColumnsRenamed(ends)
+    verdicts = materialize(admit_files(incoming, loaded, source_files))
+    admitted = [file for (file,) in verdicts.filter("admitted").select("source_file").collect()]
+    if admitted:
+        load_files(store, incoming.filter(F.col("source_file").isin(admitted)))
+    return verdicts
+
+
 def backfill(
     store: Store,
     trips: DataFrame,
@@ -116,6 +128,8 @@ def list_files(trips: DataFrame) -> dict[str, str]:
 
 def _stage_files(version: Version, trips: DataFrame) -> _Delivery:
     store = version.store
+    if FACT in version.tables and "source_file" not in version.tables[FACT].schema.names:
+        raise PublishConflict(f"the fact in {store.root} is rebuilt whole and cannot take in files")
     fact = store.stage(FACT, model.fact_rows(trips), "source_file")
     written = fact.read()
 
@@ -126,8 +140,8 @@ def _stage_files(version: Version, trips: DataFrame) -> _Delivery:
             raise CheckFailed(f"{file} has {raw_rows} raw rows but {fact_rows} fact rows")
         log.info("wrote %s: %d rows", file, fact_rows)
 
-    days = written.select(*(day_of(time).alias(time) for time in TIMES))
+    days = written.select(*DATE_KEYS)
     if DIM_DATE in version.tables:
-        days = days.union(version.read(DIM_DATE).select("date_day", "date_day"))
-    calendar = store.stage(DIM_DATE, model.dim_date(days))
+        days = days.union(version.read(DIM_DATE).select("date_key", "date_key"))
+    calendar = store.stage(DIM_DATE, model.dim_date_of_keys(days))
     return _Delivery(fact, calendar, {file["source_file"]: file["part"] for file in files})

@@ -32,11 +32,13 @@ def upsert_zones(store: Store, downloads: DataFrame) -> Version:
     """
     previous = store.latest()
     faults = key_faults(downloads).collect()
-    for download in faults:
-        if download["null_keys"] or download["repeated_keys"]:
+    for downloaded_at, _, null_keys, repeated_keys in faults:
+        if null_keys or repeated_keys:
             log.warning(
-                "download %(downloaded_at)s has %(null_keys)d null and %(repeated_keys)d repeated ids",
-                download.asDict(),
+                "download %s has %d null and %d repeated ids",
+                downloaded_at,
+                null_keys,
+                repeated_keys,
             )
     times = [previous.notes.get("latest_download"), *(row[0].isoformat() for row in faults)]
     latest = max(filter(None, times), default=None)
@@ -73,7 +75,9 @@ def publish_checked(store: Store, trips: DataFrame, downloads: DataFrame) -> Dat
     candidates = store.stage(
         DIM_ZONE, downloads.select("zone_key", *ZONE_LABELS, "downloaded_at"), edition
     )
-    verdicts = lookup_fit(shared[FACT].read(), candidates.read()).withColumn("part", part_name(edition))
+    verdicts = lookup_fit(shared[FACT].read(), candidates.read()).withColumn(
+        "part", part_name(edition)
+    )
 
     attempts = []
     for verdict in sorted(verdicts.collect()):
@@ -99,15 +103,15 @@ def attempt_log(store: Store) -> Store:
 
 
 def _stage_trip_tables(store: Store, trips: DataFrame) -> dict[str, Table]:
-    calendar = store.stage(DIM_DATE, model.dim_date(trips))
     fact = store.stage(FACT, model.fact_trip(trips))
+    calendar = store.stage(DIM_DATE, model.dim_date_of_keys(fact.read()))
     aggregate = store.stage(AGGREGATE, model.day_zone_aggregate(fact.read()))
     checks = (
         audit.audit_calendar(calendar.read())
-        + audit.audit_fact(trips, fact.read())
+        + audit.audit_fact(fact.read(), trips)
         + audit.audit_aggregate(fact.read(), aggregate.read())
     )
-    checks.run()
+    checks.enforce()
     return {DIM_DATE: calendar, FACT: fact, AGGREGATE: aggregate}
 
 

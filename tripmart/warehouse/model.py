@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import ColumnOrName
-from tripmart.functions.clock import date_key, day_of, weekday_name
+from tripmart.functions.clock import date_key, day_of, day_of_key, weekday_name
 from tripmart.functions.measures import exact_sum, total
 from tripmart.operators.frames import prefixed
 from tripmart.operators.keys import with_dense_key
@@ -27,6 +27,7 @@ TABLES = (DIM_ZONE, DIM_DATE, FACT, AGGREGATE)
 
 ROLES = ("pickup", "dropoff")
 TIMES = ("pickup_ts", "dropoff_ts")
+DATE_KEYS = ("pickup_date_key", "dropoff_date_key")
 GRAIN = ("pickup_date_key", "pickup_zone_key")
 TOTALS = ("trip_count", "distance_count", "distance_sum")
 UNKNOWN = "Unknown"
@@ -54,6 +55,13 @@ def dim_date(rows: DataFrame, times: Sequence[ColumnOrName] = TIMES) -> DataFram
     )
 
 
+def dim_date_of_keys(rows: DataFrame, keys: Sequence[str] = DATE_KEYS) -> DataFrame:
+    """The same calendar from date keys. In a stored fact they take far fewer bytes than times."""
+    ends = rows.agg(*(day_of_key(edge(key)) for key in keys for edge in (F.min, F.max)))
+    names = [f"end_{number}" for number in range(len(ends.columns))]
+    return dim_date(ends.toDF(*names), names)
+
+
 def fact_rows(trips: DataFrame, key: Sequence[str] = POSITION) -> DataFrame:
     """One fact row per trip, led by the columns in ``key``.
 
@@ -143,15 +151,6 @@ class Star:
         aggregate, calendar = summarize(trips)
         return cls(dim_zone(zones), calendar, fact_rows(trips), aggregate)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The tables by their published names."""
-        return dict(zip(TABLES, (self.zones, self.calendar, self.fact, self.aggregate), strict=True))
-
-    def create_views(self) -> None:
-        """Register the tables as temporary views, for use in ``spark.sql``."""
-        for name, table in self.tables().items():
-            table.createOrReplaceTempView(name)
-
     def resolve(self, rows: DataFrame, role: str, how: str = "left") -> DataFrame:
         """Join both dimensions in one role. Their columns come out prefixed with the role."""
         calendar = prefixed(self.calendar.withColumnRenamed("date_day", "date"), role)

@@ -44,7 +44,7 @@ def stage_refresh(version: Version, fact: DataFrame) -> dict[str, Table]:
     partials = version.table_or_empty(PARTIALS, delivered.schema)
     changes = delivered.read().unionByName(withdrawn(partials.only(delivered.parts).read()))
     upsert = DAY_ZONE.upsert(version, changes.drop("source_file"))
-    audit_grain(upsert.touched_rows()).run()
+    audit_grain(upsert.touched_rows()).enforce()
     return {PARTIALS: partials.updated(delivered), AGGREGATE: upsert.table}
 
 
@@ -66,7 +66,9 @@ def combine_partials(store: Store, trips: DataFrame) -> Version:
     previous = store.latest()
     partials = previous.read(PARTIALS)
     _require_complete(partials, trips)
-    combined = partials.groupBy(*GRAIN).agg(*rolled_up_totals(), F.count("*").alias("partial_count"))
+    combined = partials.groupBy(*GRAIN).agg(
+        *rolled_up_totals(), F.count("*").alias("partial_count")
+    )
     return previous.publish({COMBINED: store.stage(COMBINED, combined)})
 
 

@@ -55,22 +55,31 @@ def rebuild(
     """
     previous = store.latest()
     staged = {}
-    with _step("dimensions", on_step):
+    with _step(DIM_ZONE, on_step):
         staged[DIM_ZONE] = store.stage(DIM_ZONE, model.dim_zone(zones))
-        staged[DIM_DATE] = store.stage(DIM_DATE, model.dim_date(trips))
-    with _step("fact", on_step):
+    with _step(FACT, on_step):
         staged[FACT] = store.stage(FACT, model.fact_trip(trips))
-    with _step("aggregate", on_step):
-        staged[AGGREGATE] = store.stage(AGGREGATE, model.day_zone_aggregate(staged[FACT].read()))
+        fact = staged[FACT].read()
+    with _step(DIM_DATE, on_step):
+        staged[DIM_DATE] = store.stage(DIM_DATE, model.dim_date_of_keys(fact))
+    with _step(AGGREGATE, on_step):
+        staged[AGGREGATE] = store.stage(AGGREGATE, model.day_zone_aggregate(fact))
     with _step("checks", on_step):
-        notes = audit_star(trips, Star(*(staged[name].read() for name in TABLES))).run()
+        notes = audit_star(Star(*(staged[name].read() for name in TABLES)), trips).enforce()
     with _step("publish", on_step):
+        notes["audited_version"] = previous.number + 1
         return previous.publish(staged, notes, replace_all=True)
 
 
 def control_figures(build: Version) -> DataFrame:
-    """One row per table, with what the checks of a rebuild measured on the published files."""
-    figures = build.notes["figures"]
+    """One row per published table, with its rows, distinct keys and the trips it represents.
+
+    A rebuild's checks have measured these on the very same files, so they are not read again.
+    """
+    if build.notes.get("audited_version") == build.number:
+        figures = build.notes["figures"]
+    else:
+        figures = audit_star(Star.published(build)).figures
     rows = [
         (
             table,

@@ -45,8 +45,8 @@ class Summary:
         touched = [period for (period,) in periods.collect()]
         stored = version.table_or_empty(self.name, self._merged(changes).schema)
         rows = self._merged(union_all([stored.only(touched).read(), changes]))
-        rows = rows.withColumn("_period", self.period()).hint("rebalance", "_period").drop("_period")
-        rewritten = version.store.stage(self.name, rows, self.period())
+        gathered = rows.withColumn("_period", self.period()).hint("rebalance", "_period")
+        rewritten = version.store.stage(self.name, gathered.drop("_period"), self.period())
         return Upsert(stored.without(touched).updated(rewritten), touched)
 
     def _merged(self, rows: DataFrame) -> DataFrame:

@@ -21,14 +21,14 @@ def replace_dim_zone(store: Store, csv_lines: DataFrame) -> Version:
         [rejects.read().agg(F.count("*").alias("rejected_lines"))],
         [audit.Rule(f"lines set aside in {REJECTED_ZONE_LINES}", "rejected_lines", blocking=False)],
     )
-    return previous.publish({DIM_ZONE: zones, REJECTED_ZONE_LINES: rejects}, checks.run())
+    return previous.publish({DIM_ZONE: zones, REJECTED_ZONE_LINES: rejects}, checks.enforce())
 
 
 def replace_dim_date(store: Store, trips: DataFrame) -> Version:
     """Store the calendar that covers every pickup and dropoff of ``trips``."""
     previous = store.latest()
     calendar = store.stage(DIM_DATE, model.dim_date(trips))
-    return previous.publish({DIM_DATE: calendar}, audit.audit_calendar(calendar.read()).run())
+    return previous.publish({DIM_DATE: calendar}, audit.audit_calendar(calendar.read()).enforce())
 
 
 def replace_fact(store: Store, trips: DataFrame, zones: DataFrame) -> Version:
@@ -36,12 +36,14 @@ def replace_fact(store: Store, trips: DataFrame, zones: DataFrame) -> Version:
     previous = store.latest()
     staged = store.stage(FACT, model.fact_trip(trips))
     fact = staged.read()
-    checks = audit.audit_fact(trips, fact) + audit.audit_matches(fact, zones, model.dim_date(fact))
-    return previous.publish({FACT: staged}, checks.run())
+    calendar = model.dim_date_of_keys(fact)
+    checks = audit.audit_fact(fact, trips) + audit.audit_matches(fact, zones, calendar)
+    return previous.publish({FACT: staged}, checks.enforce())
 
 
 def replace_aggregate(store: Store, fact: DataFrame) -> Version:
     """Store the day-by-zone aggregate of ``fact``."""
     previous = store.latest()
     staged = store.stage(AGGREGATE, model.day_zone_aggregate(fact))
-    return previous.publish({AGGREGATE: staged}, audit.audit_aggregate(fact, staged.read()).run())
+    checks = audit.audit_aggregate(fact, staged.read())
+    return previous.publish({AGGREGATE: staged}, checks.enforce())
