@@ -6,7 +6,7 @@ import pytest
 
 from tests import samples
 from tripmart.session import open_session
-from tripmart.sources.store import Store
+from tripmart.storage.store import Store
 
 
 @pytest.fixture(scope="session")

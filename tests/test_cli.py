@@ -2,10 +2,11 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.samples import FEBRUARY, JANUARY, event, trip
+from tests.samples import FEBRUARY, JANUARY, MARCH, event, trip
 from tripmart.cli import main
 
 
@@ -57,6 +58,19 @@ def test_backfill_then_load_and_check(raw, run):
     assert "|2024|2|East|1|2.0|" in run("report", warehouse=raw.warehouse)
 
 
+def test_a_delivery_is_vetted_file_by_file(raw, run, tmp_path):
+    run("load", trips=raw.january, zones=raw.zones, warehouse=raw.warehouse)
+    march = samples.table("trips", [trip("2024-03-01")]).drop_columns(
+        ["fare_amount", "dolocationid"]
+    )
+    pq.write_table(march.append_column("DOLocationID", [["depot"]]), tmp_path / MARCH)
+
+    verdicts = run("admit", trips=tmp_path / "trips_2024-0[23].parquet", warehouse=raw.warehouse)
+    assert f"|{FEBRUARY}|2024-02|1|0|0|0|true|" in verdicts
+    assert f"|{MARCH}|2024-03|1|0|0|2|false|" in verdicts
+    assert "|3|" in run("sql", "SELECT count(*) FROM fact_trip", warehouse=raw.warehouse)
+
+
 def test_explore_writes_nothing(raw, run, tmp_path):
     before = sorted(tmp_path.rglob("*"))
     shown = run("explore", trips=raw.january, zones=raw.zones)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tripmart.functions import clock, identity, measures, names
-from tripmart.operators.frames import local_frame
-from tripmart.session import overridden
+from tripmart.session import local_frame, overridden
 
 
 def evaluate(spark, *columns):

@@ -11,10 +11,10 @@ from tests import samples
 from tests.compare import in_order, rows, sql_rows
 from tests.samples import trip
 from tripmart.learning import anomalies, demand, distances, durations
+from tripmart.model import day_zone_aggregate, fact_rows
 from tripmart.plans import predictions
 from tripmart.plans.predictions import FORECAST_START, HOLDOUT_START
 from tripmart.sources.folder import DataFolder
-from tripmart.warehouse.model import day_zone_aggregate, fact_rows
 
 TIMED = """(SELECT *,
                    (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6

@@ -5,11 +5,12 @@ import pytest
 from tests import samples
 from tests.compare import rows
 from tests.samples import FEBRUARY, JANUARY, MARCH, trip, zone
+from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict
+from tripmart.model import AGGREGATE, DIM_DATE, FACT, Star
 from tripmart.plans import loads
-from tripmart.warehouse import distinct_trips, loading, model, partials, tables
+from tripmart.warehouse import distinct_trips, loading, partials, tables
 from tripmart.warehouse.audit import audit_star
-from tripmart.warehouse.model import AGGREGATE, DIM_DATE, FACT, Star
 
 LOADED = (
     trip("2024-01-10", file=JANUARY),

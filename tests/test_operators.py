@@ -14,14 +14,13 @@ from tests import brute_force
 from tests.compare import in_order, rows
 from tripmart.operators import frames, graphs
 from tripmart.operators.clustering import k_means, settle_clusters
-from tripmart.operators.frames import local_frame
 from tripmart.operators.joins import join_group_facts, join_null_safe
 from tripmart.operators.keys import with_dense_key
 from tripmart.operators.proximity import COLUMNS_PER_STRETCH, proximity_groups
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.regression import fit_group_effects, fit_planes
 from tripmart.operators.sampling import stratified_sample
-from tripmart.session import overridden
+from tripmart.session import local_frame, overridden
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

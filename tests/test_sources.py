@@ -11,12 +11,12 @@ from tests import samples
 from tests.compare import rows
 from tests.samples import FEBRUARY, JANUARY, trip
 from tripmart.errors import PublishConflict, SourceError, TripmartError
-from tripmart.operators.frames import local_frame
+from tripmart.session import local_frame
 from tripmart.sources.raw import read_trips, read_zones
-from tripmart.sources.scratch import materialize, scratch_folder
-from tripmart.sources.store import Store
 from tripmart.sources.validation import validate_paths
 from tripmart.sources.zone_csv import parse_zone_lines, read_lines
+from tripmart.storage.scratch import materialize, scratch_folder
+from tripmart.storage.store import Store
 
 HEADER = '"LocationID","Borough","Zone","service_zone"\n'
 

@@ -13,11 +13,11 @@ from tests import samples
 from tests.compare import rows
 from tests.samples import FEBRUARY, JANUARY, at, event, message, payload, trip
 from tripmart.errors import PublishConflict
-from tripmart.sources.store import Store
+from tripmart.model import AGGREGATE
+from tripmart.storage.store import Store
 from tripmart.streaming import events, files, job, messages
 from tripmart.streaming.decoding import decode_messages
 from tripmart.streaming.job import StreamOptions
-from tripmart.warehouse.model import AGGREGATE
 
 OPTIONS = StreamOptions(files_per_batch=1, state_partitions=2)
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import rows
 from tests.samples import JANUARY, at, download, trip, zone
+from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict, StepFailed
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, Star
 from tripmart.plans import builds
 from tripmart.quality import reconcile
 from tripmart.reports import dashboard, rollups
-from tripmart.sources.store import Store
-from tripmart.warehouse import lookups, model, rebuild, recovery, tables
+from tripmart.storage.store import Store
+from tripmart.warehouse import lookups, rebuild, recovery, tables
 from tripmart.warehouse.audit import audit_star
-from tripmart.warehouse.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, Star
 
 TRIPS = (
     trip("2024-12-31 23:50", seconds=1_200, route=(1, 2), miles=2.0),

@@ -9,18 +9,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import SourceError, TripmartError
+from tripmart.model import Star
 from tripmart.plans.catalog import named_queries
-from tripmart.quality import profile
-from tripmart.reports import dashboard, rollups
+from tripmart.reports import dashboard, exploration, rollups
 from tripmart.session import open_session
-from tripmart.sources.raw import read_trips, read_zones
-from tripmart.sources.store import Store
+from tripmart.sources.raw import read_delivery, read_trips, read_zones
 from tripmart.sources.validation import validate_paths
 from tripmart.sources.zone_csv import read_lines
+from tripmart.storage.store import Store
 from tripmart.streaming import events, files, messages
 from tripmart.streaming.job import StreamOptions
 from tripmart.warehouse import audit, loading, rebuild, recovery, tables
-from tripmart.warehouse.model import Star
 
 # What a command has to show, by title.
 Output = Mapping[str, DataFrame]
@@ -47,7 +46,7 @@ def run_explore(spark: SparkSession, trips: list[str], zones: str) -> Output:
     return {
         f"{path}: {title}": section
         for path in trips
-        for title, section in profile.explore(spark, path, zones).items()
+        for title, section in exploration.explore(spark, path, zones).items()
     }
 
 
@@ -67,6 +66,14 @@ def run_load(
     return {}
 
 
+def run_admit(spark: SparkSession, trips: list[str], warehouse: str) -> Output:
+    """Vet delivered trip files by month, columns and overlap, and load those that pass."""
+    validate_paths(spark, trips, strict=True)
+    return {
+        "verdicts": loading.load_admitted(Store(spark, warehouse), *read_delivery(spark, trips))
+    }
+
+
 def run_backfill(spark: SparkSession, trips: list[str], warehouse: str) -> Output:
     """Load the trip files that the stored fact still lacks. Run it again to resume."""
     validate_paths(spark, trips, strict=True)
@@ -166,6 +173,7 @@ COMMANDS = {
     "explore": run_explore,
     "rebuild": run_rebuild,
     "load": run_load,
+    "admit": run_admit,
     "backfill": run_backfill,
     "replace-zones": run_replace_zones,
     "check": run_check,

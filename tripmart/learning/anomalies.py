@@ -1,7 +1,5 @@
 """Score trips by how badly their values fit each other, where fixed limits see each value alone."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +8,13 @@ from tripmart.learning.features import ZONE_PAIR, with_features
 from tripmart.operators.regression import fit_group_effects
 from tripmart.sources.schemas import POSITION
 
-# What is judged: the measure, and the groupings that say what to expect of it.
+# For each aspect of a trip: its measure, and the groupings that say what to expect of it.
 EXPECTATIONS = {
     "distance": ("trip_distance", [(["pickup_location_id"], 3), (ZONE_PAIR, 1)]),
     "duration": ("minutes", [(["distance_band"], 0.1), (["on_weekend", "pickup_hour"], 5)]),
     "fare": (
-        "fare_amount", [(["rate_code", "distance_band"], 0.1), (["rate_code", "duration_band"], 5)]
+        "fare_amount",
+        [(["rate_code", "distance_band"], 0.1), (["rate_code", "duration_band"], 5)],
     ),
 }
 ASPECTS = (*EXPECTATIONS, "total")
@@ -24,6 +23,8 @@ CHARGES = ("fare_amount", "extra", "tip_amount", "tolls_amount")
 MEDIAN_DEVIATION = 0.6745
 # Differences of about 5% are never remarkable, however exact an aspect usually is.
 LEAST_SPREAD = 0.05
+# A reversal is a known kind of record: worth a look, but less so than an impossible trip.
+REVERSAL_DEVIATION = 5.0
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
@@ -32,26 +33,10 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     The deviations say by how many usual spreads the distance departs from that of the route, the
     duration from that of the distance and hour, the fare from that of such a ride, and the total
     from the sum of the charges. Each is null where the trip lacks what it takes to tell. The
-    score is their Euclidean length: ordinary trips stay below 4.
+    score is their Euclidean length, and stays below about 4 for ordinary trips. A reversal is
+    scored as the trip that it reverses, with ``REVERSAL_DEVIATION`` as a fifth deviation.
     """
-    scored = with_features(trips)
-    ordinary = priced_rides(scored)
-    for aspect, (measure, groupings) in EXPECTATIONS.items():
-        model = fit_group_effects(ordinary, _scaled(F.col(measure)), groupings)
-        if model.training_rows:
-            scored = model.predict(scored, aspect)
-            scored = scored.withColumn(aspect, _scaled(F.col(measure)) - F.col(aspect))
-        else:
-            scored = scored.withColumn(aspect, F.lit(None).cast("double"))
-    has_distance = F.isnotnull("distance_band")
-    scored = scored.withColumns(
-        {
-            "duration": F.when(has_distance | (F.col("minutes") <= 0), F.col("duration")),
-            "fare": F.when(has_distance | (F.col("fare_amount") <= 0), F.col("fare")),
-            "total": _scaled(F.col("total_amount")) - _scaled(sum(map(F.col, CHARGES))),
-        }
-    )
-
+    scored = _with_residuals(with_features(trips))
     typical_sizes = (F.percentile_approx(F.abs(name), 0.5, 1_000) for name in ASPECTS)
     medians = priced_rides(scored).agg(*typical_sizes).first()
     deviations = {
@@ -59,16 +44,39 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         for aspect, median in zip(ASPECTS, medians, strict=True)
     }
     sizes = {aspect: F.coalesce(F.abs(value), F.lit(0.0)) for aspect, value in deviations.items()}
+    sizes["reversal"] = F.when(_is_reversal(), REVERSAL_DEVIATION).otherwise(0.0)
     largest = F.greatest(*sizes.values())
     reasons = (F.when((size == largest) & (size > 0), aspect) for aspect, size in sizes.items())
     return scored.select(
         *POSITION,
-        reduce(F.hypot, sizes.values()).alias("anomaly_score"),
+        F.sqrt(sum(size * size for size in sizes.values())).alias("anomaly_score"),
         F.coalesce(*reasons).alias("main_reason"),
         *(value.alias(f"{aspect}_deviation") for aspect, value in deviations.items()),
     )
 
 
+def _with_residuals(featured: DataFrame) -> DataFrame:
+    """Add a column for each of ``ASPECTS``: what was recorded minus what is expected, scaled."""
+    sign = F.when(_is_reversal(), -1).otherwise(1)
+    charged, itemized = sign * F.col("total_amount"), sign * sum(map(F.col, CHARGES))
+    trips = featured.withColumn("total", _scaled(charged) - _scaled(itemized))
+    for aspect, (measure, groupings) in EXPECTATIONS.items():
+        value = sign * F.col(measure) if measure in CHARGES else F.col(measure)
+        model = fit_group_effects(priced_rides(featured), _scaled(value), groupings)
+        if not model.training_rows:
+            trips = trips.withColumn(aspect, F.lit(None).cast("double"))
+            continue
+        # Without a distance there is little to expect, except that a value is positive.
+        can_tell = F.isnotnull("distance_band") | (value <= 0)
+        residual = F.when(can_tell, _scaled(value) - F.col(aspect))
+        trips = model.predict(trips, aspect).withColumn(aspect, residual)
+    return trips
+
+
+def _is_reversal() -> Column:
+    return (F.col("fare_amount") < 0) & (F.col("total_amount") < 0)
+
+
 def _scaled(value: Column) -> Column:
     """Like a logarithm for ordinary values, but also defined for zero and negative ones."""
     return F.signum(value) * F.log1p(F.abs(value) * 10)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.reports.trends import zone_days
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 # The level is the median of this many last weeks, which a holiday or a storm does not move.
 LEVEL_WEEKS = 6
@@ -55,11 +55,13 @@ def forecast_demand(aggregate: DataFrame, start: date, days: int = 28) -> DataFr
 def _week_shares(history: DataFrame) -> DataFrame:
     """For every zone and all seven weekdays: its ``share`` of a week, and ``naive_trips``."""
     trips = F.when(F.col("weekday") == F.col("slot"), F.col("trip_count")).otherwise(0)
+    # Whole weights add up to the same sum in any order.
+    thousandths = F.ceil(1_000 * F.pow(0.5, F.col("weeks_ago") / SHARE_HALF_LIFE_WEEKS))
     slots = materialize(
         history.withColumn("slot", F.explode(F.lit(list(range(7)))))
         .groupBy("pickup_zone_key", "slot")
         .agg(
-            F.sum(trips * F.pow(0.5, F.col("weeks_ago") / SHARE_HALF_LIFE_WEEKS)).alias("weight"),
+            (F.sum(trips * thousandths) / 1_000).alias("weight"),
             F.sum(F.when(F.col("weeks_ago") == 0, trips)).alias("naive_trips"),
         )
         .withColumnRenamed("slot", "weekday")

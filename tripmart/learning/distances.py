@@ -16,7 +16,7 @@ from tripmart.operators.joins import join_null_safe
 from tripmart.operators.regression import fit_group_effects
 from tripmart.quality.trips import MOST_MILES, plausible_distance
 from tripmart.sources.schemas import POSITION
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 FEWEST_MILES = 0.01
 MOST_MILES_PER_MINUTE = 1.5

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.measures import total
 from tripmart.operators.clustering import k_means
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 
 def hourly_profiles(trips: DataFrame, fewest_trips: int = 20) -> DataFrame:

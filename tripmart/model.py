@@ -16,8 +16,8 @@ from tripmart.functions.measures import exact_sum, total
 from tripmart.operators.frames import prefixed
 from tripmart.operators.keys import with_dense_key
 from tripmart.sources.schemas import MEASURES, POSITION, ZONE_LABELS
-from tripmart.sources.scratch import materialize
-from tripmart.sources.store import Version
+from tripmart.storage.scratch import materialize
+from tripmart.storage.store import Version
 
 DIM_ZONE = "dim_zone"
 DIM_DATE = "dim_date"

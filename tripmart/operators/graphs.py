@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.errors import NotConverged
 from tripmart.functions import ColumnOrName
 from tripmart.functions.measures import floor_divide
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 RANK_STEPS_PER_PASS = 10
 MOST_RANK_PASSES = 200

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 HOT_GROUP_ROWS = 5_000
 SLICES_PER_PARTITION = 8

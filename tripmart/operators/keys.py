@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.measures import floor_divide
 from tripmart.operators.frames import union_all
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 BLOCK_POSITIONS = 16_384
 

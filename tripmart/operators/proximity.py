@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.measures import floor_divide
 from tripmart.operators.graphs import connected_components
 from tripmart.operators.joins import join_group_facts
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 # Steps from a cell to four of its neighbours. The other four take the same steps towards it.
 DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))

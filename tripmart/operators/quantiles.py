@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.measures import floor_divide
 from tripmart.operators.joins import join_null_safe
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 # Bins are logarithmic: each spans about 1/4096 of its values, so a group has few enough bins for
 # a window and a bin has few distinct values.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_null_safe
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 # Two inputs count as collinear if one explains all but this share of the other's variance.
 COLLINEAR = 1e-12

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.measures import floor_divide
 from tripmart.operators.joins import join_null_safe
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 LOT_BITS = 52
 

@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart import model
 from tripmart.errors import StepFailed
 from tripmart.operators.frames import stack
 from tripmart.quality.lookups import latest_download
 from tripmart.reports import dashboard
 from tripmart.sources.folder import DataFolder
-from tripmart.sources.store import Store, Version
-from tripmart.warehouse import audit, lookups, model, rebuild, recovery, tables
+from tripmart.storage.store import Store, Version
+from tripmart.warehouse import audit, lookups, rebuild, recovery, tables
 
 log = logging.getLogger(__name__)
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart import model
+from tripmart.model import Star
 from tripmart.operators.frames import stack
 from tripmart.quality import checks, lookups, reconcile
 from tripmart.sources.folder import DataFolder
 from tripmart.sources.schemas import MEASURES
-from tripmart.warehouse import model
-from tripmart.warehouse.model import Star
 
 
 def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.model import AGGREGATE, FACT, Star
 from tripmart.reports.rollups import borough_month_rollup
 from tripmart.sources.folder import DataFolder
-from tripmart.sources.store import Store
+from tripmart.storage.store import Store
 from tripmart.warehouse import loading, partials
 from tripmart.warehouse.distinct_trips import merge_distinct_trips, store_distinct_trips
-from tripmart.warehouse.model import AGGREGATE, FACT, Star
 
 
 def load_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:

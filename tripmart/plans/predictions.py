@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.learning import anomalies, demand, distances, durations, fares, rhythms
+from tripmart.model import day_zone_aggregate, fact_rows
 from tripmart.sources.folder import DataFolder
-from tripmart.warehouse.model import day_zone_aggregate, fact_rows
 
 HOLDOUT_START = date(2024, 3, 1)
 FORECAST_START = date(2024, 3, 4)

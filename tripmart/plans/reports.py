@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.model import Star, day_zone_aggregate, fact_rows, summarize
 from tripmart.reports import dashboard, estimates, flows, history, locations, rollups, trends, usage
 from tripmart.sources.folder import DataFolder
-from tripmart.sources.store import Store
-from tripmart.warehouse.model import Star, day_zone_aggregate, fact_rows, summarize
+from tripmart.storage.store import Store
 
 
 def top_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:

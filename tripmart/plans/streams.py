@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.model import AGGREGATE
 from tripmart.sources.folder import DataFolder
-from tripmart.sources.scratch import scratch_folder
-from tripmart.sources.store import Store, Version
+from tripmart.storage.scratch import scratch_folder
+from tripmart.storage.store import Store, Version
 from tripmart.streaming import events, files, messages
 from tripmart.streaming.job import StreamJob, StreamOptions
 from tripmart.streaming.replay import in_order_of, replay, scattered
-from tripmart.warehouse.model import AGGREGATE
 
 
 def stream_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

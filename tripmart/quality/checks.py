@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import day_of
 from tripmart.functions.identity import distinct_in_word, key_word
 from tripmart.functions.measures import total
+from tripmart.model import ROLES, TIMES
 from tripmart.operators.frames import count_copies, side_by_side
-from tripmart.warehouse.model import ROLES, TIMES
 
 
 class Relation(NamedTuple):

@@ -8,8 +8,9 @@ from tripmart.functions.identity import bag_fingerprint
 from tripmart.functions.measures import total
 from tripmart.functions.names import ascii_lower, named_month
 from tripmart.operators.frames import count_copies, stack
+from tripmart.quality.trips import split_by_shared_days
 from tripmart.sources.schemas import CORE_COLUMNS, POSITION, TRIP_IDENTITY
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 # A file is admitted if at most one row in this many lies outside its month, and one overlaps.
 TOLERATED_ONE_IN = 10
@@ -172,7 +173,8 @@ def _overlap_per_month(incoming: DataFrame, loaded: DataFrame) -> DataFrame:
 
     Copies are counted first, so the window over a trip has at most one row per file.
     """
-    copies = count_copies({"rows": incoming, "loaded": loaded}, ["source_file", *TRIP_IDENTITY])
+    nearby, _ = split_by_shared_days(loaded, incoming)
+    copies = count_copies({"rows": incoming, "loaded": nearby}, ["source_file", *TRIP_IDENTITY])
     loaded_anywhere = F.sum("loaded").over(Window.partitionBy(*TRIP_IDENTITY))
     return (
         copies.withColumn("overlapping", F.when(loaded_anywhere > F.col("loaded"), F.col("rows")))

@@ -6,10 +6,11 @@ A table of downloads has the lookup's columns and ``downloaded_at``, which tells
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import local_frame, prefixed, union_all
+from tripmart.model import ROLES
+from tripmart.operators.frames import prefixed, union_all
 from tripmart.operators.joins import join_null_safe
+from tripmart.session import local_frame
 from tripmart.sources.schemas import ROUTE, ZONE_LABELS
-from tripmart.warehouse.model import ROLES
 
 
 def latest_download(downloads: DataFrame) -> DataFrame:

@@ -2,33 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import hundredths, total
-from tripmart.operators.frames import local_frame, side_by_side
-from tripmart.reports import locations
-from tripmart.sources.raw import conform_trips, conform_zones, read_source
+from tripmart.operators.frames import side_by_side
+from tripmart.session import local_frame
 from tripmart.sources.schemas import MEASURES, POSITION
 
 PREVIEW_ROWS = 10
 
 
-def explore(spark: SparkSession, trips_path: str, zones_path: str) -> dict[str, DataFrame]:
-    """Everything worth seeing about two raw sources, by title. Nothing is written."""
-    raw_trips, raw_zones = read_source(spark, trips_path), read_source(spark, zones_path)
-    trips, zones = conform_trips(raw_trips, trips_path), conform_zones(raw_zones, zones_path)
-    return {
-        "overview": source_overview(trips, zones),
-        "columns": describe({"trips": raw_trips, "zones": raw_zones}),
-        "first trips": preview(raw_trips),
-        "first zones": preview(raw_zones),
-        "busiest locations": locations.top_locations(trips),
-        "busiest locations, labelled": locations.top_locations_labelled(trips, zones),
-        "busiest matched zones": locations.top_matched_zones(trips, zones),
-    }
-
-
 def describe(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, as its own schema declares it."""
     rows = [

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of, day_of_key
 from tripmart.functions.measures import total
+from tripmart.model import TOTALS, day_zone_aggregate, rolled_up_totals, trip_totals, with_zone
 from tripmart.operators.frames import count_copies, prefixed, side_by_side, union_all
 from tripmart.operators.joins import join_null_safe
+from tripmart.quality.trips import split_by_shared_days
 from tripmart.sources.schemas import TRIP_IDENTITY
-from tripmart.warehouse.model import (
-    TOTALS,
-    day_zone_aggregate,
-    rolled_up_totals,
-    trip_totals,
-    with_zone,
-)
 
 MONTH_AND_BOROUGH = ("year", "month", "pickup_borough")
 
@@ -78,9 +73,12 @@ def reconcile_feed(events: DataFrame, trips: DataFrame) -> DataFrame:
     Deliveries of one event count once. Beyond that, copies of a trip are paired off one to one.
     """
     feed = events.select("event_id", *TRIP_IDENTITY).distinct()
+    comparable, unfed = split_by_shared_days(trips, events)
+    compared = count_copies({"in_feed": feed, "in_files": comparable}, TRIP_IDENTITY)
+    only_filed = unfed.select("pickup_ts", F.lit(0).alias("in_feed"), F.lit(1).alias("in_files"))
     matched = F.least("in_feed", "in_files")
     return (
-        count_copies({"in_feed": feed, "in_files": trips}, TRIP_IDENTITY)
+        union_all([compared, only_filed])
         .groupBy(day_of("pickup_ts").alias("pickup_date"))
         .agg(
             F.sum(matched).alias("matched"),

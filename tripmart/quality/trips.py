@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import MICROS_PER_SECOND, clock_micros, hours, month_start
+from tripmart.functions.clock import MICROS_PER_SECOND, clock_micros, date_key, hours, month_start
 from tripmart.functions.identity import content_key, position_key
 from tripmart.functions.measures import pooled_mean
 from tripmart.operators.joins import join_group_facts
 from tripmart.operators.proximity import proximity_groups
 from tripmart.sources.schemas import POSITION, ROUTE, TRIP_IDENTITY
-from tripmart.sources.scratch import materialize
+from tripmart.storage.scratch import materialize
 
 MOST_HOURS = 24
 MOST_MILES = 100
@@ -28,6 +28,18 @@ def plausible_distance() -> Column:
     return (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MOST_MILES)
 
 
+def split_by_shared_days(trips: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trips picked up on a day on which ``others`` has one, null included, and the rest.
+
+    Only the former can have a copy in ``others``. Comparing a delivery with years of history
+    therefore needs to shuffle only the days that it touches.
+    """
+    day = F.coalesce(date_key("pickup_ts"), F.lit(0))
+    days = materialize(others.select(day.alias("_day")).distinct())
+    shared = day == F.col("_day")
+    return trips.join(days, shared, "left_semi"), trips.join(days, shared, "left_anti")
+
+
 def suspect_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The trips with unusual times, zones, distances or amounts, with a flag for every reason."""
     known = zones.select("zone_key", F.lit(True)).distinct()
@@ -68,9 +80,15 @@ def stable_keys(trips: DataFrame) -> DataFrame:
 
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip that is recorded more than once: its first row, its copies and files."""
+    """One row per trip that is recorded more than once: its first row, its copies and files.
+
+    Hashes are counted first, and only the few rows whose hash repeats are compared in full.
+    """
+    hashed = trips.withColumn("hash", F.xxhash64(*TRIP_IDENTITY))
+    repeated = materialize(hashed.groupBy("hash").count().filter(F.col("count") > 1))
     return (
-        trips.groupBy("source_file", *TRIP_IDENTITY)
+        join_group_facts(hashed, repeated, ["hash"], size="count", row_id=POSITION)
+        .groupBy("source_file", *TRIP_IDENTITY)
         .agg(F.min("source_row").alias("source_row"), F.count("*").alias("copies"))
         .groupBy(*TRIP_IDENTITY)
         .agg(

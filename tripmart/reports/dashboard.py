@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import pooled_mean, total
+from tripmart.model import UNKNOWN, Star
 from tripmart.operators.frames import top_k
-from tripmart.sources.store import Store, Version
-from tripmart.warehouse.model import UNKNOWN, Star
+from tripmart.storage.store import Store, Version
 
 BASE = "labelled_day_zones"
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of, month_start
 from tripmart.functions.measures import total
+from tripmart.model import with_zone_or_unknown
 from tripmart.operators.frames import union_all
 from tripmart.operators.sampling import stratified_sample
 from tripmart.reports.flows import route_counts
 from tripmart.sources.schemas import POSITION, ROUTE, TRIP_IDENTITY
-from tripmart.sources.store import Store, Version
-from tripmart.warehouse.model import with_zone_or_unknown
+from tripmart.storage.store import Store, Version
 
 # HyperLogLog sketches with 2**14 registers: at most 16 KB and a standard error of 0.8%.
 SKETCH_BITS = 14

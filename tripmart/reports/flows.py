@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of, seconds_between
 from tripmart.functions.measures import exact_sum, pooled_mean, total
+from tripmart.model import ROLES, trip_totals, with_zone_or_unknown
 from tripmart.operators.frames import union_all
 from tripmart.operators.graphs import page_rank, shortest_paths
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.sources.schemas import ROUTE
-from tripmart.sources.scratch import materialize
-from tripmart.warehouse.model import ROLES, trip_totals, with_zone_or_unknown
+from tripmart.storage.scratch import materialize
 
 SHORTEST_RIDE_SECONDS = 60
 FEWEST_TRIPS_PER_LEG = 3

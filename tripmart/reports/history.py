@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of, month_start
 from tripmart.functions.measures import pooled_mean
+from tripmart.model import UNKNOWN, trip_totals
 from tripmart.quality.lookups import download_sequence, editions
-from tripmart.warehouse.model import UNKNOWN, trip_totals
 
 
 def with_current_download(trips: DataFrame, downloads: DataFrame) -> DataFrame:

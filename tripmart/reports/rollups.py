@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start
 from tripmart.functions.measures import exact_sum, rounded_mean
+from tripmart.model import ROLES, Star, rolled_up_totals
 from tripmart.sources.schemas import MEASURES, POSITION, ZONE_LABELS
-from tripmart.warehouse.model import ROLES, Star, rolled_up_totals
 
 # The label of the group without a borough or zone name in the monthly reports: Danish "unknown".
 NO_LABEL = "Ukendt"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of_key, month_start
 from tripmart.functions.measures import pooled_mean, total
+from tripmart.model import GRAIN, rolled_up_totals, with_zone_or_unknown
 from tripmart.operators.frames import union_all
-from tripmart.sources.scratch import materialize
-from tripmart.warehouse.model import GRAIN, rolled_up_totals, with_zone_or_unknown
+from tripmart.storage.scratch import materialize
 
 LIKE_WEEKDAYS = 4
 # A day is unusual if it and its expectation are apart by this factor plus this many trips.

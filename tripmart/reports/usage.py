@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of, month_start, weekday_name
 from tripmart.functions.measures import exact_sum, hundredths, pooled_mean
+from tripmart.model import trip_totals, with_zone_or_unknown
 from tripmart.quality.trips import plausible_duration
-from tripmart.warehouse.model import trip_totals, with_zone_or_unknown
 
 
 def weekday_hour_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:

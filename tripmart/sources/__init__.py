@@ -1 +1 @@
-"""Everything that touches storage: raw files, scratch tables and published tables."""
+"""Read and validate raw inputs. Nothing here changes them."""

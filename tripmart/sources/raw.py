@@ -2,13 +2,15 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import SourceError
-from tripmart.sources.schemas import CORE_COLUMNS, POSITION, ZONE_COLUMNS
+from tripmart.operators.frames import union_all
+from tripmart.session import local_frame
+from tripmart.sources.schemas import CORE_COLUMNS, LISTED_FILE_SCHEMA, POSITION, ZONE_COLUMNS
 
 
 def file_format(path: str) -> str:
@@ -30,16 +32,32 @@ def read_trips(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     if not paths:
         raise SourceError("no trip file was given")
-    sources, file_names = [], Counter()
+    sources, naming_files = [], []
     for path in paths:
         raw = read_source(spark, path)
         if not set(POSITION) <= set(raw.columns):
-            file_names.update(file.rsplit("/", 1)[-1] for file in raw.inputFiles())
+            naming_files += raw.inputFiles()
             raw = raw.withColumns(file_position(file_format(path)))
         sources.append(conform_trips(raw, origin=path))
-    if repeated := sorted(name for name, count in file_names.items() if count > 1):
-        raise SourceError(f"trip files must have distinct names: {', '.join(repeated)}")
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources)
+    _require_distinct_names(naming_files)
+    return union_all(sources)
+
+
+def read_delivery(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Read Parquet files that are yet to be vetted: their trips, and the schema each declares.
+
+    A core column that is missing or cannot be converted is null here, so that one bad file does
+    not keep the others from being looked at.
+    """
+    files = sorted({file for path in paths for file in read_source(spark, path).inputFiles()})
+    _require_distinct_names(files)
+    sources, listed = [], []
+    for file in files:
+        raw = spark.read.parquet(unquote(file))
+        listed.append((_base_name(file), "incoming", raw.dtypes))
+        core = (_or_null(raw, old, kind).alias(new) for old, (new, kind) in CORE_COLUMNS.items())
+        sources.append(raw.withColumns(file_position("parquet")).select(*POSITION, *core))
+    return union_all(sources), local_frame(spark, listed, LISTED_FILE_SCHEMA)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
@@ -74,3 +92,21 @@ def _conform(raw: DataFrame, wanted: Mapping[str, tuple[str, str]], origin: str)
     types = {spelling[old]: F.col(spelling[old]).cast(kind) for old, (_, kind) in wanted.items()}
     names = {spelling[old]: new for old, (new, _) in wanted.items()}
     return raw.withColumns(types).withColumnsRenamed(names)
+
+
+def _or_null(raw: DataFrame, name: str, kind: str) -> Column:
+    for spelling, declared in raw.dtypes:
+        if spelling.lower() == name:
+            column = F.col(spelling)
+            return column if declared == kind else column.cast("string").try_cast(kind)
+    return F.lit(None).cast(kind)
+
+
+def _base_name(file: str) -> str:
+    return file.rsplit("/", 1)[-1]
+
+
+def _require_distinct_names(files: Sequence[str]) -> None:
+    names = Counter(map(_base_name, files))
+    if repeated := sorted(name for name, count in names.items() if count > 1):
+        raise SourceError(f"trip files must have distinct names: {', '.join(repeated)}")

@@ -32,3 +32,7 @@ _CORE_FIELDS = ", ".join(f"{raw} {kind}" for raw, (_, kind) in CORE_COLUMNS.item
 TRIP_FILE_SCHEMA = f"source_file string, source_row bigint, {_CORE_FIELDS}"
 EVENT_SCHEMA = f"event_id bigint, sent_at timestamp_ntz, {_CORE_FIELDS}"
 MESSAGE_SCHEMA = "log_offset bigint, received_at timestamp_ntz, payload string"
+LISTED_FILE_SCHEMA = (
+    "file_name string, folder string, "
+    "file_schema array<struct<column_name: string, data_type: string>>"
+)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import SourceError
-from tripmart.operators.frames import local_frame, stack
-from tripmart.sources.filesystem import SharedPath
+from tripmart.operators.frames import stack
+from tripmart.session import local_frame
 from tripmart.sources.raw import file_format, read_source
+from tripmart.storage.filesystem import SharedPath
 
 
 def path_status(spark: SparkSession, path: str) -> str:

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import TripmartError
-from tripmart.sources.filesystem import SharedPath
+from tripmart.storage.filesystem import SharedPath
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from tripmart.errors import PublishConflict, SourceError
 from tripmart.functions import ColumnOrName, as_column
-from tripmart.operators.frames import local_frame
-from tripmart.sources.filesystem import SharedPath
-from tripmart.sources.scratch import scratch_folder
+from tripmart.session import local_frame
+from tripmart.storage.filesystem import SharedPath
+from tripmart.storage.scratch import scratch_folder
 
 PLAIN_NAME = r"\A[a-z0-9][a-z0-9_.-]{0,99}\z"
 

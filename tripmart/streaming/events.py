@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import date_key, day_of, hours, month_start, seconds_between
 from tripmart.functions.measures import pooled_mean
+from tripmart.model import AGGREGATE, GRAIN, rolled_up_totals, trip_totals, with_zone_or_unknown
 from tripmart.operators.frames import stack
 from tripmart.sources.raw import conform_trips
 from tripmart.sources.schemas import EVENT_SCHEMA
-from tripmart.sources.store import Table, Version
+from tripmart.storage.store import Table, Version
 from tripmart.streaming.dedup import first_deliveries
 from tripmart.streaming.job import StreamJob, stage_append
-from tripmart.warehouse.model import (
-    AGGREGATE,
-    GRAIN,
-    rolled_up_totals,
-    trip_totals,
-    with_zone_or_unknown,
-)
 from tripmart.warehouse.partials import DAY_ZONE
 from tripmart.warehouse.summaries import Summary
 

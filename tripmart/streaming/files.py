@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.identity import distinct_in_word, key_word
 from tripmart.functions.measures import exact_sum
-from tripmart.operators.frames import local_frame
+from tripmart.model import FACT, fact_rows
+from tripmart.session import local_frame
 from tripmart.sources.raw import conform_trips, file_position
 from tripmart.sources.schemas import TRIP_FILE_SCHEMA
 from tripmart.streaming.job import StreamOptions
-from tripmart.warehouse.model import FACT, fact_rows
 
 
 def ingest_trip_files(

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.errors import PublishConflict
 from tripmart.session import overridden
-from tripmart.sources.filesystem import SharedPath
-from tripmart.sources.store import Store, Table, Version
+from tripmart.storage.filesystem import SharedPath
+from tripmart.storage.store import Store, Table, Version
 
 # State lives on disk rather than on the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {

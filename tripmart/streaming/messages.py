@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import date_key
+from tripmart.model import AGGREGATE, GRAIN, day_zone_aggregate
 from tripmart.operators.frames import union_all
 from tripmart.sources.schemas import MESSAGE_SCHEMA
-from tripmart.sources.store import Table, Version
+from tripmart.storage.store import Table, Version
 from tripmart.streaming.decoding import VALIDATED_FIELDS, decode_messages
 from tripmart.streaming.dedup import earliest_versions
 from tripmart.streaming.job import StreamJob, stage_append
-from tripmart.warehouse.model import AGGREGATE, GRAIN, day_zone_aggregate
 from tripmart.warehouse.partials import DAY_ZONE, withdrawn
 
 VALID_MESSAGES = "valid_messages"

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.sources.filesystem import SharedPath
-from tripmart.sources.scratch import scratch_folder
+from tripmart.storage.filesystem import SharedPath
+from tripmart.storage.scratch import scratch_folder
 
 WAVES = 3
 

@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import CheckFailed
-from tripmart.operators.frames import local_frame, prefixed, side_by_side
-from tripmart.quality import checks
-from tripmart.sources.schemas import POSITION
-from tripmart.warehouse.model import (
+from tripmart.model import (
     AGGREGATE,
     DIM_DATE,
     DIM_ZONE,
@@ -29,6 +26,10 @@ from tripmart.warehouse.model import (
     rolled_up_totals,
     trip_totals,
 )
+from tripmart.operators.frames import prefixed, side_by_side
+from tripmart.quality import checks
+from tripmart.session import local_frame
+from tripmart.sources.schemas import POSITION
 
 log = logging.getLogger(__name__)
 

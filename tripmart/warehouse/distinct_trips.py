@@ -9,8 +9,8 @@ from tripmart.functions.clock import month_start
 from tripmart.functions.measures import total
 from tripmart.operators.frames import stack
 from tripmart.sources.schemas import POSITION, TRIP_IDENTITY
-from tripmart.sources.scratch import materialize
-from tripmart.sources.store import Store, Table, Version, part_name
+from tripmart.storage.scratch import materialize
+from tripmart.storage.store import Store, Table, Version, part_name
 
 DISTINCT_TRIPS = "distinct_trips"
 COLUMNS = (*POSITION, *TRIP_IDENTITY)

@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict
-from tripmart.operators.frames import count_copies, local_frame
+from tripmart.model import AGGREGATE, DATE_KEYS, DIM_DATE, DIM_ZONE, FACT, trip_totals
+from tripmart.operators.frames import count_copies
 from tripmart.quality.deliveries import admit_files
-from tripmart.sources.scratch import materialize
-from tripmart.sources.store import Store, Table, Version, part_name
-from tripmart.warehouse import model
+from tripmart.session import local_frame
+from tripmart.storage.scratch import materialize
+from tripmart.storage.store import Store, Table, Version, part_name
 from tripmart.warehouse.audit import audit_zones
-from tripmart.warehouse.model import AGGREGATE, DATE_KEYS, DIM_DATE, DIM_ZONE, FACT, trip_totals
 from tripmart.warehouse.partials import stage_refresh
 
 log = logging.getLogger(__name__)

@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart import model
 from tripmart.functions.clock import clock_micros, wall_time
-from tripmart.operators.frames import local_frame
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT
 from tripmart.quality.lookups import editions, key_faults, lookup_fit
+from tripmart.session import local_frame
 from tripmart.sources.schemas import ZONE_LABELS
-from tripmart.sources.store import Store, Table, Version, part_name
-from tripmart.warehouse import audit, model
-from tripmart.warehouse.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT
+from tripmart.storage.store import Store, Table, Version, part_name
+from tripmart.warehouse import audit
 
 log = logging.getLogger(__name__)
 

@@ -7,13 +7,13 @@ taken back and the new contribution added, without reading a trip of any other f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict
 from tripmart.functions.measures import floor_divide
+from tripmart.model import AGGREGATE, GRAIN, TOTALS, rolled_up_totals, trip_totals
 from tripmart.quality.reconcile import compare_figures
-from tripmart.sources.store import Store, Table, Version
-from tripmart.warehouse import model
+from tripmart.storage.store import Store, Table, Version
 from tripmart.warehouse.audit import audit_grain
-from tripmart.warehouse.model import AGGREGATE, GRAIN, TOTALS, rolled_up_totals, trip_totals
 from tripmart.warehouse.summaries import Summary
 
 PARTIALS = "aggregate_trip_file_day_zone"

@@ -6,14 +6,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart import model
 from tripmart.errors import StepFailed
-from tripmart.operators.frames import compare_contents, local_frame, stack
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, TABLES, TOTALS, Star
+from tripmart.operators.frames import compare_contents, stack
+from tripmart.session import local_frame
 from tripmart.sources.raw import read_trips, read_zones
-from tripmart.sources.store import Store, Version
 from tripmart.sources.validation import validate_paths
-from tripmart.warehouse import model
+from tripmart.storage.store import Store, Version
 from tripmart.warehouse.audit import audit_star
-from tripmart.warehouse.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, TABLES, TOTALS, Star
 
 log = logging.getLogger(__name__)
 

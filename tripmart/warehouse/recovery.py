@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import PublishConflict, SourceError
+from tripmart.model import TOTALS, Star
 from tripmart.quality.reconcile import MONTH_AND_BOROUGH, compare_figures
 from tripmart.reports.rollups import monthly_totals
-from tripmart.sources.store import Store, Version
-from tripmart.warehouse.model import TOTALS, Star
+from tripmart.storage.store import Store, Version
 from tripmart.warehouse.rebuild import control_figures, rebuild
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,10 @@ def recover(
     if target.latest().tables:
         raise PublishConflict(f"{target.root} already holds a warehouse")
     for name, rows in {"trips": trips, "zones": zones}.items():
-        if not allow_empty and rows.isEmpty():
-            raise SourceError(f"there are no {name} to recover from")
+        if rows.isEmpty():
+            if not allow_empty:
+                raise SourceError(f"there are no {name} to recover from")
+            log.warning("recovering without any %s", name)
 
     build = rebuild(target, trips, zones)
     figures = compare_figures(

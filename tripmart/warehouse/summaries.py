@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import union_all
-from tripmart.sources.store import Table, Version, part_name
+from tripmart.storage.store import Table, Version, part_name
 
 
 @dataclass(frozen=True)

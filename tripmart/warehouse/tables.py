@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.store import Store, Version
+from tripmart import model
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT
 from tripmart.sources.zone_csv import parse_zone_lines
-from tripmart.warehouse import audit, model
-from tripmart.warehouse.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT
+from tripmart.storage.store import Store, Version
+from tripmart.warehouse import audit
 
 REJECTED_ZONE_LINES = "rejected_zone_lines"
 
