@@ -230,6 +230,7 @@ ODD_LINES = [
 def _odd_trips(draw: random.Random, count: int, files: list[str]) -> list[dict]:
     starts = [
         None,
+        "1969-12-31 23:59:30",
         "2023-11-05 01:29:30",
         "2023-12-31 23:50",
         "2024-01-31 23:59",

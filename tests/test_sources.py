@@ -9,7 +9,7 @@ import pytest
 
 from tests import samples
 from tests.compare import rows
-from tests.samples import FEBRUARY, JANUARY, trip
+from tests.samples import FEBRUARY, JANUARY, MARCH, trip
 from tripmart.errors import PublishConflict, SourceError, TripmartError
 from tripmart.session import local_frame
 from tripmart.sources.raw import read_trips, read_zones
@@ -23,24 +23,27 @@ HEADER = '"LocationID","Borough","Zone","service_zone"\n'
 
 def test_monthly_files_get_positions_and_may_differ_in_case_and_type(spark, tmp_path):
     january = samples.write_monthly_file(tmp_path / JANUARY, trip(miles=1.0), trip(miles=2.0))
+    samples.write_monthly_file(tmp_path / MARCH, trip(miles=3.0))
     drifted = pq.read_table(january).slice(1).drop_columns(["pulocationid", "extra"])
     pq.write_table(
         drifted.append_column("PULocationID", pa.array([7], pa.int32())), tmp_path / FEBRUARY
     )
 
-    trips = read_trips(spark, [january, str(tmp_path / FEBRUARY)])
+    trips = read_trips(spark, [str(tmp_path / "*.parquet")])
     found = trips.select("source_file", "source_row", "pickup_location_id", "trip_distance")
     assert rows(found) == [
         (JANUARY, 1, 1, 1.0),
         (JANUARY, 2, 1, 2.0),
         (FEBRUARY, 1, 7, 2.0),
+        (MARCH, 1, 1, 3.0),
     ]
 
 
-def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
-    pq.write_table(samples.table("trips", [trip()]).drop_columns("fare_amount"), tmp_path / JANUARY)
-    with pytest.raises(SourceError, match=f"{JANUARY}: fare_amount"):
-        read_trips(spark, [str(tmp_path / JANUARY)])
+def test_a_column_that_one_file_of_many_lacks_is_named(spark, tmp_path):
+    complete = pq.read_table(samples.write_monthly_file(tmp_path / JANUARY, trip()))
+    pq.write_table(complete.drop_columns("fare_amount"), tmp_path / FEBRUARY)
+    with pytest.raises(SourceError, match=f"{FEBRUARY}: fare_amount"):
+        read_trips(spark, [str(tmp_path / "*.parquet")])
 
 
 def test_two_files_of_one_name_are_refused(spark, tmp_path):
@@ -74,20 +77,23 @@ def test_rejected_csv_lines_keep_their_number_and_reason(spark, tmp_path):
 
 
 def test_every_path_gets_its_status(spark, tmp_path):
-    (tmp_path / "zero.parquet").touch()
+    (tmp_path / FEBRUARY).touch()
+    (tmp_path / MARCH).write_text("not Parquet: made up for the test")
     (tmp_path / "header.csv").write_text(HEADER)
     (tmp_path / "nulls.txt").write_text(HEADER + ",,,\n")
     samples.write_monthly_file(tmp_path / "rowless.parquet")
     samples.write_monthly_file(tmp_path / JANUARY, trip())
     expected = {
         "gone.parquet": ("parquet", "missing"),
-        "zero.parquet": ("parquet", "zero_bytes"),
         "header.csv": ("csv", "no_rows"),
         "nulls.txt": ("csv", "ok"),
         "rowless.parquet": ("parquet", "no_rows"),
-        "trips_*.parquet": ("parquet", "ok"),
+        JANUARY: ("parquet", "ok"),
+        FEBRUARY: ("parquet", "zero_bytes"),
+        MARCH: ("parquet", "unreadable"),
     }
-    paths = [str(tmp_path / name) for name in expected]
+    names = ("gone.parquet", "header.csv", "nulls.txt", "*.parquet")
+    paths = [str(tmp_path / name) for name in names]
     assert {Path(row[0]).name: row[1:] for row in rows(validate_paths(spark, paths))} == expected
     with pytest.raises(SourceError, match=r"gone.parquet \(missing\).*header.csv \(no_rows\)"):
         validate_paths(spark, paths, strict=True)

@@ -1,11 +1,10 @@
 """Number rows 1..N without moving them through one task."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import floor_divide
-from tripmart.operators.frames import union_all
-from tripmart.storage.scratch import materialize
+from tripmart.session import local_frame
 
 BLOCK_POSITIONS = 16_384
 
@@ -18,47 +17,46 @@ def with_dense_key(
     ``file`` and the integer ``position`` must not be null and must identify a row together. The
     key depends on nothing else, so a retried task writes the same keys.
 
-    One narrow pass finds where each file's keys begin. If a file's positions have no gaps, its
+    One narrow pass counts the rows of each file. That list, no longer than the file listing that
+    Spark keeps anyway, says where each file's keys begin. If a file's positions have no gaps, its
     keys follow by addition and its rows are not shuffled. Other files are numbered in blocks of
     at most ``block_positions`` rows.
     """
-    files = materialize(
-        rows.groupBy(file)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min(position).alias("_first"),
-            F.max(position).alias("_last"),
-        )
-        .select(
-            file,
-            "_first",
-            _rows_before(Window.orderBy(file)).alias("_before_file"),
-            (F.col("_first") + (F.col("_rows") - 1) < F.col("_last")).alias("_has_gaps"),
-        )
-    )
-    kinds = [has_gaps for (has_gaps,) in files.select("_has_gaps").distinct().collect()]
-    numbered = []
-    for has_gaps in kinds or [False]:
-        part = rows.join(files.filter(F.col("_has_gaps") == has_gaps), file)
-        if has_gaps:
-            numbered.append(_number_in_blocks(part, file, position, block_positions))
-        else:
-            numbered.append(part.withColumn("_number", F.col(position) - F.col("_first") + 1))
-    number = F.col("_before_file") + F.col("_number")
-    return union_all(numbered).select(number.alias(key), *rows.columns)
+    files = rows.groupBy(file).agg(F.count("*"), F.min(position), F.max(position)).collect()
+    whole, with_gaps, rows_before = [], [], 0
+    for name, size, first, last in sorted(files):
+        (whole if last - first + 1 == size else with_gaps).append((name, first, rows_before))
+        rows_before += size
+
+    def rows_of(starts: list[tuple]) -> DataFrame:
+        schema = f"{file} {dict(rows.dtypes)[file]}, _first bigint, _before_file bigint"
+        return rows.join(local_frame(rows.sparkSession, starts, schema), file)
+
+    numbered = rows_of(whole).withColumn("_before", F.col(position) - F.col("_first"))
+    if with_gaps:
+        places = rows_of(with_gaps).withColumns({"_place": F.col(position), "_rows": F.lit(1)})
+        span = max(last - first for _, size, first, last in files if last - first >= size)
+        counted = _with_rows_before(places, file, span, block_positions)
+        numbered = numbered.unionByName(counted.select(*numbered.columns))
+    return numbered.select((F.col("_before_file") + F.col("_before") + 1).alias(key), *rows.columns)
+
+
+def _with_rows_before(places: DataFrame, file: str, span: int, block_places: int) -> DataFrame:
+    """Add ``_before``: the sum of ``_rows`` over the lower ``_place`` values of the same file.
+
+    Places that span more than a block are summed into blocks, which are treated as places in
+    turn. So no window is larger than a block, however the positions are spread.
+    """
 
+    def before_in(*group: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*group).orderBy("_place")) - F.col("_rows")
 
-def _number_in_blocks(rows: DataFrame, file: str, position: str, block_positions: int) -> DataFrame:
-    blocked = rows.withColumn("_block", floor_divide(position, block_positions))
-    blocks = (
-        blocked.groupBy(file, "_block")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_before_block", _rows_before(Window.partitionBy(file).orderBy("_block")))
+    if span < block_places:
+        return places.withColumn("_before", before_in(file))
+    blocked = places.withColumn("_block", floor_divide("_place", block_places))
+    sums = blocked.groupBy(file, F.col("_block").alias("_place")).agg(F.sum("_rows").alias("_rows"))
+    blocks = _with_rows_before(sums, file, span // block_places + 1, block_places).select(
+        file, F.col("_place").alias("_block"), "_before"
     )
-    in_block = F.row_number().over(Window.partitionBy(file, "_block").orderBy(position))
-    number = F.col("_before_block") + in_block
-    return blocked.join(blocks, [file, "_block"]).withColumn("_number", number)
-
-
-def _rows_before(order: WindowSpec) -> Column:
-    return F.sum("_rows").over(order) - F.col("_rows")
+    before = F.col("_before") + before_in(file, "_block")
+    return blocked.join(blocks, [file, "_block"]).withColumn("_before", before)

@@ -3,7 +3,7 @@
 A table of downloads has the lookup's columns and ``downloaded_at``, which tells them apart.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.model import ROLES
@@ -21,13 +21,10 @@ def latest_download(downloads: DataFrame) -> DataFrame:
 
 def download_sequence(downloads: DataFrame) -> DataFrame:
     """One row per download, with ``previous_at`` and ``next_at``; null at the two ends."""
-    in_order = Window.orderBy("downloaded_at")
-    return (
-        downloads.select("downloaded_at")
-        .distinct()
-        .withColumn("previous_at", F.lag("downloaded_at").over(in_order))
-        .withColumn("next_at", F.lead("downloaded_at").over(in_order))
-    )
+    times = sorted(time for (time,) in downloads.select("downloaded_at").distinct().collect())
+    neighbours = zip(times, [None, *times], [*times[1:], None], strict=False)
+    schema = "downloaded_at timestamp_ntz, previous_at timestamp_ntz, next_at timestamp_ntz"
+    return local_frame(downloads.sparkSession, neighbours, schema)
 
 
 def editions(downloads: DataFrame) -> DataFrame:

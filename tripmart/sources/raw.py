@@ -1,8 +1,9 @@
 """Read raw trips and zone lookups in place and give them the library's names and types."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from tripmart.errors import SourceError
 from tripmart.operators.frames import union_all
 from tripmart.session import local_frame
 from tripmart.sources.schemas import CORE_COLUMNS, LISTED_FILE_SCHEMA, POSITION, ZONE_COLUMNS
+from tripmart.storage.filesystem import SharedPath
+
+PROBES_AT_ONCE = 16
+
+Finding = TypeVar("Finding")
 
 
 def file_format(path: str) -> str:
@@ -26,19 +32,16 @@ def read_source(spark: SparkSession, path: str, *, infer_types: bool = True) ->
 
 
 def read_trips(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read trip files as one table. Each path keeps its own schema, as types drift over months.
+    """Read trip files, folders or glob patterns as one table. Their types may differ.
 
     Rows that do not say where they came from get the name of their file and their position in it.
     """
-    if not paths:
-        raise SourceError("no trip file was given")
     sources, naming_files = [], []
-    for path in paths:
-        raw = read_source(spark, path)
+    for origin, raw in _read_by_schema(spark, paths).items():
         if not set(POSITION) <= set(raw.columns):
             naming_files += raw.inputFiles()
-            raw = raw.withColumns(file_position(file_format(path)))
-        sources.append(conform_trips(raw, origin=path))
+            raw = raw.withColumns(file_position(file_format(origin)))
+        sources.append(conform_trips(raw, origin))
     _require_distinct_names(naming_files)
     return union_all(sources)
 
@@ -49,14 +52,12 @@ def read_delivery(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
     A core column that is missing or cannot be converted is null here, so that one bad file does
     not keep the others from being looked at.
     """
-    files = sorted({file for path in paths for file in read_source(spark, path).inputFiles()})
-    _require_distinct_names(files)
     sources, listed = [], []
-    for file in files:
-        raw = spark.read.parquet(unquote(file))
-        listed.append((_base_name(file), "incoming", raw.dtypes))
+    for origin, raw in _read_by_schema(spark, paths).items():
+        listed += [(_base_name(file), "incoming", raw.dtypes) for file in raw.inputFiles()]
         core = (_or_null(raw, old, kind).alias(new) for old, (new, kind) in CORE_COLUMNS.items())
-        sources.append(raw.withColumns(file_position("parquet")).select(*POSITION, *core))
+        sources.append(raw.withColumns(file_position(file_format(origin))).select(*POSITION, *core))
+    _require_distinct_names([name for name, *_ in listed])
     return union_all(sources), local_frame(spark, listed, LISTED_FILE_SCHEMA)
 
 
@@ -85,6 +86,36 @@ def file_position(source_format: str) -> dict[str, Column]:
     }
 
 
+def probe_each(probe: Callable[[str], Finding], paths: Sequence[str]) -> dict[str, Finding]:
+    """Look at many files, several at a time, since each look waits for a tiny Spark job."""
+    if len(paths) == 1:
+        return {paths[0]: probe(paths[0])}
+    with ThreadPoolExecutor(PROBES_AT_ONCE) as pool:
+        return dict(zip(paths, pool.map(probe, paths), strict=True))
+
+
+def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+    """One scan for all matches of ``paths`` that declare the same schema, by the first of them.
+
+    A single scan would impose one file's schema on all, and read a missing column as nulls.
+    """
+    matches = {path: SharedPath(spark, path).matches() for path in paths}
+    if not paths or not all(matches.values()):
+        missing = ", ".join(path for path in paths if not matches[path])
+        raise SourceError(f"no trip file was found at: {missing}")
+    files = [file for found in matches.values() for file in found]
+    sources = probe_each(lambda file: read_source(spark, file), files)
+
+    alike = defaultdict(list)
+    for file, raw in sources.items():
+        alike[raw.schema.json() if file_format(file) == "parquet" else file].append(file)
+    scans = {}
+    for first, *others in alike.values():
+        raw = sources[first]
+        scans[first] = spark.read.schema(raw.schema).parquet(first, *others) if others else raw
+    return scans
+
+
 def _conform(raw: DataFrame, wanted: Mapping[str, tuple[str, str]], origin: str) -> DataFrame:
     spelling = {name.lower(): name for name in raw.columns}
     if missing := [name for name in wanted if name not in spelling]:

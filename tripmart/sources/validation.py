@@ -1,25 +1,34 @@
 """Check that expected raw files exist, are not zero bytes and hold at least one row."""
 
+import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import SourceError
 from tripmart.operators.frames import stack
 from tripmart.session import local_frame
-from tripmart.sources.raw import file_format, read_source
+from tripmart.sources.raw import file_format, probe_each, read_source
 from tripmart.storage.filesystem import SharedPath
 
+log = logging.getLogger(__name__)
 
-def path_status(spark: SparkSession, path: str) -> str:
-    """``missing``, ``zero_bytes``, ``no_rows`` or ``ok``. At most one row is read."""
-    size = SharedPath(spark, path).size()
-    if size is None:
+
+def source_status(spark: SparkSession, path: str) -> str:
+    """``missing``, ``zero_bytes``, ``unreadable``, ``no_rows`` or ``ok``. Reads one row at most."""
+    source = SharedPath(spark, path)
+    if not source.exists():
         return "missing"
-    if size == 0:
+    if source.size() == 0:
         return "zero_bytes"
-    return "no_rows" if read_source(spark, path, infer_types=False).isEmpty() else "ok"
+    try:
+        return "no_rows" if read_source(spark, path, infer_types=False).isEmpty() else "ok"
+    except (PySparkException, Py4JJavaError):
+        log.warning("cannot read %s", path, exc_info=True)
+        return "unreadable"
 
 
 def validate_paths(
@@ -29,11 +38,12 @@ def validate_paths(
     strict: bool = False,
     accepted: Sequence[str] = ("ok",),
 ) -> DataFrame:
-    """The status of each file, folder or glob pattern.
+    """The status of each file or folder. A glob pattern stands for each of its matches.
 
     With ``strict``, any status that is not ``accepted`` is an error that names the bad paths.
     """
-    statuses = {path: path_status(spark, path) for path in paths}
+    sources = [match for path in paths for match in SharedPath(spark, path).matches() or [path]]
+    statuses = probe_each(lambda source: source_status(spark, source), sources)
     bad = [f"{path} ({status})" for path, status in statuses.items() if status not in accepted]
     if strict and bad:
         raise SourceError(f"unusable sources: {', '.join(bad)}")

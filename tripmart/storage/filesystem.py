@@ -22,12 +22,14 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
-    def size(self) -> int | None:
-        """The bytes of the file, folder or glob pattern; None if nothing is there."""
-        matches = self._files.globStatus(self._path)
-        if not matches:
-            return None
-        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+    def matches(self) -> list[str]:
+        """The files and folders that this path stands for as a glob pattern, sorted."""
+        found = self._files.globStatus(self._path) or []
+        return sorted(match.getPath().toString() for match in found)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

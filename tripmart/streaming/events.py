@@ -2,6 +2,7 @@
 
 Each job keeps in its state only the columns that it needs. Its totals live in the stored table,
 into which every batch is merged, so an event updates its period however late it comes.
+``forget_after`` bounds the state, as described at ``dedup.first_deliveries``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -83,7 +84,7 @@ def distinct_events(forget_after: str | None = None) -> StreamJob:
     )
 
 
-def day_zone_totals() -> StreamJob:
+def day_zone_totals(forget_after: str | None = None) -> StreamJob:
     """Keep the day-by-zone aggregate current, and count the events that were sent late."""
 
     def changes(events: DataFrame) -> DataFrame:
@@ -91,15 +92,17 @@ def day_zone_totals() -> StreamJob:
         keyed = events.withColumn("pickup_date_key", date_key("pickup_ts"))
         return keyed.groupBy(*GRAIN).agg(*trip_totals(), F.count_if(late).alias("late_trips"))
 
-    return _summary_job(LIVE_DAY_ZONE, _new_pickups("sent_at", "trip_distance"), changes)
+    transform = _new_pickups(["sent_at", "trip_distance"], forget_after)
+    return _summary_job(LIVE_DAY_ZONE, transform, changes)
 
 
-def delivery_monitor() -> StreamJob:
+def delivery_monitor(forget_after: str | None = None) -> StreamJob:
     """Count deliveries and distinct events per day of sending and class of delay."""
 
     def transform(feed: DataFrame) -> DataFrame:
         deliveries = conform_trips(feed).select("event_id", "sent_at", "pickup_ts")
-        return stack("is_new_event", {False: deliveries, True: first_deliveries(deliveries)})
+        new_events = first_deliveries(deliveries, forget_after)
+        return stack("is_new_event", {False: deliveries, True: new_events})
 
     def changes(rows: DataFrame) -> DataFrame:
         return (
@@ -115,7 +118,7 @@ def delivery_monitor() -> StreamJob:
     return _summary_job(DELIVERIES, transform, changes)
 
 
-def borough_kpis(zones: DataFrame) -> StreamJob:
+def borough_kpis(zones: DataFrame, forget_after: str | None = None) -> StreamJob:
     """Keep trips and mean distance per month and pickup borough current, by the given lookup."""
 
     def changes(events: DataFrame) -> DataFrame:
@@ -125,10 +128,10 @@ def borough_kpis(zones: DataFrame) -> StreamJob:
         labelled = with_zone_or_unknown(month_zones.agg(*trip_totals()), zones, "pickup")
         return labelled.withColumnRenamed("pickup_borough", "borough")
 
-    return _summary_job(BOROUGH_MONTHS, _new_pickups("trip_distance"), changes)
+    return _summary_job(BOROUGH_MONTHS, _new_pickups(["trip_distance"], forget_after), changes)
 
 
-def top_zones(k: int = 20) -> StreamJob:
+def top_zones(k: int = 20, forget_after: str | None = None) -> StreamJob:
     """Keep each day's ``k`` busiest pickup zones current in ``RANKING``.
 
     The counts of all zones are stored too, so a zone that climbs in brings its whole count.
@@ -155,23 +158,23 @@ def top_zones(k: int = 20) -> StreamJob:
             RANKING: version.table_or_empty(RANKING, reranked.schema).updated(reranked),
         }
 
-    return StreamJob(EVENT_SCHEMA, _new_pickups(), stage_batch)
+    return StreamJob(EVENT_SCHEMA, _new_pickups([], forget_after), stage_batch)
 
 
-def sliding_demand(length: str = "60 minutes", slide: str = "15 minutes") -> StreamJob:
+def sliding_demand(
+    length: str = "60 minutes", slide: str = "15 minutes", forget_after: str | None = None
+) -> StreamJob:
     """Keep trips and passengers per pickup zone current, in sliding windows of pickup time."""
 
     def changes(events: DataFrame) -> DataFrame:
-        return (
-            events.dropna(subset="pickup_zone_key")
-            .groupBy(
-                F.window("pickup_ts", length, slide)["start"].alias("window_start"),
-                "pickup_zone_key",
-            )
-            .agg(F.count("*").alias("trip_count"), F.sum("passenger_count").alias("passengers"))
+        windowed = events.dropna(subset="pickup_zone_key").withColumn(
+            "window_start", F.window("pickup_ts", length, slide)["start"]
+        )
+        return windowed.groupBy(*SLIDING_DEMAND.keys).agg(
+            F.count("*").alias("trip_count"), F.sum("passenger_count").alias("passengers")
         )
 
-    return _summary_job(SLIDING_DEMAND, _new_pickups("passenger_count"), changes)
+    return _summary_job(SLIDING_DEMAND, _new_pickups(["passenger_count"], forget_after), changes)
 
 
 def _summary_job(
@@ -185,13 +188,15 @@ def _summary_job(
     return StreamJob(EVENT_SCHEMA, transform, stage_batch)
 
 
-def _new_pickups(*columns: str) -> Callable[[DataFrame], DataFrame]:
+def _new_pickups(
+    columns: Sequence[str], forget_after: str | None
+) -> Callable[[DataFrame], DataFrame]:
     """A transform to each event that has a pickup time, once: its time, zone and ``columns``."""
 
     def transform(feed: DataFrame) -> DataFrame:
         zone = F.col("pickup_location_id").alias("pickup_zone_key")
         timed = conform_trips(feed).filter(F.isnotnull("pickup_ts"))
-        return first_deliveries(timed.select("event_id", "pickup_ts", zone, *columns))
+        return first_deliveries(timed.select("event_id", "pickup_ts", zone, *columns), forget_after)
 
     return transform
 

@@ -7,7 +7,6 @@ build go on. A fault of the build, such as a lost row or a total that differs, b
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -72,11 +71,9 @@ class Audit:
     @cached_property
     def figures(self) -> dict[str, Any]:
         """Every measured figure by name, all from one query."""
-        row = side_by_side(*self.measurements).collect()[0]
-        return {
-            name: value.isoformat() if isinstance(value, date) else value
-            for name, value in row.asDict().items()
-        }
+        row = side_by_side(*self.measurements)
+        dates = {name: F.col(name).cast("string") for name, kind in row.dtypes if kind == "date"}
+        return row.withColumns(dates).collect()[0].asDict()
 
     def results(self) -> list[Result]:
         """The result of every rule."""
