@@ -1,7 +1,9 @@
 """Streaming jobs across batches, restarts, replays and failures."""
 
 import itertools
+import json
 import os
+import random
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -14,9 +16,10 @@ from tests.compare import rows
 from tests.samples import FEBRUARY, JANUARY, at, event, message, payload, trip
 from tripmart.errors import PublishConflict
 from tripmart.model import AGGREGATE
+from tripmart.session import overridden
 from tripmart.storage.store import Store
 from tripmart.streaming import events, files, job, messages
-from tripmart.streaming.decoding import decode_messages
+from tripmart.streaming.decoding import DECODING_SETTINGS, decode_messages
 from tripmart.streaming.job import StreamOptions
 
 OPTIONS = StreamOptions(files_per_batch=1, state_partitions=2)
@@ -80,6 +83,31 @@ def test_every_payload_gets_the_first_reason_that_applies(spark):
     assert decoded.select("payload", "reason").collect() == VERDICTS
 
 
+def test_malformed_means_that_a_strict_json_parser_finds_no_object(spark):
+    draw = random.Random(5)
+    nested = {"a": [1, True, None], "b": {"c": "d"}}
+    intact = payload(pulocationid=7, fare_amount=nested, note=nested, seal="x", trip_distance=[0.5])
+
+    def damaged():
+        text = intact
+        for _ in range(draw.choice([1, 1, 2])):
+            place = draw.randrange(len(text) + 1)
+            inserted = draw.choice(["", *'{}[]",:\\ \t0-.eab'])
+            text = text[:place] + inserted + text[place + draw.randrange(3) :]
+        return text
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    log = samples.frame(spark, "trip_messages", [message(n, damaged()) for n in range(20_000)])
+    with overridden(spark, DECODING_SETTINGS):
+        found = decode_messages(log).select("payload", "reason").collect()
+    assert [text for text, reason in found if is_object(text) == (reason == "malformed")] == []
+
+
 def test_every_message_lands_in_exactly_one_table(deliver):
     valid = message(
         1, payload(pulocationid=7, trip_distance=2, fare_amount="ten", total_amount=9.95)

@@ -15,6 +15,8 @@ from tripmart.storage.scratch import materialize
 # The level is the median of this many last weeks, which a holiday or a storm does not move.
 LEVEL_WEEKS = 6
 SHARE_HALF_LIFE_WEEKS = 26
+# The quantile of a zone's days with trips that counts as a busy day.
+BUSY_DAY = 0.9
 # A zone's weekday pattern starts from the city's, with the weight of this many trips.
 CITY_PATTERN_TRIPS = 500
 
@@ -26,13 +28,13 @@ def forecast_demand(aggregate: DataFrame, start: date, days: int = 28) -> DataFr
     the same weekday of the last week of history.
     """
     counts = materialize(zone_days(aggregate)).withColumn("weekday", F.weekday("pickup_date"))
-    history = counts.filter(F.col("pickup_date") < F.lit(start)).withColumn(
+    history = _without_spikes(counts.filter(F.col("pickup_date") < F.lit(start))).withColumn(
         "weeks_ago", F.floor((F.datediff(F.lit(start), "pickup_date") - 1) / 7)
     )
     level = (
         history.filter(F.col("weeks_ago") < LEVEL_WEEKS)
         .groupBy("weeks_ago")
-        .agg(F.sum("trip_count").alias("trips"))
+        .agg(F.sum("usual_trips").alias("trips"))
         .agg(F.median("trips"))
         .scalar()
     )
@@ -52,9 +54,22 @@ def forecast_demand(aggregate: DataFrame, start: date, days: int = 28) -> DataFr
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Add ``usual_trips``: a day's trips, but no more than twice those of a busy day of its zone.
+
+    One event or one doubled load then does not pass for lasting demand.
+    """
+    busy_day = F.percentile_approx("trip_count", BUSY_DAY).over(
+        Window.partitionBy("pickup_zone_key")
+    )
+    return history.withColumn("usual_trips", F.least("trip_count", 2 * busy_day))
+
+
 def _week_shares(history: DataFrame) -> DataFrame:
     """For every zone and all seven weekdays: its ``share`` of a week, and ``naive_trips``."""
-    trips = F.when(F.col("weekday") == F.col("slot"), F.col("trip_count")).otherwise(0)
+    in_slot = F.col("weekday") == F.col("slot")
+    trips = F.when(in_slot, F.col("usual_trips")).otherwise(0)
+    last_week = F.when(in_slot & (F.col("weeks_ago") == 0), F.col("trip_count"))
     # Whole weights add up to the same sum in any order.
     thousandths = F.ceil(1_000 * F.pow(0.5, F.col("weeks_ago") / SHARE_HALF_LIFE_WEEKS))
     slots = materialize(
@@ -62,7 +77,7 @@ def _week_shares(history: DataFrame) -> DataFrame:
         .groupBy("pickup_zone_key", "slot")
         .agg(
             (F.sum(trips * thousandths) / 1_000).alias("weight"),
-            F.sum(F.when(F.col("weeks_ago") == 0, trips)).alias("naive_trips"),
+            F.sum(last_week).alias("naive_trips"),
         )
         .withColumnRenamed("slot", "weekday")
     )

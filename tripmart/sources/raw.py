@@ -120,9 +120,9 @@ def _conform(raw: DataFrame, wanted: Mapping[str, tuple[str, str]], origin: str)
     spelling = {name.lower(): name for name in raw.columns}
     if missing := [name for name in wanted if name not in spelling]:
         raise SourceError(f"needed columns are missing from {origin}: {', '.join(missing)}")
-    types = {spelling[old]: F.col(spelling[old]).cast(kind) for old, (_, kind) in wanted.items()}
-    names = {spelling[old]: new for old, (new, _) in wanted.items()}
-    return raw.withColumns(types).withColumnsRenamed(names)
+    renamed = raw.withColumnsRenamed({spelling[old]: new for old, (new, _) in wanted.items()})
+    retyped = set(wanted.values()) - set(renamed.dtypes)
+    return renamed.withColumns({name: F.col(name).cast(kind) for name, kind in retyped})
 
 
 def _or_null(raw: DataFrame, name: str, kind: str) -> Column:

@@ -9,7 +9,15 @@ from tripmart.sources.schemas import CORE_COLUMNS
 
 # Besides the id, these fields decide whether a message is valid.
 VALIDATED_FIELDS = ("tpep_pickup_datetime", "pulocationid", "trip_distance")
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+CORRUPT = "corrupt_text"
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": CORRUPT,
+}
+# Without this session setting, a core field that holds an object with a repeated name would make
+# a message malformed, although JSON allows it.
+DECODING_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -42,15 +50,18 @@ def _with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the payload's ``fields``; null unless it is exactly one well-formed JSON object.
 
     Fields are read as variants, which keep their JSON type: "12" and 12.0 are not the integer 12.
-    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed inside
-    an array that ends with a seal, its own hash: the seal comes second only if nothing else does.
+    ``from_json`` reads on past some errors, which the corrupt-record field gives away. It also
+    ignores whatever follows the first value. The payload is therefore parsed inside an array that
+    ends with a seal, its own hash: the seal comes second only if nothing else does.
     """
-    schema = f"array<struct<{', '.join(f'{name} variant' for name in names)}, seal bigint>>"
+    variants = ", ".join(f"{name} variant" for name in [*names, "seal"])
+    schema = f"items array<struct<{variants}>>, {CORRUPT} string"
     seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = _computed_once(messages, values=F.from_json(sealed, schema, STRICT_JSON))
-    is_whole = F.get("values", 1)["seal"] == seal
-    return _computed_once(parsed, fields=F.when(is_whole, F.get("values", 0))).drop("values")
+    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":'), seal, F.lit("}]}"))
+    parsed = _computed_once(messages, parsed=F.from_json(sealed, schema, STRICT_JSON))
+    first, second = F.get("parsed.items", 0), F.get("parsed.items", 1)
+    is_whole = F.isnull(f"parsed.{CORRUPT}") & (second["seal"].try_cast("bigint") == seal)
+    return _computed_once(parsed, fields=F.when(is_whole, first)).drop("parsed")
 
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

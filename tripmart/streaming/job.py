@@ -5,7 +5,7 @@ version together with the batch's number, so a replay either finds it done or fi
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -57,11 +57,15 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of a declared ``schema``, its ``transform`` and what each batch does to a store."""
+    """A stream of a declared ``schema``, its ``transform`` and what each batch does to a store.
+
+    ``settings`` are SQL settings that hold for this stream alone.
+    """
 
     schema: str
     transform: Callable[[DataFrame], DataFrame]
     stage_batch: Callable[[Version, DataFrame], Mapping[str, Table]]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(
         self, landing: str, store: Store, options: StreamOptions | None = None
@@ -73,7 +77,7 @@ class StreamJob:
             raise PublishConflict(f"{store.root} has tables, but no progress of a stream to resume")
         stream = self.transform(options.read(store.spark, landing, self.schema))
         writer = stream.writeStream.outputMode("update").foreachBatch(self.sink(store))
-        settings = dict(STATE_SETTINGS)
+        settings = {**STATE_SETTINGS, **self.settings}
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
         with overridden(store.spark, settings):

@@ -10,7 +10,7 @@ from tripmart.model import AGGREGATE, GRAIN, day_zone_aggregate
 from tripmart.operators.frames import union_all
 from tripmart.sources.schemas import MESSAGE_SCHEMA
 from tripmart.storage.store import Table, Version
-from tripmart.streaming.decoding import VALIDATED_FIELDS, decode_messages
+from tripmart.streaming.decoding import DECODING_SETTINGS, VALIDATED_FIELDS, decode_messages
 from tripmart.streaming.dedup import earliest_versions
 from tripmart.streaming.job import StreamJob, stage_append
 from tripmart.warehouse.partials import DAY_ZONE, withdrawn
@@ -33,7 +33,7 @@ def message_validation() -> StreamJob:
             QUARANTINE: stage_append(version, QUARANTINE, _invalid(decoded)),
         }
 
-    return StreamJob(MESSAGE_SCHEMA, decode_messages, stage_batch)
+    return StreamJob(MESSAGE_SCHEMA, decode_messages, stage_batch, DECODING_SETTINGS)
 
 
 def message_warehouse() -> StreamJob:
@@ -42,7 +42,7 @@ def message_warehouse() -> StreamJob:
     Of the messages with one id, the one with the lowest ``log_offset`` counts, even if it is read
     after another was counted.
     """
-    return StreamJob(MESSAGE_SCHEMA, _counted_and_invalid, _stage_warehouse)
+    return StreamJob(MESSAGE_SCHEMA, _counted_and_invalid, _stage_warehouse, DECODING_SETTINGS)
 
 
 def _invalid(decoded: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def combine_partials(store: Store, trips: DataFrame) -> Version:
     combined = partials.groupBy(*GRAIN).agg(
         *rolled_up_totals(), F.count("*").alias("partial_count")
     )
-    return previous.publish({COMBINED: store.stage(COMBINED, combined)})
+    staged = store.stage(COMBINED, combined)
+    return previous.publish({COMBINED: staged}, audit_grain(staged.read()).enforce())
 
 
 def _stage_partials(store: Store, fact: DataFrame) -> Table:
