@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import in_order, rows, sql_rows
-from tests.samples import CORE_TYPES
+from tests.samples import CORE_TYPES, trip, write_folder
 from tripmart.plans import profiles, reports
 from tripmart.reports import estimates
 from tripmart.session import overridden
@@ -106,6 +106,33 @@ def test_stable_keys(spark, data_dir):
         assert rows(profiles.stable_trip_keys(spark, data_dir)) == found
 
 
+def test_checksums_follow_content_alone(spark, tmp_path):
+    content = [trip(), trip(), trip(None, miles=None, route=(None, 2), stored_flag="")]
+    loaded = dict.fromkeys(["kept", "reordered", "doubled", "zeroed", "flag lost"], content)
+    incoming = {
+        "renamed": content,
+        "reordered": content[::-1],
+        "doubled": [*content, trip(), trip()],
+        "zeroed": [*content[:2], content[2] | {"trip_distance": 0.0}],
+        "flag lost": [*content[:2], content[2] | {"stored_flag": None}],
+    }
+    tables = {
+        table: [row | {"source_file": name} for name, trips in files.items() for row in trips]
+        for table, files in {"trips": loaded, "incoming_trips": incoming}.items()
+    }
+    found = rows(profiles.file_checksums(spark, write_folder(tmp_path, **tables)))
+    assert [row[:4] for row in found] == [
+        ("doubled", 3, 5, "changed"),
+        ("flag lost", 3, 3, "changed"),
+        ("kept", 3, 0, "loaded_only"),
+        ("renamed", 0, 3, "new"),
+        ("reordered", 3, 3, "unchanged"),
+        ("zeroed", 3, 3, "changed"),
+    ]
+    checksum = found[0][4]
+    assert [row[4:] for row in found[2:5]] == [(checksum, None), (None, checksum), (checksum,) * 2]
+
+
 def test_zone_flow_rank(spark, data_dir):
     edges = sql_rows(
         data_dir,

@@ -1,7 +1,7 @@
 """The learned models: accuracy on held-out trips, and that they never see what they predict."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import in_order, rows, sql_rows
 from tests.samples import trip
-from tripmart.learning import anomalies, demand, distances, durations
+from tripmart.learning import anomalies, demand, distances, durations, fares
 from tripmart.model import day_zone_aggregate, fact_rows
 from tripmart.plans import predictions
 from tripmart.plans.predictions import FORECAST_START, HOLDOUT_START
@@ -50,6 +50,29 @@ def test_tariffs_are_the_least_squares_fit(spark, medium_dir):
         assert row[2:] == pytest.approx((*tariff, math.sqrt(squares / len(trips))), rel=1e-9)
 
 
+def test_a_known_tariff_is_recovered_among_odd_trips(spark):
+    def metered(pickup, miles, minutes):
+        return trip(
+            pickup, miles=miles, seconds=minutes * 60, fare_amount=3 + 2.5 * miles + minutes / 2
+        )
+
+    over_a_clock_change = [metered("2024-03-10 01:59", 1 + n % 7, 1 + n) for n in range(29)]
+    at_the_limits = [metered("2024-03-31 23:59", 100, 180)]
+    ruled_out = [
+        trip("2024-03-05", **odd)
+        for odd in ({"miles": 0.0}, {"miles": None}, {"seconds": 59.9}, {"fare_amount": -10.0})
+    ]
+    too_few = [metered("2024-04-01", 1 + n % 7, 1 + n) for n in range(29)]
+    at_one_speed = [metered("2024-05-01", 1 + n, 3 + 3 * n) for n in range(40)]
+    trips = samples.trips_frame(
+        spark, *over_a_clock_change, *at_the_limits, *ruled_out, *too_few, *at_one_speed
+    )
+
+    ((month, *figures),) = fares.monthly_tariffs(trips).collect()
+    assert month == date(2024, 3, 1)
+    assert figures == pytest.approx([30, 3, 2.5, 0.5, 0], abs=1e-5)
+
+
 def test_durations_beat_one_speed(spark, realistic_dir):
     rides = f"FROM {TIMED} WHERE is_ride AND"
     ((pace,),) = sql_rows(

@@ -189,10 +189,11 @@ def test_a_zone_climbs_into_the_ranking_with_its_whole_count(deliver):
     assert rows(second.read(events.RANKING).drop("pickup_date")) == [(2, 1, 3)]
 
 
-def test_starting_a_stream_leaves_the_session_settings(spark, deliver):
+def test_stream_settings_reach_the_state_but_not_the_session(spark, deliver, store):
     before = spark.conf.getAll
-    deliver(events.distinct_events(), "trip_events")
+    deliver(events.distinct_events(), "trip_events", [event(1)])
     assert spark.conf.getAll == before
+    assert len(list(Path(store.root).rglob("1.changelog"))) == OPTIONS.state_partitions
 
 
 def test_small_parts_are_merged_as_batches_gather(spark, store, monkeypatch):

@@ -151,10 +151,10 @@ class Star:
         aggregate, calendar = summarize(trips)
         return cls(dim_zone(zones), calendar, fact_rows(trips), aggregate)
 
-    def resolve(self, rows: DataFrame, role: str, how: str = "left") -> DataFrame:
-        """Join both dimensions in one role. Their columns come out prefixed with the role."""
+    def resolve(self, rows: DataFrame, role: str) -> DataFrame:
+        """Left-join both dimensions in one role. Their columns come out prefixed with the role."""
         calendar = prefixed(self.calendar.withColumnRenamed("date_day", "date"), role)
-        return with_zone(rows, self.zones, role, how).join(calendar, f"{role}_date_key", how)
+        return with_zone(rows, self.zones, role).join(calendar, f"{role}_date_key", "left")
 
 
 def summarize(trips: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ linked, and a link can otherwise only lead into one of the eight cells around it
 are the connected components of a graph of cells, and a million copies of a row are one node.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from tripmart.storage.scratch import materialize
 # Steps from a cell to four of its neighbours. The other four take the same steps towards it.
 DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 COLUMNS_PER_STRETCH = 4_096
+PAIR = ("source", "target")
 
 
 def proximity_groups(
@@ -50,8 +52,9 @@ def proximity_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    components = connected_components(_links(cells, points, cell, reach))
     labelled = materialize(
-        cells.join(connected_components(_links(cells, points, cell)), "node", "left").select(
+        cells.join(components, "node", "left").select(
             *cell, "cell_size", "cell_first", F.coalesce("component", "node").alias("component")
         )
     )
@@ -87,13 +90,13 @@ def _without_loners(points: DataFrame, equal: Sequence[str], row_id: Sequence[st
     return kept.select(*points.columns)
 
 
-def _links(cells: DataFrame, points: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _links(cells: DataFrame, points: DataFrame, cell: Sequence[str], reach: int) -> DataFrame:
     """The pairs of neighbouring cells that some link connects.
 
     Measure each point from its cell's corner, along the step from the near cell to the far one.
     A far point is then within reach of a near point exactly if it is no further along in either
     coordinate. For cells side by side only one coordinate matters, and their ranges decide. For
-    cells corner to corner, a running minimum decides for all their points in one sweep.
+    cells corner to corner, their points do.
     """
     neighbours = materialize(_close_neighbours(cells, cell))
     dx, dy, far = F.col("dx"), F.col("dy"), F.col("far")
@@ -103,16 +106,38 @@ def _links(cells: DataFrame, points: DataFrame, cell: Sequence[str]) -> DataFram
         .withColumns(_stepped(far - 1))
     )
     outline = points.groupBy(*cell, "_x").agg(F.array(F.min("_y"), F.max("_y")).alias("y_range"))
-    sweep = Window.partitionBy("source", "target").orderBy(dx * F.col("_x"))
-    lowest_far = F.min(F.when(far == 1, F.least(*_along(dy, "y_range")))).over(sweep)
-    across_corners = (
-        outline.join(both_cells, list(cell))
-        .withColumn("linked", (far == 0) & (lowest_far <= F.greatest(*_along(dy, "y_range"))))
+    facing = outline.join(both_cells, list(cell)).select(
+        *PAIR,
+        (dx * F.col("_x")).alias("x"),
+        F.when(far == 0, F.greatest(*_along(dy, "y_range"))).alias("near_y"),
+        F.when(far == 1, F.least(*_along(dy, "y_range"))).alias("far_y"),
+    )
+    side_by_side = neighbours.filter(dx * dy == 0).select(*PAIR)
+    return side_by_side.union(_sweep(facing, strip_width=math.isqrt(reach)))
+
+
+def _sweep(facing: DataFrame, strip_width: int) -> DataFrame:
+    """The pairs of cells in which some far point is at or below some near point in both x and y.
+
+    A running minimum along x finds that out. It is taken within narrow strips and then across
+    them, so that a crowded cell does not end up in one task.
+    """
+    in_strip = Window.partitionBy(*PAIR, "strip").orderBy("x")
+    earlier = Window.partitionBy(*PAIR).orderBy("strip").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        facing.withColumn("strip", floor_divide("x", strip_width))
+        .withColumn("linked", F.min("far_y").over(in_strip) <= F.col("near_y"))
+        .groupBy(*PAIR, "strip")
+        .agg(
+            F.bool_or("linked").alias("linked"),
+            F.min("far_y").alias("far_y"),
+            F.max("near_y").alias("near_y"),
+        )
+        .withColumn("linked", F.col("linked") | (F.min("far_y").over(earlier) <= F.col("near_y")))
         .filter("linked")
-        .select("source", "target")
+        .select(*PAIR)
         .distinct()
     )
-    return neighbours.filter(dx * dy == 0).select("source", "target").union(across_corners)
 
 
 def _close_neighbours(cells: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -27,19 +27,24 @@ def top_matched_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per trip, with zone and calendar resolved for pickup and dropoff."""
-    return rollups.wide_trips(_star_view(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return rollups.wide_trips(Star.view(data.trips, data.zones))
 
 
 def pickup_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean distance per pickup borough and month, for known zones and dates."""
-    star = _star_view(spark, data_dir)
-    return rollups.borough_month_means(star, "pickup", "trip_distance", "avg_distance")
+    data = DataFolder(spark, data_dir)
+    return rollups.borough_month_means(
+        fact_rows(data.trips), data.zones, "pickup", "trip_distance", "avg_distance"
+    )
 
 
 def dropoff_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean total amount per dropoff borough and month, for known zones and dates."""
-    star = _star_view(spark, data_dir)
-    return rollups.borough_month_means(star, "dropoff", "total_amount", "avg_total_amount")
+    data = DataFolder(spark, data_dir)
+    return rollups.borough_month_means(
+        fact_rows(data.trips), data.zones, "dropoff", "total_amount", "avg_total_amount"
+    )
 
 
 def borough_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +84,14 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's share of a month and its change from the month before."""
-    star = _star_view(spark, data_dir)
-    return trends.borough_month_change(star.aggregate, star.zones)
+    data = DataFolder(spark, data_dir)
+    return trends.borough_month_change(day_zone_aggregate(fact_rows(data.trips)), data.zones)
 
 
 def top_zones_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's twenty busiest pickup zones and where they stood the month before."""
-    star = _star_view(spark, data_dir)
-    return trends.top_zones_per_month(star.aggregate, star.zones)
+    data = DataFolder(spark, data_dir)
+    return trends.top_zones_per_month(day_zone_aggregate(fact_rows(data.trips)), data.zones)
 
 
 def unusual_zone_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,11 +183,6 @@ def sample_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sample_by_zone(DataFolder(spark, data_dir).trips)
 
 
-def _star_view(spark: SparkSession, data_dir: str) -> Star:
-    data = DataFolder(spark, data_dir)
-    return Star.view(data.trips, data.zones)
-
-
 def _summarized_star(spark: SparkSession, data_dir: str) -> Star:
     data = DataFolder(spark, data_dir)
     return Star.summarized(data.trips, data.zones)

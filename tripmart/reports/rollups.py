@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import month_start
 from tripmart.functions.measures import exact_sum, rounded_mean
-from tripmart.model import ROLES, Star, rolled_up_totals
+from tripmart.model import ROLES, Star, rolled_up_totals, with_zone
 from tripmart.sources.schemas import MEASURES, POSITION, ZONE_LABELS
 
 # The label of the group without a borough or zone name in the monthly reports: Danish "unknown".
@@ -27,7 +27,7 @@ def monthly_totals(star: Star, day_zones: DataFrame, label: str) -> DataFrame:
     """
     return (
         star.resolve(day_zones, "pickup")
-        .groupBy(*_year_and_month("pickup"), label)
+        .groupBy(F.col("pickup_year").alias("year"), F.col("pickup_month").alias("month"), label)
         .agg(
             *rolled_up_totals(),
             rounded_mean("distance_sum", "distance_count").alias("avg_distance"),
@@ -45,19 +45,25 @@ def zone_month_rollup(star: Star, first: int | None = 20, no_label: str = NO_LAB
     return _monthly_report(star, "pickup_zone", no_label, first)
 
 
-def borough_month_means(star: Star, role: str, measure: str, mean: str) -> DataFrame:
+def borough_month_means(
+    fact: DataFrame, zones: DataFrame, role: str, measure: str, mean: str
+) -> DataFrame:
     """Trips and the mean of any measure per borough and month of one role, from the fact.
 
-    Unlike the rollups, this counts only trips whose zone and date the dimensions know.
+    Unlike the rollups, this counts only trips that have a time and a known zone in that role.
     """
-    day_zones = star.fact.groupBy(f"{role}_date_key", f"{role}_zone_key").agg(
-        F.count("*").alias("trips"),
-        exact_sum(measure).alias("sum"),
-        F.count(measure).alias("values"),
+    month_zones = (
+        fact.filter(F.isnotnull(f"{role}_ts"))
+        .groupBy(month_start(f"{role}_ts").alias("month_start"), f"{role}_zone_key")
+        .agg(
+            F.count("*").alias("trips"),
+            exact_sum(measure).alias("sum"),
+            F.count(measure).alias("values"),
+        )
     )
     return (
-        star.resolve(day_zones, role, "inner")
-        .groupBy(f"{role}_borough", *_year_and_month(role))
+        _with_year_and_month(with_zone(month_zones, zones, role, "inner"))
+        .groupBy(f"{role}_borough", "year", "month")
         .agg(F.sum("trips").alias("trip_count"), rounded_mean("sum", "values").alias(mean))
         .orderBy(*_report_order(f"{role}_borough"))
     )
@@ -89,8 +95,7 @@ def measures_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     keys = [*TIME_LEVELS["month"], *PLACE_LEVELS["zone"]]
     levels = [[*time, *place] for time in TIME_LEVELS.values() for place in PLACE_LEVELS.values()]
     return (
-        month_zones.join(zones, "zone_key", "left")
-        .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
+        _with_year_and_month(month_zones.join(zones, "zone_key", "left"))
         .groupingSets(levels, *keys)
         .agg(
             _level("month", "year").alias("time_level"),
@@ -112,8 +117,8 @@ def _monthly_report(star: Star, label: str, no_label: str, first: int | None) ->
     return labelled.select("year", "month", label, "trip_count", "avg_distance")
 
 
-def _year_and_month(role: str) -> list[Column]:
-    return [F.col(f"{role}_{part}").alias(part) for part in ("year", "month")]
+def _with_year_and_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
 
 
 def _report_order(label: str) -> list[Column]:

@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import day_of, month_start, weekday_name
-from tripmart.functions.measures import exact_sum, hundredths, pooled_mean
+from tripmart.functions.clock import (
+    MICROS_PER_SECOND,
+    clock_micros,
+    day_of,
+    month_start,
+    weekday_name,
+)
+from tripmart.functions.measures import exact_sum, floor_divide, hundredths, pooled_mean
 from tripmart.model import trip_totals, with_zone_or_unknown
 from tripmart.quality.trips import plausible_duration
 
+STRETCH_MICROS = 10 * MICROS_PER_SECOND
+
 
 def weekday_hour_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The weekly rhythm: trips, passengers and mean distance per service zone, weekday and hour."""
@@ -67,8 +75,8 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
     """Each day's peak number of trips under way at once, and when it was first reached.
 
     A pickup counts +1 and a dropoff -1, and a trip over midnight starts anew on its second day.
-    The running count is taken within each minute, and then over a day's at most 1,440 minutes, so
-    that no task has to sort a whole day.
+    The running count is taken within short stretches of time and then across a day's stretches, so
+    that no task has to sort a whole day, or even a crowded minute.
     """
     pickup, dropoff = F.col("pickup_ts"), F.col("dropoff_ts")
     midnight = day_of(dropoff).cast("timestamp_ntz")
@@ -91,12 +99,12 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
             {
                 "peak_trips": F.col("net"),
                 "date_day": day_of("peak_at"),
-                "minute": F.hour("peak_at") * 60 + F.minute("peak_at"),
+                "stretch": floor_divide(clock_micros("peak_at"), STRETCH_MICROS),
             }
         )
     )
-    minutes = _join_stretches(instants, ["date_day", "minute"])
-    return _join_stretches(minutes, ["date_day"]).drop("net")
+    stretches = _join_stretches(instants, ["date_day", "stretch"])
+    return _join_stretches(stretches, ["date_day"]).drop("net")
 
 
 def _join_stretches(stretches: DataFrame, into: list[str]) -> DataFrame:

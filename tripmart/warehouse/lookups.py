@@ -76,12 +76,11 @@ def publish_checked(store: Store, trips: DataFrame, downloads: DataFrame) -> Dat
     candidates = store.stage(
         DIM_ZONE, downloads.select("zone_key", *ZONE_LABELS, "downloaded_at"), edition
     )
-    verdicts = lookup_fit(shared[FACT].read(), candidates.read()).withColumn(
-        "part", part_name(edition)
-    )
+    fit = lookup_fit(shared[FACT].read(), candidates.read())
+    verdicts = fit.withColumn("part", part_name(edition)).collect()
 
     attempts = []
-    for verdict in sorted(verdicts.collect()):
+    for verdict in sorted(verdicts, key=lambda row: row["downloaded_at"]):
         downloaded_at, unmatched = verdict["downloaded_at"], verdict["unmatched_trips"]
         bad_keys = verdict["null_keys"] + verdict["repeated_keys"]
         if bad_keys:

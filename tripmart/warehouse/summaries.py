@@ -27,7 +27,8 @@ class Summary:
     """A table with one row per value of ``keys``, stored in one part per ``period``.
 
     ``merge`` gives the aggregates that combine stored rows with changes to them. A row whose
-    ``size`` column comes down to 0 is removed. ``period`` must depend on the keys alone.
+    ``size`` column comes down to 0 is removed. ``period`` must depend on the keys alone. Both are
+    functions, because columns cannot be made before there is a session.
     """
 
     name: str
