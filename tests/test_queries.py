@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -10,16 +12,33 @@ STATEMENTS = result_statements()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
+def compare_with_sql(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started ahead and several at a time: one leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    started = {}
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            folder, name = test.callspec.params["folder"], test.callspec.params["name"]
+            data_dir = request.getfixturevalue(folder)
+            started[folder, name] = pool.submit(compare_with_sql, spark, data_dir, name)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_other_queries_accept_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir).collect()

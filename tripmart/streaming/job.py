@@ -4,6 +4,7 @@ Spark replays the last batch after a failure. All tables that a batch changes ar
 version together with the batch's number, so a replay either finds it done or finds none of it.
 """
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -26,6 +27,9 @@ STATE_SETTINGS = {
 ANY_FILE_AGE = "36500d"
 BATCHES_PER_PART = 100
 
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -80,7 +84,7 @@ class StreamJob:
         settings = {**STATE_SETTINGS, **self.settings}
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        with overridden(store.spark, settings):
+        with _STARTING, overridden(store.spark, settings):
             return options.schedule(writer, progress).start()
 
     def sink(self, store: Store) -> Callable[[DataFrame, int], None]:
