@@ -1,6 +1,5 @@
 """Compare Spark results with what SQL over the same files gives in DuckDB."""
 
-import math
 from pathlib import Path
 
 import duckdb
@@ -33,11 +32,11 @@ def rows(frame: DataFrame) -> list[tuple]:
 
 def in_order(records) -> list[tuple]:
     """Tuples in a fixed order, nulls last."""
-    return sorted(records, key=lambda row: [_sort_key(value) for value in row])
+    return sorted(records, key=lambda row: [(value is None, value) for value in row])
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Same columns, types and rows; also the same order if the statement ends by sorting."""
+    """The very same columns, types and rows, and the same order if the statement sorts."""
     columns, expected = run_sql(data_dir, sql)
     assert frame.dtypes == columns
     actual = [tuple(row) for row in frame.collect()]
@@ -45,14 +44,4 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         actual, expected = in_order(actual), in_order(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got}, expected {wanted}"
-
-
-def _sort_key(value):
-    return value is None, round(value, 6) if isinstance(value, float) else value
-
-
-def _same(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)
-    return got == wanted
+        assert got == wanted, f"{got}, expected {wanted}"

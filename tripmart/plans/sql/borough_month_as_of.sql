@@ -12,6 +12,7 @@ WITH editions AS (
 )
 SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS month_start,
        ifnull(borough, 'Unknown') AS borough,
-       count(*) AS trip_count, avg(trip_distance) AS avg_distance
+       count(*) AS trip_count,
+       sum(trip_distance::DECIMAL(28, 2) * 100) / (count(trip_distance) * 100) AS avg_distance
 FROM dated LEFT JOIN editions USING (downloaded_at, locationid)
 GROUP BY ALL

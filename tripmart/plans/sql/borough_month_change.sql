@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT ifnull(borough, 'Unknown') AS borough,
            date_trunc('month', tpep_pickup_datetime)::DATE AS month_start,
-           count(*) AS trip_count, avg(trip_distance) AS avg_distance
+           count(*) AS trip_count,
+           sum(trip_distance::DECIMAL(28, 2) * 100) / (count(trip_distance) * 100) AS avg_distance
     FROM trips LEFT JOIN zones ON pulocationid = locationid
     WHERE tpep_pickup_datetime IS NOT NULL
     GROUP BY ALL

@@ -17,7 +17,8 @@ SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS month_start, count(*)
        count(*) FILTER (kind = 'reversal') AS reversals,
        count(*) FILTER (kind = 'implausible') AS implausible,
        count(*) FILTER (kind = 'clean') AS clean_trips,
-       avg(trip_distance) AS avg_distance,
-       avg(trip_distance) FILTER (kind = 'clean') AS clean_avg_distance
+       sum(trip_distance::DECIMAL(28, 2) * 100) / (count(trip_distance) * 100) AS avg_distance,
+       sum(trip_distance::DECIMAL(28, 2) * 100) FILTER (kind = 'clean')
+           / (clean_trips * 100) AS clean_avg_distance
 FROM judged
 GROUP BY ALL

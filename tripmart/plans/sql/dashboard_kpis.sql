@@ -1,2 +1,3 @@
-SELECT count(*) AS total_trips, avg(trip_distance) AS avg_distance
+SELECT count(*) AS total_trips,
+       sum(trip_distance::DECIMAL(28, 2) * 100) / (count(trip_distance) * 100) AS avg_distance
 FROM trips LEFT JOIN zones ON pulocationid = locationid

@@ -12,6 +12,7 @@ SELECT folder, source_file, measure, count(*) AS row_count,
        count(*) FILTER (value IS NULL) AS null_count,
        count(*) FILTER (value < 0) AS negative_count,
        count(DISTINCT value) AS distinct_values,
-       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+       min(value) AS min_value, max(value) AS max_value,
+       sum(value::DECIMAL(28, 2) * 100) / (count(value) * 100) AS mean_value
 FROM measured
 GROUP BY ALL
