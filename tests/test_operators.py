@@ -140,7 +140,7 @@ def test_page_rank_solves_its_equation(spark, edges):
 
 def test_shortest_paths_prefer_fewer_hops(spark):
     draw = random.Random(2)
-    costs = {(n, n + 1): 2 for n in range(20, 35)} | {(20, 22): 4}
+    costs = {(n, n + 1): 2 for n in range(20, 90)} | {(20, 22): 4}
     costs |= {tuple(draw.sample(range(15), 2)): draw.randrange(4) for _ in range(40)}
     edges = [(*ends, cost) for ends, cost in costs.items()]
     found = graphs.shortest_paths(

@@ -39,7 +39,10 @@ def dim_zone(zones: DataFrame) -> DataFrame:
 
 
 def dim_date(rows: DataFrame, times: Sequence[ColumnOrName] = TIMES) -> DataFrame:
-    """Every day from the earliest to the latest of ``times``, days without trips included."""
+    """Every day from the earliest to the latest of ``times``, days without trips included.
+
+    Its size follows from the span of the dates, 37,000 rows a century, and not from the trips.
+    """
     day = F.col("date_day")
     return (
         rows.agg(*_date_span(times))

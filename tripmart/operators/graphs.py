@@ -16,7 +16,6 @@ from tripmart.storage.scratch import materialize
 
 RANK_STEPS_PER_PASS = 10
 MOST_RANK_PASSES = 200
-PATH_STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -91,28 +90,37 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost`` from each ``source`` to every other ``target`` it can reach.
 
     Edges have a whole ``cost`` of at least 0. ``hops`` is the fewest edges among the cheapest
-    paths. This is Bellman-Ford from all sources at once: only the paths that just got better are
-    extended, and the paths stay partitioned by source from step to step.
+    paths.
+
+    Each pass doubles the hops that are covered, so a long chain takes few passes. Once all best
+    paths of up to h hops are known, any of up to 2h hops is one of exactly h hops followed by a
+    known one, and only those need extending (Ioannidis, 1986).
     """
-    edges = materialize(edges)
-    nodes = _nodes(edges)
-    # One number orders paths by cost, then hops, as no best path has more hops than nodes.
-    base = nodes.count() + 1
-    moves = edges.select("source", "target", (F.col("cost") * base + 1).alias("length"))
-    paths = moves.withColumn("improved", F.lit(True))
-    moves = materialize(moves.union(nodes.select("node", "node", F.lit(0))))
-
-    partitions = edges.sparkSession.sparkContext.defaultParallelism
-    while not paths.filter("improved").isEmpty():
-        paths = paths.repartition(partitions, "source")
-        for _ in range(PATH_STEPS_PER_PASS):
-            paths = _extend(paths, moves)
-        paths = materialize(paths)
-    return paths.filter(F.col("source") != F.col("target")).select(
+    edges = materialize(edges.filter(F.col("source") != F.col("target")))
+    # One number orders paths by cost, then hops, as no candidate has twice as many hops as nodes.
+    base = 2 * _nodes(edges).count() + 1
+    hops = F.col("length") % base
+    paths = edges.select("source", "target", (F.col("cost") * base + 1).alias("length"))
+
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
+    covered = 1
+    while not paths.filter(hops == covered).isEmpty():
+        # The join multiplies rows, so it needs more tasks than the size of its input suggests.
+        spread = paths.repartition(tasks, "source")
+        chained = (
+            spread.filter(hops == covered)
+            .toDF("source", "via", "start")
+            .join(spread.toDF("via", "target", "rest"), "via")
+            .filter(F.col("source") != F.col("target"))
+            .select("source", "target", F.col("start") + F.col("rest"))
+        )
+        best = paths.union(chained).groupBy("source", "target").agg(F.min("length").alias("length"))
+        paths, covered = materialize(best), covered * 2
+    return paths.select(
         "source",
         "target",
         floor_divide("length", base).alias("cost"),
-        (F.col("length") % base).cast("int").alias("hops"),
+        hops.cast("int").alias("hops"),
     )
 
 
@@ -154,16 +162,3 @@ def _rank_steps(shares: DataFrame, scores: DataFrame, restart: float, damping: f
         senders = scores.selectExpr("node AS source", "score")
         scores = shares.join(senders, "source").groupBy(node).agg(*figures)
     return scores
-
-
-def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
-    """Extend the improved paths by one move. Staying put is a move of length 0."""
-    moves = moves.toDF("target", "next", "added").withColumn("improved", F.lit(True))
-    added = F.coalesce("added", F.lit(0))
-    best = F.min(F.col("length") + added)
-    known = F.min(F.when(added == 0, F.col("length")))
-    return (
-        paths.join(moves, ["target", "improved"], "left")
-        .groupBy("source", F.coalesce("next", "target").alias("target"))
-        .agg(best.alias("length"), (~best.eqNullSafe(known)).alias("improved"))
-    )
