@@ -16,7 +16,7 @@ from tripmart.sources.raw import read_trips, read_zones
 from tripmart.sources.validation import validate_paths
 from tripmart.sources.zone_csv import parse_zone_lines, read_lines
 from tripmart.storage.scratch import materialize, scratch_folder
-from tripmart.storage.store import Store
+from tripmart.storage.store import Store, Version
 
 HEADER = '"LocationID","Borough","Zone","service_zone"\n'
 
@@ -122,6 +122,13 @@ def test_staged_rows_are_invisible_until_published(spark, store):
     assert first.read("numbers").count() == 2
 
 
+def test_the_newest_version_is_found_past_a_thousand_and_past_an_aborted_publish(store):
+    Version(store, 998).publish({}).publish({}).publish({})
+    (Path(store.root) / "_versions" / "0000002").mkdir()
+    (Path(store.root) / "_versions" / "aborted.draft").touch()
+    assert store.latest().number == 1_001
+
+
 def test_a_writer_that_was_overtaken_cannot_publish(spark, store):
     start = store.latest()
     start.publish({}, {"writer": "first"})

@@ -19,6 +19,8 @@ SHARE_HALF_LIFE_WEEKS = 26
 BUSY_DAY = 0.9
 # A zone's weekday pattern starts from the city's, with the weight of this many trips.
 CITY_PATTERN_TRIPS = 500
+# The weight of a trip of last week. Weights are whole, so they add up the same in any order.
+FULL_WEIGHT = 1_000
 
 
 def forecast_demand(aggregate: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -59,9 +61,8 @@ def _without_spikes(history: DataFrame) -> DataFrame:
 
     One event or one doubled load then does not pass for lasting demand.
     """
-    busy_day = F.percentile_approx("trip_count", BUSY_DAY).over(
-        Window.partitionBy("pickup_zone_key")
-    )
+    zone = Window.partitionBy("pickup_zone_key")
+    busy_day = F.percentile_approx("trip_count", BUSY_DAY).over(zone)
     return history.withColumn("usual_trips", F.least("trip_count", 2 * busy_day))
 
 
@@ -70,13 +71,12 @@ def _week_shares(history: DataFrame) -> DataFrame:
     in_slot = F.col("weekday") == F.col("slot")
     trips = F.when(in_slot, F.col("usual_trips")).otherwise(0)
     last_week = F.when(in_slot & (F.col("weeks_ago") == 0), F.col("trip_count"))
-    # Whole weights add up to the same sum in any order.
-    thousandths = F.ceil(1_000 * F.pow(0.5, F.col("weeks_ago") / SHARE_HALF_LIFE_WEEKS))
+    weight = F.ceil(FULL_WEIGHT * F.pow(0.5, F.col("weeks_ago") / SHARE_HALF_LIFE_WEEKS))
     slots = materialize(
         history.withColumn("slot", F.explode(F.lit(list(range(7)))))
         .groupBy("pickup_zone_key", "slot")
         .agg(
-            (F.sum(trips * thousandths) / 1_000).alias("weight"),
+            F.sum(trips * weight).alias("weight"),
             F.sum(last_week).alias("naive_trips"),
         )
         .withColumnRenamed("slot", "weekday")
@@ -84,8 +84,9 @@ def _week_shares(history: DataFrame) -> DataFrame:
     city = slots.agg(F.sum("weight")).scalar()
     weekdays = slots.groupBy("weekday").agg(F.sum("weight").alias("weekday_weight"))
     zone = F.col("zone_weight")
-    prior = CITY_PATTERN_TRIPS * F.try_divide("weekday_weight", "city_weight")
-    weekday_share = (F.col("weight") + prior) / (zone + CITY_PATTERN_TRIPS)
+    prior = CITY_PATTERN_TRIPS * FULL_WEIGHT
+    city_pattern = F.try_divide("weekday_weight", "city_weight")
+    weekday_share = (F.col("weight") + prior * city_pattern) / (zone + prior)
     return (
         slots.join(weekdays, "weekday")
         .withColumn("zone_weight", F.sum("weight").over(Window.partitionBy("pickup_zone_key")))

@@ -65,8 +65,9 @@ class SharedPath:
             stream.close()
 
     def rename(self, target: "SharedPath") -> None:
-        """Move to a path that is not taken."""
+        """Move to a path that is not taken, making its parents."""
         if target.exists():
             raise FileExistsError(str(target))
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -3,7 +3,7 @@
 Parquet has no transactions, so a store follows a folder convention::
 
     <root>/<table>/<write id>/[part=<name>/]   ordinary Parquet, written once and never changed
-    <root>/_versions/0000000007.json           the folders that make up each table in version 7
+    <root>/_versions/0000000/007.json          the folders that make up each table in version 7
 
 A job stages new folders, checks them and then publishes one small version file. Readers open the
 highest version, so they never see staged data or half of a change, and a failed job needs no
@@ -142,8 +142,10 @@ class Store:
 
     def latest(self) -> Version:
         """The newest published version; version 0, without tables, if there is none."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return self.version(int(names[-1].removesuffix(".json"))) if names else Version(self)
+        for thousand in reversed([name for name in self._versions.names() if name.isdigit()]):
+            if names := (self._versions / thousand).names():
+                return self.version(int(thousand + names[-1].removesuffix(".json")))
+        return Version(self)
 
     def version(self, number: int) -> Version:
         """A published version by its number."""
@@ -183,4 +185,6 @@ class Store:
         return [f"{self.root}/{folder}" for folder in sorted((writes - partly_used | parts) - used)]
 
     def _version_file(self, number: int) -> SharedPath:
-        return self._versions / f"{number:010d}.json"
+        """Versions are filed by thousands, so that listings stay short under a long stream."""
+        thousand, rest = divmod(number, 1_000)
+        return self._versions / f"{thousand:07d}/{rest:03d}.json"

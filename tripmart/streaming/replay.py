@@ -47,7 +47,6 @@ def replay(rows: DataFrame, wave: Column, start: Callable[[str], StreamingQuery]
         # Even without rows the job runs once, so that its tables exist.
         rows.write.parquet(str(waiting / "wave=0"))
 
-    landing.mkdir()
     for number in sorted(numbers) or [0]:
         (waiting / f"wave={number}").rename(landing / f"wave-{number}")
         start(str(landing)).awaitTermination()
