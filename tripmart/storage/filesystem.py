@@ -48,6 +48,11 @@ class SharedPath:
         self.mkdir()
         self._files.deleteOnExit(self._path)
 
+    def expire_now(self) -> None:
+        """Remove a folder of ``mkdir_until_exit`` ahead of time. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

@@ -1,13 +1,17 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import TripmartError
 from tripmart.storage.filesystem import SharedPath
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder that every executor can reach. It lasts as long as the application."""
@@ -16,17 +20,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true
     size: a small summary of a huge table is then broadcast, where its estimate would have had
-    both sides of a join shuffled.
+    both sides of a join shuffled. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again.
+
+    Only the very frames that ``materialize`` returned are freed. Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            SharedPath(table.sparkSession, folder).expire_now()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -36,5 +52,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise TripmartError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
