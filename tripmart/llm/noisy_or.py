@@ -10,17 +10,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tripmart.llm.arrays import offsets_of, opens_run, owners
-from tripmart.llm.sentences import Sentences, known_features, word_features
+from tripmart.llm.arrays import GOLDEN, mix, offsets_of, opens_run, owners
+from tripmart.llm.sentences import Sentences, feature_portions, known_features, word_features
 from tripmart.llm.text import text_batches
 
-STEPS = 400
+STEPS = 300
 LEARNING_RATE = 0.3
-# The cost of a unit of weight, in the log likelihood of one document.
-PENALTY = 0.05
-# Half the G statistic below which a feature's lean towards toxic documents is taken for chance.
-LEAST_EVIDENCE = 3.0
-LEAST_BIAS = -16.0
+# The cost of a squared weight, in the log likelihood of one document.
+PENALTY = 1e-6
+# The share of documents labelled toxic for no reason that their text shows. Without it, those
+# would be blamed on their length.
+LABEL_NOISE = 0.005
+LEAST_BIAS = -12.0
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, features: int) -
     if not len(texts):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), LEAST_BIAS)
     vocabulary, codes, sentence, text = _gather(texts)
-    keys = _leaning_features(vocabulary, codes, text[sentence], toxic, features)
+    keys = _telling_features(vocabulary, *_word_counts(codes, sentence, text, toxic), features)
     word, feature = known_features(vocabulary, keys)
 
     # Only words with such a feature matter, and sentences without one all have the same odds.
@@ -72,12 +73,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, features: int) -
         by_word = np.bincount(word, weights[feature], len(marked))
         log_odds = bias + np.bincount(sentence, by_word[codes], len(telling))
         hazard = np.bincount(text, np.logaddexp(0, log_odds), len(texts))
-        hazard = np.clip(hazard + plain * np.logaddexp(0, bias), 1e-12, 50)
+        hazard = np.minimum(hazard + plain * np.logaddexp(0, bias) + LABEL_NOISE, 50)
         by_text = weight * np.where(toxic, -1 / np.expm1(hazard), 1)
         by_sentence = by_text[text] * probability(log_odds)
         by_word = np.bincount(codes, by_sentence[sentence], len(marked))
         of_bias = by_sentence.sum() + probability(bias) * (by_text @ plain)
-        return np.append(of_bias, np.bincount(feature, by_word[word], len(keys)) + PENALTY)
+        of_weights = np.bincount(feature, by_word[word], len(keys)) + 2 * PENALTY * weights
+        return np.append(of_bias, of_weights)
 
     start = np.append(-np.log(10 * (1 + plain.mean())), np.zeros(len(keys)))
     fitted = _descend(gradient, start, np.append(LEAST_BIAS, np.zeros(len(keys))))
@@ -102,34 +104,62 @@ def _gather(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarr
     return merged.dictionary, codes, sentence, np.concatenate(text).astype(np.int32)
 
 
-def _leaning_features(
-    vocabulary: pa.Array, codes: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int
-) -> np.ndarray:
-    """The features that toxic texts have most clearly more than their share of, by a G-test."""
-    pairs = np.sort(text.astype(np.int64) << 32 | codes)
+def _word_counts(
+    codes: np.ndarray, sentence: np.ndarray, text: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the texts and the toxic texts that have it in a sentence not seen before.
+
+    Copies of one toxic text would otherwise make all its rare words look guilty.
+    """
+    fingerprint = toxic[text].astype(np.uint64)
+    np.add.at(fingerprint, sentence, mix(codes.astype(np.uint64) + GOLDEN))
+    is_new = np.zeros(len(text), bool)
+    is_new[np.unique(fingerprint, return_index=True)[1]] = True
+
+    pairs = np.sort((text[sentence].astype(np.int64) << 32 | codes)[is_new[sentence]])
     pairs = pairs[opens_run(pairs)]
-    in_all = np.bincount(pairs & 0xFFFFFFFF, minlength=len(vocabulary))
-    in_toxic = np.bincount(pairs & 0xFFFFFFFF, toxic[pairs >> 32], len(vocabulary))
+    return np.bincount(pairs & 0xFFFFFFFF), np.bincount(pairs & 0xFFFFFFFF, toxic[pairs >> 32])
+
+
+def _telling_features(
+    vocabulary: pa.Array, in_all: np.ndarray, in_toxic: np.ndarray, most: int
+) -> np.ndarray:
+    """The features that lean towards toxic texts more than chance would make any of them.
+
+    They are taken strongest first, and a word is evidence only for the first feature that it has.
+    """
     share = in_toxic.sum() / max(in_all.sum(), 1)
     if not 0 < share < 1:
         return np.empty(0, np.uint64)
-
     seen = word_features(vocabulary.filter(in_toxic > 0))
     keys = np.sort(np.concatenate([key for _, key in seen]))
     keys = keys[opens_run(keys)]
-    total, hits = np.zeros((2, len(keys)))
-    for word, key in word_features(vocabulary):
-        place = np.searchsorted(keys, key) % len(keys)
-        known = keys[place] == key
-        total += np.bincount(place[known], in_all[word[known]], len(keys))
-        hits += np.bincount(place[known], in_toxic[word[known]], len(keys))
-
-    misses = total - hits
-    evidence = hits * np.log(hits / (total * share))
-    evidence += misses * np.log(np.maximum(misses, 1) / (total * (1 - share)))
-    evidence[hits <= total * share] = 0
-    best = np.argsort(-evidence, kind="stable")[:most]
-    return keys[best[evidence[best] >= LEAST_EVIDENCE]]
+    chance = np.log(len(keys))
+
+    def tally(word: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(feature, of[word], len(keys)) for of in (in_all, in_toxic)])
+
+    counts = sum(tally(*pairs) for pairs in feature_portions(vocabulary, keys))
+    # Longer pieces have larger keys. Of features with the same evidence, they are the safer.
+    keys = keys[_evidence(*counts, share) >= chance][::-1]
+
+    word, feature = known_features(vocabulary, keys)
+    chosen = []
+    while len(chosen) < most and len(word):
+        evidence = _evidence(*tally(word, feature), share)
+        if evidence.max() >= chance:
+            chosen.append(evidence.argmax())
+        open_ = (evidence[feature] >= chance) & ~np.isin(word, word[feature == evidence.argmax()])
+        word, feature = word[open_], feature[open_]
+    return keys[chosen]
+
+
+def _evidence(total: np.ndarray, hits: np.ndarray, share: float) -> np.ndarray:
+    """The log likelihood ratio for having more than ``share`` of ``total`` as hits; 0 for fewer."""
+    misses, total = total - hits, np.maximum(total, 1)
+    ratio = hits * np.log(np.maximum(hits, 1) / (total * share))
+    ratio += misses * np.log(np.maximum(misses, 1) / (total * (1 - share)))
+    return np.where(hits > total * share, ratio, 0)
 
 
 def _descend(gradient, parameters: np.ndarray, floor: np.ndarray) -> np.ndarray:

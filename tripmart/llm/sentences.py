@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tripmart.llm.arrays import offsets_of, opens_run, owners
 from tripmart.llm.text import BY_PUNCTUATION, FIRST_BYTES, SPACE, Words, eight_bytes
 
-PIECE_BYTES = range(3, 9)
+PIECE_BYTES = range(4, 9)
 _ENDS_SENTENCE = bytes(code in b".!?\n" for code in range(256))
 _WORDS_AT_ONCE = 50_000
 
@@ -68,15 +68,17 @@ def word_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
             yield first + word, pieces & FIRST_BYTES[size]
 
 
-def known_features(vocabulary: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and the place in ``keys`` of a feature that it has."""
+def feature_portions(vocabulary: pa.Array, keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Portions of pairs: a word's number, and the place in ``keys`` of a feature that it has."""
     wanted = pa.array(keys, pa.uint64())
-    pairs = [np.empty((2, 0), np.int64)]
     for word, key in word_features(vocabulary):
         place = pc.index_in(key, wanted).fill_null(-1).to_numpy()
-        pairs.append(np.stack([word[place >= 0], place[place >= 0]]))
-    word, place = np.hstack(pairs)
-    return word, place
+        yield np.stack([word[place >= 0], place[place >= 0]])
+
+
+def known_features(vocabulary: pa.Array, keys: np.ndarray) -> np.ndarray:
+    """All of ``feature_portions`` at once."""
+    return np.hstack([np.empty((2, 0), np.int64), *feature_portions(vocabulary, keys)])
 
 
 def _lowered(words: pa.Array) -> pa.Array:

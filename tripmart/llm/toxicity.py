@@ -30,7 +30,7 @@ def train_toxicity(
     labels: DataFrame,
     *,
     class_documents: int = 4_000,
-    class_bytes: int = 10 << 20,
+    class_bytes: int = 8 << 20,
     features: int = 2_000,
     id_column: str = "doc_id",
     text_column: str = "text",
