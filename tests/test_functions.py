@@ -44,7 +44,23 @@ def test_exact_sum_does_not_depend_on_partitioning(spark):
 
 
 @pytest.mark.parametrize(
-    ("sums", "count", "mean"), [
+    ("amounts", "total"),
+    [
+        ([1e15, 1.01, 2.02, -1e15], 3.03),
+        ([1e19, -0.07, -1e19], -0.07),
+        ([1e14 + 0.25, *[0.01] * 50], 1e14 + 0.75),
+        ([1e300, 1.01], 1e300),
+    ],
+)
+def test_sums_stay_exact_beside_absurd_readings(spark, amounts, total):
+    frame = local_frame(spark, [(amount,) for amount in amounts], "amount double")
+    for partitions in (1, 7):
+        assert rows(frame.repartition(partitions).agg(measures.exact_sum("amount"))) == [(total,)]
+
+
+@pytest.mark.parametrize(
+    ("sums", "count", "mean"),
+    [
         (2.01, 2, 1.01),
         (-2.01, 2, -1.01),
         (0.04, 3, 0.01),

@@ -2,8 +2,9 @@
 
 Adding doubles gives a result that depends on the order of the rows, so two layers of the
 warehouse would never reconcile to the cent. Meters count in hundredths, and these aggregates add
-whole hundredths instead. A double holds every whole number up to 2**53, which makes totals exact
-up to 90 trillion units at the speed of a plain sum, and an absurd reading cannot overflow them.
+whole numbers instead, in two limbs: an amount's multiples of ``_LIMB`` units, and the hundredths
+that are left. Totals are exact up to 1e20 units and become a double only at the end. Beyond that
+the upper limb rounds as doubles do, so not even an absurd reading can overflow it.
 """
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import ColumnOrName, as_column
 
+_LIMB = 2**14
+
 
 def hundredths(amount: ColumnOrName) -> Column:
     """An amount as a whole number of hundredths."""
@@ -18,8 +21,24 @@ def hundredths(amount: ColumnOrName) -> Column:
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of amounts, or of earlier exact sums. Null if there is no value."""
-    return F.sum(hundredths(amount)) / 100
+    """Aggregate: the double nearest to the sum of amounts. Null if there is no value."""
+    limbs, rest = _limb_sums(amount)
+    exact = limbs.try_cast("long").cast("decimal(19,0)") * _LIMB + rest.cast("decimal(19,0)") / 100
+    return F.coalesce(exact.cast("double"), limbs * _LIMB)
+
+
+def sum_of_hundredths(amount: ColumnOrName) -> Column:
+    """Aggregate: the same sum in hundredths, to divide by."""
+    limbs, rest = _limb_sums(amount)
+    return limbs * (100 * _LIMB) + rest
+
+
+def rounding_allowance(sums: ColumnOrName) -> Column:
+    """Aggregate: how far the total of stored sums can be from that of the amounts behind them.
+
+    A double stops telling hundredths apart at 7e13. This is less than a hundredth up to 1e13.
+    """
+    return F.sum(F.abs(sums) * 2.0**-50)
 
 
 def total(count: ColumnOrName) -> Column:
@@ -29,7 +48,7 @@ def total(count: ColumnOrName) -> Column:
 
 def pooled_mean(sums: ColumnOrName, counts: ColumnOrName) -> Column:
     """Aggregate: the mean behind partial sums and counts, in which every value weighs the same."""
-    return F.try_divide(F.sum(hundredths(sums)), F.sum(counts) * 100)
+    return F.try_divide(sum_of_hundredths(sums), F.sum(counts) * 100)
 
 
 def rounded_mean(sums: ColumnOrName, counts: ColumnOrName) -> Column:
@@ -37,7 +56,7 @@ def rounded_mean(sums: ColumnOrName, counts: ColumnOrName) -> Column:
 
     It is taken in hundredths, where a half is exact: 1.005 has no exact double, but 100.5 has.
     """
-    return F.round(F.try_divide(F.sum(hundredths(sums)), F.sum(counts))) / 100
+    return F.round(F.try_divide(sum_of_hundredths(sums), F.sum(counts))) / 100
 
 
 def floor_divide(dividend: ColumnOrName, divisor: int) -> Column:
@@ -45,3 +64,9 @@ def floor_divide(dividend: ColumnOrName, divisor: int) -> Column:
     dividend = as_column(dividend)
     truncated = F.call_function("div", dividend, F.lit(divisor))
     return truncated - (dividend % divisor < 0).cast("long")
+
+
+def _limb_sums(amount: ColumnOrName) -> tuple[Column, Column]:
+    amount = as_column(amount)
+    limbs = F.rint(amount / _LIMB)
+    return F.sum(limbs), F.sum(F.floor(hundredths(amount - limbs * _LIMB)))

@@ -10,7 +10,7 @@ from tripmart.functions.clock import (
     month_start,
     weekday_name,
 )
-from tripmart.functions.measures import exact_sum, floor_divide, hundredths, pooled_mean
+from tripmart.functions.measures import exact_sum, floor_divide, pooled_mean, sum_of_hundredths
 from tripmart.model import trip_totals, with_zone_or_unknown
 from tripmart.quality.trips import plausible_duration
 
@@ -48,7 +48,7 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     """Trips, takings, reversals and the tip rate per month and payment type."""
     could_tip = (F.col("fare_amount") > 0) & (F.col("tip_amount") >= 0)
     tips, fares = (
-        F.sum(F.when(could_tip, hundredths(name))) for name in ("tip_amount", "fare_amount")
+        sum_of_hundredths(F.when(could_tip, F.col(name))) for name in ("tip_amount", "fare_amount")
     )
     month_trips = F.sum("trip_count").over(Window.partitionBy("month_start"))
     return (
