@@ -237,6 +237,20 @@ def test_anomalies_that_break_no_fixed_limit_stand_out(spark, medium_dir):
         assert scored.loc[reason, "anomaly_score"] > 4
 
 
+def test_a_missing_distance_hides_nothing(spark, medium_dir):
+    money = {"fare_amount": 5_000.0, "total_amount": 5_002.0}
+    planted = samples.trips_frame(
+        spark,
+        trip(file="endless", miles=None, seconds=72_000, **money),
+        {"source_file": "blank"},
+    )
+    trips = DataFolder(spark, medium_dir).trips.unionByName(planted)
+    scored = anomalies.score_anomalies(trips).toPandas().set_index("source_file")
+    assert scored.loc["endless", "anomaly_score"] > scored["anomaly_score"].quantile(0.99)
+    assert scored.loc["endless", "duration_deviation"] > 4
+    assert scored.loc["blank", "main_reason"] == "missing_values"
+
+
 def test_every_odd_trip_gets_a_finite_score(spark, odd_dir):
     found = rows(predictions.score_trip_anomalies(spark, odd_dir))
     positions = sql_rows(odd_dir, "SELECT source_file, source_row FROM trips")

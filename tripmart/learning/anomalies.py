@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.learning.fares import priced_rides
-from tripmart.learning.features import ZONE_PAIR, with_features
-from tripmart.operators.regression import fit_group_effects
-from tripmart.sources.schemas import POSITION
+from tripmart.learning.features import ZONE_PAIR, band, with_features
+from tripmart.operators.regression import fit_together
+from tripmart.sources.schemas import POSITION, ROUTE
 
 # For each aspect of a trip: its measure, and the groupings that say what to expect of it.
 EXPECTATIONS = {
@@ -25,6 +25,11 @@ MEDIAN_DEVIATION = 0.6745
 LEAST_SPREAD = 0.05
 # A reversal is a known kind of record: worth a look, but less so than an impossible trip.
 REVERSAL_DEVIATION = 5.0
+# Each of these that a trip lacks is a deviation of this size, since it hides whatever was wrong.
+RECORDED = ("pickup_ts", "dropoff_ts", *ROUTE, "trip_distance", "fare_amount", "total_amount")
+MISSING_DEVIATION = 4.0
+
+_SCALE = 10
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
@@ -32,9 +37,11 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
     The deviations say by how many usual spreads the distance departs from that of the route, the
     duration from that of the distance and hour, the fare from that of such a ride, and the total
-    from the sum of the charges. Each is null where the trip lacks what it takes to tell. The
-    score is their Euclidean length, and stays below about 4 for ordinary trips. A reversal is
-    scored as the trip that it reverses, with ``REVERSAL_DEVIATION`` as a fifth deviation.
+    from the sum of the charges. A trip without a positive distance is held to the usual distance of
+    its route. A deviation is null where its value is missing; missing values add
+    ``MISSING_DEVIATION`` each instead. A reversal is scored as the trip that it reverses, and adds
+    ``REVERSAL_DEVIATION``. The score is the Euclidean length of them all, and stays below about 4
+    for ordinary trips.
     """
     scored = _with_residuals(with_features(trips))
     typical_sizes = (F.percentile_approx(F.abs(name), 0.5, 1_000) for name in ASPECTS)
@@ -45,6 +52,8 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     }
     sizes = {aspect: F.coalesce(F.abs(value), F.lit(0.0)) for aspect, value in deviations.items()}
     sizes["reversal"] = F.when(_is_reversal(), REVERSAL_DEVIATION).otherwise(0.0)
+    missing = sum(F.isnull(name).cast("int") for name in RECORDED)
+    sizes["missing_values"] = MISSING_DEVIATION * F.sqrt(missing)
     largest = F.greatest(*sizes.values())
     reasons = (F.when((size == largest) & (size > 0), aspect) for aspect, size in sizes.items())
     return scored.select(
@@ -60,16 +69,19 @@ def _with_residuals(featured: DataFrame) -> DataFrame:
     sign = F.when(_is_reversal(), -1).otherwise(1)
     charged, itemized = sign * F.col("total_amount"), sign * sum(map(F.col, CHARGES))
     trips = featured.withColumn("total", _scaled(charged) - _scaled(itemized))
-    for aspect, (measure, groupings) in EXPECTATIONS.items():
-        value = sign * F.col(measure) if measure in CHARGES else F.col(measure)
-        model = fit_group_effects(priced_rides(featured), _scaled(value), groupings)
+    targets = {
+        aspect: (_scaled(F.col(measure) * (sign if measure in CHARGES else 1)), groupings)
+        for aspect, (measure, groupings) in EXPECTATIONS.items()
+    }
+    for aspect, model in fit_together(priced_rides(featured), targets).items():
         if not model.training_rows:
             trips = trips.withColumn(aspect, F.lit(None).cast("double"))
             continue
-        # Without a distance there is little to expect, except that a value is positive.
-        can_tell = F.isnotnull("distance_band") | (value <= 0)
-        residual = F.when(can_tell, _scaled(value) - F.col(aspect))
-        trips = model.predict(trips, aspect).withColumn(aspect, residual)
+        trips = model.predict(trips, aspect)
+        if aspect == "distance":
+            usual = band(F.expm1(aspect) / _SCALE)
+            trips = trips.withColumn("distance_band", F.coalesce("distance_band", usual))
+        trips = trips.withColumn(aspect, targets[aspect][0] - F.col(aspect))
     return trips
 
 
@@ -79,4 +91,4 @@ def _is_reversal() -> Column:
 
 def _scaled(value: Column) -> Column:
     """Like a logarithm for ordinary values, but also defined for zero and negative ones."""
-    return F.signum(value) * F.log1p(F.abs(value) * 10)
+    return F.signum(value) * F.log1p(F.abs(value) * _SCALE)

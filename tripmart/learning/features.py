@@ -23,12 +23,12 @@ def with_features(trips: DataFrame) -> DataFrame:
             "on_weekend": F.weekday("pickup_ts") >= SATURDAY,
             "lower_zone": F.when(has_both_zones, F.least(*ROUTE)),
             "higher_zone": F.greatest(*ROUTE),
-            "distance_band": _band("trip_distance"),
-            "duration_band": _band("seconds"),
+            "distance_band": band("trip_distance"),
+            "duration_band": band("seconds"),
         }
     )
 
 
-def _band(measure: str) -> Column:
+def band(measure: Column | str) -> Column:
     """A logarithmic band, about 12% wide. Null for a measure that is not positive."""
     return F.floor(F.log2(measure) * BANDS_PER_DOUBLING)

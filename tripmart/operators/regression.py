@@ -1,17 +1,20 @@
 """Two regression models that are fitted by aggregation alone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_null_safe
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import materialize, release
 
 # Two inputs count as collinear if one explains all but this share of the other's variance.
 COLLINEAR = 1e-12
 
+# Each grouping is its columns and its caution.
+Groupings = Sequence[tuple[Sequence[str], float]]
+
 
 def fit_planes(
     rows: DataFrame, keys: Sequence[str], target: str, first: str, second: str
@@ -78,19 +81,41 @@ class GroupEffects:
         return rows
 
 
-def fit_group_effects(
-    rows: DataFrame, target: Column, groupings: Sequence[tuple[Sequence[str], float]]
-) -> GroupEffects:
+def fit_group_effects(rows: DataFrame, target: Column, groupings: Groupings) -> GroupEffects:
     """Fit groupings, given as ``(columns, caution)``, each to what the ones before left over.
 
     A group's effect is its mean residual as if it had ``caution`` more rows without one, which
     keeps small groups from learning noise. The rows are read once, into sums per combination of
     all grouping columns, and the effects stay tables.
     """
-    columns = dict.fromkeys(column for keys, _ in groupings for column in keys)
-    cells = materialize(
-        rows.groupBy(*columns).agg(F.count(target).alias("_rows"), F.sum(target).alias("_sum"))
+    return fit_together(rows, {"model": (target, groupings)})["model"]
+
+
+def fit_together(
+    rows: DataFrame, models: Mapping[str, tuple[Column, Groupings]]
+) -> dict[str, GroupEffects]:
+    """``fit_group_effects`` for several named pairs of a target and its groupings, in one pass."""
+    columns = {
+        name: sorted({column for keys, _ in groupings for column in keys})
+        for name, (_, groupings) in models.items()
+    }
+    every = sorted(set().union(*columns.values()))
+    sums = (
+        F.struct(F.count(target).alias("_rows"), F.sum(target).alias("_sum")).alias(f"_of_{name}")
+        for name, (target, _) in models.items()
     )
+    sets = [list(own) for own in dict.fromkeys(map(tuple, columns.values()))]
+    cells = materialize(rows.groupingSets(sets, *every).agg(F.grouping_id().alias("_set"), *sums))
+    fitted = {}
+    for name, (_, groupings) in models.items():
+        left_out = int("".join("0" if column in columns[name] else "1" for column in every), 2)
+        own = cells.filter(F.col("_set") == left_out).select(*columns[name], f"_of_{name}.*")
+        fitted[name] = _fit_cells(own, groupings)
+    release(cells)
+    return fitted
+
+
+def _fit_cells(cells: DataFrame, groupings: Groupings) -> GroupEffects:
     row_count, target_sum = cells.agg(F.sum("_rows"), F.sum("_sum")).first()
     if not row_count:
         return GroupEffects(0, 0.0, [])
