@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.regression import fit_group_effects, fit_planes
 from tripmart.operators.sampling import stratified_sample
 from tripmart.session import local_frame, overridden
+from tripmart.storage.scratch import release
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -69,7 +71,9 @@ def test_dense_keys_of_files_without_gaps_need_no_shuffle(spark):
     assert "Window" not in plan
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("most_ordered", [10, 1_000])
+def test_exact_quantiles(spark, monkeypatch, most_ordered):
+    monkeypatch.setattr("tripmart.operators.quantiles.MOST_ORDERED_VALUES", most_ordered)
     draw = random.Random(1)
     groups = {
         "within one bin": [1_000 + draw.randrange(50) / 1e6 for _ in range(100)],
@@ -219,3 +223,14 @@ def test_an_empty_cluster_is_refilled(spark):
     )
     found = settle_clusters(points, "vector", 3, [[0.0], [12.0], [500.0]])
     assert [row[2] for row in rows(found)] == [0.5, 0.5, 0.5, 0.5, 0.0]
+
+
+def test_loops_leave_only_their_result_in_scratch(spark):
+    chain = spark.range(40).selectExpr("id AS source", "id + 1 AS target", "1 AS cost")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("tripmart-*"))
+    assert graphs.shortest_paths(chain).count() == 820
+    labels = graphs.connected_components(chain.drop("cost"))
+    assert len(set(scratch.glob("tripmart-*")) - before) == 2
+    release(labels, labels, chain)
+    assert len(set(scratch.glob("tripmart-*")) - before) == 1

@@ -1,7 +1,7 @@
 """Graph algorithms as joins over a table of edges with the columns ``source`` and ``target``.
 
 Every loop runs until its answer is final and stores its state as a scratch table, so the plan
-stays short and a lost executor repeats at most one pass.
+stays short and a lost executor repeats at most one pass. A pass frees the one before it.
 """
 
 from itertools import count
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.errors import NotConverged
 from tripmart.functions import ColumnOrName
 from tripmart.functions.measures import floor_divide
-from tripmart.storage.scratch import materialize
+from tripmart.storage.scratch import materialize, release
 
 RANK_STEPS_PER_PASS = 10
 MOST_RANK_PASSES = 200
@@ -23,23 +23,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
     its neighbourhood with the lowest hash. The graph shrinks by a constant factor per pass, so
-    even one long chain takes only a logarithmic number of them.
+    even one long chain takes only a logarithmic number of them. The result is a scratch table.
     """
     merges = []
     edges = materialize(edges)
     for attempt in count():
-        merge = materialize(_lowest_neighbours(edges, attempt))
-        merges.append(merge)
-        edges = materialize(_contract(edges, merge))
+        merges.append(materialize(_lowest_neighbours(edges, attempt)))
+        edges = _superseding(edges, _contract(edges, merges[-1]))
         if edges.isEmpty():
             break
 
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
         later = labels.toDF("component", "later")
         labels = merge.join(later, "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
+    labels = materialize(labels)
+    release(edges, *merges)
     return labels
 
 
@@ -72,8 +73,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     # What dead ends pass on reaches all nodes alike, as the restart does. It only scales the
     # solution, so it is left out of the steps and made up for by scaling between passes.
     restart = (1 - damping) / node_count
+    stepped = scores
     for _ in range(MOST_RANK_PASSES):
-        stepped = materialize(_rank_steps(shares, scores, restart, damping))
+        stepped = _superseding(stepped, _rank_steps(shares, scores, restart, damping))
         mass, passed_on, change = stepped.agg(
             F.sum("score"),
             F.sum(F.when(F.col("has_exit"), F.col("score"))),
@@ -81,6 +83,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         ).first()
         scores = stepped.select("node", (F.col("score") / mass).alias("score"))
         if 2 * change / mass * damping / (1 - damping) < tolerance:
+            release(shares)
             return scores
         restart = (1 - damping * passed_on / mass) / node_count
     raise NotConverged(f"PageRank did not come within {tolerance}")
@@ -115,7 +118,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .select("source", "target", F.col("start") + F.col("rest"))
         )
         best = paths.union(chained).groupBy("source", "target").agg(F.min("length").alias("length"))
-        paths, covered = materialize(best), covered * 2
+        paths, covered = _superseding(paths, best), covered * 2
     return paths.select(
         "source",
         "target",
@@ -124,6 +127,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
+def _superseding(old: DataFrame, new: DataFrame) -> DataFrame:
+    stored = materialize(new)
+    release(old)
+    return stored
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 

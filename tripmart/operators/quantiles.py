@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.measures import floor_divide
-from tripmart.operators.joins import join_null_safe
-from tripmart.storage.scratch import materialize
+from tripmart.operators.frames import union_all
+from tripmart.operators.joins import join_group_facts
+from tripmart.storage.scratch import materialize, release
 
-# Bins are logarithmic: each spans about 1/4096 of its values, so a group has few enough bins for
-# a window and a bin has few distinct values.
-BINS_PER_LOG_UNIT = 4_096
+# Bins are logarithmic. The coarse ones span about a quarter of their values, so that a task's rows
+# combine into few counts per group. A fine one has few distinct values.
+COARSE_BINS_PER_LOG_UNIT = 4
+FINE_BINS_PER_LOG_UNIT = 16_384
+# A coarse bin with more values is cut into fine ones before its values are put in order.
+MOST_ORDERED_VALUES = 1_000_000
 
 
 def exact_quantiles(
@@ -23,25 +27,26 @@ def exact_quantiles(
     The p-quantile of n non-null values is the one at ascending position ceil(p * n). For each
     column, ``<column>_count`` is that n. A group without any value has no row.
 
-    A group's rows never meet in one task. The first pass counts values per bin and finds the bin
-    of each quantile. Only if that bin holds different values does a second pass look inside it.
+    A group's rows never meet in one task. The first pass counts values per coarse bin and finds
+    the bin of each quantile. Later passes look only inside those bins, and only if they hold
+    different values.
     """
     columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
     value = F.col("_value")
-    values = (
-        rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
-        .filter(value.isNotNull())
-        .withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT))
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value")).filter(
+        value.isNotNull()
     )
     wanted = [(columns.index(column), fraction) for column, fraction in quantiles.values()]
-    bins = materialize(_quantile_bins(values, keys, wanted))
+    outer = _bin(COARSE_BINS_PER_LOG_UNIT)
+    bins = materialize(_quantile_bins(values.withColumn("_bin", outer), keys, wanted))
+    largest = bins.filter(F.col("_low") < F.col("_high")).agg(F.max("_count")).first()[0] or 0
+    for inner, needed_above in ((_bin(FINE_BINS_PER_LOG_UNIT), MOST_ORDERED_VALUES), (value, 0)):
+        if largest > needed_above:
+            wider, bins = bins, materialize(_narrowed(values, bins, keys, outer, inner))
+            release(wider)
+            outer = inner
 
-    found = bins.filter(F.col("_low") == F.col("_high")).select(
-        *keys, "_column", "_total", "_quantile", F.col("_low").alias("_value")
-    )
-    mixed = bins.filter(F.col("_low") < F.col("_high"))
-    if not mixed.isEmpty():
-        found = found.unionByName(_look_inside(values, mixed, keys))
+    found = bins.withColumnRenamed("_low", "_value")
     return found.groupBy(*keys).agg(
         *(
             F.max(F.when(F.col("_column") == number, F.col("_total")).otherwise(0)).alias(
@@ -68,11 +73,7 @@ def _quantile_bins(
     ]
     return (
         values.groupBy(*keys, "_column", "_bin")
-        .agg(
-            F.count("*").alias("_count"),
-            F.min("_value").alias("_low"),
-            F.max("_value").alias("_high"),
-        )
+        .agg(*_contents())
         .withColumns(
             {
                 "_below": F.sum("_count").over(group) - F.col("_count"),
@@ -81,22 +82,45 @@ def _quantile_bins(
         )
         .select("*", F.posexplode(F.array(*ranks)).alias("_quantile", "_rank"))
         .filter(F.col("_rank").between(1, F.col("_count")))
-        .drop("_count", "_below")
+        .drop("_below")
     )
 
 
-def _look_inside(values: DataFrame, bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    quantile = [*keys, "_column", "_total", "_quantile"]
-    so_far = F.sum("count").over(Window.partitionBy(*quantile).orderBy("_value"))
-    return (
-        join_null_safe(values, bins, [*keys, "_column", "_bin"], "inner")
-        .groupBy(*quantile, "_rank", "_value")
-        .count()
-        .withColumn("_reached", so_far >= F.col("_rank"))
-        .filter("_reached")
-        .groupBy(*quantile)
-        .agg(F.min("_value").alias("_value"))
+def _narrowed(
+    values: DataFrame, bins: DataFrame, keys: Sequence[str], outer: Column, inner: Column
+) -> DataFrame:
+    """``bins``, with each ``outer`` bin of different values replaced by the right ``inner`` one."""
+    is_mixed = F.col("_low") < F.col("_high")
+    place = [*keys, "_column", "_bin"]
+    sought = F.struct("_quantile", "_rank", "_total", "_low", "_high")
+    mixed = bins.filter(is_mixed).groupBy(*place, "_count").agg(F.collect_list(sought).alias("_in"))
+    binned = values.withColumns({"_bin": outer, "_task": F.spark_partition_id()})
+
+    quantile = [*keys, "_column", "_quantile"]
+    below = F.sum("_count").over(Window.partitionBy(*quantile).orderBy("_bin")) - F.col("_count")
+    narrowed = (
+        join_group_facts(binned, mixed, place, size="_count", row_id=["_value", "_task"])
+        .select(*keys, "_column", "_value", F.inline("_in"))
+        .filter(F.col("_value").between(F.col("_low"), F.col("_high")))
+        .groupBy(*quantile, "_rank", "_total", inner.alias("_bin"))
+        .agg(*_contents())
+        .withColumn("_rank", F.col("_rank") - below)
+        .filter(F.col("_rank").between(1, F.col("_count")))
     )
+    return union_all([bins.filter(~is_mixed), narrowed])
+
+
+def _bin(per_log_unit: int) -> Column:
+    value = F.col("_value")
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit)
+
+
+def _contents() -> list[Column]:
+    return [
+        F.count("*").alias("_count"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    ]
 
 
 def _position(fraction: float, count: Column) -> Column:

@@ -80,27 +80,17 @@ def stable_keys(trips: DataFrame) -> DataFrame:
 
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
-    """One row per trip that is recorded more than once: its first row, its copies and files.
-
-    Hashes are counted first, and only the few rows whose hash repeats are compared in full.
-    """
-    hashed = trips.withColumn("hash", F.xxhash64(*TRIP_IDENTITY))
-    repeated = materialize(hashed.groupBy("hash").count().filter(F.col("count") > 1))
+    """One row per trip that is recorded more than once: its first row, its copies and files."""
     return (
-        join_group_facts(hashed, repeated, ["hash"], size="count", row_id=POSITION)
-        .groupBy("source_file", *TRIP_IDENTITY)
-        .agg(F.min("source_row").alias("source_row"), F.count("*").alias("copies"))
-        .groupBy(*TRIP_IDENTITY)
+        trips.groupBy(*TRIP_IDENTITY)
         .agg(
-            F.min("source_file").alias("first_file"),
-            F.min_by("source_row", "source_file").alias("first_row"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("file_count"),
+            F.min(F.struct(*POSITION)).alias("first"),
+            F.count("*").alias("copies"),
+            F.size(F.collect_set("source_file")).cast("long").alias("file_count"),
         )
         .filter(F.col("copies") > 1)
-        .select(
-            "first_file", "first_row", "pickup_ts", "pickup_location_id", "copies", "file_count"
-        )
+        .select("first.*", "pickup_ts", "pickup_location_id", "copies", "file_count")
+        .withColumnsRenamed({"source_file": "first_file", "source_row": "first_row"})
     )
 
 

@@ -108,7 +108,7 @@ def zone_travel_times(trips: DataFrame) -> DataFrame:
         F.col("dropoff_location_id").alias("target"),
         (F.col("dropoff_ts") - F.col("pickup_ts")).cast("long").cast("double").alias("seconds"),
     ).filter((F.col("source") != F.col("target")) & (F.col("seconds") >= SHORTEST_RIDE_SECONDS))
-    legs = (
+    legs = materialize(
         exact_quantiles(rides, ["source", "target"], {"median": ("seconds", 0.5)})
         .filter(F.col("seconds_count") >= FEWEST_TRIPS_PER_LEG)
         .select("source", "target", F.col("median").cast("long").alias("cost"))

@@ -51,7 +51,9 @@ def merge_distinct_trips(store: Store, trips: DataFrame) -> DataFrame:
 
 def _stage(version: Version, trips: DataFrame) -> Table:
     """Write trips as parts named ``<month>@<version>``, which leave older parts in place."""
-    staged = version.store.stage(DISTINCT_TRIPS, trips.select(*COLUMNS), month_start("pickup_ts"))
+    month = month_start("pickup_ts")
+    gathered = trips.select(*COLUMNS, month.alias("month")).hint("rebalance", "month")
+    staged = version.store.stage(DISTINCT_TRIPS, gathered.drop("month"), month)
     parts = {f"{month}@{version.number + 1}": folder for month, folder in staged.parts.items()}
     return replace(staged, parts=parts)
 
