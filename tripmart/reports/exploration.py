@@ -2,19 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.operators.frames import union_all
 from tripmart.quality import profile
 from tripmart.reports import locations
-from tripmart.sources.raw import conform_trips, conform_zones, read_source
+from tripmart.sources.raw import (
+    base_name,
+    conform_trips,
+    conform_zones,
+    read_by_schema,
+    read_source,
+)
+from tripmart.sources.schemas import TRIP_IDENTITY
 
 
 def explore(spark: SparkSession, trips_path: str, zones_path: str) -> dict[str, DataFrame]:
-    """Everything worth seeing about two raw sources, by title. Nothing is written."""
-    raw_trips, raw_zones = read_source(spark, trips_path), read_source(spark, zones_path)
-    trips, zones = conform_trips(raw_trips, trips_path), conform_zones(raw_zones, zones_path)
+    """Everything worth seeing about two raw sources, by title. Nothing is written.
+
+    Trip files that declare different schemas are described apart, each kind by its first file.
+    """
+    scans, raw_zones = read_by_schema(spark, [trips_path]), read_source(spark, zones_path)
+    conformed = (conform_trips(raw, file) for file, raw in scans.items())
+    trips = union_all(rows.select(*TRIP_IDENTITY) for rows in conformed)
+    zones = conform_zones(raw_zones, zones_path)
+    kinds = {
+        f"trips like {base_name(file)}" if len(scans) > 1 else "trips": raw
+        for file, raw in scans.items()
+    }
     return {
         "overview": profile.source_overview(trips, zones),
-        "columns": profile.describe({"trips": raw_trips, "zones": raw_zones}),
-        "first trips": profile.preview(raw_trips),
+        "columns": profile.describe({**kinds, "zones": raw_zones}),
+        **{f"first {kind}": profile.preview(raw) for kind, raw in kinds.items()},
         "first zones": profile.preview(raw_zones),
         "busiest locations": locations.top_locations(trips),
         "busiest locations, labelled": locations.top_locations_labelled(trips, zones),

@@ -37,7 +37,7 @@ def read_trips(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Rows that do not say where they came from get the name of their file and their position in it.
     """
     sources, naming_files = [], []
-    for origin, raw in _read_by_schema(spark, paths).items():
+    for origin, raw in read_by_schema(spark, paths).items():
         if not set(POSITION) <= set(raw.columns):
             naming_files += raw.inputFiles()
             raw = raw.withColumns(file_position(file_format(origin)))
@@ -53,9 +53,9 @@ def read_delivery(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame,
     not keep the others from being looked at.
     """
     sources, listed = [], []
-    for origin, raw in _read_by_schema(spark, paths).items():
-        listed += [(_base_name(file), "incoming", raw.dtypes) for file in raw.inputFiles()]
-        core = (_or_null(raw, old, kind).alias(new) for old, (new, kind) in CORE_COLUMNS.items())
+    for origin, raw in read_by_schema(spark, paths).items():
+        listed += [(base_name(file), "incoming", raw.dtypes) for file in raw.inputFiles()]
+        core = (converted(raw, old, kind).alias(new) for old, (new, kind) in CORE_COLUMNS.items())
         sources.append(raw.withColumns(file_position(file_format(origin))).select(*POSITION, *core))
     _require_distinct_names([name for name, *_ in listed])
     return union_all(sources), local_frame(spark, listed, LISTED_FILE_SCHEMA)
@@ -94,7 +94,7 @@ def probe_each(probe: Callable[[str], Finding], paths: Sequence[str]) -> dict[st
         return dict(zip(paths, pool.map(probe, paths), strict=True))
 
 
-def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
     """One scan for all matches of ``paths`` that declare the same schema, by the first of them.
 
     A single scan would impose one file's schema on all, and read a missing column as nulls.
@@ -104,8 +104,11 @@ def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, Data
         missing = ", ".join(path for path in paths if not matches[path])
         raise SourceError(f"no trip file was found at: {missing}")
     files = [file for found in matches.values() for file in found]
-    sources = probe_each(lambda file: read_source(spark, file), files)
+    return group_by_schema(spark, probe_each(lambda file: read_source(spark, file), files))
 
+
+def group_by_schema(spark: SparkSession, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``read_by_schema`` for files that are already open, by their paths."""
     alike = defaultdict(list)
     for file, raw in sources.items():
         alike[raw.schema.json() if file_format(file) == "parquet" else file].append(file)
@@ -116,28 +119,34 @@ def _read_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, Data
     return scans
 
 
-def _conform(raw: DataFrame, wanted: Mapping[str, tuple[str, str]], origin: str) -> DataFrame:
-    spelling = {name.lower(): name for name in raw.columns}
-    if missing := [name for name in wanted if name not in spelling]:
-        raise SourceError(f"needed columns are missing from {origin}: {', '.join(missing)}")
-    renamed = raw.withColumnsRenamed({spelling[old]: new for old, (new, _) in wanted.items()})
-    retyped = set(wanted.values()) - set(renamed.dtypes)
-    return renamed.withColumns({name: F.col(name).cast(kind) for name, kind in retyped})
-
-
-def _or_null(raw: DataFrame, name: str, kind: str) -> Column:
+def converted(raw: DataFrame, name: str, kind: str) -> Column:
+    """A column, in whatever case, as ``kind``; null where it is missing or cannot be converted."""
     for spelling, declared in raw.dtypes:
         if spelling.lower() == name:
             column = F.col(spelling)
-            return column if declared == kind else column.cast("string").try_cast(kind)
+            if declared == kind:
+                return column
+            text = column.cast("string")
+            whole = F.regexp_replace(text, r"\.0+\z", "")
+            return (whole if kind == "bigint" else text).try_cast(kind)
     return F.lit(None).cast(kind)
 
 
-def _base_name(file: str) -> str:
+def base_name(file: str) -> str:
+    """The last part of a path."""
     return file.rsplit("/", 1)[-1]
 
 
+def _conform(raw: DataFrame, wanted: Mapping[str, tuple[str, str]], origin: str) -> DataFrame:
+    spelling = {name.lower(): name for name in raw.columns}
+    if missing := [name for name in wanted if name not in spelling]:
+        raise SourceError(f"needed columns are missing from {origin}: {', '.join(missing)}")
+    renamed = raw.withColumnsRenamed({spelling[old]: new for old, (new, _) in wanted.items()})
+    retyped = set(wanted.values()) - set(renamed.dtypes)
+    return renamed.withColumns({name: F.col(name).cast(kind) for name, kind in retyped})
+
+
 def _require_distinct_names(files: Sequence[str]) -> None:
-    names = Counter(map(_base_name, files))
+    names = Counter(map(base_name, files))
     if repeated := sorted(name for name, count in names.items() if count > 1):
         raise SourceError(f"trip files must have distinct names: {', '.join(repeated)}")

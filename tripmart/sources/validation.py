@@ -31,6 +31,19 @@ def source_status(spark: SparkSession, path: str) -> str:
         return "unreadable"
 
 
+def source_statuses(
+    spark: SparkSession, paths: Sequence[str], only_format: str | None = None
+) -> dict[str, str]:
+    """The ``source_status`` of each match of ``paths``, or ``wrong_format`` if one is asked for."""
+
+    def status(source: str) -> str:
+        is_wanted = only_format in (None, file_format(source))
+        return source_status(spark, source) if is_wanted else "wrong_format"
+
+    sources = [match for path in paths for match in SharedPath(spark, path).matches() or [path]]
+    return probe_each(status, sources)
+
+
 def validate_paths(
     spark: SparkSession,
     paths: Sequence[str],
@@ -42,8 +55,7 @@ def validate_paths(
 
     With ``strict``, any status that is not ``accepted`` is an error that names the bad paths.
     """
-    sources = [match for path in paths for match in SharedPath(spark, path).matches() or [path]]
-    statuses = probe_each(lambda source: source_status(spark, source), sources)
+    statuses = source_statuses(spark, paths)
     bad = [f"{path} ({status})" for path, status in statuses.items() if status not in accepted]
     if strict and bad:
         raise SourceError(f"unusable sources: {', '.join(bad)}")
