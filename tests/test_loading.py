@@ -1,15 +1,20 @@
 """Incremental loads: they replace whole files, leave the rest alone and survive stops."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
 from tests import samples
 from tests.compare import rows
 from tests.samples import FEBRUARY, JANUARY, MARCH, trip, zone
 from tripmart import model
-from tripmart.errors import CheckFailed, PublishConflict
+from tripmart.errors import CheckFailed
 from tripmart.model import AGGREGATE, DIM_DATE, FACT, Star
 from tripmart.plans import loads
-from tripmart.warehouse import distinct_trips, loading, partials, tables
+from tripmart.session import overridden
+from tripmart.storage.store import Store
+from tripmart.warehouse import compaction, distinct_trips, loading, partials, rebuild
 from tripmart.warehouse.audit import audit_star
 
 LOADED = (
@@ -44,10 +49,46 @@ def test_a_load_keeps_the_whole_warehouse_consistent(spark, store, loaded, incom
     assert after.tables[FACT].parts[JANUARY] == before.tables[FACT].parts[JANUARY]
 
 
-def test_a_rebuilt_fact_takes_no_files(spark, store, loaded, incoming):
-    tables.replace_fact(store, loaded, samples.zones_frame(spark))
-    with pytest.raises(PublishConflict, match="rebuilt whole"):
-        loading.load_files(store, incoming)
+def test_a_rebuilt_warehouse_takes_new_and_redelivered_files(spark, store, loaded, incoming):
+    built = rebuild.rebuild(store, loaded, samples.zones_frame(spark, zone(1), zone(2)))
+    extended = loading.load_files(store, incoming.filter(incoming["source_file"] == MARCH))
+    assert built.tables[FACT].parts.items() < extended.tables[FACT].parts.items()
+    assert rows(extended.read(FACT))[:5] == rows(built.read(FACT))
+
+    replaced = loading.load_files(store, incoming)
+    current = model.after_deliveries(loaded, incoming)
+    keys = [(1, JANUARY), (2, JANUARY), (3, JANUARY), (7, FEBRUARY), (8, MARCH)]
+    assert rows(replaced.read(FACT).select("trip_key", "source_file")) == keys
+    assert audit_star(Star.published(replaced), current).enforce()["findings"] == []
+
+
+def test_a_compaction_balances_dates_and_keeps_every_row(spark, store):
+    days = [None, "2009-01-01", *["2024-01-05"] * 9, *(f"2024-01-{10 + n}" for n in range(20))]
+    trips = [trip(day, file=(JANUARY, MARCH)[n % 2]) for n, day in enumerate(days)]
+    before = loading.load_files(store, samples.trips_frame(spark, *trips))
+    after = compaction.compact_fact(store, ranges=3)
+
+    assert rows(after.read(FACT)) == rows(before.read(FACT))
+    sizes = compaction.range_report(after).groupBy("range_no").sum("fact_rows")
+    assert rows(sizes) == [(0, 1), (1, 10), (2, 10), (3, 10)]
+    period = compaction.read_period(after, date(2024, 1, 6), date(2024, 1, 19))
+    assert period.count() == 10 and all("/part=2/" in file for file in period.inputFiles())
+
+    redelivered = loading.load_files(store, samples.trips_frame(spark, trip(file=MARCH)))
+    per_file = redelivered.read(FACT).groupBy("source_file").count()
+    assert rows(per_file) == [(JANUARY, 16), (MARCH, 1)]
+
+
+def test_a_compaction_that_alters_a_value_is_not_published(store, loaded, monkeypatch):
+    before, stage = loading.load_files(store, loaded), Store.stage
+
+    def alter(target, name, fact, part_by):
+        return stage(target, name, fact.replace(10.0, 11.0, "fare_amount"), part_by)
+
+    monkeypatch.setattr(Store, "stage", alter)
+    with pytest.raises(CheckFailed, match="differs"):
+        compaction.compact_fact(store)
+    assert store.latest().number == before.number
 
 
 def test_only_admitted_files_are_loaded(spark, tmp_path):
@@ -80,6 +121,14 @@ def test_a_refresh_withdraws_groups_and_sums_that_lost_their_trips(store, loaded
     assert after.tables[AGGREGATE].parts["202401"] == before.tables[AGGREGATE].parts["202401"]
 
 
+def test_a_corrected_reading_leaves_no_trace_in_a_refresh(spark, store):
+    wrong = samples.trips_frame(spark, trip(miles=1.01), trip(miles=1e15, file=MARCH))
+    partials.refresh_aggregate(store, wrong)
+    right = samples.trips_frame(spark, trip(miles=2.02, file=MARCH))
+    refreshed = partials.refresh_aggregate(store, right)
+    assert rows(refreshed.read(AGGREGATE)) == [(20240110, 1, 2, 3.03, 2)]
+
+
 def test_partials_are_combined_only_when_all_are_there(store, loaded):
     partials.store_partials(store, loaded.filter(loaded["source_file"] == JANUARY))
     with pytest.raises(CheckFailed, match=FEBRUARY):
@@ -113,6 +162,17 @@ def test_a_backfill_resumes_with_the_uncommitted_file(store, loaded):
     assert store.latest().number == finished.number
 
 
+def test_the_calendar_shows_nothing_of_an_uncommitted_file(spark, store):
+    def stop_at_march(file):
+        if file == MARCH:
+            raise InterruptedError
+
+    trips = samples.trips_frame(spark, trip("2024-01-10"), trip("2031-01-10", file=MARCH))
+    with pytest.raises(InterruptedError):
+        loading.backfill(store, trips, before_commit=stop_at_march)
+    assert rows(store.latest().read(DIM_DATE).select("date_key")) == [(20240110,)]
+
+
 def test_a_backfill_of_one_file_is_finished_by_the_second_run(spark, tmp_path):
     data_dir = samples.write_folder(tmp_path, trips=[trip()])
     assert rows(loads.resume_backfill(spark, data_dir)) == [(JANUARY, 2, 1, 1, 2.0)]
@@ -129,3 +189,10 @@ def test_each_distinct_trip_is_stored_once_with_its_first_row(spark, store, load
     assert rows(again) == [(FEBRUARY, 2, 2, 0, 0), (MARCH, 1, 1, 0, 0)]
     stored = store.latest().read(distinct_trips.DISTINCT_TRIPS).select("source_file", "source_row")
     assert rows(stored) == [(JANUARY, 1), (JANUARY, 3), (FEBRUARY, 2), (FEBRUARY, 4), (FEBRUARY, 5)]
+
+
+def test_distinct_trips_take_no_file_per_task(spark, store):
+    trips = samples.trips_frame(spark, *(trip(miles=float(n)) for n in range(200)))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        distinct_trips.store_distinct_trips(store, trips)
+    assert len(list(Path(store.root).rglob("*.parquet"))) == 1

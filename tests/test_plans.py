@@ -51,3 +51,39 @@ def test_lookups_that_outgrow_a_broadcast_are_shuffled_instead(spark, odd_dir, n
     assert "Broadcast" not in plan_of(spark, name, odd_dir, settings)
     with overridden(spark, settings):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, result_statements()[name])
+
+
+def plans_of_all_jobs(spark, name, data_dir) -> str:
+    """The physical plans of everything that a query runs, its writes and checks included."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(at) for at in range(listed.size())]
+
+    last = max((run.executionId() for run in executions()), default=-1)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
+    plans = [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+    assert len(plans) < 50, "the session may have forgotten some of these plans"
+    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("rebuild_warehouse", 5),
+        ("resume_backfill", 6),
+        ("star_join", 1),
+        ("check_orphans", 1),
+        ("borough_month_rollup", 1),
+        ("duplicate_trips", 1),
+        ("route_statistics", 2),
+        ("score_trip_anomalies", 3),
+    ],
+)
+def test_passes_over_raw_and_stored_trips_in_all_jobs(spark, small_dir, name, passes):
+    plans = plans_of_all_jobs(spark, name, small_dir)
+    scans = re.findall(r"FileScan.*/(?:trips\.parquet|fact_trip/).*ReadSchema: struct<\w", plans)
+    assert len(scans) == passes
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)

@@ -1,5 +1,6 @@
 """Rebuilding, checking, publishing and recovering the warehouse."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,7 @@ from tests.samples import JANUARY, at, download, trip, zone
 from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict, StepFailed
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, Star
-from tripmart.plans import builds
+from tripmart.plans import builds, checks
 from tripmart.quality import reconcile
 from tripmart.reports import dashboard, rollups
 from tripmart.storage.store import Store
@@ -106,6 +107,7 @@ def test_dashboard_is_published_without_touching_the_warehouse(build, store):
         ("fact", lambda fact: fact.withColumn("trip_key", F.lit(1)), "distinct keys of fact_trip"),
         ("aggregate", lambda totals: totals.union(totals), "repeated grains of the aggregate: 8"),
         ("aggregate", lambda totals: totals.fillna(0.01, "distance_sum"), "distance_sum"),
+        ("aggregate", lambda totals: totals.replace(2, 6, "pickup_zone_key"), "other totals: 2"),
     ],
 )
 def test_a_faulty_build_is_blocked(build, trips, table, damage, rule):
@@ -149,9 +151,30 @@ def test_a_failure_at_any_step_leaves_the_old_warehouse(store, trips, zones):
         assert [store.latest().read(name).count() for name in model.TABLES] == [6, 5, 10, 8]
 
 
-def test_a_failed_check_stops_publishing(store, trips, zones, monkeypatch):
+@pytest.fixture
+def lossy_aggregate(monkeypatch):
     aggregate = model.day_zone_aggregate
-    monkeypatch.setattr(model, "day_zone_aggregate", lambda fact: aggregate(fact.dropna()))
+    monkeypatch.setattr(
+        model, "day_zone_aggregate", lambda fact, **more: aggregate(fact.dropna(), **more)
+    )
+
+
+def test_group_totals_expose_a_broken_aggregation(spark, tmp_path, lossy_aggregate):
+    data_dir = samples.write_folder(tmp_path, trips=TRIPS, zones=ZONES)
+    groups = checks.check_group_totals(spark, data_dir).filter("fact_state = 'as_built'").collect()
+    assert sum(group["fact_trip_count"] for group in groups) == len(TRIPS)
+    assert sum(not group["passed"] for group in groups) == 3
+
+
+@pytest.mark.parametrize(("reading", "partitions"), [(1e14, 1), (1e15, 7), (-1e200, 3)])
+def test_an_absurd_distance_blocks_no_build(spark, store, zones, reading, partitions):
+    ordinary = [trip(f"2024-01-{1 + n % 9:02d}", miles=n + 0.37) for n in range(50)]
+    trips = samples.trips_frame(spark, trip("2024-01-01", miles=reading), *ordinary)
+    star = Star.published(rebuild.rebuild(store, trips.repartition(partitions), zones))
+    assert reconcile.reconcile_totals(star.fact, star.aggregate).first()["passed"]
+
+
+def test_a_failed_check_stops_publishing(store, trips, zones, lossy_aggregate):
     with pytest.raises(StepFailed, match="'checks' failed: trip_count"):
         rebuild.rebuild(store, trips, zones)
     assert store.latest().tables == {}
@@ -214,3 +237,21 @@ def test_a_refused_lookup_leaves_the_live_build(spark, store, trips):
     assert rows(attempt) == [(at("2024-02-01"), 1, 1, False, at("2024-01-01"), 6)]
     assert [store.latest().read(name).count() for name in model.TABLES] == [6, 5, 10, 8]
     assert lookups.attempt_log(store).latest().read(lookups.ATTEMPTS).count() == 2
+
+
+def test_a_crash_between_candidates_leaves_the_first_on_record(spark, store, trips, monkeypatch):
+    record = Store.record
+
+    def fail_on_the_second(target, version):
+        if version.number == 2:
+            raise OSError("lost the cluster")
+        record(target, version)
+
+    monkeypatch.setattr(Store, "record", fail_on_the_second)
+    both = (download(day, *ZONES) for day in ("2024-01-01", "2024-02-01"))
+    with pytest.raises(OSError, match="lost the cluster"):
+        lookups.publish_checked(store, trips, samples.downloads_frame(spark, *both))
+
+    (attempt,) = lookups.attempt_log(store).latest().read(lookups.ATTEMPTS).collect()
+    assert attempt["published"] and json.loads(attempt["checks"])["fact_trip_row_count"] == 10
+    assert store.latest().read(DIM_ZONE).columns == ["zone_key", "borough", "zone", "service_zone"]

@@ -14,7 +14,7 @@ from tripmart.functions import ColumnOrName
 from tripmart.functions.clock import date_key, day_of, day_of_key, weekday_name
 from tripmart.functions.measures import exact_sum, total
 from tripmart.operators.frames import prefixed
-from tripmart.operators.keys import with_dense_key
+from tripmart.operators.keys import Extent, with_dense_key
 from tripmart.sources.schemas import MEASURES, POSITION, ZONE_LABELS
 from tripmart.storage.scratch import materialize
 from tripmart.storage.store import Version
@@ -30,6 +30,7 @@ TIMES = ("pickup_ts", "dropoff_ts")
 DATE_KEYS = ("pickup_date_key", "dropoff_date_key")
 GRAIN = ("pickup_date_key", "pickup_zone_key")
 TOTALS = ("trip_count", "distance_count", "distance_sum")
+SPAN = ("first_day", "last_day")
 UNKNOWN = "Unknown"
 
 
@@ -43,26 +44,24 @@ def dim_date(rows: DataFrame, times: Sequence[ColumnOrName] = TIMES) -> DataFram
 
     Its size follows from the span of the dates, 37,000 rows a century, and not from the trips.
     """
-    day = F.col("date_day")
-    return (
-        rows.agg(*_date_span(times))
-        .select(F.explode(F.sequence("first_day", "last_day")).alias("date_day"))
-        .select(
-            date_key(day).alias("date_key"),
-            day,
-            F.year(day).alias("year"),
-            F.month(day).alias("month"),
-            F.dayofmonth(day).alias("day"),
-            weekday_name(day).alias("weekday"),
-        )
-    )
+    days = rows.agg(*date_span(times)).select(F.explode(F.sequence(*SPAN)).alias("date_day"))
+    return _calendar(days)
+
+
+def date_span(times: Sequence[ColumnOrName] = TIMES) -> list[Column]:
+    """Aggregates: the ``SPAN`` of days from the earliest to the latest of ``times``."""
+    return [
+        day_of(F.array_min(F.array(*map(F.min, times)))).alias("first_day"),
+        day_of(F.array_max(F.array(*map(F.max, times)))).alias("last_day"),
+    ]
 
 
-def dim_date_of_keys(rows: DataFrame, keys: Sequence[str] = DATE_KEYS) -> DataFrame:
-    """The same calendar from date keys. In a stored fact they take far fewer bytes than times."""
-    ends = rows.agg(*(day_of_key(edge(key)) for key in keys for edge in (F.min, F.max)))
-    names = [f"end_{number}" for number in range(len(ends.columns))]
-    return dim_date(ends.toDF(*names), names)
+def key_span() -> list[Column]:
+    """The same span from a fact's date keys, which take far fewer bytes than its times."""
+    return [
+        day_of_key(F.min(F.least(*DATE_KEYS))).alias("first_day"),
+        day_of_key(F.max(F.greatest(*DATE_KEYS))).alias("last_day"),
+    ]
 
 
 def fact_rows(trips: DataFrame, key: Sequence[str] = POSITION) -> DataFrame:
@@ -79,9 +78,10 @@ def fact_rows(trips: DataFrame, key: Sequence[str] = POSITION) -> DataFrame:
     )
 
 
-def fact_trip(trips: DataFrame) -> DataFrame:
-    """The fact of a full rebuild, whose technical ``trip_key`` counts from 1."""
-    return fact_rows(with_dense_key(trips, "trip_key", *POSITION), ["trip_key"])
+def fact_trip(trips: DataFrame, files: Sequence[Extent] | None = None, after: int = 0) -> DataFrame:
+    """The fact with a technical ``trip_key`` that counts on from ``after``, and each row's file."""
+    keyed = with_dense_key(trips, "trip_key", *POSITION, files=files, after=after)
+    return fact_rows(keyed, ["trip_key", "source_file"])
 
 
 def trip_totals() -> list[Column]:
@@ -102,9 +102,9 @@ def rolled_up_totals() -> list[Column]:
     ]
 
 
-def day_zone_aggregate(fact: DataFrame, *also_by: str) -> DataFrame:
-    """Trip totals per pickup date and pickup zone. Null keys form groups."""
-    return fact.groupBy(*also_by, *GRAIN).agg(*trip_totals())
+def day_zone_aggregate(fact: DataFrame, *also_by: str, beside: Sequence[Column] = ()) -> DataFrame:
+    """Trip totals, and any aggregates ``beside`` them, per pickup date and zone, nulls included."""
+    return fact.groupBy(*also_by, *GRAIN).agg(*trip_totals(), *beside)
 
 
 def after_deliveries(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -130,44 +130,69 @@ def with_zone_or_unknown(rows: DataFrame, zones: DataFrame, role: str) -> DataFr
 
 @dataclass(frozen=True)
 class Star:
-    """The four tables of one warehouse, in the order of ``TABLES``."""
+    """The four tables of one warehouse, in the order of ``TABLES``.
+
+    A warehouse that is fed live has no ``fact``, and a view of raw trips no ``calendar``.
+    """
 
     zones: DataFrame
-    calendar: DataFrame
-    fact: DataFrame
+    calendar: DataFrame | None
+    fact: DataFrame | None
     aggregate: DataFrame
 
     @classmethod
     def published(cls, version: Version) -> "Star":
         """The stored tables of one published build."""
-        return cls(*map(version.read, TABLES))
+        fact = version.read(FACT) if FACT in version.tables else None
+        return cls(version.read(DIM_ZONE), version.read(DIM_DATE), fact, version.read(AGGREGATE))
 
     @classmethod
     def view(cls, trips: DataFrame, zones: DataFrame) -> "Star":
         """The star over raw data, with nothing computed until a report asks for it."""
         fact = fact_rows(trips)
-        return cls(dim_zone(zones), dim_date(trips), fact, day_zone_aggregate(fact))
+        return cls(dim_zone(zones), None, fact, day_zone_aggregate(fact))
 
     @classmethod
     def summarized(cls, trips: DataFrame, zones: DataFrame) -> "Star":
-        """Like ``view``, for reports on the aggregate: see ``summarize``."""
-        aggregate, calendar = summarize(trips)
-        return cls(dim_zone(zones), calendar, fact_rows(trips), aggregate)
+        """Like ``view``, for reports on the aggregate, which is computed once and stored.
+
+        The calendar holds just the aggregate's days, so the stored size bounds its own.
+        """
+        fact = fact_rows(trips)
+        aggregate = materialize(day_zone_aggregate(fact))
+        keys = aggregate.select("pickup_date_key").distinct()
+        calendar = _calendar(keys.select(day_of_key("pickup_date_key").alias("date_day")))
+        return cls(dim_zone(zones), calendar, fact, aggregate)
 
     def resolve(self, rows: DataFrame, role: str) -> DataFrame:
-        """Left-join both dimensions in one role. Their columns come out prefixed with the role."""
+        """Left-join both dimensions in one role. Their columns come out prefixed with the role.
+
+        Without a calendar, its columns are worked out from the date key.
+        """
+        rows = with_zone(rows, self.zones, role)
+        if self.calendar is None:
+            day = day_of_key(f"{role}_date_key")
+            parts = {"date": day, **_day_parts(day)}
+            return rows.withColumns({f"{role}_{name}": part for name, part in parts.items()})
         calendar = prefixed(self.calendar.withColumnRenamed("date_day", "date"), role)
-        return with_zone(rows, self.zones, role).join(calendar, f"{role}_date_key", "left")
+        return rows.join(calendar, f"{role}_date_key", "left")
 
 
-def summarize(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The day-by-zone aggregate and the calendar of raw trips, both from a single scan."""
-    summary = materialize(fact_rows(trips).groupBy(*GRAIN).agg(*trip_totals(), *_date_span(TIMES)))
-    return summary.drop("first_day", "last_day"), dim_date(summary, ["first_day", "last_day"])
+def summarize(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The day-by-zone aggregate and the whole calendar of a fact, both from a single scan."""
+    summary = materialize(day_zone_aggregate(fact, beside=key_span()))
+    return summary.drop(*SPAN), dim_date(summary, SPAN)
 
 
-def _date_span(times: Sequence[ColumnOrName]) -> list[Column]:
-    return [
-        day_of(F.array_min(F.array(*map(F.min, times)))).alias("first_day"),
-        day_of(F.array_max(F.array(*map(F.max, times)))).alias("last_day"),
-    ]
+def _calendar(days: DataFrame) -> DataFrame:
+    keyed = days.select(date_key("date_day").alias("date_key"), "date_day")
+    return keyed.withColumns(_day_parts(F.col("date_day")))
+
+
+def _day_parts(day: Column) -> dict[str, Column]:
+    return {
+        "year": F.year(day),
+        "month": F.month(day),
+        "day": F.dayofmonth(day),
+        "weekday": weekday_name(day),
+    }

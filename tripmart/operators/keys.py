@@ -1,5 +1,8 @@
 """Number rows 1..N without moving them through one task."""
 
+from collections.abc import Sequence
+from typing import Any, NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,22 +12,43 @@ from tripmart.session import local_frame
 BLOCK_POSITIONS = 16_384
 
 
+class Extent(NamedTuple):
+    """A file, its number of rows, and its first and last position."""
+
+    name: Any
+    rows: int
+    first: int
+    last: int
+
+
+def file_extents(rows: DataFrame, file: str, position: str) -> list[Extent]:
+    """Count the rows of each file, in name order. The list is no longer than Spark's own."""
+    files = rows.groupBy(file).agg(F.count("*"), F.min(position), F.max(position)).collect()
+    return sorted(Extent(*row) for row in files)
+
+
 def with_dense_key(
-    rows: DataFrame, key: str, file: str, position: str, block_positions: int = BLOCK_POSITIONS
+    rows: DataFrame,
+    key: str,
+    file: str,
+    position: str,
+    block_positions: int = BLOCK_POSITIONS,
+    *,
+    files: Sequence[Extent] | None = None,
+    after: int = 0,
 ) -> DataFrame:
-    """Put a first column ``key`` on the rows that counts from 1 by file, then position.
+    """Put a first column ``key`` on the rows that counts from ``after + 1`` by file, then position.
 
     ``file`` and the integer ``position`` must not be null and must identify a row together. The
     key depends on nothing else, so a retried task writes the same keys.
 
-    One narrow pass counts the rows of each file. That list, no longer than the file listing that
-    Spark keeps anyway, says where each file's keys begin. If a file's positions have no gaps, its
-    keys follow by addition and its rows are not shuffled. Other files are numbered in blocks of
-    at most ``block_positions`` rows.
+    The ``file_extents``, taken in one narrow pass unless they are given, say where each file's
+    keys begin. If a file's positions have no gaps, its keys follow by addition and its rows are not
+    shuffled. Other files are numbered in blocks of at most ``block_positions`` rows.
     """
-    files = rows.groupBy(file).agg(F.count("*"), F.min(position), F.max(position)).collect()
-    whole, with_gaps, rows_before = [], [], 0
-    for name, size, first, last in sorted(files):
+    files = file_extents(rows, file, position) if files is None else files
+    whole, with_gaps, rows_before = [], [], after
+    for name, size, first, last in files:
         (whole if last - first + 1 == size else with_gaps).append((name, first, rows_before))
         rows_before += size
 

@@ -12,7 +12,8 @@ from tripmart.quality.lookups import latest_download
 from tripmart.reports import dashboard
 from tripmart.sources.folder import DataFolder
 from tripmart.storage.store import Store, Version
-from tripmart.warehouse import audit, lookups, rebuild, recovery, tables
+from tripmart.warehouse import analysis, audit, loading, lookups, rebuild, recovery, tables
+from tripmart.warehouse.facts import BUNDLED_FILES
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,31 @@ def recover_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule that a build is held to, with its figures, tried before anything is stored."""
+    """Every rule that a warehouse is held to, measured on the tables of a published build."""
     data = DataFolder(spark, data_dir)
-    return audit.audit_star(model.Star.summarized(data.trips, data.zones), data.trips).report()
+    return audit.audit_star(model.Star.published(_first_build(data)), data.trips).report()
+
+
+def check_and_report_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a published warehouse against its raw trips, and give its four reports as one table."""
+    data = DataFolder(spark, data_dir)
+    found = analysis.analyse(spark, _first_build(data).store.root, [data.path("trips")])
+    common = ["year", "month", "trip_count"]
+    reports = {}
+    for name, report in found.reports.items():
+        label, mean = (F.col(column) for column in report.columns if column not in common)
+        reports[name] = report.select(
+            "year", "month", label.alias("label"), "trip_count", mean.alias("mean_value")
+        )
+    return stack("report", reports)
+
+
+def extend_rebuilt_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new months into a rebuilt warehouse, and say per table what that changed."""
+    data = DataFolder(spark, data_dir)
+    before = _first_build(data)
+    new = data.incoming_trips.filter(~F.col("source_file").isin(before.notes[BUNDLED_FILES]))
+    return rebuild.growth(before, loading.load_files(before.store, new))
 
 
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +107,8 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact: one row per raw trip, keyed from 1."""
     data = DataFolder(spark, data_dir)
-    return tables.replace_fact(Store.in_scratch(spark), data.trips, data.zones).read(model.FACT)
+    version = tables.replace_fact(Store.in_scratch(spark), data.trips, data.zones)
+    return version.read(model.FACT).drop("source_file")
 
 
 def build_day_zone_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

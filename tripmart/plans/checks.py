@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import model
-from tripmart.model import Star
+from tripmart.functions.clock import day_of_key
 from tripmart.operators.frames import stack
 from tripmart.quality import checks, lookups, reconcile
 from tripmart.sources.folder import DataFolder
 from tripmart.sources.schemas import MEASURES
+from tripmart.storage.scratch import materialize
 
 
 def check_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +45,13 @@ def check_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips without a dimension row: for the raw pickup zone and the fact's four roles."""
     data = DataFolder(spark, data_dir)
-    star = Star.view(data.trips, data.zones)
+    columns = [f"{role}_{kind}_key" for role in model.ROLES for kind in ("zone", "date")]
+    fact = model.fact_rows(data.trips, key=["pickup_location_id"])
+    keys = materialize(checks.key_counts(fact, ["pickup_location_id", *columns]))
+    dates = keys.filter(F.col("column").isin(*model.DATE_KEYS))
+    calendar = model.dim_date(dates, [day_of_key(F.col("key").cast("int"))])
     raw = {"raw_pickup_zone": checks.Relation("pickup_location_id", data.zones, "zone_key")}
-    return checks.orphan_counts(data.trips, raw).unionByName(
-        checks.orphan_counts(star.fact, checks.star_relations(star.zones, star.calendar))
-    )
+    return checks.orphan_counts(keys, raw | checks.star_relations(data.zones, calendar))
 
 
 def check_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

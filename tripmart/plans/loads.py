@@ -8,7 +8,7 @@ from tripmart.model import AGGREGATE, FACT, Star
 from tripmart.reports.rollups import borough_month_rollup
 from tripmart.sources.folder import DataFolder
 from tripmart.storage.store import Store
-from tripmart.warehouse import loading, partials
+from tripmart.warehouse import compaction, loading, partials
 from tripmart.warehouse.distinct_trips import merge_distinct_trips, store_distinct_trips
 
 
@@ -30,19 +30,28 @@ def load_admitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill halfway, with one file written but not committed, and let it resume."""
     trips, store = DataFolder(spark, data_dir).trips, Store.in_scratch(spark)
-    files = list(loading.list_files(trips))
+    files = loading.list_files(trips)
     halfway = len(files) // 2
 
     def stop_halfway(file: str) -> None:
-        if file == files[halfway]:
+        if file == files[halfway].name:
             raise InterruptedError("stopped for the drill")
 
     with suppress(InterruptedError):
-        loading.backfill(store, trips, files_per_write=halfway + 1, before_commit=stop_halfway)
-    loading.backfill(store, trips)
+        loading.backfill(
+            store, trips, files=files, files_per_write=halfway + 1, before_commit=stop_halfway
+        )
+    loading.backfill(store, trips, files=files)
     return loading.backfill_report(store.latest())
 
 
+def compact_fact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a fact stored by file into 16 ranges of dates, and say where each date lies."""
+    store = Store.in_scratch(spark)
+    loading.load_files(store, DataFolder(spark, data_dir).trips)
+    return compaction.range_report(compaction.compact_fact(store, ranges=16))
+
+
 def refresh_day_zone_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored aggregate after it was updated for the incoming files alone."""
     data, store = DataFolder(spark, data_dir), Store.in_scratch(spark)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.model import Star, day_zone_aggregate, fact_rows, summarize
 from tripmart.reports import dashboard, estimates, flows, history, locations, rollups, trends, usage
 from tripmart.sources.folder import DataFolder
+from tripmart.storage.scratch import materialize
 from tripmart.storage.store import Store
 
 
@@ -79,7 +80,8 @@ def dashboard_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean distance for every calendar day, with seven-day figures."""
-    return trends.daily_trend(*summarize(DataFolder(spark, data_dir).trips))
+    aggregate, calendar = summarize(fact_rows(DataFolder(spark, data_dir).trips))
+    return trends.daily_trend(aggregate, materialize(calendar))
 
 
 def borough_month_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,15 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import day_of
 from tripmart.functions.identity import distinct_in_word, key_word
 from tripmart.functions.measures import total
 from tripmart.model import ROLES, TIMES
-from tripmart.operators.frames import count_copies, side_by_side
+from tripmart.operators.frames import count_copies, side_by_side, stack, union_all
+from tripmart.session import local_frame
 
 
 class Relation(NamedTuple):
@@ -83,39 +84,59 @@ def calendar_coverage(calendar: DataFrame, trips: DataFrame) -> DataFrame:
     return side_by_side(summary.drop("span_days"), coverage)
 
 
-def match_counts(rows: DataFrame, relations: Mapping[str, Relation]) -> DataFrame:
-    """One row that says, from a single scan, how ``rows`` fit their dimensions.
+def with_matches(
+    rows: DataFrame, relations: Mapping[str, Relation]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Look ``rows`` up without adding any, and give the counts, by name, that say how they fit.
 
     ``<relation>_orphans`` match no key, and ``<relation>_null_keys`` are those of them that have
     none. ``rows_after_lookup`` is what left joins to all dimensions would give. It is multiplied
     out from the copies of each key, so a broken dimension does not blow the check up.
     """
-    figures = []
+    counts = {"checked_rows": F.count("*")}
     for name, (column, dimension, key) in relations.items():
-        copies = dimension.groupBy(F.col(key).alias(column)).agg(F.count("*").alias(f"_{name}"))
+        copies = dimension.groupBy(key).count().toDF(column, f"_{name}")
         rows = rows.join(copies, column, "left")
-        figures += [
-            F.count_if(F.isnull(f"_{name}")).alias(f"{name}_orphans"),
-            F.count_if(F.isnull(column)).alias(f"{name}_null_keys"),
-        ]
+        counts[f"{name}_orphans"] = F.count_if(F.isnull(f"_{name}"))
+        counts[f"{name}_null_keys"] = F.count_if(F.isnull(column))
     fan_out = math.prod(F.coalesce(f"_{name}", F.lit(1)) for name in relations)
-    return rows.agg(
-        F.count("*").alias("checked_rows"), *figures, total(fan_out).alias("rows_after_lookup")
-    )
+    return rows, counts | {"rows_after_lookup": total(fan_out)}
 
 
-def orphan_counts(rows: DataFrame, relations: Mapping[str, Relation]) -> DataFrame:
-    """One row per relation, with the rows whose key is null or matches nothing."""
-    results = (
-        F.struct(
-            F.lit(name).alias("relation"),
-            "checked_rows",
-            F.col(f"{name}_orphans").alias("orphan_rows"),
-            F.col(f"{name}_null_keys").alias("null_key_rows"),
+def key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From a single scan, how many ``rows`` have each ``key`` in each integer ``column``."""
+    keys = [F.col(name).cast("long") for name in columns]
+    counted = rows.unpivot([], keys, "column", "key").groupBy("column", "key").count()
+    return counted.withColumnRenamed("count", "rows")
+
+
+def orphan_counts(keys: DataFrame, relations: Mapping[str, Relation]) -> DataFrame:
+    """One row per relation, with the rows whose key is null or matches nothing.
+
+    ``keys`` are the ``key_counts`` of the rows. They are lined up with the dimensions by grouping,
+    so a dimension of any size will do.
+    """
+    names = local_frame(keys.sparkSession, [(name,) for name in relations], "relation string")
+    sides = {
+        name: union_all(
+            [
+                keys.filter(F.col("column") == column),
+                dimension.select(F.col(key).alias("key"), F.isnotnull(key).alias("is_listed")),
+            ]
+        )
+        for name, (column, dimension, key) in relations.items()
+    }
+    return (
+        union_all([stack("relation", sides), names])
+        .groupBy("relation", "key")
+        .agg(F.sum("rows").alias("rows"), F.count_if("is_listed").alias("matches"))
+        .groupBy("relation")
+        .agg(
+            total("rows").alias("checked_rows"),
+            total(F.when(F.col("matches") == 0, F.col("rows"))).alias("orphan_rows"),
+            total(F.when(F.isnull("key"), F.col("rows"))).alias("null_key_rows"),
         )
-        for name in relations
     )
-    return match_counts(rows, relations).select(F.inline(F.array(*results)))
 
 
 def null_zero_counts(fact: DataFrame, measures: Sequence[str]) -> DataFrame:

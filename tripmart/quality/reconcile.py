@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import day_of, day_of_key
-from tripmart.functions.measures import total
-from tripmart.model import TOTALS, day_zone_aggregate, rolled_up_totals, trip_totals, with_zone
+from tripmart.functions.clock import day_of
+from tripmart.functions.measures import floor_divide, rounding_allowance, total
+from tripmart.model import TOTALS, rolled_up_totals, trip_totals, with_zone
 from tripmart.operators.frames import count_copies, prefixed, side_by_side, union_all
 from tripmart.operators.joins import join_null_safe
 from tripmart.quality.trips import split_by_shared_days
@@ -24,17 +24,25 @@ def compare_figures(
     """Set the figures of two summaries side by side as ``<side>_<figure>``, with ``passed``.
 
     There is a row for every value of ``keys`` on either side; null equals null throughout.
-    Without keys, both summaries must be single rows.
+    Without keys, both summaries must be single rows. A side may say in ``<figure>_allowance`` how
+    far rounding can have moved a figure.
     """
-    left, right = (
-        prefixed(rows.select(*keys, *figures), side, keys) for side, rows in sides.items()
-    )
+    left, right = (prefixed(rows, side, keys) for side, rows in sides.items())
     both = join_null_safe(left, right, keys, "full") if keys else side_by_side(left, right)
-    pairs = [[F.col(f"{side}_{figure}") for side in sides] for figure in figures]
-    passed = reduce(and_, (one.eqNullSafe(other) for one, other in pairs))
-    return both.select(
-        *keys, *(column for pair in pairs for column in pair), passed.alias("passed")
-    )
+
+    def agrees(figure: str) -> Column:
+        one, other = (F.col(f"{side}_{figure}") for side in sides)
+        allowances = {f"{side}_{figure}_allowance" for side in sides} & set(both.columns)
+        is_near = (F.coalesce(F.abs(one - other) <= F.col(x), F.lit(False)) for x in allowances)
+        return reduce(or_, is_near, one.eqNullSafe(other))
+
+    shown = (f"{side}_{figure}" for figure in figures for side in sides)
+    return both.select(*keys, *shown, reduce(and_, map(agrees, figures)).alias("passed"))
+
+
+def stored_totals() -> list[Column]:
+    """``rolled_up_totals``, with the allowance for sums too large for a double to hold exactly."""
+    return [*rolled_up_totals(), rounding_allowance("distance_sum").alias("distance_sum_allowance")]
 
 
 def row_parity(raw: DataFrame, fact: DataFrame) -> DataFrame:
@@ -48,23 +56,34 @@ def row_parity(raw: DataFrame, fact: DataFrame) -> DataFrame:
 
 def reconcile_totals(fact: DataFrame, aggregate: DataFrame) -> DataFrame:
     """One row: trips, distance count and distance sum, each from the fact and the aggregate."""
-    sides = {"fact": fact.agg(*trip_totals()), "aggregate": aggregate.agg(*rolled_up_totals())}
+    sides = {"fact": fact.agg(*trip_totals()), "aggregate": aggregate.agg(*stored_totals())}
     return compare_figures(sides, [], TOTALS)
 
 
 def reconcile_groups(fact: DataFrame, aggregate: DataFrame, zones: DataFrame) -> DataFrame:
-    """The same per month and pickup borough, where errors that cancel out in total show up.
+    """The same per month and pickup borough, where errors that cancel out in total show up."""
+    return reconcile_month_zones(month_zone_totals(fact), aggregate, zones)
+
+
+def month_zone_totals(fact: DataFrame, *beside: Column) -> DataFrame:
+    """The totals of the fact's own rows, and any aggregates ``beside`` them, per month and zone."""
+    return fact.groupBy(_month_key(), "pickup_zone_key").agg(*trip_totals(), *beside)
+
+
+def reconcile_month_zones(totals: DataFrame, aggregate: DataFrame, zones: DataFrame) -> DataFrame:
+    """``reconcile_groups`` for a fact whose ``month_zone_totals`` are at hand.
 
     Months come from the date keys, not the calendar, which may be as out of date as the aggregate.
     """
-    day = day_of_key("pickup_date_key")
-    totals = {
+    year = floor_divide("month_key", 100).cast("int").alias("year")
+    month = F.pmod("month_key", 100).cast("int").alias("month")
+    sides = {
         side: with_zone(rows, zones, "pickup")
-        .groupBy(F.year(day).alias("year"), F.month(day).alias("month"), "pickup_borough")
-        .agg(*rolled_up_totals())
-        for side, rows in {"aggregate": aggregate, "fact": day_zone_aggregate(fact)}.items()
+        .groupBy(year, month, "pickup_borough")
+        .agg(*stored_totals())
+        for side, rows in {"aggregate": aggregate.select("*", _month_key()), "fact": totals}.items()
     }
-    return compare_figures(totals, MONTH_AND_BOROUGH, TOTALS)
+    return compare_figures(sides, MONTH_AND_BOROUGH, TOTALS)
 
 
 def reconcile_feed(events: DataFrame, trips: DataFrame) -> DataFrame:
@@ -86,3 +105,7 @@ def reconcile_feed(events: DataFrame, trips: DataFrame) -> DataFrame:
             F.sum(F.col("in_files") - matched).alias("only_in_files"),
         )
     )
+
+
+def _month_key() -> Column:
+    return floor_divide("pickup_date_key", 100).alias("month_key")

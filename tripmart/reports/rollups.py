@@ -69,6 +69,23 @@ def borough_month_means(
     )
 
 
+def monthly_reports(star: Star) -> dict[str, DataFrame]:
+    """The two reports on the fact, if the warehouse has one, and the two rollups, by name."""
+    means = {
+        "pickup": ("trip_distance", "avg_distance"),
+        "dropoff": ("total_amount", "avg_total_amount"),
+    }
+    of_fact = {
+        f"{role}_borough": borough_month_means(star.fact, star.zones, role, *mean)
+        for role, mean in means.items()
+        if star.fact is not None
+    }
+    return of_fact | {
+        "borough_rollup": borough_month_rollup(star),
+        "zone_rollup": zone_month_rollup(star),
+    }
+
+
 def wide_trips(star: Star) -> DataFrame:
     """One row per trip with both dimensions resolved in both roles. No trip is lost."""
     identity = [name for name in ("trip_key", *POSITION) if name in star.fact.columns]

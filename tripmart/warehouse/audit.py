@@ -5,30 +5,23 @@ build go on. A fault of the build, such as a lost row or a total that differs, b
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import CheckFailed
-from tripmart.model import (
-    AGGREGATE,
-    DIM_DATE,
-    DIM_ZONE,
-    FACT,
-    GRAIN,
-    TOTALS,
-    Star,
-    rolled_up_totals,
-    trip_totals,
-)
+from tripmart.functions.measures import total
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, GRAIN, TOTALS, Star, trip_totals
 from tripmart.operators.frames import prefixed, side_by_side
 from tripmart.quality import checks
+from tripmart.quality.reconcile import month_zone_totals, reconcile_month_zones, stored_totals
 from tripmart.session import local_frame
-from tripmart.sources.schemas import POSITION
+from tripmart.sources.schemas import MEASURES, POSITION
+from tripmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +30,10 @@ REPORT_SCHEMA = "rule string, actual double, expected double, blocking boolean,
 
 @dataclass(frozen=True)
 class Rule:
-    """A figure must equal another figure, or 0 if none is named."""
+    """A figure must equal another figure, or 0 if none is named.
+
+    They may differ by the ``<figure>_allowance`` of either, if that was measured.
+    """
 
     description: str
     figure: str
@@ -81,24 +77,37 @@ class Audit:
         for rule in self.rules:
             actual = self.figures[rule.figure]
             expected = self.figures[rule.equals] if rule.equals else 0
-            results.append(
-                Result(rule.description, actual, expected, rule.blocking, actual == expected)
+            allowances = (self.figures.get(f"{x}_allowance") for x in (rule.figure, rule.equals))
+            passed = actual == expected or (
+                None not in (actual, expected)
+                and abs(actual - expected) <= sum(filter(None, allowances))
             )
+            results.append(Result(rule.description, actual, expected, rule.blocking, passed))
         return results
 
     def report(self) -> DataFrame:
         """``results`` as a table."""
         return local_frame(self.measurements[0].sparkSession, self.results(), REPORT_SCHEMA)
 
-    def enforce(self) -> dict[str, Any]:
-        """Log the figures and findings, and return them as notes to publish with the tables.
+    def figure_table(self) -> DataFrame:
+        """``figures`` as a table."""
+        rows = [(name, None if x is None else str(x)) for name, x in self.figures.items()]
+        return local_frame(self.measurements[0].sparkSession, rows, "figure string, value string")
 
-        Raises ``CheckFailed`` if a blocking rule does not hold.
-        """
+    def findings(self) -> list[Result]:
+        """Log the figures, and warn of and return the results that did not pass."""
         log.info("control figures: %s", self.figures)
         findings = [result for result in self.results() if not result.passed]
         for finding in findings:
             log.warning("%s", str(finding))
+        return findings
+
+    def enforce(self) -> dict[str, Any]:
+        """Log the figures and findings, and return them as notes to publish with the tables.
+
+        Raises ``CheckFailed`` if a blocking rule does not hold.
+        """
+        findings = self.findings()
         if blocking := [str(finding) for finding in findings if finding.blocking]:
             raise CheckFailed("; ".join(blocking))
         return {"figures": self.figures, "findings": [str(finding) for finding in findings]}
@@ -121,8 +130,8 @@ def audit_calendar(calendar: DataFrame) -> Audit:
     )
 
 
-def audit_fact(fact: DataFrame, raw: DataFrame | None = None) -> Audit:
-    """The fact's rows against its distinct keys and, if they are given, the raw rows.
+def audit_fact(fact: DataFrame, raw: DataFrame | int | None = None) -> Audit:
+    """The fact's rows against its distinct keys and, if given, the raw rows or their number.
 
     A rebuilt fact is keyed by ``trip_key``, one that is loaded file by file by file and position.
     """
@@ -130,42 +139,24 @@ def audit_fact(fact: DataFrame, raw: DataFrame | None = None) -> Audit:
     keys = _audit_key(FACT, fact, *key, blocking=True)
     if raw is None:
         return keys
-    return keys + Audit(
-        [raw.agg(F.count("*").alias("raw_rows"))],
-        [Rule("fact rows against raw rows", f"{FACT}_row_count", "raw_rows")],
+    raw_rows = F.lit(raw) if isinstance(raw, int) else raw.agg(F.count("*")).scalar()
+    return Audit(
+        [keys.measurements[0].withColumn("raw_rows", raw_rows)],
+        [*keys.rules, Rule("fact rows against raw rows", f"{FACT}_row_count", "raw_rows")],
     )
 
 
 def audit_matches(fact: DataFrame, zones: DataFrame, calendar: DataFrame) -> Audit:
     """The trips that a dimension lacks, in either role, and the rows that the lookups add."""
     relations = checks.star_relations(zones, calendar)
-    return Audit(
-        [checks.match_counts(fact, relations)],
-        [
-            Rule("rows after all lookups", "rows_after_lookup", "checked_rows", blocking=False),
-            *(
-                Rule(f"trips without a {name}", f"{name}_orphans", blocking=False)
-                for name in relations
-            ),
-        ],
-    )
+    matched, counts = checks.with_matches(fact, relations)
+    return Audit([matched.agg(*_named(counts))], _match_rules(relations))
 
 
 def audit_aggregate(fact: DataFrame, aggregate: DataFrame) -> Audit:
     """The aggregate's grain, and its totals against those of the fact."""
-    distance = F.col("trip_distance")
-    fact_totals = fact.agg(
-        *trip_totals(),
-        F.count_if(distance.isNull()).alias("null_distances"),
-        F.count_if(distance == 0).alias("zero_distances"),
-    )
-    return audit_grain(aggregate) + Audit(
-        [prefixed(fact_totals, FACT), prefixed(aggregate.agg(*rolled_up_totals()), AGGREGATE)],
-        [
-            Rule(f"{name} of the aggregate", f"{AGGREGATE}_{name}", f"{FACT}_{name}")
-            for name in TOTALS
-        ],
-    )
+    fact_totals = fact.agg(*trip_totals(), *_named(_gap_counts(["trip_distance"])))
+    return _audit_totals(prefixed(fact_totals, FACT), aggregate)
 
 
 def audit_grain(aggregate: DataFrame) -> Audit:
@@ -176,14 +167,59 @@ def audit_grain(aggregate: DataFrame) -> Audit:
     )
 
 
-def audit_star(star: Star, raw: DataFrame | None = None) -> Audit:
-    """Every check of a whole warehouse, also against the raw trips if they are given."""
+def audit_star(star: Star, raw: DataFrame | int | None = None) -> Audit:
+    """Every check of a whole warehouse, also against the raw trips or their number if given.
+
+    The fact is read twice: its key, and once more into counts per month and pickup zone, from
+    which all its other figures follow.
+    """
+    dimensions = audit_zones(star.zones) + audit_calendar(star.calendar)
+    if star.fact is None:
+        return dimensions + audit_grain(star.aggregate)
+
+    relations = checks.star_relations(star.zones, star.calendar)
+    matched, counts = checks.with_matches(star.fact, relations)
+    counts |= {f"{FACT}_{name}": count for name, count in _gap_counts(MEASURES).items()}
+    month_zones = materialize(month_zone_totals(matched, *_named(counts)))
+    figures = month_zones.agg(*stored_totals(), *(total(name).alias(name) for name in counts))
+    groups = reconcile_month_zones(month_zones, star.aggregate, star.zones).agg(
+        F.count("*").alias("month_boroughs"), F.count_if(~F.col("passed")).alias("groups_off")
+    )
+    rules = [*_match_rules(relations), Rule("months and boroughs with other totals", "groups_off")]
     return (
-        audit_zones(star.zones)
-        + audit_calendar(star.calendar)
+        dimensions
         + audit_fact(star.fact, raw)
-        + audit_matches(star.fact, star.zones, star.calendar)
-        + audit_aggregate(star.fact, star.aggregate)
+        + _audit_totals(prefixed(figures, FACT, keep=counts), star.aggregate)
+        + Audit([groups], rules)
+    )
+
+
+def _named(aggregates: Mapping[str, Column]) -> list[Column]:
+    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
+
+
+def _gap_counts(measures: Sequence[str]) -> dict[str, Column]:
+    return {
+        f"{name}_{kind}": F.count_if(condition)
+        for name in measures
+        for kind, condition in {"nulls": F.isnull(name), "zeros": F.col(name) == 0}.items()
+    }
+
+
+def _match_rules(relations: Mapping[str, checks.Relation]) -> list[Rule]:
+    return [
+        Rule("rows after all lookups", "rows_after_lookup", "checked_rows", blocking=False),
+        *(Rule(f"trips without a {name}", f"{name}_orphans", blocking=False) for name in relations),
+    ]
+
+
+def _audit_totals(fact_figures: DataFrame, aggregate: DataFrame) -> Audit:
+    return audit_grain(aggregate) + Audit(
+        [fact_figures, prefixed(aggregate.agg(*stored_totals()), AGGREGATE)],
+        [
+            Rule(f"{name} of the aggregate", f"{AGGREGATE}_{name}", f"{FACT}_{name}")
+            for name in TOTALS
+        ],
     )
 
 

@@ -1,60 +1,88 @@
 """Load trip files into a stored fact one delivery at a time.
 
 The fact is kept in one part per source file, not per pickup month: a stray January trip in
-February's file must not displace January. Its rows are identified by file and position, since a
-key from 1 to N would have to be renumbered whenever a file is replaced.
+February's file must not displace January. Its rows are identified by file and position. In a
+warehouse that began with a rebuild, they get the next unused values of ``trip_key`` instead.
 """
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from math import ceil
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict
-from tripmart.model import AGGREGATE, DATE_KEYS, DIM_DATE, DIM_ZONE, FACT, trip_totals
-from tripmart.operators.frames import count_copies
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, trip_totals
+from tripmart.operators.keys import Extent, file_extents
 from tripmart.quality.deliveries import admit_files
 from tripmart.session import local_frame
+from tripmart.sources.raw import base_name, read_delivery
+from tripmart.sources.schemas import POSITION
+from tripmart.sources.validation import source_statuses
 from tripmart.storage.scratch import materialize
 from tripmart.storage.store import Store, Table, Version, part_name
-from tripmart.warehouse.audit import audit_zones
-from tripmart.warehouse.partials import stage_refresh
+from tripmart.warehouse import audit, facts
+from tripmart.warehouse.facts import BUNDLED_FILES, LAST_TRIP_KEY
+from tripmart.warehouse.partials import DAY_ZONE, PARTIALS, stage_partials, stage_refresh
 
 log = logging.getLogger(__name__)
 
 FILES_PER_WRITE = 12
+# Every commit lists all parts, so a long backfill takes more files at once, not more commits.
+MOST_WRITES = 100
 
 
 @dataclass(frozen=True)
 class _Delivery:
-    """Files that are written and checked but not yet published, and the part of each."""
+    """Files that are written and checked but not yet published, with the part and days of each."""
 
     fact: Table
-    calendar: Table
-    part_of_file: Mapping[str, str]
+    files: dict[str, Row]
+    notes: dict[str, Any]
+
+    def stage_onto(self, version: Version, names: Sequence[str]) -> dict[str, Table]:
+        """The version's fact and calendar with just the named files added."""
+        files = [self.files[name] for name in names]
+        fact = version.table_or_empty(FACT, self.fact.schema)
+        spans = [(file["first_day"], file["last_day"]) for file in files]
+        days = local_frame(version.store.spark, spans, "first_day date, last_day date")
+        return {
+            FACT: fact.updated(self.fact.only(file["part"] for file in files)),
+            DIM_DATE: facts.stage_calendar(version, days),
+        }
 
 
 def load_files(store: Store, trips: DataFrame, zones: DataFrame | None = None) -> Version:
     """Load the whole files in ``trips``; each replaces the stored file of its name or is added.
 
     With ``zones``, the store becomes a complete warehouse that reports can read. Its aggregate is
-    from then on refreshed with every load, in the same published version as the fact.
+    from then on refreshed with every load, in the same published version as the fact. Stored trips
+    are not read, unless a file replaces one that a rebuild or a compaction bundled with others.
     """
     previous = store.latest()
-    delivery = _stage_files(previous, trips)
-    fact = previous.table_or_empty(FACT, delivery.fact.schema).updated(delivery.fact)
-    tables = {FACT: fact, DIM_DATE: delivery.calendar}
+    delivery = _stage_files(previous, trips, list_files(trips))
+    previous = _with_partials(previous)
+    if delivery.files.keys() & previous.notes.get(BUNDLED_FILES, ()):
+        previous = _unbundled(previous)
+
+    tables = delivery.stage_onto(previous, list(delivery.files))
+    added = delivery.fact.read()
+    checks = audit.audit_fact(added)
     if zones is not None:
         tables[DIM_ZONE] = store.stage(DIM_ZONE, model.dim_zone(zones))
-        audit_zones(tables[DIM_ZONE].read()).enforce()
-    if AGGREGATE in previous.tables:
-        tables |= stage_refresh(previous, delivery.fact.read())
-    elif zones is not None:
-        tables |= stage_refresh(previous, fact.read())
-    return previous.publish(tables)
+        checks += audit.audit_zones(tables[DIM_ZONE].read())
+    if AGGREGATE in previous.tables or zones is not None:
+        uncounted = added if AGGREGATE in previous.tables else tables[FACT].read()
+        tables |= stage_refresh(previous, uncounted)
+        partials = tables[PARTIALS].only(delivery.fact.parts).read()
+        combined = partials.groupBy(*model.GRAIN).agg(*model.rolled_up_totals())
+        checks += audit.audit_aggregate(added, combined)
+    checks.enforce()
+    return previous.publish(tables, delivery.notes)
 
 
 def load_admitted(store: Store, incoming: DataFrame, source_files: DataFrame) -> DataFrame:
@@ -68,41 +96,62 @@ def load_admitted(store: Store, incoming: DataFrame, source_files: DataFrame) ->
     return verdicts
 
 
+def admit_paths(store: Store, paths: Sequence[str]) -> DataFrame:
+    """``load_admitted`` for delivered files, with the ``status`` of each.
+
+    A file that is missing, empty or unreadable is refused, and the others are judged all the same.
+    """
+    statuses = source_statuses(store.spark, paths, "parquet")
+    unusable = [(base_name(path), False, x) for path, x in statuses.items() if x != "ok"]
+    schema = "source_file string, admitted boolean, status string"
+    verdicts = local_frame(store.spark, unusable, schema)
+    if usable := [path for path, status in statuses.items() if status == "ok"]:
+        judged = load_admitted(store, *read_delivery(store.spark, usable))
+        verdicts = judged.withColumn("status", F.lit("ok")).unionByName(verdicts, True)
+    return verdicts
+
+
 def backfill(
     store: Store,
     trips: DataFrame,
     *,
+    files: Sequence[Extent] | None = None,
     files_per_write: int = FILES_PER_WRITE,
     before_commit: Callable[[str], None] | None = None,
 ) -> list[str]:
     """Load the files of ``trips`` that the stored fact lacks, in name order; return their names.
 
-    Several files are written by one Spark job, to fill the cluster, and then committed one by
-    one. After a stop, calling this again goes on with the first file that was not committed.
+    ``files`` is what ``list_files`` gives, for a caller that has it already. Several files are
+    written by one Spark job, to fill the cluster, and committed together. ``before_commit`` may
+    stop the run at a file by raising; the files before that one are still committed. After a stop,
+    calling this again goes on with the first file that was not.
     """
     version = store.latest()
     if AGGREGATE in version.tables:
         raise PublishConflict(f"{store.root} has an aggregate to keep current; use load_files")
-    loaded = version.tables[FACT].parts if FACT in version.tables else {}
-    pending = [file for file, part in list_files(trips).items() if part not in loaded]
+    pending = _not_loaded(version, list_files(trips) if files is None else files)
     if not pending:
         return []
 
     run = version.notes.get("backfill_runs", 0) + 1
     version = version.publish({}, {"backfill_runs": run})
-    for start in range(0, len(pending), files_per_write):
-        files = pending[start : start + files_per_write]
-        delivery = _stage_files(version, trips.filter(F.col("source_file").isin(files)))
-        for file in files:
-            if before_commit:
-                before_commit(file)
-            rows = delivery.fact.only([delivery.part_of_file[file]])
-            fact = version.table_or_empty(FACT, rows.schema).updated(rows)
-            committed = {**version.notes.get("backfilled_by_run", {}), file: run}
-            version = version.publish(
-                {FACT: fact, DIM_DATE: delivery.calendar}, {"backfilled_by_run": committed}
-            )
-    return pending
+    at_once = max(files_per_write, ceil(len(pending) / MOST_WRITES))
+    for start in range(0, len(pending), at_once):
+        group = pending[start : start + at_once]
+        names = [file.name for file in group]
+        delivery = _stage_files(version, trips.filter(F.col("source_file").isin(names)), group)
+        cleared = []
+        try:
+            for name in names:
+                if before_commit:
+                    before_commit(name)
+                cleared.append(name)
+        finally:
+            if cleared:
+                runs = version.notes.get("backfilled_by_run", {}) | dict.fromkeys(cleared, run)
+                notes = delivery.notes | {"backfilled_by_run": runs}
+                version = version.publish(delivery.stage_onto(version, cleared), notes)
+    return [file.name for file in pending]
 
 
 def backfill_report(version: Version) -> DataFrame:
@@ -121,28 +170,63 @@ def backfill_report(version: Version) -> DataFrame:
     )
 
 
-def list_files(trips: DataFrame) -> dict[str, str]:
-    """The names of the files in ``trips``, ascending, each with the part that would store it."""
-    files = trips.select("source_file").distinct().withColumn("part", part_name("source_file"))
-    return dict(sorted(files.collect()))
-
-
-def _stage_files(version: Version, trips: DataFrame) -> _Delivery:
-    store = version.store
-    if FACT in version.tables and "source_file" not in version.tables[FACT].schema.names:
-        raise PublishConflict(f"the fact in {store.root} is rebuilt whole and cannot take in files")
-    fact = store.stage(FACT, model.fact_rows(trips), "source_file")
-    written = fact.read()
-
-    counts = count_copies({"raw_rows": trips, "fact_rows": written}, ["source_file"])
-    files = counts.withColumn("part", part_name("source_file")).collect()
-    for file, raw_rows, fact_rows, _ in files:
-        if raw_rows != fact_rows:
-            raise CheckFailed(f"{file} has {raw_rows} raw rows but {fact_rows} fact rows")
-        log.info("wrote %s: %d rows", file, fact_rows)
-
-    days = written.select(*DATE_KEYS)
-    if DIM_DATE in version.tables:
-        days = days.union(version.read(DIM_DATE).select("date_key", "date_key"))
-    calendar = store.stage(DIM_DATE, model.dim_date_of_keys(days))
-    return _Delivery(fact, calendar, {file["source_file"]: file["part"] for file in files})
+def list_files(trips: DataFrame) -> list[Extent]:
+    """The files in ``trips`` with their row counts, ascending by name."""
+    return file_extents(trips, *POSITION)
+
+
+def _not_loaded(version: Version, files: Sequence[Extent]) -> list[Extent]:
+    names = local_frame(version.store.spark, [(file.name,) for file in files], "name string")
+    parts = version.tables[FACT].parts if FACT in version.tables else {}
+    stored_as = names.select("name", part_name("name")).collect()
+    loaded = {name for name, part in stored_as if part in parts}
+    loaded.update(version.notes.get(BUNDLED_FILES, ()))
+    return [file for file in files if file.name not in loaded]
+
+
+def _stage_files(version: Version, trips: DataFrame, files: Sequence[Extent]) -> _Delivery:
+    if (last_key := version.notes.get(LAST_TRIP_KEY)) is None:
+        rows, notes = model.fact_rows(trips), {}
+    else:
+        rows = model.fact_trip(trips, files, last_key)
+        notes = {LAST_TRIP_KEY: last_key + sum(file.rows for file in files)}
+    fact = version.store.stage(FACT, rows, "source_file")
+
+    figures = F.count("*").alias("rows"), part_name("source_file").alias("part"), *model.key_span()
+    written = {row[0]: row for row in fact.read().groupBy("source_file").agg(*figures).collect()}
+    for file in files:
+        fact_rows = written[file.name]["rows"] if file.name in written else 0
+        if fact_rows != file.rows:
+            raise CheckFailed(f"{file.name} has {file.rows} raw rows but {fact_rows} fact rows")
+        log.info("wrote %s: %d rows", file.name, fact_rows)
+    return _Delivery(fact, written, notes)
+
+
+def _with_partials(version: Version) -> Version:
+    """Let a rebuilt aggregate take changes, as the one partial of all the files bundled in it."""
+    tables = version.tables
+    if PARTIALS in tables or AGGREGATE not in tables or BUNDLED_FILES not in version.notes:
+        return version
+    totals = version.read(AGGREGATE)
+    partial = totals.select(F.lit(None).cast("string").alias("source_file"), "*")
+    staged = {
+        PARTIALS: facts.as_bundles(version.store.stage(PARTIALS, partial)),
+        AGGREGATE: DAY_ZONE.stage(version.store, totals),
+    }
+    return replace(version, tables={**tables, **staged})
+
+
+def _unbundled(version: Version) -> Version:
+    """Give every bundled file a part and a partial of its own. Trips keep their keys."""
+
+    def swapped(name: str, by_file: Table) -> Table:
+        table = version.tables[name]
+        return table.without(facts.bundles(table.parts)).updated(by_file)
+
+    fact = version.tables[FACT]
+    rows = fact.only(facts.bundles(fact.parts)).read()
+    staged = {FACT: swapped(FACT, version.store.stage(FACT, rows, "source_file"))}
+    if PARTIALS in version.tables:
+        staged[PARTIALS] = swapped(PARTIALS, stage_partials(version.store, rows))
+    notes = {**version.notes, BUNDLED_FILES: []}
+    return replace(version, tables={**version.tables, **staged}, notes=notes)

@@ -1,7 +1,10 @@
 """Take new downloads of the zone lookup into the warehouse."""
 
+import json
 import logging
+from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from tripmart.session import local_frame
 from tripmart.sources.schemas import ZONE_LABELS
 from tripmart.storage.store import Store, Table, Version, part_name
 from tripmart.warehouse import audit
+from tripmart.warehouse.facts import WholeFact, stage_whole_fact
 
 log = logging.getLogger(__name__)
 
@@ -68,33 +72,39 @@ def publish_checked(store: Store, trips: DataFrame, downloads: DataFrame) -> Dat
 
     A download with null or repeated ids is refused and the live build stays; unmatched trips only
     warn. The fact, calendar and aggregate do not depend on the lookup, so they are written once
-    and shared by all candidates. Returns one row per attempt; ``attempt_log`` keeps them all.
+    and shared by all candidates. Returns one row per attempt. ``attempt_log`` gets that row, with
+    the figures of the shared tables as ``checks``, before the candidate is published.
     """
     version = store.latest()
-    shared = _stage_trip_tables(store, trips)
+    fact = stage_whole_fact(store, trips)
+    shared, checks = _stage_trip_tables(store, fact)
     edition = clock_micros("downloaded_at")
     candidates = store.stage(
         DIM_ZONE, downloads.select("zone_key", *ZONE_LABELS, "downloaded_at"), edition
     )
     fit = lookup_fit(shared[FACT].read(), candidates.read())
     verdicts = fit.withColumn("part", part_name(edition)).collect()
+    dimensions = replace(candidates, schema=model.dim_zone(downloads).schema)
 
     attempts = []
     for verdict in sorted(verdicts, key=lambda row: row["downloaded_at"]):
         downloaded_at, unmatched = verdict["downloaded_at"], verdict["unmatched_trips"]
         bad_keys = verdict["null_keys"] + verdict["repeated_keys"]
+        live = _live_lookup(version) if bad_keys else (downloaded_at, verdict["zone_rows"])
+        attempts.append((downloaded_at, bad_keys, unmatched, not bad_keys, *live))
+        _keep_attempt(store, attempts[-1], checks["figures"])
         if bad_keys:
             log.warning("refused download %s: %d bad keys", downloaded_at, bad_keys)
-        else:
-            if unmatched:
-                log.warning("download %s leaves %d trips unmatched", downloaded_at, unmatched)
-            version = version.publish(
-                {DIM_ZONE: candidates.only([verdict["part"]]), **shared},
-                {"live_download": downloaded_at.isoformat(), "zone_rows": verdict["zone_rows"]},
-                replace_all=True,
-            )
-        attempts.append((downloaded_at, bad_keys, unmatched, not bad_keys, *_live_lookup(version)))
-    return _keep_attempts(store, local_frame(store.spark, attempts, ATTEMPT_SCHEMA))
+            continue
+        if unmatched:
+            log.warning("download %s leaves %d trips unmatched", downloaded_at, unmatched)
+        lookup = {"live_download": downloaded_at.isoformat(), "zone_rows": verdict["zone_rows"]}
+        version = version.publish(
+            {DIM_ZONE: dimensions.only([verdict["part"]]), **shared},
+            checks | fact.notes | lookup,
+            replace_all=True,
+        )
+    return local_frame(store.spark, attempts, ATTEMPT_SCHEMA)
 
 
 def attempt_log(store: Store) -> Store:
@@ -102,17 +112,16 @@ def attempt_log(store: Store) -> Store:
     return Store(store.spark, f"{store.root}/_attempts")
 
 
-def _stage_trip_tables(store: Store, trips: DataFrame) -> dict[str, Table]:
-    fact = store.stage(FACT, model.fact_trip(trips))
-    calendar = store.stage(DIM_DATE, model.dim_date_of_keys(fact.read()))
-    aggregate = store.stage(AGGREGATE, model.day_zone_aggregate(fact.read()))
+def _stage_trip_tables(store: Store, fact: WholeFact) -> tuple[dict[str, Table], dict[str, Any]]:
+    rows = fact.table.read()
+    totals, days = model.summarize(rows)
+    aggregate, calendar = store.stage(AGGREGATE, totals), store.stage(DIM_DATE, days)
     checks = (
         audit.audit_calendar(calendar.read())
-        + audit.audit_fact(fact.read(), trips)
-        + audit.audit_aggregate(fact.read(), aggregate.read())
+        + audit.audit_fact(rows, fact.raw_rows)
+        + audit.audit_aggregate(rows, aggregate.read())
     )
-    checks.enforce()
-    return {DIM_DATE: calendar, FACT: fact, AGGREGATE: aggregate}
+    return {DIM_DATE: calendar, FACT: fact.table, AGGREGATE: aggregate}, checks.enforce()
 
 
 def _live_lookup(version: Version) -> tuple[datetime | None, int | None]:
@@ -121,8 +130,9 @@ def _live_lookup(version: Version) -> tuple[datetime | None, int | None]:
     return datetime.fromisoformat(version.notes["live_download"]), version.notes["zone_rows"]
 
 
-def _keep_attempts(store: Store, attempts: DataFrame) -> DataFrame:
+def _keep_attempt(store: Store, attempt: tuple, figures: dict[str, Any]) -> None:
     previous = attempt_log(store).latest()
-    new = previous.store.stage(ATTEMPTS, attempts.coalesce(1), F.lit(previous.number + 1))
+    record = (*attempt, json.dumps(figures))
+    row = local_frame(store.spark, [record], f"{ATTEMPT_SCHEMA}, checks string")
+    new = previous.store.stage(ATTEMPTS, row, F.lit(previous.number + 1))
     previous.publish({ATTEMPTS: previous.table_or_empty(ATTEMPTS, new.schema).updated(new)})
-    return new.read()

@@ -1,7 +1,8 @@
 """Keep the day-by-zone aggregate through one partial aggregate per trip file.
 
-A file's partial remembers what the file contributed. When the file is delivered again, that is
-taken back and the new contribution added, without reading a trip of any other file.
+A file's partial remembers what the file contributed. When the file is delivered again, the months
+that it touches are added up anew from the partials, without reading a trip of any other file.
+Nothing is subtracted, so a reading that has been corrected leaves no rounding behind.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict
 from tripmart.functions.measures import floor_divide
 from tripmart.model import AGGREGATE, GRAIN, TOTALS, rolled_up_totals, trip_totals
-from tripmart.quality.reconcile import compare_figures
-from tripmart.storage.store import Store, Table, Version
+from tripmart.quality.reconcile import compare_figures, stored_totals
+from tripmart.storage.store import Store, Table, Version, part_name
 from tripmart.warehouse.audit import audit_grain
 from tripmart.warehouse.summaries import Summary
 
@@ -25,11 +26,6 @@ DAY_ZONE = Summary(
 )
 
 
-def withdrawn(totals: DataFrame) -> DataFrame:
-    """The change that takes rows of trip totals back out of a summary."""
-    return totals.withColumns({name: -F.col(name) for name in TOTALS})
-
-
 def refresh_aggregate(store: Store, trips: DataFrame) -> Version:
     """Bring the stored aggregate up to date with the whole files in ``trips``."""
     previous = store.latest()
@@ -40,12 +36,23 @@ def stage_refresh(version: Version, fact: DataFrame) -> dict[str, Table]:
     """Stage the partials and the aggregate as they are once the files in ``fact`` are loaded."""
     if (AGGREGATE in version.tables) != (PARTIALS in version.tables):
         raise PublishConflict(f"the aggregate in {version.store.root} is not kept through partials")
-    delivered = _stage_partials(version.store, fact)
-    partials = version.table_or_empty(PARTIALS, delivered.schema)
-    changes = delivered.read().unionByName(withdrawn(partials.only(delivered.parts).read()))
-    upsert = DAY_ZONE.upsert(version, changes.drop("source_file"))
-    audit_grain(upsert.touched_rows()).enforce()
-    return {PARTIALS: partials.updated(delivered), AGGREGATE: upsert.table}
+    delivered = stage_partials(version.store, fact)
+    before = version.table_or_empty(PARTIALS, delivered.schema)
+    partials = before.updated(delivered)
+
+    period = part_name(DAY_ZONE.period())
+    changed = delivered.read().union(before.only(delivered.parts).read())
+    touched = [name for (name,) in changed.select(period).distinct().collect()]
+    rewritten = DAY_ZONE.stage(version.store, partials.read().filter(period.isin(touched)))
+    audit_grain(rewritten.read()).enforce()
+    aggregate = version.table_or_empty(AGGREGATE, rewritten.schema)
+    return {PARTIALS: partials, AGGREGATE: aggregate.without(touched).updated(rewritten)}
+
+
+def stage_partials(store: Store, fact: DataFrame) -> Table:
+    """Write a partial for each file in ``fact``."""
+    partials = model.day_zone_aggregate(fact, "source_file").hint("rebalance", "source_file")
+    return store.stage(PARTIALS, partials, "source_file")
 
 
 def store_partials(store: Store, trips: DataFrame) -> Version:
@@ -53,7 +60,7 @@ def store_partials(store: Store, trips: DataFrame) -> Version:
     previous = store.latest()
     if AGGREGATE in previous.tables:
         raise PublishConflict(f"the partials in {store.root} belong to its aggregate; refresh that")
-    delivered = _stage_partials(store, model.fact_rows(trips))
+    delivered = stage_partials(store, model.fact_rows(trips))
     partials = previous.table_or_empty(PARTIALS, delivered.schema)
     return previous.publish({PARTIALS: partials.updated(delivered)})
 
@@ -73,18 +80,13 @@ def combine_partials(store: Store, trips: DataFrame) -> Version:
     return previous.publish({COMBINED: staged}, audit_grain(staged.read()).enforce())
 
 
-def _stage_partials(store: Store, fact: DataFrame) -> Table:
-    partials = model.day_zone_aggregate(fact, "source_file").hint("rebalance", "source_file")
-    return store.stage(PARTIALS, partials, "source_file")
-
-
 def _require_complete(partials: DataFrame, trips: DataFrame) -> None:
     """Each file must have one partial, with distinct grains and the totals of its raw rows."""
     stored = (
         partials.groupBy("source_file", *GRAIN)
         .agg(*rolled_up_totals(), F.count("*").alias("copies"))
         .groupBy("source_file")
-        .agg(*rolled_up_totals(), F.max("copies").alias("copies"))
+        .agg(*stored_totals(), F.max("copies").alias("copies"))
     )
     raw = trips.groupBy("source_file").agg(*trip_totals(), F.lit(1).alias("copies"))
     files = compare_figures({"raw": raw, "partial": stored}, ["source_file"], [*TOTALS, "copies"])

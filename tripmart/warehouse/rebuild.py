@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import model
 from tripmart.errors import StepFailed
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, TABLES, TOTALS, Star
-from tripmart.operators.frames import compare_contents, stack
+from tripmart.operators.frames import compare_contents, side_by_side, stack
 from tripmart.session import local_frame
 from tripmart.sources.raw import read_trips, read_zones
 from tripmart.sources.validation import validate_paths
 from tripmart.storage.store import Store, Version
 from tripmart.warehouse.audit import audit_star
+from tripmart.warehouse.facts import stage_whole_fact
 
 log = logging.getLogger(__name__)
 
@@ -59,17 +60,18 @@ def rebuild(
     with _step(DIM_ZONE, on_step):
         staged[DIM_ZONE] = store.stage(DIM_ZONE, model.dim_zone(zones))
     with _step(FACT, on_step):
-        staged[FACT] = store.stage(FACT, model.fact_trip(trips))
-        fact = staged[FACT].read()
-    with _step(DIM_DATE, on_step):
-        staged[DIM_DATE] = store.stage(DIM_DATE, model.dim_date_of_keys(fact))
+        fact = stage_whole_fact(store, trips)
+        staged[FACT] = fact.table
     with _step(AGGREGATE, on_step):
-        staged[AGGREGATE] = store.stage(AGGREGATE, model.day_zone_aggregate(fact))
+        aggregate, calendar = model.summarize(fact.table.read())
+        staged[AGGREGATE] = store.stage(AGGREGATE, aggregate)
+    with _step(DIM_DATE, on_step):
+        staged[DIM_DATE] = store.stage(DIM_DATE, calendar)
     with _step("checks", on_step):
-        notes = audit_star(Star(*(staged[name].read() for name in TABLES)), trips).enforce()
+        notes = audit_star(Star(*(staged[name].read() for name in TABLES)), fact.raw_rows).enforce()
     with _step("publish", on_step):
         notes["audited_version"] = previous.number + 1
-        return previous.publish(staged, notes, replace_all=True)
+        return previous.publish(staged, notes | fact.notes, replace_all=True)
 
 
 def control_figures(build: Version) -> DataFrame:
@@ -104,6 +106,22 @@ def compare_builds(first: Version, second: Version) -> DataFrame:
     )
 
 
+def growth(before: Version, after: Version) -> DataFrame:
+    """Per table, the rows of two versions, those that stayed as they were and the later totals."""
+    totals = {FACT: model.trip_totals, AGGREGATE: model.rolled_up_totals}
+    figures = {name: compare_contents(before.read(name), after.read(name)) for name in TABLES}
+    for name, aggregates in totals.items():
+        figures[name] = side_by_side(figures[name], after.read(name).agg(*aggregates()))
+    return stack("table_name", figures).selectExpr(
+        "table_name",
+        "rows_first AS rows_before",
+        "rows_second AS rows_after",
+        "rows_first - rows_lost AS rows_unchanged",
+        "trip_count",
+        "distance_sum",
+    )
+
+
 @contextmanager
 def _step(name: str, on_step: StepListener | None) -> Iterator[None]:
     log.info("step %s", name)

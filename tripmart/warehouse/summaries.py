@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import union_all
-from tripmart.storage.store import Table, Version, part_name
+from tripmart.storage.store import Store, Table, Version, part_name
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,14 @@ class Summary:
         periods = changes.select(part_name(self.period())).distinct()
         touched = [period for (period,) in periods.collect()]
         stored = version.table_or_empty(self.name, self._merged(changes).schema)
-        rows = self._merged(union_all([stored.only(touched).read(), changes]))
-        gathered = rows.withColumn("_period", self.period()).hint("rebalance", "_period")
-        rewritten = version.store.stage(self.name, gathered.drop("_period"), self.period())
+        rewritten = self.stage(version.store, union_all([stored.only(touched).read(), changes]))
         return Upsert(stored.without(touched).updated(rewritten), touched)
 
+    def stage(self, store: Store, rows: DataFrame) -> Table:
+        """Merge ``rows`` and write the periods that they have."""
+        merged = self._merged(rows).withColumn("_period", self.period())
+        gathered = merged.hint("rebalance", "_period").drop("_period")
+        return store.stage(self.name, gathered, self.period())
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self.merge()).filter(F.col(self.size) != 0)

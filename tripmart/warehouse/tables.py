@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tripmart import model
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT
 from tripmart.sources.zone_csv import parse_zone_lines
+from tripmart.storage.scratch import materialize
 from tripmart.storage.store import Store, Version
 from tripmart.warehouse import audit
+from tripmart.warehouse.facts import stage_whole_fact
 
 REJECTED_ZONE_LINES = "rejected_zone_lines"
 
@@ -35,11 +37,11 @@ def replace_dim_date(store: Store, trips: DataFrame) -> Version:
 def replace_fact(store: Store, trips: DataFrame, zones: DataFrame) -> Version:
     """Store the fact of ``trips``. ``zones`` only serves the checks."""
     previous = store.latest()
-    staged = store.stage(FACT, model.fact_trip(trips))
-    fact = staged.read()
-    calendar = model.dim_date_of_keys(fact)
-    checks = audit.audit_fact(fact, trips) + audit.audit_matches(fact, zones, calendar)
-    return previous.publish({FACT: staged}, checks.enforce())
+    staged = stage_whole_fact(store, trips)
+    fact = staged.table.read()
+    calendar = materialize(model.dim_date(fact.agg(*model.key_span()), model.SPAN))
+    checks = audit.audit_fact(fact, staged.raw_rows) + audit.audit_matches(fact, zones, calendar)
+    return previous.publish({FACT: staged.table}, checks.enforce() | staged.notes)
 
 
 def replace_aggregate(store: Store, fact: DataFrame) -> Version:
