@@ -149,6 +149,13 @@ def write_monthly_file(path: Path, *records) -> str:
     return str(path)
 
 
+def retype(path: str, **types: pa.DataType) -> None:
+    """Rewrite a file with other types for some of its columns."""
+    rows = pq.read_table(path)
+    schema = pa.schema({field.name: types.get(field.name, field.type) for field in rows.schema})
+    pq.write_table(rows.cast(schema), path)
+
+
 def write_folder(folder: Path, **tables) -> str:
     """A data folder in which the tables that are not given are empty."""
     for name in SCHEMAS:

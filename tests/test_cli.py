@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,6 +72,40 @@ def test_a_delivery_is_vetted_file_by_file(raw, run, tmp_path):
     assert "|3|" in run("sql", "SELECT count(*) FROM fact_trip", warehouse=raw.warehouse)
 
 
+def test_one_warehouse_is_rebuilt_extended_checked_and_reported(raw, run, tmp_path):
+    run("rebuild", trips=raw.january, zones=raw.zones, warehouse=raw.warehouse)
+    (tmp_path / MARCH).touch()
+    verdicts = run("admit", trips=tmp_path / "trips_2024-0[23].parquet", warehouse=raw.warehouse)
+    assert f"|{FEBRUARY}|2024-02|1|0|0|0|true|ok|" in verdicts
+    assert f"|{MARCH}|NULL|NULL|NULL|NULL|NULL|false|zero_bytes|" in verdicts
+
+    both = tmp_path / "trips_2024-0[12].parquet"
+    assert "rawrows|3.0|3.0|true|true|" in run("check", trips=both, warehouse=raw.warehouse)
+    shown = run("analyse", trips=raw.january, warehouse=raw.warehouse)
+    assert "|factrowsagainstrawrows|3.0|2.0|true|false|" in shown
+    assert "|fact_trip_fare_amount_nulls|0|" in shown and "avg_total_amount" in shown
+    for row in ("|North|2024|2|1|2.0|", "|2024|2|North|1|2.0|", "|2024|2|Harbor|1|2.0|"):
+        assert row in shown
+
+
+def test_streamed_stores_are_warehouses(raw, run, tmp_path):
+    samples.write_monthly_file(tmp_path / "trip-files" / JANUARY, trip(), trip(miles=3.0))
+    feed = [event(1), event(1), event(2, miles=3.0)]
+    samples.write_file(tmp_path / "day-zone" / "0.parquet", "trip_events", feed)
+    for job in ("trip-files", "day-zone"):
+        live = tmp_path / f"live-{job}"
+        run("stream", job, landing=tmp_path / job, target=live, zones=raw.zones)
+        assert "|2024|1|North|2|2.5|" in run("report", warehouse=live)
+        assert "|Harbor|2|" in run("dashboard", warehouse=live, target=tmp_path / f"charts-{job}")
+
+
+def test_explore_reads_months_whose_types_drifted(raw, run, tmp_path):
+    samples.retype(raw.february, passenger_count=pa.float64())
+    shown = run("explore", trips=tmp_path / "trips_*.parquet", zones=raw.zones)
+    assert f"|tripslike{FEBRUARY}|4|passenger_count|double|" in shown
+    assert "|1|North|Harbor|3|" in shown
+
+
 def test_explore_writes_nothing(raw, run, tmp_path):
     before = sorted(tmp_path.rglob("*"))
     shown = run("explore", trips=raw.january, zones=raw.zones)

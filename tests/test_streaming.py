@@ -7,7 +7,10 @@ import random
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,7 +21,7 @@ from tripmart.errors import PublishConflict
 from tripmart.model import AGGREGATE
 from tripmart.session import overridden
 from tripmart.storage.store import Store
-from tripmart.streaming import events, files, job, messages
+from tripmart.streaming import events, files, job, messages, replay, settlement
 from tripmart.streaming.decoding import DECODING_SETTINGS, decode_messages
 from tripmart.streaming.job import StreamOptions
 
@@ -218,3 +221,55 @@ def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path):
     assert ingest() == [(FEBRUARY, 1), (FEBRUARY, 2)]
     os.utime(samples.write_monthly_file(landing / JANUARY, trip()), (1e9, 1e9))
     assert ingest() == ingest() == [(JANUARY, 1), (FEBRUARY, 1), (FEBRUARY, 2)]
+
+
+def test_drifted_files_are_converted_and_unusable_ones_set_aside(spark, tmp_path, store):
+    landing = tmp_path / "landing"
+    samples.write_monthly_file(landing / "trips [1] 100%", trip())
+    drifted = samples.write_monthly_file(landing / FEBRUARY, trip(miles=3.5))
+    samples.retype(drifted, passenger_count=pa.float64(), trip_distance=pa.string())
+    # Three files that are damaged on purpose.
+    narrow = samples.table("trips", [trip()]).drop_columns(["dolocationid"])
+    pq.write_table(narrow, landing / "narrow.parquet")
+    pq.write_table(narrow.append_column("DOLocationID", [["depot"]]), landing / "wordy.parquet")
+    (landing / "torn.parquet").write_bytes(b"PAR1 and no more of it")
+
+    for _ in range(2):
+        files.ingest_trip_files(spark, str(landing), store.root).awaitTermination()
+    assert rows(store.latest().read(AGGREGATE)) == [(20240110, 1, 2, 5.5, 2)]
+    assert [reason for _, reason in rows(store.latest().read(files.REJECTED_FILES))] == [
+        "missing columns: dolocationid",
+        "not a readable Parquet file",
+        "values that cannot be converted in: dolocationid",
+    ]
+
+
+@pytest.mark.parametrize(("trips", "landed"), [(1, [1, 1]), (6, [2, 4, 6])])
+def test_a_lone_file_still_arrives_in_waves(spark, trips, landed):
+    table, seen = samples.trips_frame(spark, *[trip()] * trips), []
+
+    def start(landing):
+        seen.append(spark.read.option("recursiveFileLookup", True).parquet(landing).count())
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    replay.replay(table, replay.file_by_file(table), start)
+    assert seen == landed
+
+
+def test_an_event_counts_at_once_and_settles_with_its_file(tmp_path, store):
+    numbers = itertools.count()
+
+    def land(side, table, records):
+        samples.write_file(tmp_path / "in" / side / f"{next(numbers)}.parquet", table, records)
+        settlement.settled_trips().start(str(tmp_path / "in"), store, OPTIONS).awaitTermination()
+        return rows(store.latest().read(AGGREGATE).drop("pickup_date_key", "pickup_zone_key"))
+
+    assert land("feed", "trip_events", [event(1), event(1), event(2, None)]) == [(1, 2.0, 1, 1)]
+    assert land("files", "trips", [trip(), trip()]) == [(2, 4.0, 2, 0)]
+    assert land("feed", "trip_events", [event(1), event(3), event(4)]) == [(3, 6.0, 3, 1)]
+
+
+def test_each_payload_is_parsed_once(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/trip_messages.parquet")
+    plan = messages.message_warehouse().transform(log)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("from_json") == 1

@@ -13,22 +13,29 @@ from tripmart.model import Star
 from tripmart.plans.catalog import named_queries
 from tripmart.reports import dashboard, exploration, rollups
 from tripmart.session import open_session
-from tripmart.sources.raw import read_delivery, read_trips, read_zones
+from tripmart.sources.raw import read_trips, read_zones
 from tripmart.sources.validation import validate_paths
 from tripmart.sources.zone_csv import read_lines
 from tripmart.storage.store import Store
-from tripmart.streaming import events, files, messages
+from tripmart.streaming import events, files, messages, settlement
+from tripmart.streaming.dimensions import with_dimensions
 from tripmart.streaming.job import StreamOptions
-from tripmart.warehouse import audit, loading, rebuild, recovery, tables
+from tripmart.warehouse import analysis, audit, compaction, loading, rebuild, recovery, tables
 
 # What a command has to show, by title.
 Output = Mapping[str, DataFrame]
 
-STREAM_JOBS = {
+# The jobs that keep the day-by-zone aggregate, and so make a warehouse once they have a lookup.
+WAREHOUSE_STREAMS = {
+    "trip-files": files.trip_files,
+    "day-zone": events.day_zone_totals,
     "message-warehouse": messages.message_warehouse,
+    "settle": settlement.settled_trips,
+}
+STREAM_JOBS = {
+    **WAREHOUSE_STREAMS,
     "message-validation": messages.message_validation,
     "distinct-events": events.distinct_events,
-    "day-zone": events.day_zone_totals,
     "delivery-monitor": events.delivery_monitor,
     "top-zones": events.top_zones,
     "sliding-demand": events.sliding_demand,
@@ -59,7 +66,7 @@ def run_rebuild(spark: SparkSession, trips: list[str], zones: str, warehouse: st
 def run_load(
     spark: SparkSession, trips: list[str], warehouse: str, zones: str | None = None
 ) -> Output:
-    """Add or replace whole trip files in a warehouse that is kept file by file."""
+    """Add or replace whole trip files in a warehouse, rebuilt or new."""
     validate_paths(spark, [*trips, zones] if zones else trips, strict=True)
     lookup = read_zones(spark, zones) if zones else None
     loading.load_files(Store(spark, warehouse), read_trips(spark, trips), lookup)
@@ -68,10 +75,7 @@ def run_load(
 
 def run_admit(spark: SparkSession, trips: list[str], warehouse: str) -> Output:
     """Vet delivered trip files by month, columns and overlap, and load those that pass."""
-    validate_paths(spark, trips, strict=True)
-    return {
-        "verdicts": loading.load_admitted(Store(spark, warehouse), *read_delivery(spark, trips))
-    }
+    return {"verdicts": loading.admit_paths(Store(spark, warehouse), trips)}
 
 
 def run_backfill(spark: SparkSession, trips: list[str], warehouse: str) -> Output:
@@ -88,20 +92,29 @@ def run_replace_zones(spark: SparkSession, zones: str, warehouse: str) -> Output
     return {"rejected lines": version.read(tables.REJECTED_ZONE_LINES).orderBy("line_no")}
 
 
-def run_check(spark: SparkSession, warehouse: str) -> Output:
-    """Run every check on the published warehouse, and fail if a blocking one does."""
-    checks = audit.audit_star(Star.published(Store(spark, warehouse).latest()))
+def run_compact(spark: SparkSession, warehouse: str, ranges: int) -> Output:
+    """Rewrite the stored fact into balanced ranges of pickup dates."""
+    compaction.compact_fact(Store(spark, warehouse), ranges)
+    return {}
+
+
+def run_check(spark: SparkSession, warehouse: str, trips: list[str] | None = None) -> Output:
+    """Check the published warehouse, with --trips also against those; fail on a blocking check."""
+    raw = read_trips(spark, trips) if trips else None
+    checks = audit.audit_star(Star.published(Store(spark, warehouse).latest()), raw)
     checks.enforce()
     return {"checks": checks.report()}
 
 
 def run_report(spark: SparkSession, warehouse: str) -> Output:
     """Show the monthly reports of the published warehouse."""
-    star = Star.published(Store(spark, warehouse).latest())
-    return {
-        "boroughs": rollups.borough_month_rollup(star),
-        "zones": rollups.zone_month_rollup(star),
-    }
+    return rollups.monthly_reports(Star.published(Store(spark, warehouse).latest()))
+
+
+def run_analyse(spark: SparkSession, warehouse: str, trips: list[str]) -> Output:
+    """Show every check's figures and every report of one build, whatever the checks find."""
+    found = analysis.analyse(spark, warehouse, trips)
+    return found.checks | found.reports
 
 
 def run_dashboard(spark: SparkSession, warehouse: str, target: str) -> Output:
@@ -145,17 +158,16 @@ def run_stream(
     every: str | None = None,
     zones: str | None = None,
 ) -> Output:
-    """Start or resume a streaming job on a landing folder."""
-    options, store = StreamOptions(interval=every), Store(spark, target)
-    if job == "trip-files":
-        query = files.ingest_trip_files(spark, landing, target, options)
-    elif job == "borough-kpis":
+    """Start or resume a streaming job. With --zones, its aggregate becomes a warehouse."""
+    if job == "borough-kpis":
         if not zones:
             raise SourceError("borough-kpis needs --zones")
-        query = events.borough_kpis(read_zones(spark, zones)).start(landing, store, options)
+        stream = events.borough_kpis(read_zones(spark, zones))
+    elif job in WAREHOUSE_STREAMS and zones:
+        stream = with_dimensions(STREAM_JOBS[job](), read_zones(spark, zones))
     else:
-        query = STREAM_JOBS[job]().start(landing, store, options)
-    query.awaitTermination()
+        stream = STREAM_JOBS[job]()
+    stream.start(landing, Store(spark, target), StreamOptions(interval=every)).awaitTermination()
     return {}
 
 
@@ -176,8 +188,10 @@ COMMANDS = {
     "admit": run_admit,
     "backfill": run_backfill,
     "replace-zones": run_replace_zones,
+    "compact": run_compact,
     "check": run_check,
     "report": run_report,
+    "analyse": run_analyse,
     "dashboard": run_dashboard,
     "sql": run_sql,
     "save-evidence": run_save_evidence,
@@ -188,7 +202,7 @@ COMMANDS = {
 POSITIONAL_ARGUMENTS = {
     "paths": {"nargs": "+", "help": "files, folders or glob patterns"},
     "statement": {"help": "one Spark SQL statement"},
-    "job": {"choices": [*STREAM_JOBS, "borough-kpis", "trip-files"]},
+    "job": {"choices": [*STREAM_JOBS, "borough-kpis"]},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 OPTIONS = {
@@ -199,6 +213,7 @@ OPTIONS = {
     "landing": {"help": "the folder in which Parquet files arrive"},
     "target": {"help": "the folder to write to"},
     "data": {"help": "a folder with the raw tables as <name>.parquet"},
+    "ranges": {"type": int, "help": "the most ranges of dates to write"},
     "every": {"help": "keep running with a batch at this interval, such as '1 minute'"},
     "strict": {"action": "store_true", "required": False, "help": "fail on any unusable file"},
 }

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.model import AGGREGATE
+from tripmart.model import AGGREGATE, FACT, Star
+from tripmart.operators.frames import stack
+from tripmart.reports.rollups import borough_month_rollup
 from tripmart.sources.folder import DataFolder
-from tripmart.storage.scratch import scratch_folder
 from tripmart.storage.store import Store, Version
-from tripmart.streaming import events, files, messages
-from tripmart.streaming.job import StreamJob, StreamOptions
-from tripmart.streaming.replay import in_order_of, replay, scattered
+from tripmart.streaming import events, files, messages, settlement
+from tripmart.streaming.dimensions import with_dimensions
+from tripmart.streaming.job import StreamJob
+from tripmart.streaming.replay import file_by_file, in_order_of, replay, replay_together, scattered
 
 
 def stream_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +58,35 @@ def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per file and pickup date of a fact that was fed from a landing folder."""
-    trips, target = DataFolder(spark, data_dir).raw("trips"), scratch_folder(spark, "ingest")
-    whole_files = in_order_of(trips, F.xxhash64("source_file"))
-    replay(trips, whole_files, lambda landing: files.ingest_trip_files(spark, landing, target))
-    return files.ingest_summary(files.ingested_fact(spark, target))
+    return files.ingest_summary(_on_files(spark, data_dir, files.trip_files()).read(FACT))
+
+
+def stream_settle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-by-zone aggregate of files and feed together, and its provisional trips."""
+    data, store = DataFolder(spark, data_dir), Store.in_scratch(spark)
+    trips, job = data.raw("trips"), settlement.settled_trips()
+    sources = {
+        settlement.FILES: (trips, file_by_file(trips)),
+        settlement.FEED: (data.raw("trip_events"), scattered()),
+    }
+    replay_together(sources, lambda landing: job.start(landing, store))
+    return store.latest().read(AGGREGATE)
+
+
+def report_streamed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report of one warehouse that files were streamed into, and of one fed by events."""
+    zones = DataFolder(spark, data_dir).zones
+    builds = {
+        "files": _on_files(spark, data_dir, with_dimensions(files.trip_files(), zones)),
+        "feed": _on_events(spark, data_dir, with_dimensions(events.day_zone_totals(), zones)),
+    }
+    reports = {name: borough_month_rollup(Star.published(build)) for name, build in builds.items()}
+    return stack("source", reports)
+
+
+def _on_files(spark: SparkSession, data_dir: str, job: StreamJob) -> Version:
+    trips = DataFolder(spark, data_dir).raw("trips")
+    return _replayed(trips, file_by_file(trips), job)
 
 
 def _on_events(spark: SparkSession, data_dir: str, job: StreamJob) -> Version:
@@ -73,6 +100,5 @@ def _on_messages(spark: SparkSession, data_dir: str, job: StreamJob) -> Version:
 
 def _replayed(rows: DataFrame, wave: Column, job: StreamJob) -> Version:
     store = Store.in_scratch(rows.sparkSession)
-    options = StreamOptions(state_partitions=store.spark.sparkContext.defaultParallelism)
-    replay(rows, wave, lambda landing: job.start(landing, store, options))
+    replay(rows, wave, lambda landing: job.start(landing, store))
     return store.latest()

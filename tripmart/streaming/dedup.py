@@ -10,6 +10,8 @@ mode it emits each event that a batch touches, and the time of the batch, which
 reuses on a replay, tells the new ones from those seen before.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +34,23 @@ def first_deliveries(stream: DataFrame, forget_after: str | None = None) -> Data
     )
 
 
-def earliest_versions(stream: DataFrame, key: str, order: str) -> DataFrame:
-    """Per ``key``, the row with the lowest ``order`` so far, when it arrives. Needs update mode.
+def earliest_versions(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per value of ``keys``, the row with the lowest ``order`` so far, when it arrives.
 
-    ``overtakes`` marks a row that takes the place of one emitted by an earlier batch, which only
-    happens if batches arrive out of order.
+    Needs update mode. ``first_seen`` is the time in milliseconds of the first batch that had the
+    value. ``overtakes`` marks a row that takes the place of one emitted by an earlier batch, which
+    only happens if batches arrive out of order.
     """
-    others = [name for name in stream.columns if name not in (key, order)]
+    others = [name for name in stream.columns if name not in (*keys, order)]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.min(F.struct(order, "_batch_time", *others)).alias("_earliest"),
+            F.unix_millis(F.min("_batch_time")).alias("first_seen"),
             (F.min("_batch_time") != F.max("_batch_time")).alias("overtakes"),
         )
         .filter(F.col("_earliest._batch_time") == F.current_timestamp())
-        .select(key, "_earliest.*", "overtakes")
+        .select(*keys, "_earliest.*", "first_seen", "overtakes")
         .drop("_batch_time")
     )

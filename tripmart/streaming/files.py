@@ -1,37 +1,64 @@
-"""Add trip files to a stored fact as they land."""
+"""Add trip files to a stored fact as they land.
 
+The stream carries the names of new files, not their rows. Each batch reads those files by their own
+schemas and converts them to the declared one, so that no file's types can stop the stream.
+"""
+
+import re
+from collections.abc import Mapping, Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.identity import distinct_in_word, key_word
 from tripmart.functions.measures import exact_sum
-from tripmart.model import FACT, fact_rows
+from tripmart.model import AGGREGATE, FACT, day_zone_aggregate, fact_rows
+from tripmart.operators.frames import union_all
 from tripmart.session import local_frame
-from tripmart.sources.raw import conform_trips, file_position
-from tripmart.sources.schemas import TRIP_FILE_SCHEMA
-from tripmart.streaming.job import StreamOptions
+from tripmart.sources import raw
+from tripmart.sources.schemas import CORE_COLUMNS, TRIP_FILE_SCHEMA
+from tripmart.storage.store import Store, Table, Version
+from tripmart.streaming.dimensions import with_dimensions
+from tripmart.streaming.job import StreamJob, StreamOptions, stage_append
+from tripmart.warehouse.partials import DAY_ZONE
 
+REJECTED_FILES = "rejected_files"
 
-def ingest_trip_files(
-    spark: SparkSession, landing: str, target: str, options: StreamOptions | None = None
-) -> StreamingQuery:
-    """Start or resume adding each file under ``landing`` to the fact in the folder ``target``.
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_POSITION_TYPES = {"source_file": "string", "source_row": "bigint"}
+_CORE_TYPES = {name: kind for name, (_, kind) in CORE_COLUMNS.items()}
+
+
+def trip_files() -> StreamJob:
+    """Append each arriving file to the fact, and keep the day-by-zone aggregate current.
 
-    This only ever appends, for which Spark's own file sink is exactly-once, and needs no shuffle.
-    A file that replaces an earlier one is a matter for ``warehouse.loading.load_files``.
+    A file that cannot be opened, lacks a core column or has a value that its declared type cannot
+    hold is listed in ``REJECTED_FILES`` with the reason, and none of its rows is loaded. A file
+    that replaces an earlier one is a matter for ``warehouse.loading.load_files``.
     """
-    options = options or StreamOptions()
-    files = options.read(spark, landing, TRIP_FILE_SCHEMA)
-    position = {name: F.coalesce(name, found) for name, found in file_position("parquet").items()}
-    writer = fact_rows(conform_trips(files.withColumns(position))).writeStream.format("parquet")
-    return options.schedule(writer, f"{target}/_progress").start(f"{target}/{FACT}")
+    return StreamJob(
+        _LISTING_SCHEMA, lambda files: files.select("path"), _stage_files, file_format="binaryFile"
+    )
+
+
+def ingest_trip_files(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    options: StreamOptions | None = None,
+    zones: DataFrame | None = None,
+) -> StreamingQuery:
+    """Start or resume ``trip_files`` into the store ``target``; with ``zones``, as a warehouse."""
+    job = trip_files() if zones is None else with_dimensions(trip_files(), zones)
+    return job.start(landing, Store(spark, target), options)
 
 
 def ingested_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact in ``target``. Files of a batch that did not finish are not part of it."""
-    schema = fact_rows(conform_trips(local_frame(spark, [], TRIP_FILE_SCHEMA))).schema
-    return spark.read.schema(schema).parquet(f"{target}/{FACT}")
+    return Store(spark, target).latest().read(FACT)
 
 
 def ingest_summary(fact: DataFrame) -> DataFrame:
@@ -46,3 +73,65 @@ def ingest_summary(fact: DataFrame) -> DataFrame:
         F.sum("positions").alias("distinct_positions"),
         exact_sum("distance").alias("distance_sum"),
     )
+
+
+def _stage_files(version: Version, listing: DataFrame) -> Mapping[str, Table]:
+    spark = version.store.spark
+    # Paths are read as glob patterns, in which these characters would not stand for themselves.
+    paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for (path,) in listing.collect()]
+    trips, reasons = _read_usable(spark, paths)
+    fact = fact_rows(trips)
+    tables = {
+        FACT: stage_append(version, FACT, fact),
+        AGGREGATE: DAY_ZONE.upsert(version, day_zone_aggregate(fact)).table,
+    }
+    if reasons:
+        rejected = local_frame(spark, reasons.items(), "path string, reason string")
+        tables[REJECTED_FILES] = stage_append(version, REJECTED_FILES, rejected)
+    return tables
+
+
+def _read_usable(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The trips of the files that can be used, and the reason against each of the others."""
+
+    def open_or_refuse(path: str) -> DataFrame | str:
+        try:
+            file = spark.read.parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_READ_FILE_FOOTER" not in str(error):
+                raise
+            return "not a readable Parquet file"
+        return _fault(file) or file
+
+    opened = raw.probe_each(open_or_refuse, paths)
+    reasons = {path: found for path, found in opened.items() if isinstance(found, str)}
+    usable = {path: found for path, found in opened.items() if path not in reasons}
+    scans = map(_as_declared, raw.group_by_schema(spark, usable).values())
+    return raw.conform_trips(union_all([local_frame(spark, [], TRIP_FILE_SCHEMA), *scans])), reasons
+
+
+def _fault(file: DataFrame) -> str | None:
+    """Why a file cannot be converted. Only columns of another type have to be read to tell."""
+    declared = {name.lower(): (name, kind) for name, kind in file.dtypes}
+    if missing := [name for name in _CORE_TYPES if name not in declared]:
+        return f"missing columns: {', '.join(missing)}"
+    losses = {
+        name: F.count(declared[name][0]) - F.count(raw.converted(file, name, kind))
+        for name, kind in _CORE_TYPES.items()
+        if declared[name][1] != kind
+    }
+    counts = file.agg(*losses.values()).first() if losses else ()
+    if lossy := [name for name, count in zip(losses, counts) if count]:
+        return f"values that cannot be converted in: {', '.join(lossy)}"
+    return None
+
+
+def _as_declared(scan: DataFrame) -> DataFrame:
+    found = raw.file_position("parquet")
+    return scan.select(
+        *(
+            F.coalesce(raw.converted(scan, name, kind), found[name]).alias(name)
+            for name, kind in _POSITION_TYPES.items()
+        ),
+        *(raw.converted(scan, name, kind).alias(name) for name, kind in _CORE_TYPES.items()),
+    )

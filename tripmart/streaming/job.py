@@ -43,15 +43,15 @@ class StreamOptions:
     files_per_batch: int = 10_000
     state_partitions: int | None = None
 
-    def read(self, spark: SparkSession, landing: str, schema: str) -> DataFrame:
-        """The Parquet files that arrive anywhere under ``landing``. They are left as they are."""
+    def read(self, spark: SparkSession, landing: str, schema: str, kind: str) -> DataFrame:
+        """The files that arrive anywhere under ``landing``. They are left as they are."""
         SharedPath(spark, landing).mkdir()
         reader = spark.readStream.schema(schema).options(
             recursiveFileLookup=True,
             maxFileAge=ANY_FILE_AGE,
             maxFilesPerTrigger=self.files_per_batch,
         )
-        return reader.parquet(landing)
+        return reader.load(landing, kind)
 
     def schedule(self, writer: DataStreamWriter, progress: str) -> DataStreamWriter:
         """Set the trigger, and the folder in which the stream saves its progress."""
@@ -63,13 +63,15 @@ class StreamOptions:
 class StreamJob:
     """A stream of a declared ``schema``, its ``transform`` and what each batch does to a store.
 
-    ``settings`` are SQL settings that hold for this stream alone.
+    A job with several sources maps subfolders of the landing folder to their schemas, and its
+    ``transform`` takes a stream for each. ``settings`` are SQL settings for this stream alone.
     """
 
-    schema: str
-    transform: Callable[[DataFrame], DataFrame]
+    schema: str | Mapping[str, str]
+    transform: Callable[..., DataFrame]
     stage_batch: Callable[[Version, DataFrame], Mapping[str, Table]]
     settings: Mapping[str, str] = field(default_factory=dict)
+    file_format: str = "parquet"
 
     def start(
         self, landing: str, store: Store, options: StreamOptions | None = None
@@ -79,7 +81,12 @@ class StreamJob:
         progress = f"{store.root}/_progress"
         if store.latest().tables and not SharedPath(store.spark, progress).exists():
             raise PublishConflict(f"{store.root} has tables, but no progress of a stream to resume")
-        stream = self.transform(options.read(store.spark, landing, self.schema))
+        schemas = {"": self.schema} if isinstance(self.schema, str) else self.schema
+        sources = (
+            options.read(store.spark, f"{landing}/{name}".rstrip("/"), schema, self.file_format)
+            for name, schema in schemas.items()
+        )
+        stream = self.transform(*sources)
         writer = stream.writeStream.outputMode("update").foreachBatch(self.sink(store))
         settings = {**STATE_SETTINGS, **self.settings}
         if options.state_partitions:

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import date_key
-from tripmart.model import AGGREGATE, GRAIN, day_zone_aggregate
-from tripmart.operators.frames import union_all
+from tripmart.model import AGGREGATE, GRAIN, TOTALS, day_zone_aggregate
 from tripmart.sources.schemas import MESSAGE_SCHEMA
 from tripmart.storage.store import Table, Version
 from tripmart.streaming.decoding import DECODING_SETTINGS, VALIDATED_FIELDS, decode_messages
 from tripmart.streaming.dedup import earliest_versions
 from tripmart.streaming.job import StreamJob, stage_append
-from tripmart.warehouse.partials import DAY_ZONE, withdrawn
+from tripmart.warehouse.partials import DAY_ZONE
 
 VALID_MESSAGES = "valid_messages"
 QUARANTINE = "quarantined_messages"
 COUNTED = "counted_messages"
 
 QUARANTINE_COLUMNS = ("log_offset", "received_at", "payload", "reason")
-COUNTED_COLUMNS = ("event_id", "log_offset", *GRAIN, "trip_distance")
+COUNTED_COLUMNS = ("event_id", "log_offset", "first_seen", *GRAIN, "trip_distance")
 
 
 def message_validation() -> StreamJob:
@@ -50,13 +49,23 @@ def _invalid(decoded: DataFrame) -> DataFrame:
 
 
 def _counted_and_invalid(messages: DataFrame) -> DataFrame:
-    decoded = decode_messages(messages, VALIDATED_FIELDS)
-    keys = {
-        "pickup_date_key": date_key("pickup_ts"),
-        "pickup_zone_key": F.col("pickup_location_id"),
-    }
-    valid = decoded.filter(F.isnull("reason")).withColumns(keys).select(*COUNTED_COLUMNS)
-    return union_all([earliest_versions(valid, "event_id", "log_offset"), _invalid(decoded)])
+    """Both kinds take one path through the state, so that each payload is read and parsed once.
+
+    An invalid message is known there by its offset, and only such a message keeps its payload.
+    """
+    is_valid = F.isnull("reason")
+    rows = decode_messages(messages, VALIDATED_FIELDS).select(
+        F.when(is_valid, F.col("event_id")).alias("event_id"),
+        F.when(~is_valid, F.col("log_offset")).alias("invalid_at"),
+        "log_offset",
+        date_key("pickup_ts").alias("pickup_date_key"),
+        F.col("pickup_location_id").alias("pickup_zone_key"),
+        "trip_distance",
+        "received_at",
+        F.when(~is_valid, F.col("payload")).alias("payload"),
+        "reason",
+    )
+    return earliest_versions(rows, ["event_id", "invalid_at"], "log_offset")
 
 
 def _stage_warehouse(version: Version, batch: DataFrame) -> Mapping[str, Table]:
@@ -64,9 +73,8 @@ def _stage_warehouse(version: Version, batch: DataFrame) -> Mapping[str, Table]:
     changes = day_zone_aggregate(counted)
     overtaking = counted.filter("overtakes")
     if COUNTED in version.tables and overtaking.count():
-        changes = changes.unionByName(
-            withdrawn(day_zone_aggregate(_overtaken(version, overtaking)))
-        )
+        overtaken = day_zone_aggregate(_overtaken(version, overtaking))
+        changes = changes.union(overtaken.withColumns({name: -F.col(name) for name in TOTALS}))
     return {
         AGGREGATE: DAY_ZONE.upsert(version, changes).table,
         COUNTED: stage_append(version, COUNTED, counted.select(*COUNTED_COLUMNS)),
@@ -75,9 +83,14 @@ def _stage_warehouse(version: Version, batch: DataFrame) -> Mapping[str, Table]:
 
 
 def _overtaken(version: Version, overtaking: DataFrame) -> DataFrame:
-    """The messages counted so far for these ids. A log that is read in order never needs this."""
+    """The messages counted so far for these ids. A log that is read in order never needs this.
+
+    All messages of an id carry the same ``first_seen``, by which Parquet skips other batches.
+    """
+    batches = [time for (time,) in overtaking.select("first_seen").distinct().collect()]
     return (
         version.read(COUNTED)
+        .filter(F.col("first_seen").isin(batches))
         .join(overtaking, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(F.min_by(F.struct(*GRAIN, "trip_distance"), "log_offset").alias("message"))

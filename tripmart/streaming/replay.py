@@ -3,7 +3,7 @@
 The rows are not changed. They land in waves, and the job is stopped and resumed between waves.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +29,48 @@ def in_order_of(rows: DataFrame, position: Column, waves: int = WAVES) -> Column
     return F.least(F.floor((position - first) / (last - first) * waves), F.lit(waves - 1))
 
 
+def file_by_file(trips: DataFrame, waves: int = WAVES) -> Column:
+    """Waves of whole source files. A lone file is cut into stretches instead."""
+    first, last = trips.agg(F.min("source_file"), F.max("source_file")).first()
+    position = F.col("source_row") if first == last else F.xxhash64("source_file")
+    return in_order_of(trips, position, waves)
+
+
 def replay(rows: DataFrame, wave: Column, start: Callable[[str], StreamingQuery]) -> None:
     """Land ``rows`` wave by wave, and after each run ``start(landing_folder)`` to its end."""
-    spark = rows.sparkSession
+    replay_together({"rows": (rows, wave)}, start)
+
+
+def replay_together(
+    sources: Mapping[str, tuple[DataFrame, Column]], start: Callable[[str], StreamingQuery]
+) -> None:
+    """``replay`` for several tables, each landing in the subfolder of its name.
+
+    There are always at least two waves, even if that leaves one with a file without rows.
+    """
+    spark = next(iter(sources.values()))[0].sparkSession
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
-    waiting, landing = folder / "waiting", folder / "landing"
+    landing = folder / "landing"
+    waves = {name: _cut(*source, folder / "waiting" / name) for name, source in sources.items()}
+    for turn in range(max(map(len, waves.values()))):
+        for name, folders in waves.items():
+            if turn < len(folders):
+                folders[turn].rename(landing / name / f"wave-{turn}")
+        start(str(landing)).awaitTermination()
+    folder.expire_now()
+
+
+def _cut(rows: DataFrame, wave: Column, waiting: SharedPath) -> list[SharedPath]:
+    """Write a folder for each wave, and list them in order."""
     waves = rows.withColumn("wave", wave)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < cores:
         # A batch has as many tasks as its wave has files.
         waves = waves.repartition(cores)
     waves.write.partitionBy("wave").parquet(str(waiting))
-    numbers = [
-        int(name.removeprefix("wave=")) for name in waiting.names() if name.startswith("wave=")
-    ]
-    if not numbers:
-        # Even without rows the job runs once, so that its tables exist.
-        rows.write.parquet(str(waiting / "wave=0"))
-
-    for number in sorted(numbers) or [0]:
-        (waiting / f"wave={number}").rename(landing / f"wave-{number}")
-        start(str(landing)).awaitTermination()
+    names = [name for name in waiting.names() if name.startswith("wave=")]
+    folders = [waiting / name for name in sorted(names, key=lambda name: int(name.split("=")[1]))]
+    while len(folders) < 2:
+        folders.append(waiting / f"empty-{len(folders)}")
+        rows.limit(0).write.parquet(str(folders[-1]))
+    return folders
