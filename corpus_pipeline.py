@@ -28,7 +28,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's ``benchmark``, as the rest may hold its answers."""
+    """Drop documents that quote the folder's ``benchmark``, as the rest may hold its answers."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), max_coverage=0)
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, passing each result on as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = store(stage(spark, docs, sf_dir))

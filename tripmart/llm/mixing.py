@@ -46,7 +46,7 @@ class Mix:
         return unwrap(taken.orderBy("mix_shard", lot), ["epoch", "mix_shard"] if provenance else [])
 
     def usage(self) -> DataFrame:
-        """Every input row with its ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Every input row with its ``size``, ``source_size``, ``target`` and words ``taken``."""
         repeats = self.copies.groupBy("number").agg(F.count("*").alias("repeats"))
         used = self.numbered.join(repeats, "number", "left").withColumn(
             "taken", F.col("size") * F.coalesce("repeats", F.lit(0))
@@ -147,7 +147,8 @@ def _blocks(
         join_null_safe(placed, starts, ["source", "span"], "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
         .filter((F.col("size") > 0) & (position < F.col("target")))
-        .select("source", "quota", "number", "epoch", quotient(position, block_words).alias("block"))
+        .withColumn("block", quotient(position, block_words))
+        .select("source", "quota", "number", "epoch", "block")
     )
 
 

@@ -52,7 +52,8 @@ class Similarity:
     band_samples: int = 5
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
+        counts = self.shingle_words, self.bands, self.band_samples
+        if not 0 < self.threshold <= 1 or min(counts) < 1:
             raise ValueError("threshold must lie above 0 and at most at 1, counts at least at 1")
 
 

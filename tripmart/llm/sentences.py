@@ -41,7 +41,7 @@ class Sentences:
         return cls(words, encoded.dictionary, encoded.indices.to_numpy(), bounds, text)
 
     def extent(self, sentence: int) -> tuple[int, int, str]:
-        """Where a sentence's words begin and end in the bytes of its text, and what stands there."""
+        """Where a sentence's words begin and end in the bytes of its text, and the sentence."""
         start = self.words.starts[self.bounds[sentence]]
         end = self.words.ends[self.bounds[sentence + 1] - 1]
         base = self.words.text_starts[self.text[sentence]]

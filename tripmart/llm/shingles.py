@@ -52,7 +52,7 @@ def in_chunks(texts: DataFrame) -> DataFrame:
 
 
 def shared_shingles(chunks: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Parcels that tell each ``chunk`` how many texts have those of its shingles that several do."""
+    """Parcels that tell each ``chunk`` which of its shingles several texts have, and how many."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -81,7 +81,7 @@ def shared_shingles(chunks: DataFrame, width: int, buckets: int) -> DataFrame:
 def weigh(texts: pa.Array, answers: pa.Table, width: int, corpus_size: int) -> Iterator[Vector]:
     """The vector of each text of a chunk, given the chunk's parcels from ``shared_shingles``.
 
-    A shingle weighs its count in the text times ``1 + ln((1 + corpus_size) / (1 + texts with it))``.
+    A shingle weighs its count in the text times ``1 + ln((1 + corpus_size) / (1 + frequency))``.
     """
     shingles, counts, bounds = _term_counts(texts, width)
     known, frequencies = _ANSWERS.unpack(answers)

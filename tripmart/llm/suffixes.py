@@ -1,4 +1,4 @@
-"""Remove bytes that repeat earlier text, with a sparse suffix array built by distributed merge sort.
+"""Remove bytes that repeat earlier text, by a distributed merge sort of sparse suffixes.
 
 Only suffixes that start at a minimiser are sorted, one in about forty. Every window holds one, and
 equal windows hold it at the same place, so no repeat is missed. Each task sorts its suffixes, cuts

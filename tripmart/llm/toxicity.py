@@ -67,7 +67,7 @@ def train_toxicity(
     )
     release(labelled, examples)
 
-    # Weights undo the balancing of the sample, so that scores keep to the true share of toxic texts.
+    # Weights undo the balancing of the sample, so that scores reflect the true class shares.
     toxic = sample["toxic"].to_numpy()
     stands_for = [class_sizes.get(kind, 0) / max((toxic == kind).sum(), 1) for kind in (0, 1)]
     weight = np.where(toxic, stands_for[1], stands_for[0])
@@ -93,7 +93,11 @@ def score_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, *, text_column: str = "text"
+    docs: DataFrame,
+    model: ToxicityModel,
+    threshold: float = THRESHOLD,
+    *,
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows that score less than ``threshold``, as they are."""
     scored = _scored(docs, model, threshold, text_column)
