@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
     its neighbourhood with the lowest hash. The graph shrinks by a constant factor per pass, so
-    even one long chain takes only a logarithmic number of them. The result is a scratch table.
+    even one long chain takes only a logarithmic number of them. In the first pass, sources merge
+    into their targets, which settles at once any star whose edges point to its centre. The result
+    is a scratch table.
     """
     merges = []
     edges = materialize(edges)
@@ -141,7 +143,9 @@ def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
     def lot(node: ColumnOrName) -> Column:
         return F.xxhash64(F.lit(attempt), node)
 
-    lower = F.when(lot("source") < lot("target"), F.col("source")).otherwise(F.col("target"))
+    lower = F.col("target")
+    if attempt:
+        lower = F.when(lot("source") < lot("target"), F.col("source")).otherwise(lower)
     return (
         edges.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("lower"))
         .groupBy("node")
