@@ -14,12 +14,12 @@ from tripmart.llm.near_duplicates import Similarity, drop_near_duplicates, group
 from tripmart.llm.weighted_sampling import weighted_samples
 
 
-def groups_by_brute_force(docs, threshold: float) -> dict[int, int]:
+def groups_by_brute_force(docs, threshold: float, power: float) -> dict[int, int]:
     counts = {text: Counter(zip(*(text.split()[at:] for at in range(5)))) for _, text in docs}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     rarity = {shingle: 1 + log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
     vectors = {
-        doc_id: Counter({shingle: n * rarity[shingle] for shingle, n in counts[text].items()})
+        doc_id: Counter({key: n * rarity[key] ** power for key, n in counts[text].items()})
         for doc_id, text in docs
     }
     group = {doc_id: doc_id for doc_id in vectors}
@@ -45,7 +45,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
 
 
 # One sample per band makes crowded buckets, in which most links do not touch the centre.
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, band_samples=1)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(idf_power=1, bands=8, band_samples=1)]
+)
 def test_groups_match_brute_force(spark, monkeypatch, similarity):
     monkeypatch.setattr(parcels, "MOST_BUCKET_BYTES", 20_000)
     rng = random.Random(0)
@@ -56,7 +58,7 @@ def test_groups_match_brute_force(spark, monkeypatch, similarity):
     texts += [boilerplate + corpora.prose(rng, 20) for _ in range(30)] + [texts[0] * 2]
     docs = list(zip(rng.sample(range(1_000), len(texts)), map(" ".join, texts)))
 
-    expected = groups_by_brute_force(docs, 0.8)
+    expected = groups_by_brute_force(docs, 0.8, similarity.idf_power)
     sizes = Counter(expected.values())
     assert max(sizes.values()) > 10 and all(sizes[doc_id] == 1 for doc_id, _ in docs[-31:])
     found = group_near_duplicates(corpora.documents(spark, docs), similarity).collect()

@@ -43,11 +43,14 @@ _SLACK = 1e-9
 class Similarity:
     """When two texts are near duplicates, and how candidates for that are found.
 
-    With these bands, a pair just at the threshold is missed about once in 20,000 times.
+    The more near copies a text has, the less its own shingles weigh against their edits. An
+    ``idf_power`` below 1 damps that, so that the largest groups hold together. With these bands, a
+    pair just at the threshold is missed about once in 20,000 times.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    idf_power: float = 0.5
     bands: int = 25
     band_samples: int = 5
 
@@ -144,7 +147,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     width, samples = similarity.shingle_words, similarity.bands * similarity.band_samples
 
     def sketch(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        vectors = weigh(chunk["text"].combine_chunks(), answers, width, corpus_size)
+        own = chunk["text"].combine_chunks()
+        vectors = weigh(own, answers, width, corpus_size, similarity.idf_power)
         rows = []
         for node, vector in zip(chunk["node"].to_pylist(), vectors):
             weight = vector.weights.sum(dtype=float)

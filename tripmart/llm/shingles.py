@@ -78,16 +78,20 @@ def shared_shingles(chunks: DataFrame, width: int, buckets: int) -> DataFrame:
     return counted.groupBy("bucket").applyInArrow(answer, PARCELS).toDF("chunk", "parcel")
 
 
-def weigh(texts: pa.Array, answers: pa.Table, width: int, corpus_size: int) -> Iterator[Vector]:
+def weigh(
+    texts: pa.Array, answers: pa.Table, width: int, corpus_size: int, idf_power: float
+) -> Iterator[Vector]:
     """The vector of each text of a chunk, given the chunk's parcels from ``shared_shingles``.
 
-    A shingle weighs its count in the text times ``1 + ln((1 + corpus_size) / (1 + frequency))``.
+    A shingle weighs its count in the text times its inverse document frequency,
+    ``1 + ln((1 + corpus_size) / (1 + frequency))``, raised to ``idf_power``.
     """
     shingles, counts, bounds = _term_counts(texts, width)
     known, frequencies = _ANSWERS.unpack(answers)
     place = pc.index_in(shingles, pa.array(known)).fill_null(len(known)).to_numpy()
     frequency = np.append(frequencies, 1)[place]
-    weights = (counts * (1 + np.log((1 + corpus_size) / (1 + frequency)))).astype(np.float32)
+    rarity = 1 + np.log((1 + corpus_size) / (1 + frequency))
+    weights = (counts * rarity**idf_power).astype(np.float32)
     for start, end in zip(bounds, bounds[1:]):
         yield Vector(shingles[start:end], weights[start:end], frequency[start:end] > 1)
 
