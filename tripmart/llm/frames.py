@@ -29,6 +29,11 @@ def run_once(function: Callable, result: DataType | str) -> Callable[..., Column
     return F.arrow_udf(function, result).asNondeterministic()
 
 
+def computed_once(value: Column) -> Column:
+    """A value behind a generator, which keeps Spark from copying it into whatever uses it."""
+    return F.explode(F.array(value))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session deals a shuffle out to."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

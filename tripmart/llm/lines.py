@@ -13,7 +13,7 @@ groups of near copies. Only the lines that are left probe the whole index.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import DOCUMENT_KEY, store, unwrap, words, wrap_documents
+from tripmart.llm.frames import DOCUMENT_KEY, computed_once, store, unwrap, words, wrap_documents
 from tripmart.operators.frames import prefixed, union_all
 from tripmart.storage.scratch import release
 
@@ -237,7 +237,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
     spelled = store(
         texts.join(wanted, DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select(*DOCUMENT_KEY, "numbers", computed_once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(F.transform("numbers", pick)))
         .distinct()
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.names import ascii_lower
 from tripmart.llm.arrays import offsets_of
 from tripmart.llm.bloom import build_filter, might_contain
-from tripmart.llm.frames import run_once, store, unwrap, wrap
+from tripmart.llm.frames import computed_once, run_once, store, unwrap, wrap
 from tripmart.session import local_frame
 from tripmart.storage.scratch import release
 
@@ -79,9 +79,12 @@ def judge_urls(
     probe = run_once(passing, "array<long>")
     url = F.coalesce(F.col(url_column), F.lit(""))
     keys = _cuts(label_counts, path_lengths)
-    probed = wrap(
-        pages, host=ascii_lower(F.regexp_extract(url, _URL, 1)), path=F.regexp_extract(url, _URL, 2)
-    ).withColumn("hits", probe(F.transform(keys, _hash)))
+    host, path = ascii_lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
+    probed = (
+        wrap(pages, host=host, path=path)
+        .withColumn("hashes", computed_once(F.transform(keys, _hash)))
+        .select("row", "host", "path", probe("hashes").alias("hits"))
+    )
     is_suspect = F.size("hits") > 0
 
     rule = F.concat(*_KEY).alias("rule")
