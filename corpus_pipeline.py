@@ -5,6 +5,8 @@ tables, and works on all that the stage before it kept. All but the last return
 ``docs``. Odd rows get the results that each operator's docstring states.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.decontamination import decontaminate
@@ -12,8 +14,9 @@ from tripmart.llm.frames import store
 from tripmart.llm.mixing import mix_sources
 from tripmart.llm.near_duplicates import drop_near_duplicates
 from tripmart.llm.queries import read_table, source_weights, toxicity_model
-from tripmart.llm.sharding import assign_shards
+from tripmart.llm.sharding import assign_shards, write_shards
 from tripmart.llm.toxicity import drop_toxic
+from tripmart.session import open_session
 from tripmart.storage.scratch import release
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(open_session(), arguments.data), arguments.target)
+
+
+if __name__ == "__main__":
+    main()

@@ -85,11 +85,10 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each document in eight shuffled shards of equal row counts."""
+    """The place of each document in eight shuffled shards. A null text has no bytes."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
     described = _texts(spark, data_dir).select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        "doc_id", (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
     return assign_shards(described).select(
         *described.columns,
