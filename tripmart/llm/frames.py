@@ -17,11 +17,11 @@ DOCUMENT_KEY = ["doc", "checksum"]
 _PLACE_BITS = 33
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options: str) -> DataFrame:
     """Write a scratch table and free the shuffle files behind it, which nothing can need again."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with overridden(rows.sparkSession, cleanup):
-        return materialize(rows, compression="zstd")
+        return materialize(rows, **{"compression": "zstd", **options})
 
 
 def run_once(function: Callable, result: DataType | str) -> Callable[..., Column]:

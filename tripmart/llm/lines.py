@@ -6,33 +6,49 @@ leave room for enough overlap (Xiao et al., 2008). A bitmap of each line bounds
 lines do not share (Sandes et al., 2020), which leaves few pairs to verify on their real words.
 
 One earlier match is enough to remove a line, so a group of copies never becomes all its pairs.
-Equal word sets are folded first. Then each line tries its nearest predecessors, which settles
+Equal lines are folded first. Then each line tries its nearest predecessors, which settles
 groups of near copies. Only the lines that are left probe the whole index.
 """
 
+import struct
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import DOCUMENT_KEY, computed_once, store, unwrap, words, wrap_documents
-from tripmart.operators.frames import prefixed, union_all
+from tripmart.operators.frames import prefixed, stack, union_all
 from tripmart.storage.scratch import release
 
+# By default there is about a counter per document, within these powers of two.
+FEWEST_COUNTER_BITS, MOST_COUNTER_BITS = 16, 22
 NEIGHBOURS = 3
 # Lines that look for neighbours under one word are split into groups of about this many.
 NEIGHBOURHOOD_LINES = 1_024
 
 _LINE = ["doc", "place"]
-_SKETCH = ["size", "bits", "more_bits"]
+_SKETCH = ["size", "bits", "half_bits"]
 _LEVELS_PER_DOUBLING = 2
 _WORD_BITS = 40
 _SLACK = 1e-9
+# The table of counters has 2 ** _PAGE_BITS pages, which also keeps it out of printed plans.
+_PAGE_BITS = 2
+# Spark's quickest way from a byte to a number is the top byte of its CRC, which is one to one. At
+# index n stands the byte that is read as n in that way.
+_BYTE_READ_AS = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
+# From this many words on, a line's bitmap has 128 bits instead of 64.
+_WIDE_BITMAP_WORDS = 64
+_BLANKS = "\t\v\f\r"
+# Hashes neither repeat nor compress, so Parquet need not try.
+_FOR_HASHES = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
 
 def remove_similar_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     *,
-    counter_bits: int = 22,
+    counter_bits: int | None = None,
     passes: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -44,9 +60,9 @@ def remove_similar_lines(
     Every row comes back, with ``n_lines``, ``n_removed``, ``removed_lines`` (numbers from 0) and
     ``kept_text``.
 
-    Rarity comes from counting every word of the corpus into ``2 ** counter_bits`` counters, a byte
-    each. The join runs in ``passes`` parts, of which one is on disk at a time. Neither setting can
-    change the result.
+    Rarity comes from counting every word of the corpus into ``2 ** counter_bits`` counters, which
+    every task gets as a table of at most 4 MB. The join runs in ``passes`` parts, of which one is
+    on disk at a time. Neither setting can change the result.
 
     Lines without words stay. A null text has no lines and stays null, and a null id ranks after
     all others. Rows with the same id and text are one document and get equal results; different
@@ -56,80 +72,97 @@ def remove_similar_lines(
         raise ValueError("threshold must lie above 0 and at most at 1, and passes at least at 1")
     wrapped = wrap_documents(docs, id_column, text_column)
     texts = wrapped.select(*DOCUMENT_KEY, "text")
+    counter_bits = counter_bits or max(texts.count().bit_length(), FEWEST_COUNTER_BITS)
+    by_rarity = _rarity_order(texts, min(max(counter_bits, _PAGE_BITS), MOST_COUNTER_BITS))
+
+    lines = store(_signatures(texts, by_rarity, threshold), **_FOR_HASHES)
+    firsts = store(_fold_equal_lines(lines), **_FOR_HASHES)
+    settled = _verified(_neighbour_pairs(firsts, threshold), texts, threshold)
+    flags = stack("settled", {False: firsts.select(*_LINE), True: settled})
+    flags = flags.groupBy(*_LINE).agg(F.max("settled").alias("settled"))
+    flagged = lines.drop("line_hash").join(flags, _LINE, "left")
+    index = store(flagged.dropDuplicates(_LINE), **_FOR_HASHES)
+    release(lines, firsts, settled)
 
-    lines = store(_signatures(texts, _rarity_table(texts, counter_bits), threshold))
-    sets, copies = _fold_equal_sets(lines)
-    release(lines)
-
-    settled = _verified(_neighbour_pairs(sets, threshold), texts, threshold)
-    flags = settled.withColumn("settled", F.lit(True))
-    index = store(sets.join(flags, _LINE, "left").fillna(False, "settled"))
-    release(sets)
     pairs = [store(_prefix_pairs(index, threshold, part, passes)) for part in range(passes)]
-    release(index)
     matched = _verified(union_all(pairs).distinct(), texts, threshold)
-    release(*pairs)
-
-    removed = _by_document(union_all([copies, settled, matched]))
+    # A line without a flag is a later copy of one that has it.
+    known = index.filter(F.coalesce("settled", F.lit(True))).select(*_LINE)
+    removed = store(_by_document(known.union(matched)))
+    release(index, *pairs, matched)
     return _without_lines(wrapped.join(removed, DOCUMENT_KEY, "left"))
 
 
-def _rarity_table(texts: DataFrame, counter_bits: int) -> bytes:
-    """For each counter, a level that grows with the logarithm of the words that hash to it."""
-    counter = F.pmod(F.xxhash64("word"), F.lit(1 << counter_bits)).cast("int")
-    level = F.round(_LEVELS_PER_DOUBLING * F.log2("count")).cast("long")
-    eighth = F.call_function("shiftleft", level, F.col("counter") % 8 * 8)
-    pages = (
-        texts.select(F.explode(words("text")).alias("word"))
-        .groupBy(counter.alias("counter"))
+def _spaced_text() -> Column:
+    """The text with a space for every other blank, so that it splits without a pattern."""
+    text = F.col("text")
+    has_others = F.greatest(*(text.contains(blank) for blank in _BLANKS))
+    return F.when(has_others, F.regexp_replace(text, f"[{_BLANKS}]", " ")).otherwise(text)
+
+
+def _rarity_order(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
+    """Count all words. Gives what turns a word's hash into a key that sorts rare words first.
+
+    The key's high bits are the level of the word's counter, the logarithm of its count.
+    """
+    word = F.explode(F.split("line", " "))
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
+    entry = F.lpad(F.hex(F.shiftleft("counter", 8) + level), 8, "0")
+    portions = (
+        texts.select(F.explode(F.split(_spaced_text(), "\n")).alias("line"))
+        .select(word.alias("word"))
+        .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - counter_bits).alias("counter"))
         .count()
-        .groupBy(F.shiftright("counter", 3).alias("octet"))
-        .agg(F.bit_or(eighth).alias("levels"))
-        .groupBy(F.shiftright("octet", 10))
-        .agg(F.map_from_entries(F.collect_list(F.struct("octet", "levels"))))
+        .groupBy(F.col("counter") % 100)
+        .agg(F.unhex(F.concat_ws("", F.collect_list(entry))))
     )
-    table = bytearray(max(1 << counter_bits, 8))
-    for _, page in pages.collect():
-        for octet, levels in page.items():
-            table[8 * octet : 8 * octet + 8] = levels.to_bytes(8, "little")
-    return bytes(table[: 1 << counter_bits])
+    table = bytearray(1 << counter_bits)
+    for _, entries in portions.collect():
+        for (packed,) in struct.iter_unpack(">I", entries):
+            table[packed >> 8] = _BYTE_READ_AS[packed % 256]
+    size = len(table) >> _PAGE_BITS
+    pages = F.array(*(F.lit(table[at : at + size]) for at in range(0, len(table), size)))
 
+    def key(word: Column) -> Column:
+        page = pages[F.shiftrightunsigned(word, 64 - _PAGE_BITS)]
+        at = F.shiftrightunsigned(word, 64 - counter_bits).bitwiseAND(size - 1).cast("int")
+        level = F.shiftright(F.crc32(F.substring(page, at + 1, 1)), 24)
+        return F.shiftleft(level, _WORD_BITS).bitwiseOR(word.bitwiseAND((1 << _WORD_BITS) - 1))
 
-def _signatures(texts: DataFrame, rarity: bytes, threshold: float) -> DataFrame:
-    """Per line with words: its key, a hash and a sketch of its word set, and its rarest words."""
+    return key
 
-    def by_rarity(word: Column) -> Column:
-        counter = word.bitwiseAND(len(rarity) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(rarity), counter + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, _WORD_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _WORD_BITS))
 
-    def bitmap(flag) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            place = word.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", flag(word), place))
+def _signatures(
+    texts: DataFrame, by_rarity: Callable[[Column], Column], threshold: float
+) -> DataFrame:
+    """Per line with words: its key and hash, a sketch of its word set, and its rarest words.
 
-        return F.aggregate("words", F.lit(0).cast("long"), flip)
+    Each word flips one of ``bits``. Half of all words also flip it in ``half_bits``.
+    """
+    single_bits = [1 << place for place in range(63)] + [-1 << 63]
+
+    def bitmap(flips: list[int]) -> Column:
+        def flip(bits: Column, key: Column) -> Column:
+            return bits.bitwiseXOR(F.lit(flips)[key.bitwiseAND(len(flips) - 1)])
 
-    size = F.size("words")
-    prefix = F.slice(F.sort_array(F.transform("words", by_rarity)), 1, _prefix(size, threshold))
+        return F.aggregate("keys", F.lit(0).cast("long"), flip)
+
+    line, size = F.col("line"), F.size("keys")
+    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
+    keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), by_rarity))
     return (
-        texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .filter(F.col("line").rlike(r"\S"))
-        .select(
-            "doc",
-            _place(F.col("number")).alias("place"),
-            F.array_distinct(F.transform(words("line"), lambda w: F.xxhash64(w))).alias("words"),
-        )
+        texts.select("*", F.posexplode(F.split(_spaced_text(), "\n")).alias("number", "line"))
+        .withColumns({"place": _place(F.col("number")), "line_hash": F.xxhash64(line)})
+        .select(*_LINE, "line_hash", computed_once(keys).alias("keys"))
+        .filter(size > 0)
         .select(
             *_LINE,
-            F.xxhash64(F.sort_array("words")).alias("set_hash"),
+            "line_hash",
             size.alias("size"),
-            bitmap(lambda _: F.lit(1).cast("long")).alias("all_bits"),
-            bitmap(lambda word: F.shiftrightunsigned(word, 63)).alias("bits"),
-            prefix.alias("prefix"),
+            bitmap(single_bits).alias("bits"),
+            F.when(size >= _WIDE_BITMAP_WORDS, bitmap([0] * 64 + single_bits)).alias("half_bits"),
+            F.slice("keys", 1, _prefix(size, threshold)).alias("prefix"),
         )
-        .withColumn("more_bits", F.col("all_bits").bitwiseXOR(F.col("bits")))
-        .drop("all_bits")
     )
 
 
@@ -143,17 +176,10 @@ def _prefix(size: Column, overlap_share: float) -> Column:
     return (size - F.ceil(size * overlap_share - _SLACK) + 1).cast("int")
 
 
-def _fold_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest line of each word set, and the keys of all the others."""
-    identity = ["set_hash", *_SKETCH]
-    sets = store(
-        lines.groupBy(*identity)
-        .agg(F.min(F.struct(*_LINE, "prefix")).alias("first"), F.count("*").alias("lines"))
-        .select(*identity, "first.*", "lines")
-    )
-    repeated = sets.filter(F.col("lines") > 1).select(*identity, F.struct(*_LINE).alias("first"))
-    later = lines.join(repeated, identity).filter(F.struct(*_LINE) > F.col("first"))
-    return sets, store(later.select(*_LINE))
+def _fold_equal_lines(lines: DataFrame) -> DataFrame:
+    """The earliest of equal lines, with its sketch and the last ``word`` of its prefix."""
+    equal = lines.groupBy("line_hash", *_SKETCH, F.element_at("prefix", -1).alias("word"))
+    return equal.agg(F.min(_line()).alias("first")).select("*", "first.*").drop("first")
 
 
 def _line(prefix: str = "") -> Column:
@@ -167,23 +193,22 @@ def _overlap_needed(threshold: float) -> Column:
 def _sketches_allow(threshold: float) -> Column:
     """The length filter and the bitmap filter, for a line and the ``other_`` one."""
     size, other_size = F.col("size"), F.col("other_size")
-    unshared = sum(
-        F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _SKETCH[1:]
-    )
+    differ, in_half = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in _SKETCH[1:])
+    in_half = F.coalesce(in_half, F.lit(0))
+    unshared = F.bit_count(in_half) + F.bit_count(differ.bitwiseXOR(in_half))
     lengths_fit = F.least(size, other_size) >= F.greatest(size, other_size) * threshold - _SLACK
     return lengths_fit & (size + other_size - unshared >= 2 * _overlap_needed(threshold))
 
 
-def _neighbour_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def _neighbour_pairs(lines: DataFrame, threshold: float) -> DataFrame:
     """Each line with the few before it whose prefix ends in the same word."""
-    word = F.element_at("prefix", -1)
-    occurrences = F.pow(2.0, F.shiftright(word, _WORD_BITS) / _LEVELS_PER_DOUBLING)
-    salt = F.pmod("set_hash", F.ceil(occurrences / NEIGHBOURHOOD_LINES))
+    occurrences = F.pow(2.0, F.shiftright("word", _WORD_BITS) / _LEVELS_PER_DOUBLING)
+    salt = F.pmod("line_hash", F.ceil(occurrences / NEIGHBOURHOOD_LINES))
     nearby = Window.partitionBy("word", "salt").orderBy(*_LINE)
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in _LINE + _SKETCH))
     others = F.array(*(F.lag(other, back).over(nearby) for back in range(1, NEIGHBOURS + 1)))
     return (
-        sets.select(*_LINE, *_SKETCH, word.alias("word"), salt.alias("salt"))
+        lines.withColumn("salt", salt)
         .select(*_LINE, *_SKETCH, others.alias("others"))
         .select(*_LINE, *_SKETCH, F.inline("others"))
         .filter(_sketches_allow(threshold))
@@ -198,7 +223,8 @@ def _prefix_pairs(index: DataFrame, threshold: float, part: int, parts: int) ->
     settled line does not probe, so it is indexed under its whole prefix.
     """
     postings = (
-        index.select(*_LINE, *_SKETCH, "settled", F.posexplode("prefix").alias("at", "word"))
+        index.filter(F.isnotnull("settled"))
+        .select(*_LINE, *_SKETCH, "settled", F.posexplode("prefix").alias("at", "word"))
         .filter(F.col("word") % parts == part)
         .withColumn("rest", F.col("size") - F.col("at"))
     )
@@ -241,11 +267,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
         .select(F.inline(F.transform("numbers", pick)))
         .distinct()
     )
-    one, other = (F.array_distinct(words(name)) for name in ("line", "earlier_line"))
+    both = F.struct(words("line").alias("one"), words("earlier_line").alias("other"))
+    one, other = F.col("both.one"), F.col("both.other")
     similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
     matched = store(
         pairs.join(spelled.toDF("later", "line"), "later")
         .join(spelled.toDF("earlier", "earlier_line"), "earlier")
+        .select("later", computed_once(both).alias("both"))
         .filter(similarity >= threshold)
         .select("later.*")
         .distinct()
