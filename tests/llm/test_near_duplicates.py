@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm import corpora
-from tripmart.llm import parcels
+from tripmart.llm import linking, parcels
 from tripmart.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tripmart.llm.weighted_sampling import weighted_samples
 
@@ -50,6 +50,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
 )
 def test_groups_match_brute_force(spark, monkeypatch, similarity):
     monkeypatch.setattr(parcels, "MOST_BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 10_000)
     rng = random.Random(0)
     boilerplate = corpora.prose(rng, 200)
     texts = [corpora.prose(rng, 150) for _ in range(10)]

@@ -3,26 +3,20 @@
 Weighing shingles by rarity keeps boilerplate from making unrelated pages look alike. Consistent
 weighted samples are banded, texts that agree in a band are candidates, and candidates are linked if
 their weighted Jaccard similarity really reaches the threshold. Groups are connected components.
-
-A bucket never becomes all its pairs. Its members are first held against its most central one, which
-joins up a group of copies. Only members that are still outside that one's group are then held
-against the others, so every link that could join two groups is tried.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripmart.llm.frames import LAST_ID, store, unwrap, wrap_documents
+from tripmart.llm.linking import SLACK, verified_components
 from tripmart.llm.parcels import bucket_count
 from tripmart.llm.shingles import in_chunks, shared_shingles, weigh
 from tripmart.llm.weighted_sampling import band_keys, weighted_samples
-from tripmart.operators.frames import prefixed
-from tripmart.operators.graphs import connected_components
 from tripmart.storage.scratch import release
 
 _SKETCHES = pa.schema(
@@ -34,9 +28,6 @@ _SKETCHES = pa.schema(
         "bands": pa.list_(pa.int64()),
     }
 )
-_ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f4")])
-_MEMBER = ["node", "weight", "shared_weight"]
-_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -118,7 +109,7 @@ def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     sketches = _sketches(texts, similarity)
-    components = _components(sketches, similarity.threshold)
+    components = verified_components(sketches, similarity.threshold)
     members = store(
         texts.join(components, "node", "left")
         .filter(F.isnotnull("component") | (F.col("copies") > 1))
@@ -153,11 +144,10 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for node, vector in zip(chunk["node"].to_pylist(), vectors):
             weight = vector.weights.sum(dtype=float)
             shared_weight = vector.weights[vector.is_shared].sum(dtype=float)
-            if weight and shared_weight >= (similarity.threshold - _SLACK) * weight:
-                entries = np.rec.fromarrays([vector.shingles, vector.weights], _ENTRY)
+            if weight and shared_weight >= (similarity.threshold - SLACK) * weight:
                 drawn = weighted_samples(vector.shingles, vector.weights, samples)
-                packed, bands = entries[vector.is_shared], band_keys(drawn, similarity.bands)
-                rows.append((node, weight, shared_weight, packed.tobytes(), bands))
+                bands = band_keys(drawn, similarity.bands)
+                rows.append((node, weight, shared_weight, vector.packed(), bands))
         return pa.Table.from_struct_array(pa.array(rows, pa.struct(_SKETCHES)))
 
     answers = store(shared_shingles(texts, width, bucket_count(texts, text_bytes or 0)))
@@ -169,84 +159,3 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     release(answers)
     return sketches
-
-
-def _components(sketches: DataFrame, threshold: float) -> DataFrame:
-    """The ``component`` of each ``node`` that is linked to another."""
-    members = sketches.select(*_MEMBER, F.explode("bands").alias("band"))
-    centrality = (F.col("shared_weight") / F.col("weight")).alias("centrality")
-    centres = (
-        members.groupBy("band")
-        .agg(F.max(F.struct(centrality, *_MEMBER)).alias("centre"), F.count("*").alias("size"))
-        .filter(F.col("size") > 1)
-        .select("band", *(F.col("centre")[name].alias(f"other_{name}") for name in _MEMBER))
-    )
-    buckets = store(members.join(centres, "band"))
-    tried = store(_candidates(buckets, threshold))
-    links = _verified(tried, sketches, threshold)
-    near_centres = store(connected_components(links))
-
-    def labelled(rows: DataFrame, node: str, label: str) -> DataFrame:
-        joined = rows.join(near_centres.toDF(node, label), node, "left")
-        return joined.withColumn(label, F.coalesce(label, node))
-
-    placed = store(
-        labelled(labelled(buckets, "node", "label"), "other_node", "centre_label")
-        .filter(F.col("node") != F.col("other_node"))
-        .select("band", *_MEMBER, "label", (F.col("label") != F.col("centre_label")).alias("apart"))
-    )
-    across = (
-        prefixed(placed, "other", keep=["band"])
-        .join(placed.filter("apart"), "band")
-        .filter(F.col("label") != F.col("other_label"))
-        .filter(~F.col("other_apart") | (F.col("node") < F.col("other_node")))
-    )
-    untried = _candidates(across, threshold).join(tried, ["source", "target"], "left_anti")
-    more_links = _verified(untried, sketches, threshold)
-
-    bridges = labelled(labelled(more_links, "source", "one"), "target", "other")
-    merged = connected_components(bridges.select("one", "other").toDF("source", "target"))
-    components = store(
-        near_centres.toDF("node", "label")
-        .join(merged.toDF("label", "component"), "label", "left")
-        .select("node", F.coalesce("component", "label").alias("component"))
-        .union(merged)
-        .distinct()
-    )
-    release(buckets, tried, links, near_centres, placed, more_links)
-    return components
-
-
-def _candidates(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of a node and an ``other_`` one whose weights let them be similar."""
-    most_shared = F.least("shared_weight", "other_shared_weight")
-    is_possible = _jaccard(most_shared) >= threshold - 2 * _SLACK
-    ends = F.least("node", "other_node"), F.greatest("node", "other_node")
-    possible = pairs.filter(is_possible & (F.col("node") != F.col("other_node")))
-    return possible.select(*ends).toDF("source", "target").distinct()
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("weight") + F.col("other_weight") - shared)
-
-
-def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    vectors = sketches.select("node", "weight", "vector")
-    shared = F.arrow_udf(_shared_weight, "double")("vector", "other_vector")
-    return store(
-        pairs.join(vectors.toDF("source", "weight", "vector"), "source")
-        .join(vectors.toDF("target", "other_weight", "other_vector"), "target")
-        .filter(_jaccard(shared) >= threshold - _SLACK)
-        .select("source", "target")
-    )
-
-
-def _shared_weight(vectors: pa.Array, others: pa.Array) -> pa.Array:
-    """For each pair of vectors, the sum of the smaller weight of every shingle."""
-    sums = []
-    for packed, other_packed in zip(vectors, others):
-        one, other = (np.frombuffer(x.as_buffer(), _ENTRY) for x in (packed, other_packed))
-        facing = other[np.searchsorted(other["shingle"], one["shingle"]) % len(other)]
-        smaller = np.minimum(one["weight"], facing["weight"])
-        sums.append(smaller[one["shingle"] == facing["shingle"]].sum(dtype=float))
-    return pa.array(sums, pa.float64())

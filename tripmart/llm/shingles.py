@@ -32,6 +32,17 @@ class Vector:
     weights: np.ndarray
     is_shared: np.ndarray
 
+    def packed(self) -> bytes:
+        """The shared shingles and then their weights, which are few and so compress together."""
+        return self.shingles[self.is_shared].tobytes() + self.weights[self.is_shared].tobytes()
+
+
+def overlap(packed: bytes, other_packed: bytes) -> float:
+    """The sum of the smaller weight of every shingle, for two packed vectors."""
+    (shingles, weights), (others, other_weights) = map(_unpacked, (packed, other_packed))
+    facing = np.searchsorted(others, shingles) % len(others)
+    return np.minimum(weights, other_weights[facing])[shingles == others[facing]].sum(dtype=float)
+
 
 def in_chunks(texts: DataFrame) -> DataFrame:
     """Add ``chunk``, which neighbouring rows with a batch's worth of ``text`` share.
@@ -96,6 +107,11 @@ def weigh(
         yield Vector(shingles[start:end], weights[start:end], frequency[start:end] > 1)
 
 
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    shingles = np.frombuffer(packed, np.uint64, len(packed) // 12)
+    return shingles, np.frombuffer(packed, np.float32, offset=shingles.nbytes)
+
+
 def _term_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingles in order, how often it has them, and where each text starts.
 
