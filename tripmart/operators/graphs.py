@@ -4,7 +4,7 @@ Every loop runs until its answer is final and stores its state as a scratch tabl
 stays short and a lost executor repeats at most one pass. A pass frees the one before it.
 """
 
-from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tripmart.functions import ColumnOrName
 from tripmart.functions.measures import floor_divide
 from tripmart.storage.scratch import materialize, release
 
+EDGES_PER_TASK = 100_000
 RANK_STEPS_PER_PASS = 10
 MOST_RANK_PASSES = 200
 
@@ -29,11 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(edges)
-    for attempt in count():
-        merges.append(materialize(_lowest_neighbours(edges, attempt)))
-        edges = _superseding(edges, _contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+    all_tasks = tasks = max(1, ceil(edges.count() / EDGES_PER_TASK))
+    while tasks:
+        merges.append(materialize(_lowest_neighbours(edges, len(merges)).coalesce(tasks)))
+        edges = _superseding(edges, _contract(edges, merges[-1]).coalesce(tasks))
+        tasks = ceil(edges.count() / EDGES_PER_TASK)
 
     labels = merges[-1]
     for merge in reversed(merges[:-1]):
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merge.join(later, "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    labels = materialize(labels)
+    labels = materialize(labels.coalesce(all_tasks))
     release(edges, *merges)
     return labels
 
@@ -105,7 +106,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     # One number orders paths by cost, then hops, as no candidate has twice as many hops as nodes.
     base = 2 * _nodes(edges).count() + 1
     hops = F.col("length") % base
-    paths = edges.select("source", "target", (F.col("cost") * base + 1).alias("length"))
+    length = (F.col("cost") * base + 1).alias("length")
+    paths = _superseding(edges, edges.select("source", "target", length))
 
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     covered = 1
