@@ -14,7 +14,7 @@ from tripmart.model import AGGREGATE, DIM_DATE, FACT, Star
 from tripmart.plans import loads
 from tripmart.session import overridden
 from tripmart.storage.store import Store
-from tripmart.warehouse import compaction, distinct_trips, loading, partials, rebuild
+from tripmart.warehouse import compaction, distinct_trips, loading, partials, rebuild, tables
 from tripmart.warehouse.audit import audit_star
 
 LOADED = (
@@ -62,6 +62,12 @@ def test_a_rebuilt_warehouse_takes_new_and_redelivered_files(spark, store, loade
     assert audit_star(Star.published(replaced), current).enforce()["findings"] == []
 
 
+def test_a_first_calendar_covers_the_trips_stored_before_it(spark, store, loaded):
+    tables.replace_fact(store, loaded, samples.zones_frame(spark))
+    version = loading.load_files(store, samples.trips_frame(spark, INCOMING[1]))
+    assert version.read(DIM_DATE).count() == 56
+
+
 def test_a_compaction_balances_dates_and_keeps_every_row(spark, store):
     days = [None, "2009-01-01", *["2024-01-05"] * 9, *(f"2024-01-{10 + n}" for n in range(20))]
     trips = [trip(day, file=(JANUARY, MARCH)[n % 2]) for n, day in enumerate(days)]

@@ -6,11 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tripmart import model
-from tripmart.functions.clock import day_of_key
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT
 from tripmart.storage.store import Table, Version
 from tripmart.streaming.job import StreamJob
-from tripmart.warehouse.facts import stage_calendar
+from tripmart.warehouse.facts import span_of, stage_calendar
 
 
 def with_dimensions(job: StreamJob, zones: DataFrame) -> StreamJob:
@@ -21,12 +20,8 @@ def with_dimensions(job: StreamJob, zones: DataFrame) -> StreamJob:
 
     def stage_batch(version: Version, batch: DataFrame) -> Mapping[str, Table]:
         tables = dict(job.stage_batch(version, batch))
-        if FACT in tables:
-            span = _written(version, FACT, tables[FACT]).agg(*model.key_span())
-        else:
-            days = model.date_span([day_of_key("pickup_date_key")])
-            span = _written(version, AGGREGATE, tables[AGGREGATE]).agg(*days)
-        tables[DIM_DATE] = stage_calendar(version, span)
+        dated = FACT if FACT in tables else AGGREGATE
+        tables[DIM_DATE] = stage_calendar(version, span_of(_written(version, dated, tables[dated])))
         if DIM_ZONE not in version.tables:
             tables[DIM_ZONE] = version.store.stage(DIM_ZONE, model.dim_zone(zones))
         return tables

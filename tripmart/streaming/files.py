@@ -20,6 +20,7 @@ from tripmart.operators.frames import union_all
 from tripmart.session import local_frame
 from tripmart.sources import raw
 from tripmart.sources.schemas import CORE_COLUMNS, TRIP_FILE_SCHEMA
+from tripmart.storage.scratch import materialize, release
 from tripmart.storage.store import Store, Table, Version
 from tripmart.streaming.dimensions import with_dimensions
 from tripmart.streaming.job import StreamJob, StreamOptions, stage_append
@@ -81,10 +82,12 @@ def _stage_files(version: Version, listing: DataFrame) -> Mapping[str, Table]:
     paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for (path,) in listing.collect()]
     trips, reasons = _read_usable(spark, paths)
     fact = fact_rows(trips)
+    changes = materialize(day_zone_aggregate(fact))
     tables = {
         FACT: stage_append(version, FACT, fact),
-        AGGREGATE: DAY_ZONE.upsert(version, day_zone_aggregate(fact)).table,
+        AGGREGATE: DAY_ZONE.upsert(version, changes).table,
     }
+    release(changes)
     if reasons:
         rejected = local_frame(spark, reasons.items(), "path string, reason string")
         tables[REJECTED_FILES] = stage_append(version, REJECTED_FILES, rejected)

@@ -11,7 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tripmart import model
-from tripmart.model import DIM_DATE, FACT, SPAN
+from tripmart.functions.clock import day_of_key
+from tripmart.model import AGGREGATE, DATE_KEYS, DIM_DATE, FACT, SPAN
 from tripmart.operators.keys import file_extents
 from tripmart.sources.schemas import POSITION
 from tripmart.storage.store import Store, Table, Version
@@ -50,9 +51,20 @@ def bundles(parts: Iterable[str]) -> list[str]:
     return [name for name in parts if name.startswith(BUNDLE)]
 
 
+def span_of(rows: DataFrame) -> DataFrame:
+    """The ``first_day`` and ``last_day`` of the date keys in rows of a fact or an aggregate."""
+    keys = [name for name in DATE_KEYS if name in rows.columns]
+    return rows.agg(*model.date_span([day_of_key(name) for name in keys]))
+
+
 def stage_calendar(version: Version, spans: DataFrame) -> Table:
-    """Stage the version's calendar, widened to cover every ``first_day`` and ``last_day``."""
+    """Stage the version's calendar, widened to cover every ``first_day`` and ``last_day``.
+
+    A version without a calendar gets one that also covers what it has stored.
+    """
     spans = spans.select(*SPAN)
     if DIM_DATE in version.tables:
         spans = spans.union(version.read(DIM_DATE).select("date_day", "date_day"))
+    elif dated := [name for name in (FACT, AGGREGATE) if name in version.tables]:
+        spans = spans.union(span_of(version.read(dated[0])))
     return version.store.stage(DIM_DATE, model.dim_date(spans, SPAN))
