@@ -6,37 +6,31 @@ leave room for enough overlap (Xiao et al., 2008). A bitmap of each line bounds
 lines do not share (Sandes et al., 2020), which leaves few pairs to verify on their real words.
 
 One earlier match is enough to remove a line, so a group of copies never becomes all its pairs.
-Equal lines are folded first. Then each line tries its nearest predecessors, which settles
+Equal lines are folded first. Then each line tries a few likely predecessors, which settles
 groups of near copies. Only the lines that are left probe the whole index.
 """
 
-import struct
-import zlib
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.frames import DOCUMENT_KEY, computed_once, store, unwrap, words, wrap_documents
+from tripmart.llm.frames import DOCUMENT_KEY, computed_once, store, unwrap, wrap_documents
+from tripmart.llm.hashed_table import HashedTable
 from tripmart.operators.frames import prefixed, stack, union_all
 from tripmart.storage.scratch import release
 
-# By default there is about a counter per document, within these powers of two.
-FEWEST_COUNTER_BITS, MOST_COUNTER_BITS = 16, 22
-NEIGHBOURS = 3
+# By default there is about a counter per document, and at least two to this power.
+FEWEST_COUNTER_BITS = 16
+NEIGHBOURS = 2
+# A word that this many lines propose to meet under draws all other lines that have it.
+CROWD_LINES = 16
 # Lines that look for neighbours under one word are split into groups of about this many.
-NEIGHBOURHOOD_LINES = 1_024
+NEIGHBOURHOOD_LINES = 65_536
 
 _LINE = ["doc", "place"]
 _SKETCH = ["size", "bits", "half_bits"]
 _LEVELS_PER_DOUBLING = 2
 _WORD_BITS = 40
 _SLACK = 1e-9
-# The table of counters has 2 ** _PAGE_BITS pages, which also keeps it out of printed plans.
-_PAGE_BITS = 2
-# Spark's quickest way from a byte to a number is the top byte of its CRC, which is one to one. At
-# index n stands the byte that is read as n in that way.
-_BYTE_READ_AS = sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte])))
 # From this many words on, a line's bitmap has 128 bits instead of 64.
 _WIDE_BITMAP_WORDS = 64
 _BLANKS = "\t\v\f\r"
@@ -73,10 +67,8 @@ def remove_similar_lines(
     wrapped = wrap_documents(docs, id_column, text_column)
     texts = wrapped.select(*DOCUMENT_KEY, "text")
     counter_bits = counter_bits or max(texts.count().bit_length(), FEWEST_COUNTER_BITS)
-    by_rarity = _rarity_order(texts, min(max(counter_bits, _PAGE_BITS), MOST_COUNTER_BITS))
-
-    lines = store(_signatures(texts, by_rarity, threshold), **_FOR_HASHES)
-    firsts = store(_fold_equal_lines(lines), **_FOR_HASHES)
+    lines = store(_signatures(texts, _rarity(texts, counter_bits), threshold), **_FOR_HASHES)
+    firsts = store(_fold_equal_lines(_with_meeting_word(lines, counter_bits)), **_FOR_HASHES)
     settled = _verified(_neighbour_pairs(firsts, threshold), texts, threshold)
     flags = stack("settled", {False: firsts.select(*_LINE), True: settled})
     flags = flags.groupBy(*_LINE).agg(F.max("settled").alias("settled"))
@@ -90,7 +82,8 @@ def remove_similar_lines(
     known = index.filter(F.coalesce("settled", F.lit(True))).select(*_LINE)
     removed = store(_by_document(known.union(matched)))
     release(index, *pairs, matched)
-    return _without_lines(wrapped.join(removed, DOCUMENT_KEY, "left"))
+    marked = wrapped.drop("text").join(removed, DOCUMENT_KEY, "left")
+    return _without_lines(marked, F.col("row")[text_column])
 
 
 def _spaced_text() -> Column:
@@ -100,47 +93,27 @@ def _spaced_text() -> Column:
     return F.when(has_others, F.regexp_replace(text, f"[{_BLANKS}]", " ")).otherwise(text)
 
 
-def _rarity_order(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
-    """Count all words. Gives what turns a word's hash into a key that sorts rare words first.
-
-    The key's high bits are the level of the word's counter, the logarithm of its count.
-    """
-    word = F.explode(F.split("line", " "))
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
-    entry = F.lpad(F.hex(F.shiftleft("counter", 8) + level), 8, "0")
-    portions = (
+def _rarity(texts: DataFrame, counter_bits: int) -> HashedTable:
+    """Count all words by their hash. A counter's level grows with the logarithm of its count."""
+    hashes = (
         texts.select(F.explode(F.split(_spaced_text(), "\n")).alias("line"))
-        .select(word.alias("word"))
-        .groupBy(F.shiftrightunsigned(F.xxhash64("word"), 64 - counter_bits).alias("counter"))
-        .count()
-        .groupBy(F.col("counter") % 100)
-        .agg(F.unhex(F.concat_ws("", F.collect_list(entry))))
+        .select(F.explode(F.split("line", " ")).alias("word"))
+        .select(F.xxhash64("word").alias("hash"))
     )
-    table = bytearray(1 << counter_bits)
-    for _, entries in portions.collect():
-        for (packed,) in struct.iter_unpack(">I", entries):
-            table[packed >> 8] = _BYTE_READ_AS[packed % 256]
-    size = len(table) >> _PAGE_BITS
-    pages = F.array(*(F.lit(table[at : at + size]) for at in range(0, len(table), size)))
+    return HashedTable(hashes, F.floor(_LEVELS_PER_DOUBLING * F.log2(F.count("*"))), counter_bits)
 
-    def key(word: Column) -> Column:
-        page = pages[F.shiftrightunsigned(word, 64 - _PAGE_BITS)]
-        at = F.shiftrightunsigned(word, 64 - counter_bits).bitwiseAND(size - 1).cast("int")
-        level = F.shiftright(F.crc32(F.substring(page, at + 1, 1)), 24)
-        return F.shiftleft(level, _WORD_BITS).bitwiseOR(word.bitwiseAND((1 << _WORD_BITS) - 1))
 
-    return key
-
-
-def _signatures(
-    texts: DataFrame, by_rarity: Callable[[Column], Column], threshold: float
-) -> DataFrame:
+def _signatures(texts: DataFrame, levels: HashedTable, threshold: float) -> DataFrame:
     """Per line with words: its key and hash, a sketch of its word set, and its rarest words.
 
     Each word flips one of ``bits``. Half of all words also flip it in ``half_bits``.
     """
     single_bits = [1 << place for place in range(63)] + [-1 << 63]
 
+    def by_rarity(word: Column) -> Column:
+        own_bits = word.bitwiseAND((1 << _WORD_BITS) - 1)
+        return F.shiftleft(levels[word], _WORD_BITS).bitwiseOR(own_bits)
+
     def bitmap(flips: list[int]) -> Column:
         def flip(bits: Column, key: Column) -> Column:
             return bits.bitwiseXOR(F.lit(flips)[key.bitwiseAND(len(flips) - 1)])
@@ -152,9 +125,9 @@ def _signatures(
     keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), by_rarity))
     return (
         texts.select("*", F.posexplode(F.split(_spaced_text(), "\n")).alias("number", "line"))
+        .filter(F.ltrim(line) != "")
         .withColumns({"place": _place(F.col("number")), "line_hash": F.xxhash64(line)})
-        .select(*_LINE, "line_hash", computed_once(keys).alias("keys"))
-        .filter(size > 0)
+        .select(*_LINE, "line_hash", keys.alias("keys"))
         .select(
             *_LINE,
             "line_hash",
@@ -176,18 +149,42 @@ def _prefix(size: Column, overlap_share: float) -> Column:
     return (size - F.ceil(size * overlap_share - _SLACK) + 1).cast("int")
 
 
+def _with_meeting_word(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """Add a ``word`` of the prefix that near copies tend to agree on, and the line's ``oddities``.
+
+    Oddities are words far rarer than the prefix's last, as the edits in one of many copies are.
+    Each line proposes the first word after them, and then follows the largest crowd that it can.
+    """
+    level = F.shiftright(F.element_at("prefix", -1), _WORD_BITS) - _LEVELS_PER_DOUBLING
+    odd = F.filter("prefix", lambda word: word < F.shiftleft(level, _WORD_BITS))
+    lines = lines.withColumn("oddities", F.size(odd))
+    proposal = F.shiftleft(F.get("prefix", F.col("oddities")), 64 - _WORD_BITS).alias("hash")
+    crowd = F.floor(F.log2(1 + F.count("*") / CROWD_LINES))
+    crowds = HashedTable(lines.select(proposal, "line_hash").distinct(), crowd, counter_bits + 2)
+
+    def by_crowd(word: Column) -> Column:
+        return word - F.shiftleft(crowds[F.shiftleft(word, 64 - _WORD_BITS)], _WORD_BITS + 8)
+
+    usual = F.slice("prefix", F.col("oddities") + 1, F.size("prefix"))
+    chosen = F.array_min(F.transform(usual, by_crowd))
+    return lines.withColumn("word", F.pmod(chosen, F.lit(1 << _WORD_BITS + 8)))
+
+
 def _fold_equal_lines(lines: DataFrame) -> DataFrame:
-    """The earliest of equal lines, with its sketch and the last ``word`` of its prefix."""
-    equal = lines.groupBy("line_hash", *_SKETCH, F.element_at("prefix", -1).alias("word"))
-    return equal.agg(F.min(_line()).alias("first")).select("*", "first.*").drop("first")
+    """The earliest of equal lines, without its prefix but with the number of ``copies``."""
+    equal = lines.groupBy("line_hash", *_SKETCH, "oddities", "word")
+    folded = equal.agg(F.min(_line()).alias("first"), F.count("*").alias("copies"))
+    return folded.select("*", "first.*").drop("first")
 
 
 def _line(prefix: str = "") -> Column:
     return F.struct(*(F.col(prefix + name).alias(name) for name in _LINE))
 
 
-def _overlap_needed(threshold: float) -> Column:
-    return (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - _SLACK
+def _overlap_needed(threshold: float, sizes: Column | None = None) -> Column:
+    """The words that two lines must share, by default a line and the ``other_`` one."""
+    sizes = F.col("size") + F.col("other_size") if sizes is None else sizes
+    return sizes * (threshold / (1 + threshold)) - _SLACK
 
 
 def _sketches_allow(threshold: float) -> Column:
@@ -201,18 +198,21 @@ def _sketches_allow(threshold: float) -> Column:
 
 
 def _neighbour_pairs(lines: DataFrame, threshold: float) -> DataFrame:
-    """Each line with the few before it whose prefix ends in the same word."""
+    """Each line with the last few, and the plainest, of those before it with its meeting word."""
     occurrences = F.pow(2.0, F.shiftright("word", _WORD_BITS) / _LEVELS_PER_DOUBLING)
     salt = F.pmod("line_hash", F.ceil(occurrences / NEIGHBOURHOOD_LINES))
     nearby = Window.partitionBy("word", "salt").orderBy(*_LINE)
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in _LINE + _SKETCH))
-    others = F.array(*(F.lag(other, back).over(nearby) for back in range(1, NEIGHBOURS + 1)))
+    before = nearby.rowsBetween(Window.unboundedPreceding, -1)
+    plainest = F.max_by(other, F.col("copies") - F.col("oddities")).over(before)
+    others = F.array(plainest, *(F.lag(other, 1 + back).over(nearby) for back in range(NEIGHBOURS)))
     return (
         lines.withColumn("salt", salt)
         .select(*_LINE, *_SKETCH, others.alias("others"))
         .select(*_LINE, *_SKETCH, F.inline("others"))
         .filter(_sketches_allow(threshold))
         .select(_line().alias("later"), _line("other_").alias("earlier"))
+        .distinct()
     )
 
 
@@ -255,26 +255,33 @@ def _by_document(lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The keys of the later lines of those pairs whose words really are similar enough."""
     pairs = store(pairs)
-    wanted = _by_document(pairs.select(F.inline(F.array("later", "earlier"))))
+    ends = pairs.select(F.inline(F.array("later", "earlier")))
+    # Marks keep most documents without such a line out of the shuffle.
+    lot = F.xxhash64("doc")
+    marks = HashedTable.marking(ends.select(lot.alias("hash")))
 
     def pick(number: Column) -> Column:
         key = F.struct("doc", _place(number).alias("place"))
         return F.struct(key.alias("key"), F.get("lines", number).alias("line"))
 
+    lines = F.split(_spaced_text(), "\n")
     spelled = store(
-        texts.join(wanted, DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, "numbers", computed_once(F.split("text", "\n")).alias("lines"))
+        texts.filter(marks[lot] == 1)
+        .join(_by_document(ends), DOCUMENT_KEY)
+        .select(*DOCUMENT_KEY, "numbers", computed_once(lines).alias("lines"))
         .select(F.inline(F.transform("numbers", pick)))
         .distinct()
     )
-    both = F.struct(words("line").alias("one"), words("earlier_line").alias("other"))
-    one, other = F.col("both.one"), F.col("both.other")
-    similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+    blank = F.array(F.lit(""))
+    both = F.array(*(F.array_except(F.split(name, " "), blank) for name in ("line", "other_line")))
+    one, other = F.col("both")[0], F.col("both")[1]
+    sizes = F.size(one) + F.size(other)
+    is_similar = F.size(F.array_intersect(one, other)) >= _overlap_needed(threshold, sizes)
     matched = store(
         pairs.join(spelled.toDF("later", "line"), "later")
-        .join(spelled.toDF("earlier", "earlier_line"), "earlier")
+        .join(spelled.toDF("earlier", "other_line"), "earlier")
         .select("later", computed_once(both).alias("both"))
-        .filter(similarity >= threshold)
+        .filter(is_similar)
         .select("later.*")
         .distinct()
     )
@@ -282,9 +289,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return matched
 
 
-def _without_lines(docs: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, text: Column) -> DataFrame:
     removed = F.sort_array(F.coalesce("numbers", F.array().cast("array<int>")))
-    split = docs.select("row", F.split("text", "\n").alias("lines"), removed.alias("removed_lines"))
+    split = docs.select("row", F.split(text, "\n").alias("lines"), removed.alias("removed_lines"))
     kept = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")
     findings = {
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
