@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tripmart.llm.arrays import merge_spans, opens_run, sized_slices
-from tripmart.llm.frames import DOCUMENT_KEY, store
+from tripmart.llm.frames import DOCUMENT_KEY, store, unwrap_struct
 from tripmart.llm.minimisers import Stretches
 from tripmart.llm.parcels import PARCELS, Layout, bucket_count
 from tripmart.llm.text import BATCH_BYTES, byte_lengths
@@ -45,7 +46,7 @@ class Batch:
         return _SETTLED.pack([(own_bucket, *_merged(*spans))])
 
 
-def survey(docs: DataFrame) -> tuple[int, pa.Array]:
+def size_up(docs: DataFrame) -> tuple[int, pa.Array]:
     """How many buckets wrapped documents need, and a bounded sample of excerpts from them."""
     size = F.octet_length("text")
     count, text_bytes = docs.agg(F.count("text"), F.sum(size)).first()
@@ -73,7 +74,7 @@ def with_repeated_spans(
 
     def deal_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for part in sized_slices(byte_lengths(rows["text"]), 2 * BATCH_BYTES):
+            for part in sized_slices(byte_lengths(rows["text"]), BATCH_BYTES):
                 yield from deal(_in_order(rows[part]))
 
     def search_bucket(parcels: pa.Table) -> pa.Table:
@@ -92,6 +93,20 @@ def with_repeated_spans(
     return docs.join(spans, DOCUMENT_KEY, "left")
 
 
+def with_findings(docs: DataFrame, cut: Callable[..., tuple], kind: pa.StructType) -> DataFrame:
+    """Unwrap documents with the fields of ``kind``, which ``cut`` makes of their text and spans."""
+
+    def cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        findings = [pa.array([], kind)]
+        for part in sized_slices(byte_lengths(texts), BATCH_BYTES):
+            rows = zip(texts[part].to_pylist(), spans[part].to_pylist())
+            findings.append(pa.array([cut(text or b"", found) for text, found in rows], kind))
+        return pa.concat_arrays(findings)
+
+    cutter = F.arrow_udf(cut_all, from_arrow_type(kind))
+    return unwrap_struct(docs, cutter(F.col("text").cast("binary"), "spans"))
+
+
 def cut_spans(items: bytes | list, spans: list[dict] | None) -> tuple[list[dict], list]:
     """The union of spans as maximal spans in order, and the pieces of ``items`` between them."""
     union, pieces, reached = [], [], 0

@@ -11,11 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tripmart.llm.arrays import offsets_of, runs
-from tripmart.llm.frames import LAST_ID, unwrap_struct, wrap_documents
+from tripmart.llm.frames import LAST_ID, wrap_documents
 from tripmart.llm.minimisers import Minimisers
 from tripmart.llm.parcels import Layout
 from tripmart.llm.repeats import (
@@ -23,7 +21,8 @@ from tripmart.llm.repeats import (
     Batch,
     SpanColumns,
     cut_spans,
-    survey,
+    size_up,
+    with_findings,
     with_repeated_spans,
 )
 from tripmart.llm.text import BY_WHITE_SPACE, Words, binary_array, gram_hashes
@@ -62,7 +61,7 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("a window needs at least one word")
     wrapped = wrap_documents(docs, id_column, text_column)
-    buckets, sample = survey(wrapped)
+    buckets, sample = size_up(wrapped)
     gram = min(MINIMISER_WORDS, window)
     sample_grams = gram_hashes(Words.of(sample, BY_WHITE_SPACE).hashes(), gram)
     minimisers = Minimisers(window, gram, sample_grams)
@@ -72,8 +71,7 @@ def remove_repeated_windows(
         lambda batch: _deal_super_kmers(batch, minimisers, buckets),
         lambda parcels: _search_bucket(parcels, window),
     )
-    cut = F.arrow_udf(_cut_words, from_arrow_type(_FINDINGS))
-    return unwrap_struct(found, cut(F.col("text").cast("binary"), "spans"))
+    return with_findings(found, _cut_words, _FINDINGS)
 
 
 def _deal_super_kmers(
@@ -168,11 +166,8 @@ def _least_by(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
     return least
 
 
-def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    findings = []
-    for text, found in zip(texts, spans.to_pylist()):
-        words = (text.as_py() or b"").split()
-        removed, pieces = cut_spans(words, found)
-        kept = b" ".join([b" ".join(piece) for piece in pieces if piece]).decode(errors="replace")
-        findings.append((len(words), len(words) - sum(map(len, pieces)), removed, kept))
-    return pa.array(findings, _FINDINGS)
+def _cut_words(text: bytes, spans: list[dict] | None) -> tuple:
+    words = text.split()
+    removed, pieces = cut_spans(words, spans)
+    kept = b" ".join([b" ".join(piece) for piece in pieces if piece]).decode(errors="replace")
+    return len(words), len(words) - sum(map(len, pieces)), removed, kept

@@ -14,11 +14,9 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tripmart.llm.arrays import GOLDEN, mix, offsets_of, opens_run, runs
-from tripmart.llm.frames import unwrap_struct, wrap_documents
+from tripmart.llm.frames import wrap_documents
 from tripmart.llm.loser_tree import merge_runs
 from tripmart.llm.minimisers import Minimisers
 from tripmart.llm.parcels import Layout
@@ -27,7 +25,8 @@ from tripmart.llm.repeats import (
     Batch,
     SpanColumns,
     cut_spans,
-    survey,
+    size_up,
+    with_findings,
     with_repeated_spans,
 )
 from tripmart.llm.text import FIRST_BYTES, eight_bytes, join_texts
@@ -68,7 +67,7 @@ def remove_repeated_bytes(
     if not 1 <= length <= LONGEST_WINDOW:
         raise ValueError(f"length must lie between 1 and {LONGEST_WINDOW}")
     wrapped = wrap_documents(docs, id_column, text_column)
-    buckets, sample = survey(wrapped)
+    buckets, sample = size_up(wrapped)
     corpus = _Corpus(sample, min(ANCHOR_BYTES, length))
     minimisers = Minimisers(length, corpus.gram, corpus.gram_hashes(slice(None)))
     splitters = _Splitters(corpus, minimisers, buckets)
@@ -78,8 +77,7 @@ def remove_repeated_bytes(
         lambda batch: _deal_sorted_runs(batch, minimisers, splitters),
         lambda parcels: _search_bucket(parcels, length, minimisers.gram),
     )
-    cut = F.arrow_udf(_cut_bytes, from_arrow_type(_FINDINGS))
-    return unwrap_struct(found, cut(F.col("text").cast("binary"), "spans"))
+    return with_findings(found, _cut_bytes, _FINDINGS)
 
 
 class _Corpus:
@@ -241,11 +239,7 @@ def _sorted_order(*keys: _Strings) -> np.ndarray:
     return np.argsort(rows.view(f"S{rows.shape[1]}")[:, 0], kind="stable")
 
 
-def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    findings = []
-    for text, found in zip(texts, spans.to_pylist()):
-        data = text.as_py() or b""
-        removed, pieces = cut_spans(data, found)
-        kept = b"".join(pieces)
-        findings.append((len(data), len(data) - len(kept), removed, kept))
-    return pa.array(findings, _FINDINGS)
+def _cut_bytes(text: bytes, spans: list[dict] | None) -> tuple:
+    removed, pieces = cut_spans(text, spans)
+    kept = b"".join(pieces)
+    return len(text), len(text) - len(kept), removed, kept
