@@ -1,12 +1,14 @@
 """The named corpus queries and the pipeline, on ordinary, awkward and empty tables."""
 
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql
+from tests.llm.corpora import assert_passed_through, with_clashing_columns
 from tripmart.llm import queries
 from tripmart.llm.frames import store
 
@@ -34,6 +36,14 @@ def test_no_documents_give_no_rows(spark, empty_corpus, name):
     assert getattr(queries, name)(spark, empty_corpus).collect() == []
 
 
+def test_sharded_documents_are_described_by_their_bytes(spark, odd_corpus):
+    docs = queries.read_table(spark, odd_corpus, "documents").collect()
+    texts = {row.doc_id: (row.text or "").encode() for row in docs}
+    assert {row.doc_id: row[1:3] for row in queries.sharding(spark, odd_corpus).collect()} == {
+        doc_id: (len(text) + 1, crc32(text)) for doc_id, text in texts.items()
+    }
+
+
 def test_sources_are_weighted_in_code_point_order_with_null_last(spark, odd_corpus):
     weights = queries.source_weights(queries.read_table(spark, odd_corpus, "documents"))
     assert dict(weights.collect()) == {"B": 3, "a": 1, "é": 2, None: 3}
@@ -55,7 +65,18 @@ def test_every_stage_takes_effect(spark, small_dir):
     assert docs.agg(F.count_distinct("text")).first()[0] == len(mixed)
 
 
-def test_the_pipeline_runs_on_awkward_and_empty_tables(spark, odd_corpus, empty_corpus):
-    places = [row.slot * 8 + row.shard for row in corpus_pipeline.run(spark, odd_corpus).collect()]
-    assert sorted(places) == list(range(len(places))) != []
+def test_every_stage_takes_odd_rows_and_columns(spark, odd_corpus):
+    stored = queries.read_table(spark, odd_corpus, "documents")
+    nameless = stored.filter("doc_id = 7").withColumn("doc_id", F.lit(None))
+    docs = odd = with_clashing_columns(stored.union(stored.filter("doc_id < 3")).union(nameless))
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == odd.dtypes
+        docs = store(stage(spark, docs, odd_corpus))
+    found = docs.collect()
+    assert sorted(row.slot * 8 + row.shard for row in found) == list(range(len(found)))
+    assert all(row.text.split() for row in found)
+    assert_passed_through(found[0], {"shard"})
+
+
+def test_the_pipeline_runs_on_empty_tables(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
