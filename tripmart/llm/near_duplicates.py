@@ -6,13 +6,15 @@ their weighted Jaccard similarity really reaches the threshold. Groups are conne
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.llm.frames import LAST_ID, store, unwrap, wrap_documents
+from tripmart.llm.frames import LAST_ID, computed_once, store, unwrap, wrap_documents
+from tripmart.llm.hashed_table import HashedTable
 from tripmart.llm.linking import SLACK, verified_components
 from tripmart.llm.parcels import bucket_count
 from tripmart.llm.shingles import in_chunks, shared_shingles, weigh
@@ -68,12 +70,18 @@ def group_near_duplicates(
     null text is a group of its own. A null id ranks last, and names a group only if it has no
     other. Repeated rows are each returned and counted. Long texts are compared whole.
     """
-    grouped = _with_groups(wrap_documents(docs, id_column, text_column), similarity)
+    # Beside the caller's columns, not wrapped with them, so that unused ones are not shuffled.
+    key, group = (f"{name}_{uuid4().hex}" for name in ("digest", "group"))
+    groups = _groups(wrap_documents(docs, id_column, text_column), similarity)
+    grouped = docs.withColumn(key, _digest(_lowered(F.col(text_column)))).join(
+        groups.select(F.col("digest").alias(key), F.struct("*").alias(group)), key, "left"
+    )
+    keeper = F.coalesce(f"{group}.keeper.doc", F.col(id_column).cast("long"))
     findings = {
-        "group_id": F.nullif(F.coalesce("keeper.doc", "doc"), F.lit(LAST_ID)),
-        "group_size": F.coalesce("group_size", F.lit(1)),
+        "group_id": F.nullif(keeper, F.lit(LAST_ID)),
+        "group_size": F.coalesce(f"{group}.group_size", F.lit(1)),
     }
-    return unwrap(grouped.withColumns(findings), list(findings))
+    return grouped.withColumns(findings).drop(key, group)
 
 
 def drop_near_duplicates(
@@ -84,21 +92,31 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``: one with the smallest id."""
-    grouped = _with_groups(wrap_documents(docs, id_column, text_column), similarity)
-    is_alone = F.isnull("keeper")
-    keepers = grouped.filter(F.struct("doc", "digest") == F.col("keeper"))
-    content = F.xxhash64(F.col("row").cast("string"))
-    one_each = keepers.groupBy("digest").agg(F.min_by("row", content).alias("row"))
-    return unwrap(grouped.filter(is_alone).select("row").union(one_each.select("row")), [])
+    wrapped = wrap_documents(docs, id_column, text_column)
+    groups = _groups(wrapped, similarity)
+    digest = computed_once(_digest(_lowered(F.col("text"))))
+    digested = wrapped.select("row", "doc", digest.alias("digest"))
+
+    # Marks keep most documents without a duplicate out of the shuffle.
+    lot = F.xxhash64("digest")
+    marks = HashedTable.marking(groups.select(lot.alias("hash")))
+    is_marked = F.isnotnull("digest") & (marks[lot] == 1)
+    keepers = (
+        digested.filter(is_marked)
+        .join(groups, "digest", "left")
+        .filter(F.isnull("keeper") | (F.struct("doc", "digest") == F.col("keeper")))
+        .groupBy("digest")
+        .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    )
+    return unwrap(digested.filter(~is_marked).select("row").union(keepers.select("row")), [])
 
 
-def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``digest``, and to rows in groups of several the ``keeper`` and the ``group_size``."""
-    lowered = F.lower("text").cast("binary")
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``keeper`` and ``group_size`` for the ``digest`` of each text in a group of several."""
     texts = store(
         in_chunks(
             docs.filter(F.isnotnull("text"))
-            .groupBy(lowered.alias("text"))
+            .groupBy(_lowered(F.col("text")).alias("text"))
             .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
         ).withColumns(
             {
@@ -122,7 +140,11 @@ def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     found = store(members.join(groups, "component").select("digest", "keeper", "group_size"))
     release(members)
-    return docs.select("row", "doc", _digest(lowered).alias("digest")).join(found, "digest", "left")
+    return found
+
+
+def _lowered(text: Column) -> Column:
+    return F.lower(text.cast("string")).cast("binary")
 
 
 def _digest(text: Column) -> Column:
