@@ -82,7 +82,8 @@ def remove_similar_lines(
     known = index.filter(F.coalesce("settled", F.lit(True))).select(*_LINE)
     removed = store(_by_document(known.union(matched)))
     release(index, *pairs, matched)
-    marked = wrapped.drop("text").join(removed, DOCUMENT_KEY, "left")
+    # Never broadcast: Spark would go by the stored size, a small fraction of these lists in memory.
+    marked = wrapped.drop("text").join(removed.hint("merge"), DOCUMENT_KEY, "left")
     return _without_lines(marked, F.col("row")[text_column])
 
 
