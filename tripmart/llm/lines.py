@@ -124,8 +124,11 @@ def _signatures(texts: DataFrame, levels: HashedTable, threshold: float) -> Data
     line, size = F.col("line"), F.size("keys")
     hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
     keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), by_rarity))
+    # Left to itself, Spark would hash the whole text again for each of its lines.
+    checksum = computed_once(F.col("checksum")).alias("checksum")
     return (
-        texts.select("*", F.posexplode(F.split(_spaced_text(), "\n")).alias("number", "line"))
+        texts.select("doc", "text", checksum)
+        .select("*", F.posexplode(F.split(_spaced_text(), "\n")).alias("number", "line"))
         .filter(F.ltrim(line) != "")
         .withColumns({"place": _place(F.col("number")), "line_hash": F.xxhash64(line)})
         .select(*_LINE, "line_hash", keys.alias("keys"))
