@@ -6,8 +6,8 @@ leave room for enough overlap (Xiao et al., 2008). A bitmap of each line bounds
 lines do not share (Sandes et al., 2020), which leaves few pairs to verify on their real words.
 
 One earlier match is enough to remove a line, so a group of copies never becomes all its pairs.
-Equal lines are folded first. Then each line tries a few likely predecessors, which settles
-groups of near copies. Only the lines that are left probe the whole index.
+Lines with the same words are folded first. Then each line tries a few likely predecessors, which
+settles groups of near copies. Only the lines that are left probe the whole index.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.frames import DOCUMENT_KEY, computed_once, store, unwrap, wrap_documents
 from tripmart.llm.hashed_table import HashedTable
+from tripmart.llm.line_signatures import LEVELS_PER_DOUBLING, SLACK, WORD_BITS, line_signatures
 from tripmart.operators.frames import prefixed, stack, union_all
 from tripmart.storage.scratch import release
 
@@ -28,11 +29,6 @@ NEIGHBOURHOOD_LINES = 65_536
 
 _LINE = ["doc", "place"]
 _SKETCH = ["size", "bits", "half_bits"]
-_LEVELS_PER_DOUBLING = 2
-_WORD_BITS = 40
-_SLACK = 1e-9
-# From this many words on, a line's bitmap has 128 bits instead of 64.
-_WIDE_BITMAP_WORDS = 64
 _BLANKS = "\t\v\f\r"
 # Hashes neither repeat nor compress, so Parquet need not try.
 _FOR_HASHES = {"compression": "snappy", "parquet.enable.dictionary": "false"}
@@ -67,7 +63,7 @@ def remove_similar_lines(
     wrapped = wrap_documents(docs, id_column, text_column)
     texts = wrapped.select(*DOCUMENT_KEY, "text")
     counter_bits = counter_bits or max(texts.count().bit_length(), FEWEST_COUNTER_BITS)
-    lines = store(_signatures(texts, _rarity(texts, counter_bits), threshold), **_FOR_HASHES)
+    lines = store(line_signatures(texts, threshold, counter_bits), **_FOR_HASHES)
     firsts = store(_fold_equal_lines(_with_meeting_word(lines, counter_bits)), **_FOR_HASHES)
     settled = _verified(_neighbour_pairs(firsts, threshold), texts, threshold)
     flags = stack("settled", {False: firsts.select(*_LINE), True: settled})
@@ -94,55 +90,6 @@ def _spaced_text() -> Column:
     return F.when(has_others, F.regexp_replace(text, f"[{_BLANKS}]", " ")).otherwise(text)
 
 
-def _rarity(texts: DataFrame, counter_bits: int) -> HashedTable:
-    """Count all words by their hash. A counter's level grows with the logarithm of its count."""
-    hashes = (
-        texts.select(F.explode(F.split(_spaced_text(), "\n")).alias("line"))
-        .select(F.explode(F.split("line", " ")).alias("word"))
-        .select(F.xxhash64("word").alias("hash"))
-    )
-    return HashedTable(hashes, F.floor(_LEVELS_PER_DOUBLING * F.log2(F.count("*"))), counter_bits)
-
-
-def _signatures(texts: DataFrame, levels: HashedTable, threshold: float) -> DataFrame:
-    """Per line with words: its key and hash, a sketch of its word set, and its rarest words.
-
-    Each word flips one of ``bits``. Half of all words also flip it in ``half_bits``.
-    """
-    single_bits = [1 << place for place in range(63)] + [-1 << 63]
-
-    def by_rarity(word: Column) -> Column:
-        own_bits = word.bitwiseAND((1 << _WORD_BITS) - 1)
-        return F.shiftleft(levels[word], _WORD_BITS).bitwiseOR(own_bits)
-
-    def bitmap(flips: list[int]) -> Column:
-        def flip(bits: Column, key: Column) -> Column:
-            return bits.bitwiseXOR(F.lit(flips)[key.bitwiseAND(len(flips) - 1)])
-
-        return F.aggregate("keys", F.lit(0).cast("long"), flip)
-
-    line, size = F.col("line"), F.size("keys")
-    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)))
-    keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), by_rarity))
-    # Left to itself, Spark would hash the whole text again for each of its lines.
-    checksum = computed_once(F.col("checksum")).alias("checksum")
-    return (
-        texts.select("doc", "text", checksum)
-        .select("*", F.posexplode(F.split(_spaced_text(), "\n")).alias("number", "line"))
-        .filter(F.ltrim(line) != "")
-        .withColumns({"place": _place(F.col("number")), "line_hash": F.xxhash64(line)})
-        .select(*_LINE, "line_hash", keys.alias("keys"))
-        .select(
-            *_LINE,
-            "line_hash",
-            size.alias("size"),
-            bitmap(single_bits).alias("bits"),
-            F.when(size >= _WIDE_BITMAP_WORDS, bitmap([0] * 64 + single_bits)).alias("half_bits"),
-            F.slice("keys", 1, _prefix(size, threshold)).alias("prefix"),
-        )
-    )
-
-
 def _place(line_number: Column) -> Column:
     """The document's checksum and the line's number as one value that sorts like the two."""
     return F.shiftleft(F.col("checksum").cast("long"), 32) + line_number
@@ -150,7 +97,7 @@ def _place(line_number: Column) -> Column:
 
 def _prefix(size: Column, overlap_share: float) -> Column:
     """How many first words must hold one of any ``overlap_share`` of all."""
-    return (size - F.ceil(size * overlap_share - _SLACK) + 1).cast("int")
+    return (size - F.ceil(size * overlap_share - SLACK) + 1).cast("int")
 
 
 def _with_meeting_word(lines: DataFrame, counter_bits: int) -> DataFrame:
@@ -159,19 +106,19 @@ def _with_meeting_word(lines: DataFrame, counter_bits: int) -> DataFrame:
     Oddities are words far rarer than the prefix's last, as the edits in one of many copies are.
     Each line proposes the first word after them, and then follows the largest crowd that it can.
     """
-    level = F.shiftright(F.element_at("prefix", -1), _WORD_BITS) - _LEVELS_PER_DOUBLING
-    odd = F.filter("prefix", lambda word: word < F.shiftleft(level, _WORD_BITS))
+    level = F.shiftright(F.element_at("prefix", -1), WORD_BITS) - LEVELS_PER_DOUBLING
+    odd = F.filter("prefix", lambda word: word < F.shiftleft(level, WORD_BITS))
     lines = lines.withColumn("oddities", F.size(odd))
-    proposal = F.shiftleft(F.get("prefix", F.col("oddities")), 64 - _WORD_BITS).alias("hash")
+    proposal = F.shiftleft(F.get("prefix", F.col("oddities")), 64 - WORD_BITS).alias("hash")
     crowd = F.floor(F.log2(1 + F.count("*") / CROWD_LINES))
     crowds = HashedTable(lines.select(proposal, "line_hash").distinct(), crowd, counter_bits + 2)
 
     def by_crowd(word: Column) -> Column:
-        return word - F.shiftleft(crowds[F.shiftleft(word, 64 - _WORD_BITS)], _WORD_BITS + 8)
+        return word - F.shiftleft(crowds[F.shiftleft(word, 64 - WORD_BITS)], WORD_BITS + 8)
 
     usual = F.slice("prefix", F.col("oddities") + 1, F.size("prefix"))
     chosen = F.array_min(F.transform(usual, by_crowd))
-    return lines.withColumn("word", F.pmod(chosen, F.lit(1 << _WORD_BITS + 8)))
+    return lines.withColumn("word", F.pmod(chosen, F.lit(1 << WORD_BITS + 8)))
 
 
 def _fold_equal_lines(lines: DataFrame) -> DataFrame:
@@ -188,7 +135,7 @@ def _line(prefix: str = "") -> Column:
 def _overlap_needed(threshold: float, sizes: Column | None = None) -> Column:
     """The words that two lines must share, by default a line and the ``other_`` one."""
     sizes = F.col("size") + F.col("other_size") if sizes is None else sizes
-    return sizes * (threshold / (1 + threshold)) - _SLACK
+    return sizes * (threshold / (1 + threshold)) - SLACK
 
 
 def _sketches_allow(threshold: float) -> Column:
@@ -197,13 +144,13 @@ def _sketches_allow(threshold: float) -> Column:
     differ, in_half = (F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in _SKETCH[1:])
     in_half = F.coalesce(in_half, F.lit(0))
     unshared = F.bit_count(in_half) + F.bit_count(differ.bitwiseXOR(in_half))
-    lengths_fit = F.least(size, other_size) >= F.greatest(size, other_size) * threshold - _SLACK
+    lengths_fit = F.least(size, other_size) >= F.greatest(size, other_size) * threshold - SLACK
     return lengths_fit & (size + other_size - unshared >= 2 * _overlap_needed(threshold))
 
 
 def _neighbour_pairs(lines: DataFrame, threshold: float) -> DataFrame:
     """Each line with the last few, and the plainest, of those before it with its meeting word."""
-    occurrences = F.pow(2.0, F.shiftright("word", _WORD_BITS) / _LEVELS_PER_DOUBLING)
+    occurrences = F.pow(2.0, F.shiftright("word", WORD_BITS) / LEVELS_PER_DOUBLING)
     salt = F.pmod("line_hash", F.ceil(occurrences / NEIGHBOURHOOD_LINES))
     nearby = Window.partitionBy("word", "salt").orderBy(*_LINE)
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in _LINE + _SKETCH))
