@@ -101,12 +101,14 @@ def drop_near_duplicates(
     lot = F.xxhash64("digest")
     marks = HashedTable.marking(groups.select(lot.alias("hash")))
     is_marked = F.isnotnull("digest") & (marks[lot] == 1)
+    # Exact copies are folded before the shuffle, so that no task receives all of one text's.
+    rank = F.struct("doc", F.xxhash64(F.col("row").cast("string")))
     keepers = (
         digested.filter(is_marked)
-        .join(groups, "digest", "left")
-        .filter(F.isnull("keeper") | (F.struct("doc", "digest") == F.col("keeper")))
         .groupBy("digest")
-        .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+        .agg(F.min_by("row", rank).alias("row"))
+        .join(groups, "digest", "left")
+        .filter(F.isnull("keeper") | (F.col("digest") == F.col("keeper.digest")))
     )
     return unwrap(digested.filter(~is_marked).select("row").union(keepers.select("row")), [])
 
