@@ -98,7 +98,8 @@ def judge_urls(
         .select("host", "path", "best.rule", "best.verdict")
     )
     release(listed)
-    judged = probed.filter(is_suspect).join(decided, ["host", "path"], "left")
+    # Never broadcast: the decided URLs grow with the pages, and take far less room when stored.
+    judged = probed.filter(is_suspect).join(decided.hint("merge"), ["host", "path"], "left")
     everything = judged.unionByName(probed.filter(~is_suspect), allowMissingColumns=True)
     return unwrap(everything.fillna(default, "verdict"), _FINDINGS)
 
