@@ -1,10 +1,13 @@
 """Line deduplication, against a comparison of every line with every earlier one."""
 
 import random
+import re
 
 import pytest
 
 from tests.llm import corpora
+from tripmart.llm.frames import store
+from tripmart.llm.line_signatures import line_signatures
 from tripmart.llm.lines import remove_similar_lines
 
 
@@ -57,3 +60,32 @@ def test_boundaries_and_odd_rows(spark):
     assert [row.kept_text for row in found] == [kept for _, kept in rows_and_kept]
     assert [row.n_lines for row in found[:4]] == [2, 0, 1, 5]
     corpora.assert_passed_through(found[0], {"n_removed"})
+
+
+def test_runs_no_python_on_the_executors(spark, monkeypatch):
+    steps = []
+
+    def noting_store(rows, **options):
+        steps.append(rows)
+        return store(rows, **options)
+
+    monkeypatch.setattr("tripmart.llm.lines.store", noting_store)
+    docs = [(1, "a b c d\r\n\t\v\f\r\n\xa0"), (2, "\t\v\f\r\nd\vc\fb a e\n\xa0\nown")]
+    found = remove_similar_lines(corpora.documents(spark, docs), passes=1)
+    assert {row.doc_id: row.removed_lines for row in found.collect()} == {1: [], 2: [1, 2]}
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in [*steps, found]]
+    assert steps and not re.search("InArrow|InPandas|EvalPython", "\n".join(plans))
+
+
+def test_the_counters_that_a_task_sends_do_not_grow_with_the_corpus(spark, monkeypatch):
+    sizes = []
+
+    def noting_signatures(texts, threshold, counter_bits):
+        sizes.append(counter_bits)
+        return line_signatures(texts, threshold, counter_bits)
+
+    monkeypatch.setattr("tripmart.llm.lines.line_signatures", noting_signatures)
+    for count in (10, 300_000):
+        docs = spark.range(count).selectExpr("id AS doc_id", "'a b' AS text")
+        assert remove_similar_lines(docs, passes=1).filter("n_removed = 1").count() == count - 1
+    assert sizes[0] == sizes[1]

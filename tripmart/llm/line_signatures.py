@@ -1,20 +1,14 @@
 """Reduce every line of a corpus to what a similarity join filters on.
 
-A word's key is its rarity level above ``WORD_BITS`` of its hash, so keys sort rarest first. Both
-passes over the words run NumPy on Arrow batches, as Spark would interpret a lambda for each word.
+A word's key is its rarity level above ``WORD_BITS`` of its hash, so keys sort rarest first. Words
+are counted before they are shuffled, and a line is signed in the task that reads it.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripmart.llm.arrays import mix, offsets_of, opens_run, owners, ranges, sized_slices
-from tripmart.llm.hashed_table import MOST_BITS
-from tripmart.llm.text import BATCH_BYTES, BY_WHITE_SPACE, Words, byte_lengths, text_batches
+from tripmart.llm.frames import computed_once
+from tripmart.llm.hashed_table import HashedTable
 
 LEVELS_PER_DOUBLING = 2
 WORD_BITS = 40
@@ -23,17 +17,8 @@ SLACK = 1e-9
 # From this many words on, a line's bitmap has 128 bits instead of 64.
 WIDE_BITMAP_WORDS = 64
 
-_SIGNATURES = pa.schema(
-    {
-        "doc": pa.int64(),
-        "place": pa.int64(),
-        "line_hash": pa.int64(),
-        "size": pa.int32(),
-        "bits": pa.int64(),
-        "half_bits": pa.int64(),
-        "prefix": pa.list_(pa.int64()),
-    }
-)
+_BLANKS = "\t\v\f\r"
+_SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
 
 
 def line_signatures(texts: DataFrame, threshold: float, counter_bits: int) -> DataFrame:
@@ -43,77 +28,77 @@ def line_signatures(texts: DataFrame, threshold: float, counter_bits: int) -> Da
     of words. Each word flips one of ``bits``, and half of all words also flip it in ``half_bits``.
     ``prefix`` has the keys of the rarest words, of which a similar line must have one.
     """
-    levels = texts.sparkSession.sparkContext.broadcast(_rarity(texts, min(counter_bits, MOST_BITS)))
+    levels = _rarity(texts, counter_bits)
+
+    def key(hash_: Column) -> Column:
+        # Spark sorts an array without boxing its numbers only if none of them can be null.
+        level = F.coalesce(levels[hash_], F.lit(0))
+        return F.shiftleft(level, WORD_BITS).bitwiseOR(hash_.bitwiseAND((1 << WORD_BITS) - 1))
+
+    size = F.size("hashes")
+    keys = F.sort_array(F.transform("hashes", key))
+    return _word_sets(texts).select(
+        "doc",
+        "place",
+        F.aggregate("hashes", F.lit(0).cast("long"), _xor).alias("line_hash"),
+        size.alias("size"),
+        _bitmap(_SINGLE_BITS).alias("bits"),
+        F.when(size >= WIDE_BITMAP_WORDS, _bitmap([0] * 64 + _SINGLE_BITS)).alias("half_bits"),
+        F.slice(keys, 1, prefix_length(size, threshold)).alias("prefix"),
+    )
+
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in sized_slices(byte_lengths(batch["text"]), BATCH_BYTES):
-                yield _signatures(batch[part], levels.value, threshold)
+def spaced_lines() -> Column:
+    """The lines of ``text`` with a space for every other blank, so they split without a pattern."""
+    text = F.col("text")
+    has_others = F.greatest(*(text.contains(blank) for blank in _BLANKS))
+    spaced = F.when(has_others, F.regexp_replace(text, f"[{_BLANKS}]", " ")).otherwise(text)
+    return F.split(spaced, "\n")
 
-    return texts.mapInArrow(sign, from_arrow_schema(_SIGNATURES))
 
+def line_place(line_number: Column) -> Column:
+    """The document's checksum and the line's number as one value that sorts like the two."""
+    return F.shiftleft(F.col("checksum").cast("long"), 32) + line_number
 
-def _rarity(texts: DataFrame, counter_bits: int) -> np.ndarray:
+
+def prefix_length(size: Column, overlap_share: float) -> Column:
+    """How many first words must hold one of any ``overlap_share`` of all."""
+    return (size - F.ceil(size * overlap_share - SLACK) + 1).cast("int")
+
+
+def _rarity(texts: DataFrame, counter_bits: int) -> HashedTable:
     """Count all words by their hash. A counter's level grows with the logarithm of its count."""
-    counters = 1 << counter_bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(counters, np.int64)
-        for batch in batches:
-            for part in text_batches(batch["text"]):
-                np.add.at(counts, _counter(Words.of(part, BY_WHITE_SPACE).hashes(), counters), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used.astype(np.int32), "words": counts[used]})
-
-    counted = texts.select("text").mapInArrow(count, "counter int, words long")
-    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.sum("words"))).cast("byte")
-    found = counted.groupBy("counter").agg(level.alias("level")).toArrow()
-    levels = np.zeros(counters, np.int8)
-    levels[found["counter"].to_numpy()] = found["level"].to_numpy()
-    return levels
-
-
-def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
-    return hashes.view(np.int64) >> WORD_BITS & counters - 1
-
-
-def _signatures(texts: pa.RecordBatch, levels: np.ndarray, threshold: float) -> pa.RecordBatch:
-    words = Words.of(texts["text"], BY_WHITE_SPACE)
-    line_ends = np.flatnonzero(np.frombuffer(words.source, np.uint8) == ord("\n"))
-    lengths = np.diff(np.searchsorted(words.starts, line_ends), prepend=0)
-    owner, hashes, keys = _word_sets(owners(lengths), words.hashes(), levels)
-
-    starts = np.flatnonzero(opens_run(owner))
-    line, size = owner[starts], np.diff(starts, append=len(owner))
-    first_lines = np.searchsorted(line_ends, words.text_starts)
-    text = np.searchsorted(first_lines, line, "right") - 1
-    checksum = texts["checksum"].to_numpy().astype(np.int64)[text]
-    flips = 1 << (keys & 63)
-    half_bits = np.bitwise_xor.reduceat(flips * (keys >> 6 & 1), starts)
-    prefix = size - np.maximum(np.ceil(size * threshold - SLACK), 1).astype(np.int64) + 1
-    columns = {
-        "doc": texts["doc"].take(text),
-        "place": (checksum << 32) + line - first_lines[text],
-        "line_hash": np.add.reduceat(mix(hashes), starts).view(np.int64),
-        "size": size.astype(np.int32),
-        "bits": np.bitwise_xor.reduceat(flips, starts),
-        "half_bits": pa.array(half_bits, mask=size < WIDE_BITMAP_WORDS),
-        "prefix": pa.ListArray.from_arrays(offsets_of(prefix), keys[ranges(starts, prefix)]),
-    }
-    return pa.record_batch(columns, schema=_SIGNATURES)
-
-
-def _word_sets(
-    lines: np.ndarray, hashes: np.ndarray, levels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line, hash and key of each line's distinct words, by line and then by key."""
-    encoded = pa.array(hashes).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    level = levels[_counter(distinct, len(levels))].astype(np.int64)
-    keys = level << WORD_BITS | distinct.view(np.int64) & (1 << WORD_BITS) - 1
-    by_key = np.argsort(keys)
-    ranks = np.argsort(by_key)[encoded.indices.to_numpy()]
-    packed = np.sort(lines << 32 | ranks)
-    packed = packed[opens_run(packed)]
-    word = by_key[packed & 0xFFFFFFFF]
-    return packed >> 32, distinct[word], keys[word]
+    hashes = (
+        texts.select(F.explode(spaced_lines()).alias("line"))
+        .select(F.explode(F.split("line", " ")).alias("word"))
+        .filter(F.col("word") != "")
+        .select(F.xxhash64("word").alias("hash"))
+    )
+    return HashedTable(hashes, F.floor(LEVELS_PER_DOUBLING * F.log2(F.count("*"))), counter_bits)
+
+
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """The ``hashes`` of the distinct words of each line that has any."""
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    # Left to itself, Spark would hash the whole text again for each of its lines.
+    checksum = computed_once(F.col("checksum")).alias("checksum")
+    return (
+        texts.select("doc", "text", checksum)
+        .select("doc", "checksum", F.posexplode(spaced_lines()).alias("number", "line"))
+        .filter(F.ltrim("line") != "")
+        .select("doc", line_place(F.col("number")).alias("place"), distinct.alias("hashes"))
+    )
+
+
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
+
+
+def _bitmap(flips: list[int]) -> Column:
+    """Each of ``hashes`` picks one of ``flips`` by its low bits; the result is their XOR."""
+
+    def flip(bits: Column, hash_: Column) -> Column:
+        return _xor(bits, F.lit(flips)[hash_.bitwiseAND(len(flips) - 1)])
+
+    return F.aggregate("hashes", F.lit(0).cast("long"), flip)

@@ -15,12 +15,20 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.frames import DOCUMENT_KEY, computed_once, store, unwrap, wrap_documents
 from tripmart.llm.hashed_table import HashedTable
-from tripmart.llm.line_signatures import LEVELS_PER_DOUBLING, SLACK, WORD_BITS, line_signatures
+from tripmart.llm.line_signatures import (
+    LEVELS_PER_DOUBLING,
+    SLACK,
+    WORD_BITS,
+    line_place,
+    line_signatures,
+    prefix_length,
+    spaced_lines,
+)
 from tripmart.operators.frames import prefixed, stack, union_all
 from tripmart.storage.scratch import release
 
-# By default there is about a counter per document, and at least two to this power.
-FEWEST_COUNTER_BITS = 16
+# Every task sends the counters that it used, so their number must not grow with the corpus too.
+COUNTER_BITS = 18
 NEIGHBOURS = 2
 # A word that this many lines propose to meet under draws all other lines that have it.
 CROWD_LINES = 16
@@ -29,7 +37,6 @@ NEIGHBOURHOOD_LINES = 65_536
 
 _LINE = ["doc", "place"]
 _SKETCH = ["size", "bits", "half_bits"]
-_BLANKS = "\t\v\f\r"
 # Hashes neither repeat nor compress, so Parquet need not try.
 _FOR_HASHES = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
@@ -62,56 +69,45 @@ def remove_similar_lines(
         raise ValueError("threshold must lie above 0 and at most at 1, and passes at least at 1")
     wrapped = wrap_documents(docs, id_column, text_column)
     texts = wrapped.select(*DOCUMENT_KEY, "text")
-    counter_bits = counter_bits or max(texts.count().bit_length(), FEWEST_COUNTER_BITS)
-    lines = store(line_signatures(texts, threshold, counter_bits), **_FOR_HASHES)
-    firsts = store(_fold_equal_lines(_with_meeting_word(lines, counter_bits)), **_FOR_HASHES)
-    settled = _verified(_neighbour_pairs(firsts, threshold), texts, threshold)
-    flags = stack("settled", {False: firsts.select(*_LINE), True: settled})
-    flags = flags.groupBy(*_LINE).agg(F.max("settled").alias("settled"))
-    flagged = lines.drop("line_hash").join(flags, _LINE, "left")
-    index = store(flagged.dropDuplicates(_LINE), **_FOR_HASHES)
-    release(lines, firsts, settled)
+    lines = line_signatures(texts, threshold, counter_bits or COUNTER_BITS)
+    firsts = store(_with_oddities(_fold_equal_lines(lines)), **_FOR_HASHES)
+    settled = _verified(_neighbour_pairs(_with_meeting_word(firsts), threshold), texts, threshold)
+
+    # Marks keep most lines that are not settled out of the shuffle.
+    lot = F.xxhash64(*_LINE)
+    is_marked = HashedTable.marking(settled.select(lot.alias("hash")))[lot] == 1
+    flags = settled.withColumn("settled", F.lit(True))
+    flagged = store(firsts.filter(is_marked).join(flags, _LINE, "left"), **_FOR_HASHES)
+    index = union_all([firsts.filter(~is_marked), flagged]).fillna(False, "settled")
+    release(settled)
 
     pairs = [store(_prefix_pairs(index, threshold, part, passes)) for part in range(passes)]
     matched = _verified(union_all(pairs).distinct(), texts, threshold)
-    # A line without a flag is a later copy of one that has it.
-    known = index.filter(F.coalesce("settled", F.lit(True))).select(*_LINE)
-    removed = store(_by_document(known.union(matched)))
-    release(index, *pairs, matched)
+    originals = store(_unmatched_by_document(index.filter(~F.col("settled")), matched))
+    release(firsts, flagged, *pairs, matched)
     # Never broadcast: Spark would go by the stored size, a small fraction of these lists in memory.
-    marked = wrapped.drop("text").join(removed.hint("merge"), DOCUMENT_KEY, "left")
-    return _without_lines(marked, F.col("row")[text_column])
+    marked = wrapped.drop("text").join(originals.hint("merge"), DOCUMENT_KEY, "left")
+    return _without_repeats(marked, F.col("row")[text_column])
 
 
-def _spaced_text() -> Column:
-    """The text with a space for every other blank, so that it splits without a pattern."""
-    text = F.col("text")
-    has_others = F.greatest(*(text.contains(blank) for blank in _BLANKS))
-    return F.when(has_others, F.regexp_replace(text, f"[{_BLANKS}]", " ")).otherwise(text)
-
-
-def _place(line_number: Column) -> Column:
-    """The document's checksum and the line's number as one value that sorts like the two."""
-    return F.shiftleft(F.col("checksum").cast("long"), 32) + line_number
-
-
-def _prefix(size: Column, overlap_share: float) -> Column:
-    """How many first words must hold one of any ``overlap_share`` of all."""
-    return (size - F.ceil(size * overlap_share - SLACK) + 1).cast("int")
+def _with_oddities(lines: DataFrame) -> DataFrame:
+    """Count the words far rarer than the prefix's last, as the edits in one of many copies are."""
+    level = F.shiftright(F.element_at("prefix", -1), WORD_BITS) - LEVELS_PER_DOUBLING
+    bound = F.shiftleft(level, WORD_BITS)
+    below = F.array_position(F.sort_array(F.concat("prefix", F.array(bound))), bound) - 1
+    return lines.withColumn("oddities", below.cast("int"))
 
 
-def _with_meeting_word(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Add a ``word`` of the prefix that near copies tend to agree on, and the line's ``oddities``.
+def _with_meeting_word(lines: DataFrame) -> DataFrame:
+    """Add a ``word`` of the prefix that near copies among these distinct lines tend to agree on.
 
-    Oddities are words far rarer than the prefix's last, as the edits in one of many copies are.
-    Each line proposes the first word after them, and then follows the largest crowd that it can.
+    Each line proposes the first word after its oddities, and then follows the largest crowd that
+    it can.
     """
-    level = F.shiftright(F.element_at("prefix", -1), WORD_BITS) - LEVELS_PER_DOUBLING
-    odd = F.filter("prefix", lambda word: word < F.shiftleft(level, WORD_BITS))
-    lines = lines.withColumn("oddities", F.size(odd))
     proposal = F.shiftleft(F.get("prefix", F.col("oddities")), 64 - WORD_BITS).alias("hash")
     crowd = F.floor(F.log2(1 + F.count("*") / CROWD_LINES))
-    crowds = HashedTable(lines.select(proposal, "line_hash").distinct(), crowd, counter_bits + 2)
+    # With a slot for every few lines, chance alone makes no crowd.
+    crowds = HashedTable(lines.select(proposal), crowd, (lines.count() // 2).bit_length())
 
     def by_crowd(word: Column) -> Column:
         return word - F.shiftleft(crowds[F.shiftleft(word, 64 - WORD_BITS)], WORD_BITS + 8)
@@ -122,8 +118,8 @@ def _with_meeting_word(lines: DataFrame, counter_bits: int) -> DataFrame:
 
 
 def _fold_equal_lines(lines: DataFrame) -> DataFrame:
-    """The earliest of equal lines, without its prefix but with the number of ``copies``."""
-    equal = lines.groupBy("line_hash", *_SKETCH, "oddities", "word")
+    """The earliest of the lines with the same words, with the number of ``copies``."""
+    equal = lines.groupBy("line_hash", *_SKETCH, "prefix")
     folded = equal.agg(F.min(_line()).alias("first"), F.count("*").alias("copies"))
     return folded.select("*", "first.*").drop("first")
 
@@ -174,12 +170,11 @@ def _prefix_pairs(index: DataFrame, threshold: float, part: int, parts: int) ->
     settled line does not probe, so it is indexed under its whole prefix.
     """
     postings = (
-        index.filter(F.isnotnull("settled"))
-        .select(*_LINE, *_SKETCH, "settled", F.posexplode("prefix").alias("at", "word"))
+        index.select(*_LINE, *_SKETCH, "settled", F.posexplode("prefix").alias("at", "word"))
         .filter(F.col("word") % parts == part)
         .withColumn("rest", F.col("size") - F.col("at"))
     )
-    in_short_prefix = F.col("at") < _prefix(F.col("size"), 2 * threshold / (1 + threshold))
+    in_short_prefix = F.col("at") < prefix_length(F.col("size"), 2 * threshold / (1 + threshold))
     indexed = postings.filter(F.col("settled") | in_short_prefix).drop("at")
     probes = postings.filter(~F.col("settled")).drop("at", "settled")
 
@@ -197,10 +192,24 @@ def _prefix_pairs(index: DataFrame, threshold: float, part: int, parts: int) ->
     )
 
 
-def _by_document(lines: DataFrame) -> DataFrame:
-    checksum = F.shiftright("place", 32).cast("int").alias("checksum")
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add the two parts of ``place``."""
+    checksum = F.shiftright("place", 32).cast("int")
     number = F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
-    return lines.groupBy("doc", checksum).agg(F.collect_set(number).alias("numbers"))
+    return lines.withColumns({"checksum": checksum, "number": number})
+
+
+def _by_document(lines: DataFrame) -> DataFrame:
+    return _numbered(lines).groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias("numbers"))
+
+
+def _unmatched_by_document(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per document, the ``numbers`` of its ``lines`` that are not among the ``matched`` ones."""
+    both = _numbered(stack("matched", {False: lines.select(*_LINE), True: matched})).drop("place")
+    lost = F.collect_list(F.when(F.col("matched"), F.col("number")))
+    numbers = F.array_except(F.collect_list("number"), lost).alias("numbers")
+    # A document's lines are scattered, so there is nothing to combine before the shuffle.
+    return both.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(numbers)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -212,14 +221,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     marks = HashedTable.marking(ends.select(lot.alias("hash")))
 
     def pick(number: Column) -> Column:
-        key = F.struct("doc", _place(number).alias("place"))
+        key = F.struct("doc", line_place(number).alias("place"))
         return F.struct(key.alias("key"), F.get("lines", number).alias("line"))
 
-    lines = F.split(_spaced_text(), "\n")
     spelled = store(
         texts.filter(marks[lot] == 1)
         .join(_by_document(ends), DOCUMENT_KEY)
-        .select(*DOCUMENT_KEY, "numbers", computed_once(lines).alias("lines"))
+        .select(*DOCUMENT_KEY, "numbers", computed_once(spaced_lines()).alias("lines"))
         .select(F.inline(F.transform("numbers", pick)))
         .distinct()
     )
@@ -240,9 +248,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return matched
 
 
-def _without_lines(docs: DataFrame, text: Column) -> DataFrame:
-    removed = F.sort_array(F.coalesce("numbers", F.array().cast("array<int>")))
-    split = docs.select("row", F.split(text, "\n").alias("lines"), removed.alias("removed_lines"))
+def _without_repeats(docs: DataFrame, text: Column) -> DataFrame:
+    """Keep the lines of these ``numbers`` and the lines without words."""
+    none = F.array().cast("array<int>")
+    with_words = F.transform("lines", lambda line, number: F.when(line.rlike(r"\S"), number))
+    removed = F.array_compact(F.array_except(with_words, F.coalesce("numbers", none)))
+    split = docs.select("row", "numbers", F.split(text, "\n").alias("lines"))
+    split = split.withColumn("removed_lines", F.coalesce(removed, none))
     kept = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")
     findings = {
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
