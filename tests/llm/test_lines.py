@@ -4,9 +4,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tripmart.llm.frames import store
+from tripmart.llm.hashed_table import MOST_UNPAGED_BITS, HashedTable
 from tripmart.llm.line_signatures import line_signatures
 from tripmart.llm.lines import remove_similar_lines
 
@@ -89,3 +91,39 @@ def test_the_counters_that_a_task_sends_do_not_grow_with_the_corpus(spark, monke
         docs = spark.range(count).selectExpr("id AS doc_id", "'a b' AS text")
         assert remove_similar_lines(docs, passes=1).filter("n_removed = 1").count() == count - 1
     assert sizes[0] == sizes[1]
+
+
+def test_candidate_pairs_are_found_without_interpreted_array_functions(spark, monkeypatch):
+    plans = []
+
+    def noting_store(rows, **options):
+        if {"earlier", "other_doc"} & set(rows.columns):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, **options)
+
+    monkeypatch.setattr("tripmart.llm.lines.store", noting_store)
+    settings = spark.conf.getAll
+    found = remove_similar_lines(corpora.documents(spark, [(1, "a b c d\na b c d e")]), passes=1)
+    assert found.first().removed_lines == [1]
+    assert plans and not any("lambdafunction" in plan for plan in plans)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("bits", [2, MOST_UNPAGED_BITS, MOST_UNPAGED_BITS + 1])
+def test_both_lookups_read_the_value_of_the_slot(spark, bits):
+    values = {0: 1, 2**63 - 1: 255, -(2**63): 128, -1: 7}
+    rows = spark.createDataFrame(list(values.items()), "hash long, wanted int")
+    table, hash_ = HashedTable(rows, F.max("wanted"), bits), F.col("hash")
+    found = rows.select(hash_, table[hash_].alias("paged"), table.unpaged(hash_).alias("unpaged"))
+    assert set(found.collect()) == {(key, value, value) for key, value in values.items()}
+
+
+def test_line_numbers_stay_right_through_a_long_document(spark):
+    lines = [f"a{number} b{number} c{number} d{number}" for number in range(400)]
+    for number in (63, 64, *range(128, 192), 399):
+        lines[number] = f"{lines[number % 60]} e{number}"
+    lines[256:320] = [lines[0], " "] * 32
+    docs = [(1, "\n".join(lines))]
+    found = remove_similar_lines(corpora.documents(spark, docs), passes=1).first()
+    assert found.removed_lines == later_matches(docs, 0.8)[1]
+    assert found.n_removed == 99

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A table has 2 ** bits slots of a byte each, so at most 4 MB are collected and sent to tasks.
 FEWEST_BITS, MOST_BITS = 2, 22
+# Up to here, a table that is spelled out adds at most half an MB to a plan.
+MOST_UNPAGED_BITS = 18
 
 # Spark's quickest way from a byte to a number is the top byte of its CRC, which is one to one. At
 # index n stands the byte that is read as n in that way.
@@ -32,6 +34,7 @@ class HashedTable:
             for (packed,) in struct.iter_unpack(">I", entries):
                 table[packed >> 8] = _BYTE_READ_AS[packed % 256]
 
+        self._table = table
         # As one constant, the table would be spelled out in every plan that Spark keeps.
         self._page_size = len(table) >> FEWEST_BITS
         starts = range(0, len(table), self._page_size)
@@ -45,4 +48,14 @@ class HashedTable:
     def __getitem__(self, hash_: Column) -> Column:
         page = self._pages[F.shiftrightunsigned(hash_, 64 - FEWEST_BITS)]
         at = F.shiftrightunsigned(hash_, 64 - self._bits).bitwiseAND(self._page_size - 1)
-        return F.shiftright(F.crc32(F.substring(page, at.cast("int") + 1, 1)), 24)
+        return _read(page, at)
+
+    def unpaged(self, hash_: Column) -> Column:
+        """``self[hash_]`` in fewer steps, for array functions, whose bodies Spark interprets."""
+        if self._bits > MOST_UNPAGED_BITS:
+            return self[hash_]
+        return _read(F.lit(self._table), F.shiftrightunsigned(hash_, 64 - self._bits))
+
+
+def _read(page: Column, at: Column) -> Column:
+    return F.shiftright(F.crc32(F.substring(page, at.cast("int") + 1, 1)), 24)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.frames import computed_once
 from tripmart.llm.hashed_table import HashedTable
+from tripmart.session import overridden
 
 LEVELS_PER_DOUBLING = 2
 WORD_BITS = 40
@@ -19,6 +20,8 @@ WIDE_BITMAP_WORDS = 64
 
 _BLANKS = "\t\v\f\r"
 _SINGLE_BITS = [1 << place for place in range(63)] + [-1 << 63]
+# By default Spark's quick aggregation map is full at 65,536 keys, and other keys are sought twice.
+_FOR_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 def line_signatures(texts: DataFrame, threshold: float, counter_bits: int) -> DataFrame:
@@ -32,7 +35,7 @@ def line_signatures(texts: DataFrame, threshold: float, counter_bits: int) -> Da
 
     def key(hash_: Column) -> Column:
         # Spark sorts an array without boxing its numbers only if none of them can be null.
-        level = F.coalesce(levels[hash_], F.lit(0))
+        level = F.coalesce(levels.unpaged(hash_), F.lit(0))
         return F.shiftleft(level, WORD_BITS).bitwiseOR(hash_.bitwiseAND((1 << WORD_BITS) - 1))
 
     size = F.size("hashes")
@@ -51,7 +54,8 @@ def line_signatures(texts: DataFrame, threshold: float, counter_bits: int) -> Da
 def spaced_lines() -> Column:
     """The lines of ``text`` with a space for every other blank, so they split without a pattern."""
     text = F.col("text")
-    has_others = F.greatest(*(text.contains(blank) for blank in _BLANKS))
+    data = text.cast("binary")
+    has_others = F.greatest(*(F.contains(data, F.lit(blank.encode())) for blank in _BLANKS))
     spaced = F.when(has_others, F.regexp_replace(text, f"[{_BLANKS}]", " ")).otherwise(text)
     return F.split(spaced, "\n")
 
@@ -74,7 +78,9 @@ def _rarity(texts: DataFrame, counter_bits: int) -> HashedTable:
         .filter(F.col("word") != "")
         .select(F.xxhash64("word").alias("hash"))
     )
-    return HashedTable(hashes, F.floor(LEVELS_PER_DOUBLING * F.log2(F.count("*"))), counter_bits)
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.count("*")))
+    with overridden(texts.sparkSession, _FOR_COUNTING):
+        return HashedTable(hashes, level, counter_bits)
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:

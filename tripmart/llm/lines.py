@@ -82,7 +82,7 @@ def remove_similar_lines(
     release(settled)
 
     pairs = [store(_prefix_pairs(index, threshold, part, passes)) for part in range(passes)]
-    matched = _verified(union_all(pairs).distinct(), texts, threshold)
+    matched = _verified(_in_order(union_all(pairs)).distinct(), texts, threshold)
     originals = store(_unmatched_by_document(index.filter(~F.col("settled")), matched))
     release(firsts, flagged, *pairs, matched)
     # Never broadcast: Spark would go by the stored size, a small fraction of these lists in memory.
@@ -109,12 +109,17 @@ def _with_meeting_word(lines: DataFrame) -> DataFrame:
     # With a slot for every few lines, chance alone makes no crowd.
     crowds = HashedTable(lines.select(proposal), crowd, (lines.count() // 2).bit_length())
 
-    def by_crowd(word: Column) -> Column:
-        return word - F.shiftleft(crowds[F.shiftleft(word, 64 - WORD_BITS)], WORD_BITS + 8)
-
     usual = F.slice("prefix", F.col("oddities") + 1, F.size("prefix"))
-    chosen = F.array_min(F.transform(usual, by_crowd))
-    return lines.withColumn("word", F.pmod(chosen, F.lit(1 << WORD_BITS + 8)))
+    carried = lines.drop("prefix").columns
+    chosen = F.min(F.col("word") - F.shiftleft("crowd", WORD_BITS + 8))
+    # Words are looked up as rows, in generated code. Outside a crowd only the first can be chosen.
+    return (
+        lines.select(*carried, F.posexplode(usual).alias("at", "word"))
+        .withColumn("crowd", crowds[F.shiftleft("word", 64 - WORD_BITS)])
+        .filter((F.col("crowd") > 0) | (F.col("at") == 0))
+        .groupBy(*carried)
+        .agg(F.pmod(chosen, F.lit(1 << WORD_BITS + 8)).alias("word"))
+    )
 
 
 def _fold_equal_lines(lines: DataFrame) -> DataFrame:
@@ -141,7 +146,9 @@ def _sketches_allow(threshold: float) -> Column:
     in_half = F.coalesce(in_half, F.lit(0))
     unshared = F.bit_count(in_half) + F.bit_count(differ.bitwiseXOR(in_half))
     lengths_fit = F.least(size, other_size) >= F.greatest(size, other_size) * threshold - SLACK
-    return lengths_fit & (size + other_size - unshared >= 2 * _overlap_needed(threshold))
+    spare = size + other_size - 2 * _overlap_needed(threshold)
+    # The last test implies the first, which is far cheaper and turns away nearly every pair.
+    return (F.bit_count(differ) <= spare) & lengths_fit & (unshared <= spare)
 
 
 def _neighbour_pairs(lines: DataFrame, threshold: float) -> DataFrame:
@@ -178,20 +185,32 @@ def _prefix_pairs(index: DataFrame, threshold: float, part: int, parts: int) ->
     indexed = postings.filter(F.col("settled") | in_short_prefix).drop("at")
     probes = postings.filter(~F.col("settled")).drop("at", "settled")
 
-    line, other = _line(), _line("other_")
     positions_allow = F.least("rest", "other_rest") >= _overlap_needed(threshold)
-    is_wanted = F.when(F.col("other_settled"), other < line).otherwise(
-        (F.col("other_size") < F.col("size"))
-        | ((F.col("other_size") == F.col("size")) & (other < line))
+    is_wanted = F.when(F.col("other_settled"), _other_is_less(*_LINE)).otherwise(
+        _other_is_less("size", *_LINE)
     )
     return (
         prefixed(indexed, "other", keep=["word"])
         .join(probes, "word")
-        .filter(positions_allow & _sketches_allow(threshold) & is_wanted)
-        .select(F.greatest(line, other).alias("later"), F.least(line, other).alias("earlier"))
+        .filter(_sketches_allow(threshold) & positions_allow & is_wanted)
+        .select(*_LINE, *(f"other_{name}" for name in _LINE))
     )
 
 
+def _other_is_less(name: str, *tie_breakers: str) -> Column:
+    """Compare column by column, which spares building two structs for every pair."""
+    own, other = F.col(name), F.col(f"other_{name}")
+    if not tie_breakers:
+        return other < own
+    return (other < own) | ((other == own) & _other_is_less(*tie_breakers))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """A line and the ``other_`` one as the ``later`` and the ``earlier``."""
+    both = _line(), _line("other_")
+    return pairs.select(F.greatest(*both).alias("later"), F.least(*both).alias("earlier"))
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add the two parts of ``place``."""
     checksum = F.shiftright("place", 32).cast("int")
@@ -206,10 +225,19 @@ def _by_document(lines: DataFrame) -> DataFrame:
 def _unmatched_by_document(lines: DataFrame, matched: DataFrame) -> DataFrame:
     """Per document, the ``numbers`` of its ``lines`` that are not among the ``matched`` ones."""
     both = _numbered(stack("matched", {False: lines.select(*_LINE), True: matched})).drop("place")
-    lost = F.collect_list(F.when(F.col("matched"), F.col("number")))
-    numbers = F.array_except(F.collect_list("number"), lost).alias("numbers")
-    # A document's lines are scattered, so there is nothing to combine before the shuffle.
-    return both.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(numbers)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % 64)
+    lost = F.bit_or(F.when(F.col("matched"), bit).otherwise(0))
+    flags = F.bit_or(bit).bitwiseAND(F.bitwise_not(lost))
+    numbers = F.filter(F.sequence("low", "high"), lambda number: F.getbit("flags", number % 64) > 0)
+    # A document's lines are scattered, so there is nothing to combine before the shuffle. They are
+    # gathered 64 at a time as flags, as collecting a row costs far more than setting a bit.
+    return (
+        both.repartition(*DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY, F.shiftright("number", 6))
+        .agg(flags.alias("flags"), F.min("number").alias("low"), F.max("number").alias("high"))
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.flatten(F.collect_list(numbers)).alias("numbers"))
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -251,11 +279,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 def _without_repeats(docs: DataFrame, text: Column) -> DataFrame:
     """Keep the lines of these ``numbers`` and the lines without words."""
     none = F.array().cast("array<int>")
-    with_words = F.transform("lines", lambda line, number: F.when(line.rlike(r"\S"), number))
-    removed = F.array_compact(F.array_except(with_words, F.coalesce("numbers", none)))
+    every = F.sequence(F.lit(0), F.array_size("lines") - 1)
+    others = F.array_except(every, F.coalesce("numbers", none))
+    removed = F.filter(others, lambda number: F.get("lines", number).rlike(r"\S"))
     split = docs.select("row", "numbers", F.split(text, "\n").alias("lines"))
     split = split.withColumn("removed_lines", F.coalesce(removed, none))
-    kept = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")
+    kept = F.array_except(every, "removed_lines")
     findings = {
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
         "n_removed": F.size("removed_lines").cast("long"),
