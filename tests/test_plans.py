@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from tripmart.plans.catalog import named_queries, result_statements
 from tripmart.session import overridden
+from tripmart.streaming.replay import WAVES
 
 QUERIES = named_queries()
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -87,3 +88,11 @@ def test_passes_over_raw_and_stored_trips_in_all_jobs(spark, small_dir, name, pa
     scans = re.findall(r"FileScan.*/(?:trips\.parquet|fact_trip/).*ReadSchema: struct<\w", plans)
     assert len(scans) == passes
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)
+
+
+def test_a_settlement_batch_is_not_cached_and_read_back_once(spark, small_dir):
+    plans = plans_of_all_jobs(spark, "stream_settle_trips", small_dir)
+    scans = re.findall(r"FileScan.*ReadSchema: struct<.*filed:bigint", plans)
+    # Every batch but the first may also read the records before it.
+    assert WAVES <= len(scans) <= 2 * WAVES - 1
+    assert "InMemoryTableScan" not in plans

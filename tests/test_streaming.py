@@ -20,7 +20,7 @@ from tests.samples import FEBRUARY, JANUARY, at, event, message, payload, trip
 from tripmart.errors import PublishConflict
 from tripmart.model import AGGREGATE
 from tripmart.session import overridden
-from tripmart.storage.store import Store
+from tripmart.storage.store import Store, Table
 from tripmart.streaming import events, files, job, messages, replay, settlement
 from tripmart.streaming.decoding import DECODING_SETTINGS, decode_messages
 from tripmart.streaming.job import StreamOptions
@@ -269,6 +269,61 @@ def test_an_event_counts_at_once_and_settles_with_its_file(tmp_path, store):
     assert land("feed", "trip_events", [event(1), event(3), event(4)]) == [(3, 6.0, 3, 1)]
 
 
+@pytest.fixture
+def settle(tmp_path, store):
+    """Land file records and events as one batch, and run the settlement until it has taken it."""
+    numbers = itertools.count()
+
+    def run(filed, fed):
+        name = f"{next(numbers)}.parquet"
+        samples.write_file(tmp_path / "in" / settlement.FILES / name, "trips", filed)
+        samples.write_file(tmp_path / "in" / settlement.FEED / name, "trip_events", fed)
+        settlement.settled_trips().start(str(tmp_path / "in"), store, OPTIONS).awaitTermination()
+        return store.latest()
+
+    return run
+
+
+@pytest.mark.parametrize("order", [list, reversed])
+def test_odd_records_settle_alike_in_any_order(settle, monkeypatch, order):
+    monkeypatch.setattr(job, "BATCHES_PER_PART", 2)
+    blank = {"pickup": "2024-02-01", "seconds": None, "route": (None, None), "miles": None}
+    batches = [
+        ([], []),
+        ([trip(), trip(None)], [event(1), event(1), event(2), event(3, None)]),
+        ([], [event(2), event(4, **blank), event(5, **blank)]),
+        ([trip(**blank), trip(None), trip("2024-03-01")], []),
+        ([trip(), trip()], [event(6), event(7, "2024-03-01", miles=0.5)]),
+    ]
+    for filed, fed in order(batches):
+        version = settle(filed, fed)
+    assert rows(version.read(AGGREGATE)) == [
+        (20240110, 1, 3, 6.0, 3, 0),
+        (20240201, None, 2, None, 0, 1),
+        (20240301, 1, 2, 2.5, 2, 1),
+        (None, 1, 2, 4.0, 2, 0),
+    ]
+
+
+def test_earlier_records_are_read_only_if_a_new_one_can_pair_with_them(settle, monkeypatch):
+    opened, read = set(), Table.read
+
+    def noting_parts(table):
+        opened.update(table.parts)
+        return read(table)
+
+    def reads_the_first_batch(filed, fed):
+        opened.clear()
+        settle(filed, fed)
+        return "batch-1" in opened
+
+    monkeypatch.setattr(Table, "read", noting_parts)
+    settle([trip("2024-01-01")], [event(1, "2024-02-01")])
+    assert not reads_the_first_batch([trip("2024-01-01")], [event(2, "2024-02-01")])
+    assert reads_the_first_batch([trip("2024-02-01")], [])
+    assert reads_the_first_batch([], [event(3, "2024-01-01")])
+
+
 def test_each_payload_is_parsed_once(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/trip_messages.parquet")
     plan = messages.message_warehouse().transform(log)._jdf.queryExecution().optimizedPlan()

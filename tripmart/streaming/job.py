stream_settle_trips: stop rereading a batch's trip records

Symptom: Settling 3.5M file and feed rows read 26.6M rows and shuffled 431 MB.
Evidence: Each batch was cached for a single use, written to scratch, scanned three times, written again as the ledger, and always regrouped with every earlier record of its days.
Fix: Write the grouped batch straight to the ledger, uncached, and read it back once. Earlier records are read only for days on which the stored aggregate shows that they can pair. To keep each batch in its own part, streams now merge their small parts one batch later.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 1179 s, shuffle 4.07 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.93 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4855 -> 3700 s, shuffle 24.33 -> 19.31 GB, spill 6.97 -> 1.70 GB, read 22.48 -> 16.89 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1584 -> 1088 s, shuffle 4.13 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.97 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -65,6 +65,7 @@ class StreamJob:
 
     A job with several sources maps subfolders of the landing folder to their schemas, and its
     ``transform`` takes a stream for each. ``settings`` are SQL settings for this stream alone.
+    A job whose ``stage_batch`` reads the batch just once can do without ``cache_batch``.
     """
 
     schema: str | Mapping[str, str]
@@ -72,6 +73,7 @@ class StreamJob:
     stage_batch: Callable[[Version, DataFrame], Mapping[str, Table]]
     settings: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    cache_batch: bool = True
 
     def start(
         self, landing: str, store: Store, options: StreamOptions | None = None
@@ -109,7 +111,8 @@ class StreamJob:
                 raise PublishConflict(
                     f"got batch {batch_id}, but {store.root} is at batch {applied}"
                 )
-            batch.persist()
+            if self.cache_batch:
+                batch.persist()
             try:
                 version = version.publish(self.stage_batch(version, batch), {"batch_id": batch_id})
             finally:
@@ -119,18 +122,24 @@ class StreamJob:
 
 
 def stage_append(version: Version, name: str, rows: DataFrame) -> Table:
-    """Stage a table with one batch's rows added.
+    """Stage a table with one batch's rows added, as the part that ``batch_part`` names.
 
-    Each batch adds a small part. When ``BATCHES_PER_PART`` have gathered they are rewritten as
-    one, so a stream that runs for years does not leave its readers a folder per batch.
+    Each batch adds a small part. When ``BATCHES_PER_PART`` have gathered, the next batch rewrites
+    them as one, so a stream that runs for years does not leave its readers a folder per batch.
     """
+
+    def staged_as(part: str, content: DataFrame) -> Table:
+        staged = version.store.stage(name, content)
+        return replace(staged, parts={part: staged.parts["all"]})
+
     table = version.table_or_empty(name, rows.schema)
     small = [part for part in table.parts if part.startswith("batch-")]
-    kind = "batch"
-    if len(small) + 1 >= BATCHES_PER_PART:
-        rows = table.only(small).read().unionByName(rows)
-        table, kind = table.without(small), "merged"
-    staged = version.store.stage(name, rows)
-    return table.updated(
-        replace(staged, parts={f"{kind}-{version.number + 1}": staged.parts["all"]})
-    )
+    if len(small) >= BATCHES_PER_PART:
+        merged = staged_as(f"merged-{version.number + 1}", table.only(small).read())
+        table = table.without(small).updated(merged)
+    return table.updated(staged_as(batch_part(version), rows))
+
+
+def batch_part(version: Version) -> str:
+    """The part that holds just the rows appended by the batch after ``version``."""
+    return f"batch-{version.number + 1}"

@@ -7,19 +7,20 @@ numbers of file records and of distinct events.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import date_key
 from tripmart.functions.measures import total
 from tripmart.model import AGGREGATE, GRAIN, rolled_up_totals
 from tripmart.operators.frames import stack
+from tripmart.session import local_frame
 from tripmart.sources.raw import conform_trips
 from tripmart.sources.schemas import EVENT_SCHEMA, TRIP_FILE_SCHEMA, TRIP_IDENTITY
 from tripmart.storage.scratch import materialize, release
-from tripmart.storage.store import Table, Version
+from tripmart.storage.store import Table, Version, part_name
 from tripmart.streaming.dedup import first_deliveries
-from tripmart.streaming.job import StreamJob, stage_append
+from tripmart.streaming.job import StreamJob, batch_part, stage_append
 from tripmart.warehouse.partials import DAY_ZONE
 from tripmart.warehouse.summaries import Summary
 
@@ -46,38 +47,60 @@ def settled_trips(forget_after: str | None = None) -> StreamJob:
         sides = stack("is_filed", {True: conform_trips(files), False: events})
         return sides.select("is_filed", *TRIP_IDENTITY)
 
-    return StreamJob({FILES: TRIP_FILE_SCHEMA, FEED: EVENT_SCHEMA}, transform, _stage_batch)
+    schemas = {FILES: TRIP_FILE_SCHEMA, FEED: EVENT_SCHEMA}
+    return StreamJob(schemas, transform, _stage_batch, cache_batch=False)
 
 
 def _stage_batch(version: Version, records: DataFrame) -> Mapping[str, Table]:
-    arrivals = materialize(
-        records.groupBy(date_key("pickup_ts").alias(_DATE), *TRIP_IDENTITY).agg(
-            F.count_if("is_filed").alias("filed"), F.count_if(~F.col("is_filed")).alias("fed")
-        )
+    is_filed, seen = F.col("is_filed"), Observation()
+    dated = records.withColumn(_DATE, date_key("pickup_ts")).observe(
+        seen,
+        F.collect_set(F.when(is_filed, F.col(_DATE))).alias("filed_days"),
+        F.collect_set(F.when(~is_filed, F.col(_DATE))).alias("fed_days"),
+    )
+    counts = dated.groupBy(_DATE, *TRIP_IDENTITY).agg(
+        F.count_if(is_filed).alias("filed"), F.count_if(~is_filed).alias("fed")
     )
+    ledger = stage_append(version, LEDGER, counts.sortWithinPartitions(_DATE))
+    arrivals = ledger.only([batch_part(version)]).read()
+
     # Records of one trip share its date. The ledger's files are sorted, so other days are skipped.
-    days = [day for (day,) in arrivals.select(_DATE).distinct().collect()]
-    on_those_days = F.col(_DATE).isin([day for day in days if day is not None])
-    if None in days:
-        on_those_days |= F.isnull(_DATE)
-    earlier = version.table_or_empty(LEDGER, arrivals.schema).read().filter(on_those_days)
-
-    changes = materialize(_changes(earlier, arrivals))
-    tables = {
-        AGGREGATE: SETTLED.upsert(version, changes).table,
-        LEDGER: stage_append(version, LEDGER, arrivals.sortWithinPartitions(_DATE)),
-    }
-    release(arrivals, changes)
+    if days := _days_to_pair(version, **seen.get):
+        gains = _paired_gains(version.read(LEDGER).filter(F.col(_DATE).isin(days)), arrivals)
+    else:
+        gains = _own_gains(arrivals)
+
+    changes = materialize(_changes(gains))
+    tables = {AGGREGATE: SETTLED.upsert(version, changes).table, LEDGER: ledger}
+    release(changes)
     return tables
 
 
-def _changes(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What the arrivals add to each day and zone."""
+def _days_to_pair(version: Version, filed_days: list[int], fed_days: list[int]) -> list[int]:
+    """Of the days for which each side has new records, those on which earlier records matter.
+
+    A file record can only settle a provisional trip, and an event only repeat a filed one. As
+    every event has a pickup time, a file record without a day pairs with nothing.
+    """
+    if AGGREGATE not in version.tables:
+        return []
+    new = local_frame(version.store.spark, [(x,) for x in filed_days + fed_days], f"{_DATE} int")
+    periods = {period for (period,) in new.select(part_name(SETTLED.period())).collect()}
+    stored = version.tables[AGGREGATE].only(sorted(periods)).read()
+
+    day, provisional = F.col(_DATE), F.col("provisional_trips")
+    may_settle = day.isin(filed_days) & (provisional > 0)
+    may_repeat = day.isin(fed_days) & (provisional < F.col("trip_count"))
+    return [x for (x,) in stored.filter(may_settle | may_repeat).select(day).distinct().collect()]
+
+
+def _paired_gains(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Per trip, how much more often it counts with the arrivals than without them."""
 
     def counted(records: Column) -> Column:
         return F.greatest(*(total(F.when(records, F.col(side))) for side in ("filed", "fed")))
 
-    is_new, gain = F.col("is_new"), F.col("trip_count")
+    is_new = F.col("is_new")
     return (
         stack("is_new", {False: earlier, True: arrivals})
         .groupBy(_DATE, *TRIP_IDENTITY)
@@ -85,7 +108,20 @@ def _changes(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
             (counted(F.lit(True)) - counted(~is_new)).alias("trip_count"),
             total(F.when(is_new, F.col("filed"))).alias("newly_filed"),
         )
-        .withColumns(
+    )
+
+
+def _own_gains(arrivals: DataFrame) -> DataFrame:
+    """The same for arrivals that no earlier record can pair with."""
+    gain = F.greatest("filed", "fed")
+    return arrivals.withColumns({"trip_count": gain, "newly_filed": F.col("filed")})
+
+
+def _changes(gains: DataFrame) -> DataFrame:
+    """What the trips' gains add to each day and zone."""
+    gain = F.col("trip_count")
+    return (
+        gains.withColumns(
             {
                 "pickup_zone_key": F.col("pickup_location_id"),
                 "distance_sum": gain * F.col("trip_distance"),
