@@ -10,7 +10,7 @@ from tests.compare import rows
 from tests.samples import FEBRUARY, JANUARY, MARCH, trip, zone
 from tripmart import model
 from tripmart.errors import CheckFailed
-from tripmart.model import AGGREGATE, DIM_DATE, FACT, Star
+from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, Star
 from tripmart.plans import loads
 from tripmart.session import overridden
 from tripmart.storage.store import Store
@@ -62,6 +62,31 @@ def test_a_rebuilt_warehouse_takes_new_and_redelivered_files(spark, store, loade
     assert audit_star(Star.published(replaced), current).enforce()["findings"] == []
 
 
+def test_growth_counts_copies_and_nulls_in_kept_and_rewritten_parts(spark, store, loaded, incoming):
+    zones = samples.zones_frame(spark, zone(1), zone(1), zone(None, None))
+    built = rebuild.rebuild(store, loaded, zones)
+    late = trip("2024-02-01", file=MARCH)
+    added = samples.trips_frame(spark, late, late, trip(None, file=MARCH, miles=None))
+    extended = loading.load_files(store, added)
+    assert rows(rebuild.growth(built, extended)) == [
+        (AGGREGATE, 3, 4, 2, 8, 10.1),
+        (DIM_DATE, 23, 23, 23, None, None),
+        (DIM_ZONE, 3, 3, 3, None, None),
+        (FACT, 5, 8, 5, 8, 10.1),
+    ]
+
+    # January's trips move to a new part, and are unchanged all the same.
+    redelivered = loading.load_files(store, incoming)
+    assert rows(rebuild.growth(extended, redelivered)) == [
+        (AGGREGATE, 4, 4, 1, 5, 8.0),
+        (DIM_DATE, 23, 56, 23, None, None),
+        (DIM_ZONE, 3, 3, 3, None, None),
+        (FACT, 8, 5, 3, 5, 8.0),
+    ]
+    idle = rebuild.growth(redelivered, loading.load_files(store, samples.trips_frame(spark)))
+    assert [row[1:4] for row in rows(idle)] == [(size, size, size) for size in (4, 56, 3, 5)]
+
+
 def test_a_first_calendar_covers_the_trips_stored_before_it(spark, store, loaded):
     tables.replace_fact(store, loaded, samples.zones_frame(spark))
     version = loading.load_files(store, samples.trips_frame(spark, INCOMING[1]))

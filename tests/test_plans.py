@@ -54,6 +54,12 @@ def test_lookups_that_outgrow_a_broadcast_are_shuffled_instead(spark, odd_dir, n
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, result_statements()[name])
 
 
+def test_an_extension_is_measured_without_comparing_the_stored_trips(spark, small_dir):
+    plan = plan_of(spark, "extend_rebuilt_warehouse", small_dir)
+    old, added = re.findall(r"/fact_trip/.*ReadSchema: struct<(.*)>", plan)
+    assert old == added == "trip_distance:double"
+
+
 def plans_of_all_jobs(spark, name, data_dir) -> str:
     """The physical plans of everything that a query runs, its writes and checks included."""
 

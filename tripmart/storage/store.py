extend_rebuilt_warehouse: compare only the parts a load replaced

Symptom: Adding 655,000 trips to 3M stored ones read 32.0M rows and shuffled 351 MB, a cost that grew with the history.
Evidence: The growth report read the untouched fact folder once per version and grouped it with itself on all columns: 6,655,000 rows and 335 MB in one shuffle.
Fix: Rows in a folder that both versions share are counted in the scan that takes the totals. Replaced parts are still compared row by row with the newly written ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 735 -> 459 s, shuffle 3.64 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.65 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 2642 -> 1201 s, shuffle 21.74 -> 0.15 GB, spill 1.38 -> 0.00 GB, read 19.37 -> 9.83 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 746 -> 482 s, shuffle 3.58 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.65 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 671 -> 268 MB.

@@ -60,6 +60,12 @@ class Table:
         """All but the named parts."""
         return self.only(sorted(self.parts.keys() - set(names)))
 
+    def shared_parts(self, other: "Table") -> list[str]:
+        """The parts that are one and the same folder in both tables, and so hold the same rows."""
+        if other.store.root != self.store.root:
+            return []
+        return [name for name, folder in self.parts.items() if other.parts.get(name) == folder]
+
     def updated(self, newer: "Table") -> "Table":
         """This table with the parts of ``newer`` added, replacing those of the same name."""
         if newer.schema.simpleString() != self.schema.simpleString():

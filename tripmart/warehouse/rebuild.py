@@ -4,16 +4,17 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart import model
-from tripmart.errors import StepFailed
+from tripmart.errors import SourceError, StepFailed
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, TABLES, TOTALS, Star
 from tripmart.operators.frames import compare_contents, side_by_side, stack
 from tripmart.session import local_frame
 from tripmart.sources.raw import read_trips, read_zones
 from tripmart.sources.validation import validate_paths
-from tripmart.storage.store import Store, Version
+from tripmart.storage.store import Store, Table, Version
 from tripmart.warehouse.audit import audit_star
 from tripmart.warehouse.facts import stage_whole_fact
 
@@ -108,20 +109,38 @@ def compare_builds(first: Version, second: Version) -> DataFrame:
 
 def growth(before: Version, after: Version) -> DataFrame:
     """Per table, the rows of two versions, those that stayed as they were and the later totals."""
-    totals = {FACT: model.trip_totals, AGGREGATE: model.rolled_up_totals}
-    figures = {name: compare_contents(before.read(name), after.read(name)) for name in TABLES}
-    for name, aggregates in totals.items():
-        figures[name] = side_by_side(figures[name], after.read(name).agg(*aggregates()))
+    if missing := [name for name in TABLES if name not in before.tables.keys() & after.tables]:
+        raise SourceError(f"not published in both versions: {', '.join(missing)}")
+    totals = {FACT: model.trip_totals(), AGGREGATE: model.rolled_up_totals()}
+    figures = {
+        name: _compare_parts(before.tables[name], after.tables[name], totals.get(name, []))
+        for name in TABLES
+    }
     return stack("table_name", figures).selectExpr(
         "table_name",
-        "rows_first AS rows_before",
-        "rows_second AS rows_after",
-        "rows_first - rows_lost AS rows_unchanged",
+        "rows_shared + rows_first AS rows_before",
+        "rows_after",
+        "rows_shared + rows_first - rows_lost AS rows_unchanged",
         "trip_count",
         "distance_sum",
     )
 
 
+def _compare_parts(before: Table, after: Table, totals: Sequence[Column]) -> DataFrame:
+    """One row: the later table's size and ``totals``, and what became of the replaced parts' rows.
+
+    Folders never change once written, so rows in a part that both tables share are only counted.
+    """
+    shared = before.shared_parts(after)
+    replaced, written = before.without(shared), after.without(shared).read()
+    figures = stack("is_shared", {True: after.only(shared).read(), False: written}).agg(
+        F.count("*").alias("rows_after"), F.count_if("is_shared").alias("rows_shared"), *totals
+    )
+    if not replaced.parts:
+        return figures.withColumns({"rows_first": F.lit(0), "rows_lost": F.lit(0)})
+    return side_by_side(figures, compare_contents(replaced.read(), written))
+
+
 @contextmanager
 def _step(name: str, on_step: StepListener | None) -> Iterator[None]:
     log.info("step %s", name)
