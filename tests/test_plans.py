@@ -80,6 +80,7 @@ def plans_of_all_jobs(spark, name, data_dir) -> str:
     ("name", "passes"),
     [
         ("rebuild_warehouse", 5),
+        ("rebuild_rerun", 11),
         ("resume_backfill", 6),
         ("star_join", 1),
         ("check_orphans", 1),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import rows
-from tests.samples import JANUARY, at, download, trip, zone
+from tests.samples import FEBRUARY, JANUARY, at, download, trip, zone
 from tripmart import model
 from tripmart.errors import CheckFailed, PublishConflict, StepFailed
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, Star
@@ -18,6 +18,7 @@ from tripmart.reports import dashboard, rollups
 from tripmart.storage.store import Store
 from tripmart.warehouse import lookups, rebuild, recovery, tables
 from tripmart.warehouse.audit import audit_star
+from tripmart.warehouse.facts import raw_files
 
 TRIPS = (
     trip("2024-12-31 23:50", seconds=1_200, route=(1, 2), miles=2.0),
@@ -198,6 +199,21 @@ def test_builds_that_differ_are_told_apart(build, store, trips, zones):
     ]
 
 
+def test_a_rerun_on_listed_files_writes_the_same_rows_anew(spark, store, zones):
+    # Between January's rows, a row of another file leaves a gap in their positions.
+    trips = samples.trips_frame(spark, *TRIPS[:3], trip(file=FEBRUARY), *TRIPS[3:])
+    first = rebuild.rebuild(store, trips, zones)
+    second = rebuild.rebuild(store, trips, zones, files=raw_files(store.latest()))
+    for name in model.TABLES:
+        assert not first.tables[name].shared_parts(second.tables[name])
+        assert rows(first.read(name)) == rows(second.read(name))
+
+
+def test_a_listing_with_other_row_counts_blocks_the_build(build, store, trips, zones):
+    with pytest.raises(StepFailed, match="fact rows against raw rows: 9, expected 10"):
+        rebuild.rebuild(store, trips.filter("source_row != 5"), zones, files=raw_files(build))
+
+
 def test_one_table_is_replaced_and_the_others_stay(store, trips):
     tables.replace_aggregate(store, model.fact_rows(trips))
     tables.replace_dim_date(store, trips)

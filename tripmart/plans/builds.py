@@ -13,7 +13,7 @@ from tripmart.reports import dashboard
 from tripmart.sources.folder import DataFolder
 from tripmart.storage.store import Store, Version
 from tripmart.warehouse import analysis, audit, loading, lookups, rebuild, recovery, tables
-from tripmart.warehouse.facts import BUNDLED_FILES
+from tripmart.warehouse.facts import BUNDLED_FILES, raw_files
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def rebuild_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build twice into one place and compare the stored rows, to show that a rerun replaces."""
     data = DataFolder(spark, data_dir)
     first = _first_build(data)
-    rebuild.rebuild(first.store, data.trips, data.zones)
+    rebuild.rebuild(first.store, data.trips, data.zones, files=raw_files(first))
     return rebuild.compare_builds(first, first.store.latest())
 
 

@@ -4,7 +4,7 @@ A loaded file has a part of its own. A rebuild or a compaction writes bundles in
 hold many files, which the version's notes name.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from tripmart import model
 from tripmart.functions.clock import day_of_key
 from tripmart.model import AGGREGATE, DATE_KEYS, DIM_DATE, FACT, SPAN
-from tripmart.operators.keys import file_extents
+from tripmart.operators.keys import Extent, file_extents
 from tripmart.sources.schemas import POSITION
 from tripmart.storage.store import Store, Table, Version
 
 BUNDLED_FILES = "bundled_files"
 LAST_TRIP_KEY = "last_trip_key"
+RAW_FILES = "raw_files"
 # No file's part has a name that starts with this.
 BUNDLE = "+"
 
@@ -32,13 +33,20 @@ class WholeFact:
     notes: dict[str, Any]
 
 
-def stage_whole_fact(store: Store, trips: DataFrame) -> WholeFact:
-    """Write all trips as one bundle, keyed from 1."""
-    files = file_extents(trips, *POSITION)
+def stage_whole_fact(
+    store: Store, trips: DataFrame, files: Sequence[Extent] | None = None
+) -> WholeFact:
+    """Write all trips as one bundle, keyed from 1. Their ``files`` are listed unless given."""
+    files = file_extents(trips, *POSITION) if files is None else files
     raw_rows = sum(file.rows for file in files)
     table = as_bundles(store.stage(FACT, model.fact_trip(trips, files)))
     notes = {BUNDLED_FILES: [file.name for file in files], LAST_TRIP_KEY: raw_rows}
-    return WholeFact(table, raw_rows, notes)
+    return WholeFact(table, raw_rows, notes | {RAW_FILES: [list(file) for file in files]})
+
+
+def raw_files(build: Version) -> list[Extent]:
+    """The files of the trips that a rebuild read, with the rows and positions of each."""
+    return [Extent(*file) for file in build.notes[RAW_FILES]]
 
 
 def as_bundles(table: Table) -> Table:

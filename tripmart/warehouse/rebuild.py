@@ -11,6 +11,7 @@ from tripmart import model
 from tripmart.errors import SourceError, StepFailed
 from tripmart.model import AGGREGATE, DIM_DATE, DIM_ZONE, FACT, TABLES, TOTALS, Star
 from tripmart.operators.frames import compare_contents, side_by_side, stack
+from tripmart.operators.keys import Extent
 from tripmart.session import local_frame
 from tripmart.sources.raw import read_trips, read_zones
 from tripmart.sources.validation import validate_paths
@@ -49,19 +50,27 @@ def rebuild_from_files(
 
 
 def rebuild(
-    store: Store, trips: DataFrame, zones: DataFrame, *, on_step: StepListener | None = None
+    store: Store,
+    trips: DataFrame,
+    zones: DataFrame,
+    *,
+    files: Sequence[Extent] | None = None,
+    on_step: StepListener | None = None,
 ) -> Version:
     """Write the four tables, check what was written and publish it in place of all before.
 
     ``on_step`` is told the name of each step as it begins. Any error is raised as ``StepFailed``;
     later steps are then skipped and readers keep the previous tables.
+
+    ``files`` spares a pass over the trips. It must be the ``raw_files`` of a build of the very same
+    trips: a file that it does not list is left out.
     """
     previous = store.latest()
     staged = {}
     with _step(DIM_ZONE, on_step):
         staged[DIM_ZONE] = store.stage(DIM_ZONE, model.dim_zone(zones))
     with _step(FACT, on_step):
-        fact = stage_whole_fact(store, trips)
+        fact = stage_whole_fact(store, trips, files)
         staged[FACT] = fact.table
     with _step(AGGREGATE, on_step):
         aggregate, calendar = model.summarize(fact.table.read())
